@@ -1,0 +1,52 @@
+"""Invented price reports for a station register, to try the jobs before a real feed is connected."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fuelcast.functions.columns import named
+from fuelcast.functions.seasons import seasonal_price
+from fuelcast.operators.calendar import DateSpan
+from fuelcast.schemas import BRONZE
+
+# Half the width of the uniform noise; how often a price is mis-scaled, and by what factor.
+NOISE = 0.06
+OUTLIER_RATE = 0.015
+OUTLIER_FACTOR = 3.5
+
+
+def synthetic_reports(
+    profiles: DataFrame, days: int = 30, first_day: date | None = None, seed: int = 42
+) -> DataFrame:
+    """One bronze row per register row and day; without ``first_day`` the last day is today.
+
+    A price is the seasonal list price plus noise, and now and then far too high, so that curation has
+    something to reject. Ids and draws are hashes of the seed, pump and day: a retried task or another
+    partitioning gives the same rows.
+    """
+    if days < 1:
+        raise ValueError(f"days must be positive, not {days}.")
+    length = timedelta(days=days - 1)
+    first_day = first_day or date.today() - length
+    identity = f"{seed:d}, station_id, fuel_type, day"
+    noise = F.expr(f"{NOISE}D * (2 * {_uniform('noise', identity)} - 1)")
+    scale = F.expr(f"if({_uniform('outlier', identity)} < {OUTLIER_RATE}D, {OUTLIER_FACTOR}D, 1D)")
+    return (
+        profiles.withColumn("day", DateSpan(first_day, first_day + length).each_day())
+        .select(
+            "*",
+            *named(
+                event_id=f"md5(to_json(struct({identity})))",
+                price=F.round((seasonal_price("base_price", "day") + noise) * scale, 3),
+                effective_date="string(day)",
+                collected_at="string(day) || 'T00:00:00'",
+                source_api="'synthetic'",
+            ),
+        )
+        .select(*BRONZE.names)
+    )
+
+
+def _uniform(purpose: str, identity: str) -> str:
+    return f"(shiftrightunsigned(xxhash64('{purpose}', {identity}), 11) / pow(2, 53))"
