@@ -3,13 +3,15 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
 from fuelcast.forecasting.encoding import INPUT_VECTOR, Encoding
 from fuelcast.forecasting.split import TRAINING_COLUMNS
-from fuelcast.schemas import LABEL, SERIES_DAY
+from fuelcast.schemas import INTEGER, LABEL, NUMBER, SERIES_DAY, schema_of
+from fuelcast.sources.tables import literal_table
 from fuelcast.workspace import cached, enable_checkpoints
 
 PREDICTION = "predicted_price"
@@ -41,7 +43,7 @@ class ForecasterSettings:
 
 
 # For studies that fit several models or need any fair one. Spark gives the first tree full weight,
-# so a short ensemble already predicts at the right level and later trees only refine it.
+# so a short ensemble already has most of the accuracy of a long one.
 QUICK_SETTINGS = ForecasterSettings(trees=10)
 
 
@@ -50,6 +52,10 @@ def fit_forecaster(
 ) -> PipelineModel:
     """Fit fills, categories and trees on the ``train_rows`` rows of ``train``.
 
+    Boosting minimises the squared error of tomorrow's price and starts from today's, so the trees add
+    the change. Starting from zero, Spark's full-weight first tree alone would set the price level, and a
+    new series with a filled lag could land in another market's range.
+
     The result consists of stock stages, so any Spark application can load and apply it.
     """
     spark = train.sparkSession
@@ -57,8 +63,8 @@ def fit_forecaster(
     stages = encoding.stages(min_rows=settings.min_leaf_share * train_rows)
     regressor = GBTRegressor(
         featuresCol=INPUT_VECTOR,
-        labelCol=LABEL,
-        predictionCol=PREDICTION,
+        labelCol="change",
+        predictionCol="predicted_change",
         lossType="squared",
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
@@ -74,10 +80,33 @@ def fit_forecaster(
     # Row sampling goes by position. A fixed order gives the same trees after a retry or on another day.
     ordered = train.select(*TRAINING_COLUMNS).repartition(tasks, *SERIES_DAY).sortWithinPartitions(*SERIES_DAY)
     enable_checkpoints(spark)
-    with cached(PipelineModel(stages).transform(ordered).select(INPUT_VECTOR, LABEL)) as examples:
-        return PipelineModel([*stages, regressor.fit(examples)])
+    with cached(_examples(stages, ordered)) as examples:
+        trees = regressor.fit(examples)
+    add_price = f"SELECT *, filled_avg_price + predicted_change AS {PREDICTION} FROM __THIS__"
+    return PipelineModel([*stages, trees, SQLTransformer(statement=add_price)])
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
     """Add the model's prediction to rows that have the twelve features, and change nothing else."""
     return model.transform(rows).selectExpr(*rows.columns, f"{PREDICTION} AS {name}")
+
+
+def trees_of(model: PipelineModel) -> GBTRegressionModel:
+    """The ensemble inside a fitted forecaster."""
+    return model.stages[-2]
+
+
+def learning_curve(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The error on labelled rows after each tree, which shows how many trees are worth their cost."""
+    ensemble = trees_of(model)
+    encoder = model.stages[: model.stages.index(ensemble)]
+    losses = ensemble.evaluateEachIteration(_examples(encoder, rows), "squared")
+    curve = [
+        (number, tree.depth, tree.numNodes, math.sqrt(loss))
+        for number, (tree, loss) in enumerate(zip(ensemble.trees, losses), start=1)
+    ]
+    return literal_table(rows.sparkSession, curve, schema_of(tree=INTEGER, depth=INTEGER, nodes=INTEGER, rmse=NUMBER))
+
+
+def _examples(encoder: list[Transformer], rows: DataFrame) -> DataFrame:
+    return PipelineModel(encoder).transform(rows).selectExpr(INPUT_VECTOR, f"{LABEL} - filled_avg_price AS change")

@@ -21,7 +21,6 @@ from fuelcast.workspace import materialize
 _PRICE_INPUTS = (
     "coalesce(lag_1d_price - avg_price, 0)",
     "moving_avg_7d - avg_price",
-    "moving_avg_30d - avg_price",
     *(f"int(day_of_week = {day})" for day in range(2, 8)),
 )
 _VOLATILITY_INPUTS = ("volatility_7d", "usual_volatility", "usual_move", "last_move", "thinness", "avg_price")
@@ -31,11 +30,12 @@ def week_ahead(gold: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Forecast each of the next days from the latest date, and from one horizon earlier as a check.
 
     There is one regression of the price change per market and horizon, so errors do not compound. All
-    are fitted on prices up to the earlier origin, which keeps the check honest.
+    are fitted on prices up to the earlier origin, which keeps the check honest. A market's past drift is not
+    carried forward: in backtests that did worse than assuming no change at all.
     """
     coming = Window.partitionBy(*SERIES).orderBy(F.unix_date("effective_date")).rangeBetween(1, horizon_days)
     later_prices = F.map_from_entries(F.collect_list(F.struct("effective_date", "avg_price")).over(coming))
-    needed = ["avg_price", "moving_avg_7d", "moving_avg_30d", "lag_1d_price", "day_of_week"]
+    needed = ["avg_price", "moving_avg_7d", "lag_1d_price", "day_of_week"]
     days = materialize(gold.select(*SERIES_DAY, *needed, later_prices.alias("later_prices")))
     cases = (
         days.withColumn("horizon_days", F.expr(f"explode(sequence(1, {horizon_days:d}))"))
@@ -47,7 +47,7 @@ def week_ahead(gold: DataFrame, horizon_days: int = 7) -> DataFrame:
 
     keys = [*MARKET, "horizon_days"]
     known = cases.where((F.col("prediction_for_date") <= earlier) & F.col("actual_price").isNotNull())
-    fits = materialize(fit_ridge(known, keys, _PRICE_INPUTS, "actual_price - avg_price"))
+    fits = materialize(fit_ridge(known, keys, _PRICE_INPUTS, "actual_price - avg_price", keep_mean=False))
     change = F.coalesce(ridge_prediction(_PRICE_INPUTS), F.lit(0.0))
     return lookup(cases.where(F.col("effective_date").isin(earlier, latest)), fits, keys).select(
         *SERIES_DAY,

@@ -1,38 +1,22 @@
 """Forecasting studies and model monitoring on the tables of a data folder."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.forecasting import monitoring, outlook, replay
 from fuelcast.forecasting.encoding import Encoding, estimated_medians
 from fuelcast.forecasting.explanation import explain_forecasts, permutation_importance
+from fuelcast.forecasting.inputs import fitted_on, gold_of, new_registry, saved_on, split_of
 from fuelcast.forecasting.market_models import MarketModels
-from fuelcast.forecasting.model import QUICK_SETTINGS, ForecasterSettings, fit_forecaster
-from fuelcast.forecasting.registry import ModelRegistry, load_model
+from fuelcast.forecasting.model import QUICK_SETTINGS, ForecasterSettings
+from fuelcast.forecasting.registry import load_model
 from fuelcast.forecasting.scoring import backfill_forecasts, forecasts_with_ranges
-from fuelcast.forecasting.split import TimeSplit, split_by_time, training_rows
-from fuelcast.forecasting.training import train_and_register, tune
+from fuelcast.forecasting.split import training_rows
+from fuelcast.forecasting.training import tune
 from fuelcast.operators.calendar import latest_snapshot
-from fuelcast.operators.features import gold_features
-from fuelcast.sources.datasets import load
+from fuelcast.sources.datasets import load_all
 from fuelcast.workspace import materialize, new_folder
 
 
-def gold_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold rows of a data folder's observations."""
-    return gold_features(load(spark, data_dir, "observations"))
-
-
-def split_of(spark: SparkSession, data_dir: str, settings: ForecasterSettings = QUICK_SETTINGS) -> TimeSplit:
-    """Those gold rows, computed once and split by time."""
-    return split_by_time(materialize(gold_of(spark, data_dir)), settings.validation_share)
-
-
-def new_registry(spark: SparkSession) -> ModelRegistry:
-    """An empty model registry in the shared workspace."""
-    return ModelRegistry(spark, new_folder(spark, "models"))
-
-
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable gold rows, the earliest four fifths marked 'train' and the rest 'validation'."""
     split = split_of(spark, data_dir)
@@ -68,22 +52,22 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's weekly error against the prices observed later."""
-    return monitoring.weekly_accuracy(*_forecasts_and_observations(spark, data_dir))
+    return monitoring.weekly_accuracy(*load_all(spark, data_dir, "forecast_log", "observations"))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deployed models compared two at a time on the forecasts that both made."""
-    return monitoring.head_to_head(*_forecasts_and_observations(spark, data_dir))
+    return monitoring.head_to_head(*load_all(spark, data_dir, "forecast_log", "observations"))
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many series got a forecast each day, and why the others did not."""
-    return monitoring.daily_coverage(*_forecasts_and_observations(spark, data_dir))
+    return monitoring.daily_coverage(*load_all(spark, data_dir, "forecast_log", "observations"))
 
 
 def rescore_history(spark: SparkSession, data_dir: str, settings: ForecasterSettings = QUICK_SETTINGS) -> DataFrame:
     """Save a model, load it again and backfill its predictions for the whole gold history."""
-    run = train_and_register(materialize(gold_of(spark, data_dir)), new_registry(spark), settings)
+    run = saved_on(spark, data_dir, settings)
     return backfill_forecasts(run.split, load_model(spark, run.saved.uri), new_folder(spark, "backfills"))
 
 
@@ -143,13 +127,3 @@ def week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility expected over each series' next seven reported days, for the last three weeks."""
     return outlook.forecast_volatility(gold_of(spark, data_dir), new_folder(spark, "volatility-model"))
-
-
-def fitted_on(spark: SparkSession, data_dir: str, settings: ForecasterSettings) -> tuple[TimeSplit, PipelineModel]:
-    """A data folder's split, and a forecaster fitted on its train rows."""
-    split = split_of(spark, data_dir, settings)
-    return split, fit_forecaster(split.train, split.train_rows, settings)
-
-
-def _forecasts_and_observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "forecast_log"), load(spark, data_dir, "observations")

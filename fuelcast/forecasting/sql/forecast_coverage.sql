@@ -1,8 +1,10 @@
 -- uses: daily_features
 WITH present AS (
-    SELECT effective_date AS on_date, to_json([country_code, fuel_type, brand, geohash])::VARCHAR AS series FROM daily_features
+    SELECT effective_date AS on_date, to_json([country_code, fuel_type, brand, geohash])::VARCHAR AS series
+    FROM daily_features
 ), scored AS (
-    SELECT effective_date AS on_date, to_json([country_code, fuel_type, brand, geohash])::VARCHAR AS series FROM forecast_log
+    SELECT effective_date AS on_date, to_json([country_code, fuel_type, brand, geohash])::VARCHAR AS series
+    FROM forecast_log
 ), resting AS (
     SELECT on_date + unnest([1, 2, 3, 4, 5, 6, 7]) AS on_date, series FROM present EXCEPT FROM present
 ), calendar AS (

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.forecasting import model, split
 from fuelcast.forecasting.encoding import INPUT_VECTOR, SLOT_COLUMNS, Encoding
+from fuelcast.forecasting.inputs import fitted_on, gold_of, saved_on, split_of
 from fuelcast.forecasting.model import PREDICTION, QUICK_SETTINGS, ForecasterSettings
 from fuelcast.forecasting.monitoring import forecasts_with_actuals
-from fuelcast.forecasting.queries import fitted_on, gold_of, new_registry, split_of
 from fuelcast.forecasting.registry import load_model
 from fuelcast.forecasting.scoring import next_day_forecasts, unchanged_price_model
-from fuelcast.forecasting.training import learning_curve, train_and_register
 from fuelcast.functions.columns import named
 from fuelcast.functions.metrics import r2, rmse
 from fuelcast.schemas import CATEGORY_FEATURES, LABEL, NUMBER_FEATURES, SERIES_DAY
 from fuelcast.sources.datasets import load_all
-from fuelcast.workspace import materialize
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +57,7 @@ def assemble_features(spark: SparkSession, data_dir: str, settings: ForecasterSe
 def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: ForecasterSettings = QUICK_SETTINGS) -> DataFrame:
     """Fit the forecaster; one row per tree, with the validation error of the ensemble up to it."""
     cut, pipeline = fitted_on(spark, data_dir, settings)
-    return learning_curve(pipeline, cut.validation)
+    return model.learning_curve(pipeline, cut.validation)
 
 
 def predict(spark: SparkSession, data_dir: str, settings: ForecasterSettings = QUICK_SETTINGS) -> DataFrame:
@@ -70,7 +68,7 @@ def predict(spark: SparkSession, data_dir: str, settings: ForecasterSettings = Q
 
 def model_save_load(spark: SparkSession, data_dir: str, settings: ForecasterSettings = QUICK_SETTINGS) -> DataFrame:
     """Every gold row's prediction from a model as fitted, and from the same model saved and loaded."""
-    run = train_and_register(materialize(gold_of(spark, data_dir)), new_registry(spark), settings)
+    run = saved_on(spark, data_dir, settings)
     loaded = load_model(spark, run.saved.uri).pipeline
     both = model.predict(loaded, model.predict(run.pipeline, run.split.gold, "as_fitted"), "as_loaded")
     return both.select(*SERIES_DAY, "as_fitted", "as_loaded")

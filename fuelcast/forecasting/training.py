@@ -1,7 +1,6 @@
 """Fitting, judging and saving the forecaster, alone or as the best of several candidates."""
 
 import logging
-import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -65,17 +64,6 @@ def evaluate(pipeline: PipelineModel, rows: DataFrame) -> dict[str, float]:
     return predict(pipeline, rows).agg(*metrics).first().asDict()
 
 
-def learning_curve(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The error on labelled rows after each tree, which shows how many trees are worth their cost."""
-    *encoder, ensemble = pipeline.stages
-    losses = ensemble.evaluateEachIteration(PipelineModel(encoder).transform(rows), "squared")
-    curve = [
-        (number, tree.depth, tree.numNodes, math.sqrt(loss))
-        for number, (tree, loss) in enumerate(zip(ensemble.trees, losses), start=1)
-    ]
-    return literal_table(rows.sparkSession, curve, schema_of(tree=INTEGER, depth=INTEGER, nodes=INTEGER, rmse=NUMBER))
-
-
 def flat_baseline_rmse(split: TimeSplit) -> float:
     """The validation error of predicting each market's mean train label, or the overall one if unseen."""
     markets = materialize(split.train.groupBy(*MARKET).agg(*named(level=f"avg({LABEL})", rows="count(*)")))

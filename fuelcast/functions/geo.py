@@ -77,7 +77,7 @@ class Grid:
             unread[a] -= 3
             unread[b] -= 2
             index = f"(shiftright({a}, {unread[a]}) & 7) * 4 + (shiftright({b}, {unread[b]}) & 3)"
-            digits.append(f"substring('{_DIGIT_BY_AXES}', {index} + 1, 1)")
+            digits.append(f"get(split('{_DIGIT_BY_AXES}', ''), {index})")
         return F.expr(f"concat({', '.join(digits)})")
 
 

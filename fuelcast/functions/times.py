@@ -7,29 +7,26 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# The parts of an ISO 8601 time. A bare cast would also take a lone year or a lone time of day.
-_DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
-_MINUTE = r"[T ]\d\d:\d\d"
-_SECOND = r":\d\d(?:\.\d+)?"
-_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+# An ISO 8601 day with an optional time. A bare cast would also take a lone year or a lone time of day.
+_ISO = r"^(?!0000)\d{4}-\d\d?-\d\d?(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?)?\z"
 
 
 def iso_date(column: str) -> Column:
     """Read padded ISO text as a date. Anything else, impossible days included, becomes null."""
     text = f"trim({column})"
-    pattern = rf"^{_DAY}(?:{_MINUTE}(?:{_SECOND})?{_OFFSET}?)?\z"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS date) END")
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO}' THEN try_cast({text} AS date) END")
 
 
 def iso_instant(column: str) -> Column:
     """Read padded ISO text as an instant, in UTC unless it has an offset. Anything else becomes null."""
     text = f"trim({column})"
     return F.expr(
-        rf"""try_cast(CASE
-            WHEN {text} RLIKE r'^{_DAY}{_MINUTE}{_SECOND}\z' THEN {text} || 'Z'
-            WHEN {text} RLIKE r'^{_DAY}{_MINUTE}{_SECOND}{_OFFSET}\z' THEN {text}
-            WHEN {text} RLIKE r'^{_DAY}{_MINUTE}\z' THEN {text} || ':00Z'
-            WHEN {text} RLIKE r'^{_DAY}\z' THEN {text} || 'T00:00:00Z'
+        f"""try_cast(CASE
+            WHEN {text} NOT RLIKE r'{_ISO}' THEN NULL
+            WHEN octet_length({text}) <= length('yyyy-MM-dd') THEN {text} || 'T00:00:00Z'
+            WHEN octet_length({text}) <= length('yyyy-MM-dd HH:mm') THEN {text} || ':00Z'
+            WHEN endswith({text}, 'Z') OR substring({text}, -6, 1) IN ('+', '-') THEN {text}
+            ELSE {text} || 'Z'
         END AS timestamp_ltz)"""
     )
 

@@ -85,7 +85,8 @@ def with_neighbours(observations: DataFrame, grid: Grid = SERIES_GRID) -> DataFr
 def cheapest(observations: DataFrame, top: int = 3, current_days: int = 7) -> DataFrame:
     """The ``top`` cheapest stations per market and cell, by their last price of the last ``current_days``."""
     oldest = F.date_sub(DateSpan.of(observations).last_day, current_days - 1)
-    newest = F.max(F.struct("effective_date", "collected_at_ts", "event_id", "country_code", "brand", "price", *POSITION))
+    recency = ["effective_date", "collected_at_ts", "event_id"]
+    newest = F.max(F.struct(*recency, "country_code", "brand", "price", *POSITION))
     current = (
         observations.where(F.col("station_id").isNotNull() & (F.col("effective_date") >= oldest))
         .groupBy(*PUMP)

@@ -60,7 +60,8 @@ def linked_markets(profiles: DataFrame, link_m: float = 2000) -> DataFrame:
         members = lookup(nearby.members(stations), blocks, [*MARKET, "block"], "inner")
         ties = ties.unionByName(members.select(*ties.columns))
 
-    nodes = in_range.groupBy(*MARKET, "brand", *named(node="station_id")).agg(*named(direct_links="sum(block_points) - 1"))
+    by_station = in_range.groupBy(*MARKET, "brand", *named(node="station_id"))
+    nodes = by_station.agg(*named(direct_links="sum(block_points) - 1"))
     edges = ties.withColumnsRenamed({"station_id": "node", "block_label": "other"})
     grouped = materialize(connected_components(nodes, edges, MARKET))
     markets = grouped.groupBy(*MARKET, "component").agg(

@@ -126,15 +126,16 @@ def linear_trends(days: DataFrame, min_days: int = 3) -> DataFrame:
 def most_volatile(gold: DataFrame, top: int = 10, min_changes: int = 10) -> DataFrame:
     """Each month's ``top`` series per market by the standard deviation of their relative changes."""
     order = [F.round("change_stddev", 7).desc(), F.asc_nulls_last("brand"), F.asc_nulls_last("geohash")]
+    rank = F.row_number().over(Window.partitionBy("month_start", *MARKET).orderBy(*order))
+    measures = {"change_count": "count(*)", "change_stddev": "stddev_pop(change)", "largest_move": "max(abs(change))"}
     return (
         gold.where("lag_1d_price IS NOT NULL")
         .withColumn("change", F.expr("avg_price / lag_1d_price - 1"))
         .groupBy(month_start("effective_date").alias("month_start"), *SERIES)
-        .agg(*named(change_count="count(*)", change_stddev="stddev_pop(change)", largest_move="max(abs(change))"))
+        .agg(*named(**measures))
         .where(F.col("change_count") >= min_changes)
-        .withColumn("volatility_rank", F.row_number().over(Window.partitionBy("month_start", *MARKET).orderBy(*order)))
+        .select("month_start", *MARKET, rank.alias("volatility_rank"), "brand", "geohash", *measures)
         .where(F.col("volatility_rank") <= top)
-        .select("month_start", *MARKET, "volatility_rank", "brand", "geohash", "change_count", "change_stddev", "largest_move")
     )
 
 

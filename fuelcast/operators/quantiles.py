@@ -28,7 +28,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str
 
 def with_ranks(groups: OrderedGroups, weight: str = "1") -> DataFrame:
     """Add the two columns that ``quantile`` and ``median`` need to groups ordered by value."""
-    return groups.running_sum("last_rank", weight).total("group_rows", weight).rows()
+    return _ranked(groups, weight).rows()
 
 
 def quantile(value: str, share: float) -> Column:
@@ -39,6 +39,21 @@ def quantile(value: str, share: float) -> Column:
 
 def median(value: str) -> Column:
     """The middle value, or the mean of the middle two."""
-    lower = f"min({value}) FILTER (WHERE 2 * last_rank >= group_rows)"
-    upper = f"min({value}) FILTER (WHERE 2 * last_rank > group_rows)"
-    return F.expr(f"{lower} / 2 + {upper} / 2")
+    lower, upper = _middle_values(value)
+    return F.expr(f"min({lower}) / 2 + min({upper}) / 2")
+
+
+def with_median(groups: OrderedGroups, value: str, weight: str, name: str) -> DataFrame:
+    """Give every row of groups ordered by ``value`` its group's median, and ``group_rows``."""
+    lower, upper = _middle_values(value)
+    rows = _ranked(groups, weight).total("_lower", lower, F.min).total("_upper", upper, F.min).rows()
+    return rows.withColumn(name, F.expr("_lower / 2 + _upper / 2")).drop("last_rank", "_lower", "_upper")
+
+
+def _ranked(groups: OrderedGroups, weight: str) -> OrderedGroups:
+    return groups.running_sum("last_rank", weight).total("group_rows", weight)
+
+
+def _middle_values(value: str) -> tuple[str, str]:
+    """The values from the lower middle upwards, and those from the upper middle upwards."""
+    return f"if(2 * last_rank >= group_rows, {value}, NULL)", f"if(2 * last_rank > group_rows, {value}, NULL)"

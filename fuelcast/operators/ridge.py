@@ -24,12 +24,18 @@ _SOLVED = """aggregate(
 
 
 def fit_ridge(
-    rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], label: str, prior_rows: float = 20.0
+    rows: DataFrame,
+    keys: Sequence[str],
+    inputs: Sequence[str],
+    label: str,
+    prior_rows: float = 20.0,
+    keep_mean: bool = True,
 ) -> DataFrame:
     """One row per group with ``fitted_rows``, ``intercept`` and one of ``weights`` per input.
 
     Inputs and label are SQL expressions that are never null. The fit is pulled towards predicting zero
     as strongly as ``prior_rows`` rows would pull, which steadies small groups and leaves large ones alone.
+    Without ``keep_mean``, average inputs predict zero instead of the group's mean label.
     """
     size = len(inputs)
     values = named(**{f"_v{i}": f"double({value})" for i, value in enumerate([*inputs, label])})
@@ -42,7 +48,7 @@ def fit_ridge(
     # The tiny last term keeps the system solvable when an input is constant.
     penalty = f"{covariance} * {prior_rows!r}D / fitted_rows + 1e-10 * (1 + means[i] * means[i])"
     entry = f"{covariance} + if(i = j, {penalty}, 0D)"
-    label_mean = f"means[{size}] * fitted_rows / (fitted_rows + {prior_rows!r}D)"
+    label_mean = f"means[{size}] * fitted_rows / (fitted_rows + {prior_rows!r}D)" if keep_mean else "0D"
     input_means = f"slice(means, 1, {size})"
     return (
         rows.select(*keys, *values)

@@ -44,6 +44,7 @@ def build_silver(
 
     If fewer than ``minimum_rows`` survive, the job fails and the stored table stays as it was.
     """
+    _require_apart(bronze_path, silver_path)
     bronze = read_bronze(spark, bronze_path, input_format)
     with cached(curate(bronze, rules_or_default(spark, rules))) as silver:
         summary = QualitySummary.of(silver)
@@ -62,6 +63,7 @@ def build_gold(
     partition_by: Sequence[str] = (),
 ) -> int:
     """Build the daily features of every series and return the number of gold rows."""
+    _require_apart(silver_path, gold_path)
     observations = read_table(spark, silver_path, input_format, SILVER)
     replace_table(gold_features(observations), gold_path, output_format, partition_by)
     gold_rows = read_table(spark, gold_path, output_format, GOLD).count()
@@ -91,8 +93,15 @@ def score_latest(
     output_format: str = "parquet",
 ) -> int:
     """Forecast tomorrow for every series on gold's latest date and return the number of forecasts."""
+    for source in (gold_path, model_uri):
+        _require_apart(source, predictions_path)
     gold = read_table(spark, gold_path, input_format, GOLD)
     replace_table(next_day_forecasts(gold, load_model(spark, model_uri)), predictions_path, output_format)
     forecasts = read_table(spark, predictions_path, output_format, PREDICTIONS).count()
     log.info("Wrote %d forecasts of %s to %s", forecasts, model_uri, predictions_path)
     return forecasts
+
+
+def _require_apart(input_path: str, output_path: str) -> None:
+    if f"{input_path}/".startswith(f"{output_path.rstrip('/')}/"):
+        raise ConfigurationError(f"Replacing {output_path} would destroy the job's input {input_path}.")

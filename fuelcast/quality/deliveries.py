@@ -8,29 +8,32 @@ from fuelcast.operators import cleaning
 from fuelcast.operators.joins import lookup
 from fuelcast.operators.ordering import OrderedGroups
 from fuelcast.operators.quantiles import quantile, ranked_values
+from fuelcast.operators.skew import hot_keys
 from fuelcast.schemas import BRONZE, MARKET, REPORT_COLUMNS
 from fuelcast.workspace import materialize
 
+# The heat in which an event's winner is decided. All other heats are numbered like input splits.
+_FINAL = -1
+
 
 def rejected_reports(bronze: DataFrame, rules: DataFrame) -> DataFrame:
     """Every raw row that curation does not keep, unchanged, with the first ``reason`` that applies.
 
-    Versions of an event compete first within their input split and then, only the leaders, across
-    splits. Losers stay with their split, so a placeholder id on a third of all rows never gathers.
+    The versions of a hot id first run a heat within their input split, and only each heat's leader meets
+    the others. Losers stay in their heat, so even identical copies of one row never gather in one task.
     """
     raw_order = [F.asc_nulls_last(f"raw.{name}") for name in BRONZE.names]
     best_first = [F.col("defect").isNotNull(), *cleaning.newest_first(), *raw_order]
-    is_first = F.row_number().over(Window.partitionBy("event_id", "heat").orderBy(*best_first)) == 1
-    advances = is_first & F.col("defect").isNull()
-    rows = bronze.select("*", *named(raw=F.struct(*BRONZE.names), heat="spark_partition_id()"))
-    judged = (
-        cleaning.normalize(rows, keep=["raw", "heat"])
-        .withColumn("defect", cleaning.first_defect())
-        .withColumn("heat", F.when(~advances, F.col("heat")))
-        .withColumn("wins", is_first & F.col("heat").isNull())
-    )
+    leads = F.row_number().over(Window.partitionBy("event_id", "heat").orderBy(*best_first)) == 1
+
+    rows = cleaning.normalize(bronze.withColumn("raw", F.struct(*BRONZE.names)), keep=["raw"])
+    rows = rows.withColumns({"defect": cleaning.first_defect(), "heat": F.lit(_FINAL)})
+    hot = hot_keys(cleaning.trim_event_id(bronze), ["event_id"])
+    if hot is not None:
+        heats = rows.where(hot).withColumn("heat", F.spark_partition_id())
+        rows = rows.where(~hot).union(heats.withColumn("heat", F.when(leads, _FINAL).otherwise(F.col("heat"))))
     return (
-        cleaning.with_price_problem(judged, rules)
+        cleaning.with_price_problem(rows.withColumn("wins", leads & (F.col("heat") == _FINAL)), rules)
         .selectExpr("raw.*", "coalesce(defect, if(wins, price_problem, 'superseded')) AS reason")
         .where("reason IS NOT NULL")
     )

@@ -114,7 +114,7 @@ def echoes(observations: DataFrame, within_seconds: int = 600) -> DataFrame:
         .running_max("original", f"if({is_echo}, NULL, struct(place, event_id))")
         .rows()
         .where(is_echo)
-        .selectExpr("event_id", *group, "original.event_id AS original_event_id", "place - original.place AS echo_number")
+        .select("event_id", *group, *named(original_event_id="original.event_id", echo_number="place - original.place"))
     )
 
 

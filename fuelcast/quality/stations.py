@@ -9,7 +9,7 @@ from fuelcast.operators.calendar import DateSpan, runs_of_equal
 from fuelcast.operators.features import closing_prices
 from fuelcast.operators.joins import lookup
 from fuelcast.operators.proximity import neighbourhoods
-from fuelcast.operators.quantiles import median, ranked_values
+from fuelcast.operators.quantiles import median, with_median, with_ranks
 from fuelcast.schemas import MARKET, POSITION, PUMP, PUMP_DAY
 from fuelcast.workspace import materialize
 
@@ -124,11 +124,11 @@ def regional_outliers(observations: DataFrame, deviations: int = 5, min_group_ro
     """
     keys = ["country_code", "region_code", "fuel_type", "effective_date"]
     prices = observations.selectExpr("event_id", *keys, "price", "rint(round(price, 3) * 1000) AS mills")
-    levels = materialize(ranked_values(prices, keys, "mills").where(F.col("group_rows") >= min_group_rows))
-    centres = materialize(levels.groupBy(*keys).agg(median("mills").alias("centre")))
-    gaps = lookup(levels, centres, keys, "inner").selectExpr(*keys, "centre", "copies", "abs(mills - centre) AS gap")
+    levels = prices.groupBy(*keys, "mills").count()
+    centred = with_median(OrderedGroups.of(levels, keys, ["mills"], sized_by=prices), "mills", "count", "centre")
+    gaps = centred.where(F.col("group_rows") >= min_group_rows).withColumn("gap", F.expr("abs(mills - centre)"))
     spreads = (
-        ranked_values(gaps, [*keys, "centre"], "gap", weight="copies")
+        with_ranks(OrderedGroups.of(gaps, keys, ["gap", "mills"], sized_by=prices), "count")
         .groupBy(*keys, "centre", "group_rows")
         .agg(median("gap").alias("spread"))
     )

@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 
 from fuelcast.functions.columns import sql_literal
 
-# Text formats carry no schema, and by default they cut instants to milliseconds and trim text.
+# By default, text formats cut instants to milliseconds, and CSV trims text and reads empty text as null.
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {
     "header": "true",
     "escape": '"',
+    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

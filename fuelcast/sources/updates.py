@@ -5,10 +5,12 @@ folder and only then copied over the old, so a run that dies half-way is finishe
 from the staged rows, and a finished update is never applied twice. A table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fuelcast.errors import ConfigurationError
@@ -59,6 +61,10 @@ class PartitionedTable:
         content = kept.unionByName(rows.select(*self.schema.names))
         return Rewrite(self, content, may_empty=[] if replaced is None else sorted(touched))
 
+    def append(self, rows: DataFrame) -> "Rewrite":
+        """Plan to add ``rows`` without rewriting any. A table is either only appended to or never."""
+        return Rewrite(self, rows, load_id=f"n{uuid.uuid4().hex}")
+
     def _stored_partitions(self) -> set[str]:
         prefix = f"{self.partition}="
         names = [name for name in Folder(self.spark, self.path).names() if not name.startswith(("_", "."))]
@@ -69,11 +75,27 @@ class PartitionedTable:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The whole new content of some partitions, and the partitions that may have lost all rows."""
+    """The whole new content of some partitions, and the partitions that may have lost all rows.
+
+    With a ``load_id``, the rows go to a subfolder of that name in each partition and replace only that.
+    """
 
     table: PartitionedTable
     rows: DataFrame
     may_empty: Sequence[str] = ()
+    load_id: str | None = None
+
+
+@dataclass(frozen=True)
+class _Staged:
+    """A rewrite as the journal records it, with its rows at ``staged_path``."""
+
+    staged_path: str
+    table_path: str
+    schema: str
+    partition: str
+    may_empty: Sequence[str]
+    load_id: str | None
 
 
 def commit_once(spark: SparkSession, journal_path: str, plan: Callable[[], Sequence[Rewrite]]) -> None:
@@ -86,32 +108,28 @@ def commit_once(spark: SparkSession, journal_path: str, plan: Callable[[], Seque
         return
     staged = journal.read_record("staged.json")
     if staged is None:
-        staged = [_stage(rewrite, journal.new_scratch()) for rewrite in plan()]
+        staged = [asdict(_stage(rewrite, journal.new_scratch())) for rewrite in plan()]
         journal.write_record("staged.json", staged)
     for entry in staged:
-        _publish(spark, **entry)
+        _publish(spark, _Staged(**entry))
     journal.write_record("published.json", [entry["table_path"] for entry in staged])
     journal.discard_scratch()
 
 
-def _stage(rewrite: Rewrite, staged_path: str) -> dict:
-    replace_table(rewrite.rows.to(rewrite.table.schema), staged_path)
-    return {
-        "staged_path": staged_path,
-        "table_path": rewrite.table.path,
-        "schema": rewrite.table.schema.simpleString(),
-        "partition": rewrite.table.partition,
-        "may_empty": list(rewrite.may_empty),
-    }
-
-
-def _publish(
-    spark: SparkSession, staged_path: str, table_path: str, schema: str, partition: str, may_empty: list[str]
-) -> None:
-    table = PartitionedTable(spark, table_path, StructType.fromDDL(schema), partition)
-    rows = spark.read.schema(table.schema).parquet(staged_path)
-    replace_partitions(rows, table_path, [partition])
-    if may_empty:
+def _stage(rewrite: Rewrite, path: str) -> _Staged:
+    table = rewrite.table
+    replace_table(rewrite.rows.to(table.schema), path)
+    return _Staged(path, table.path, table.schema.simpleString(), table.partition, rewrite.may_empty, rewrite.load_id)
+
+
+def _publish(spark: SparkSession, staged: _Staged) -> None:
+    table = PartitionedTable(spark, staged.table_path, StructType.fromDDL(staged.schema), staged.partition)
+    rows = spark.read.schema(table.schema).parquet(staged.staged_path)
+    if staged.load_id is None:
+        replace_partitions(rows, table.path, [table.partition])
+    else:
+        replace_partitions(rows.withColumn("load_id", F.lit(staged.load_id)), table.path, [table.partition, "load_id"])
+    if staged.may_empty:
         # Spark replaces only partitions for which it is given rows.
-        for value in set(may_empty) - table.partitions_of(rows):
-            replace_table(rows.drop(partition).limit(0), f"{table_path}/{partition}={value}")
+        for value in set(staged.may_empty) - table.partitions_of(rows):
+            replace_table(rows.drop(table.partition).limit(0), f"{table.path}/{table.partition}={value}")

@@ -120,10 +120,11 @@ class FeedWatch:
         # Spark's window() drops rows without a time; here they count once, under a null window.
         slide = f"{self.slide_micros}L"
         newest = f"unix_micros(collected_at_ts) - pmod(unix_micros(collected_at_ts), {slide})"
+        starts = F.expr(f"sequence(newest - {self.slides - 1} * {slide}, newest, {slide})")
         counters = (
             cleaning.with_price_problem(cleaning.normalize(reports), self.rules)
             .select("source_api", "price", "price_problem", *named(incomplete=cleaning.is_incomplete(), newest=newest))
-            .withColumn("start", F.expr(f"explode_outer(sequence(newest - {self.slides - 1} * {slide}, newest, {slide}))"))
+            .withColumn("start", F.explode_outer(starts))
             .groupBy("source_api", *named(window_start="timestamp_micros(start)"))
             .agg(
                 *named(

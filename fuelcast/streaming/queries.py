@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fuelcast.forecasting.inputs import saved_on
 from fuelcast.forecasting.model import QUICK_SETTINGS, ForecasterSettings
-from fuelcast.forecasting.queries import gold_of, new_registry
-from fuelcast.forecasting.training import train_and_register
 from fuelcast.sources.datasets import load, load_stream
 from fuelcast.streaming.ingest import FeedWatch, LineIngest, LiveSilver
 from fuelcast.streaming.runner import StreamJob
 from fuelcast.streaming.series import LiveDailyPrices, LiveForecastErrors, LiveForecasts
 from fuelcast.streaming.stations import JumpAlerts, PriceBoard, ReportingSpells
-from fuelcast.workspace import materialize, new_folder
+from fuelcast.workspace import new_folder
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +73,7 @@ def stream_next_day_forecasts(
     spark: SparkSession, data_dir: str, settings: ForecasterSettings = QUICK_SETTINGS
 ) -> DataFrame:
     """Save a model, then keep each series' forecast current with it and return the forecasts."""
-    run = train_and_register(materialize(gold_of(spark, data_dir)), new_registry(spark), settings)
-    forecasts = LiveForecasts(spark, _new_job(spark), run.saved.uri)
+    forecasts = LiveForecasts(spark, _new_job(spark), saved_on(spark, data_dir, settings).saved.uri)
     forecasts.start(load_stream(spark, data_dir, "observations")).awaitTermination()
     return forecasts.result()
 

@@ -132,14 +132,12 @@ class JumpAlerts:
     def _plan(self, arrived: DataFrame) -> list[Rewrite]:
         stretch = [*PUMP, "period"]
         quote = f"struct({', '.join(_QUOTE.names)})"
-        stored = self.quotes.read(self.quotes.partitions_of(arrived))
-        quotes = stored.selectExpr("*", "false AS touched").unionByName(arrived.selectExpr("*", "true AS touched"))
-        ends = quotes.groupBy(*stretch).agg(*named(opening=f"min({quote})", closing=f"max({quote})", touched="any(touched)"))
-        ends = materialize(ends.where("touched"))
-
-        affected = lookup(quotes, ends.select(*stretch), stretch, "left_semi")
+        touched = materialize(arrived.select(*stretch).distinct())
+        stored = self.quotes.read(self.quotes.partitions_of(touched))
+        quotes = lookup(stored, touched, stretch, "left_semi").unionByName(arrived)
+        ends = materialize(quotes.groupBy(*stretch).agg(*named(opening=f"min({quote})", closing=f"max({quote})")))
         within = (
-            OrderedGroups.of(affected, stretch, ["collected_at_ts", "event_id"], sized_by=quotes)
+            OrderedGroups.of(quotes, stretch, ["collected_at_ts", "event_id"])
             .previous("before", quote)
             .rows()
             .selectExpr(*stretch, f"{quote} AS quote", "before", "false AS opens_period")
@@ -158,7 +156,7 @@ class JumpAlerts:
         )
         judged = ends.selectExpr(*stretch, "false AS opens_period").union(openings.select(*stretch, "opens_period"))
         return [
-            Rewrite(self.quotes, quotes),
+            self.quotes.append(arrived),
             self.period_ends.upsert(ends, PUMP),
             self.alerts.upsert(alerts, [*PUMP, "opens_period"], replaced=judged),
         ]
@@ -169,7 +167,7 @@ class JumpAlerts:
         untouched = join_on(same_pumps, ends, [*PUMP, "period"], "left_anti").selectExpr("*", "false AS touched")
         pump = Window.partitionBy(*PUMP).orderBy("period")
         return (
-            untouched.unionByName(ends)
+            untouched.unionByName(ends.selectExpr("*", "true AS touched"))
             .withColumns({"before": F.lag("closing").over(pump), "follows_touched": F.lag("touched").over(pump)})
             .where("touched OR follows_touched")
             .selectExpr(*PUMP, "period", "opening AS quote", "before", "true AS opens_period")

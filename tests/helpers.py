@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
 import math
+import pkgutil
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -136,6 +138,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+class Interrupted(Exception):
+    """Stands for a job being stopped from outside."""
+
+
+@contextmanager
+def interrupted_after(function_path: str) -> Iterator[None]:
+    """Stop the job as soon as the named function has done its work for the first time."""
+    function = pkgutil.resolve_name(function_path)
+
+    def work_then_stop(*args, **kwargs):
+        function(*args, **kwargs)
+        raise Interrupted
+
+    with mock.patch(function_path, work_then_stop):
+        yield
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [v.timestamp() if isinstance(v, datetime) else v for v in row.values() if not isinstance(v, float)]
     return repr(exact), [f"{value + 0.0:.6f}" for value in row.values() if isinstance(value, float)]

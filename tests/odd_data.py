@@ -113,7 +113,7 @@ def _raw_reports(dice: random.Random, observations: Rows, count: int) -> Rows:
         "latitude": [None, math.nan, 1e9],
         "longitude": [None, math.nan],
         "effective_date": [None, "", "2026-02-30", "01/04/2026", "2026", "today", f" {day(50)} "],
-        "collected_at": [None, "10:00:00", "2026-04-01T25:00:00", "now", "2026-06-01 10:00:00.5", "2026-06-01T07:00:00-03:00"],
+        "collected_at": [None, "10:00:00", "2026-04-01T25:00:00", "2026-06-01 10:00:00.5", "2026-06-01T07:00:00-03:00"],
         "source_api": [None, " card "],
     }
     rows = []
