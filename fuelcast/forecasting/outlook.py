@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.forecasting.split import require_training_rows
-from fuelcast.functions.columns import named
 from fuelcast.operators.calendar import DateSpan, latest_date
-from fuelcast.operators.features import along_series
+from fuelcast.operators.features import along_series, per_series
 from fuelcast.operators.joins import lookup
 from fuelcast.operators.ridge import fit_ridge, ridge_prediction
-from fuelcast.schemas import MARKET, SERIES, SERIES_DAY
+from fuelcast.schemas import MARKET, SERIES_DAY
 from fuelcast.workspace import materialize
 
 # How far today's price is from its recent levels, and where the week stands.
@@ -33,7 +32,7 @@ def week_ahead(gold: DataFrame, horizon_days: int = 7) -> DataFrame:
     are fitted on prices up to the earlier origin, which keeps the check honest. A market's past drift is not
     carried forward: in backtests that did worse than assuming no change at all.
     """
-    coming = Window.partitionBy(*SERIES).orderBy(F.unix_date("effective_date")).rangeBetween(1, horizon_days)
+    coming = per_series().orderBy(F.unix_date("effective_date")).rangeBetween(1, horizon_days)
     later_prices = F.map_from_entries(F.collect_list(F.struct("effective_date", "avg_price")).over(coming))
     needed = ["avg_price", "moving_avg_7d", "lag_1d_price", "day_of_week"]
     days = materialize(gold.select(*SERIES_DAY, *needed, later_prices.alias("later_prices")))

@@ -75,7 +75,7 @@ def flat_baseline_rmse(split: TimeSplit) -> float:
 def train_and_register(
     gold: DataFrame, registry: ModelRegistry, settings: ForecasterSettings, stage: str | None = STAGING
 ) -> TrainingRun:
-    """Fit on the earlier rows of a stored gold table, judge on the later ones, and save without refitting."""
+    """Fit on the earlier rows of a stored gold table, evaluate on the later ones, and save without refitting."""
     if stage is not None:
         require_stage(stage)
     split = split_by_time(gold, settings.validation_share)

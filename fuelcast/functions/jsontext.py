@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Spark's parser is lenient by default; these options hold it to the JSON standard.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A whole JSON string, with the colon before it if it is a field's value.
+_STRING = r'(?:(:)[ \t\r\n]*)?"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+
 
 def is_blank(line: str) -> Column:
     """Whether a line is empty or only white space."""
@@ -13,31 +16,39 @@ def is_blank(line: str) -> Column:
 
 
 def is_json_object(line: str) -> Column:
-    """Whether a line is exactly one valid JSON object.
-
-    Spark stops reading after the first value and would overlook what follows it. So the line is
-    parsed as the first item of an array that has to end in a marker derived from the line.
-    """
-    marker = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"end":"'), marker, F.lit('"}]'))
-    items = F.from_json(wrapped, "array<map<string, string>>", STANDARD_JSON)
-    after_line = F.transform(F.slice(items, 2, 2), lambda item: item["end"])
-    return F.col(line).rlike(r"^\s*\{") & after_line.eqNullSafe(F.array(marker))
+    """Whether a line is exactly one valid JSON object."""
+    return _fields(F.col(line), "string").isNotNull()
 
 
 def field_kinds(line: str) -> Column:
-    """Map each top-level name of a valid JSON object to 'null', 'string', 'number' or 'other'.
-
-    Read as text, the number 5 and the string "5" look alike, so string values get a leading colon
-    first. The pattern consumes whole strings and tells names from values by the colon before them.
-    """
-    string_body = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
-    tagged = F.regexp_replace(line, rf'(?:(:)\s*)?"({string_body})', '$1"$1$2')
-    values = F.from_json(tagged, "map<string, string>", STANDARD_JSON)
-    return F.transform_values(
-        values,
-        lambda _, value: F.when(value.isNull(), "null")
-        .when(value.startswith(":"), "string")
-        .when(value.rlike(r"^[\[{tf]"), "other")
+    """Map each top-level name to 'null', 'string', 'number' or 'other'; null unless the line is one object."""
+    by_type = F.transform_values(
+        F.transform_values(_fields(F.col(line), "variant"), lambda _, value: F.schema_of_variant(value)),
+        lambda _, kind: F.when(kind.isNull() | (kind == "VOID"), "null")
+        .when(kind == "STRING", "string")
+        .when(kind.contains("<") | (kind == "BOOLEAN"), "other")
         .otherwise("number"),
     )
+    # Variants refuse some valid JSON, such as a name repeated in a nested object. Those lines are read as
+    # text, where 5 and "5" look alike, so string values first get a leading colon. That is far slower.
+    by_text = F.transform_values(
+        _fields(F.regexp_replace(line, _STRING, '$1"$1$2'), "string"),
+        lambda _, text: F.when(text.isNull(), "null")
+        .when(text.startswith(":"), "string")
+        .when(text.rlike(r"^[\[{tf]"), "other")
+        .otherwise("number"),
+    )
+    return F.coalesce(by_type, by_text)
+
+
+def _fields(line: Column, value_type: str) -> Column:
+    """The fields of a line that is exactly one valid JSON object, as a map; null for any other line.
+
+    Spark stops reading after the first value and would overlook what follows it. So the line is parsed
+    as the first of two items in an array that has to end in a marker derived from the line.
+    """
+    marker = F.octet_length(line).cast("string")
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"end":"'), marker, F.lit('"}]'))
+    parsed = F.array(F.from_json(wrapped, f"array<map<string, {value_type}>>", STANDARD_JSON))
+    whole = F.filter(parsed, lambda items: (F.size(items) == 2) & (F.get(items, 1)["end"].cast("string") == marker))
+    return F.get(whole, 0)[0]

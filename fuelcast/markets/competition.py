@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.functions.columns import named
+from fuelcast.functions.times import month_start
 from fuelcast.operators.components import connected_components
 from fuelcast.operators.features import closing_prices
-from fuelcast.operators.joins import join_on, lookup
+from fuelcast.operators.joins import lookup
 from fuelcast.operators.ordering import OrderedGroups
-from fuelcast.operators.proximity import CROWD, neighbourhoods
+from fuelcast.operators.proximity import CROWD, Neighbourhoods, neighbourhoods
 from fuelcast.schemas import MARKET, POSITION, PUMP, PUMP_DAY
 from fuelcast.workspace import materialize
 
-_SITE = (*MARKET, *POSITION)
+_SITE = (*POSITION, *MARKET)
 _BLOCK_DAY = (*MARKET, "block", "effective_date")
 
 
@@ -24,17 +25,14 @@ def competitor_prices(profiles: DataFrame, observations: DataFrame, radius_m: fl
     """
     stations = profiles.select("station_id", *_SITE)
     nearby = neighbourhoods(stations, stations, MARKET, "station_id", radius_m)
-    prices = materialize(closing_prices(observations).join(stations, list(PUMP)))
-    columns = [*_BLOCK_DAY, "station_id", "price"]
-    offers = nearby.members(prices).select(*columns)
-
-    def asks(blocks: DataFrame) -> DataFrame:
-        return join_on(prices, blocks.select(*_SITE, "block"), _SITE).select(*columns)
-
-    tallies = _tally_each(asks(nearby.cover.where(F.col("block_points") <= CROWD)), offers)
+    prices = closing_prices(observations).join(stations, list(PUMP))
     crowds = nearby.cover.where(F.col("block_points") > CROWD)
-    if not crowds.isEmpty():
-        tallies = tallies.unionByName(_tally_by_rank(asks(crowds), offers))
+    if crowds.isEmpty():
+        tallies = _tally_each(prices, nearby, nearby.cover)
+    else:
+        prices = materialize(prices)
+        few = nearby.cover.where(F.col("block_points") <= CROWD)
+        tallies = _tally_each(prices, nearby, few).unionByName(_tally_by_rank(prices, nearby, crowds))
     return tallies.groupBy(*PUMP_DAY, "price").agg(
         *named(
             competitors="sum(rivals)",
@@ -53,7 +51,7 @@ def linked_markets(profiles: DataFrame, link_m: float = 2000) -> DataFrame:
     """
     stations = profiles.select("station_id", "brand", *_SITE)
     nearby = neighbourhoods(stations, stations, MARKET, "station_id", link_m)
-    in_range = join_on(stations, nearby.cover, _SITE)
+    in_range = stations.join(nearby.cover, list(_SITE))
     ties = in_range.select(*MARKET, "station_id", "block_label")
     if nearby.crowded_depths:
         blocks = materialize(nearby.cover.select(*MARKET, "block", "block_label").distinct())
@@ -78,12 +76,19 @@ def linked_markets(profiles: DataFrame, link_m: float = 2000) -> DataFrame:
     )
 
 
-def _tally_each(asks: DataFrame, offers: DataFrame) -> DataFrame:
-    """One tally per asking pump and member of a small block. Meeting itself gives an empty tally."""
-    members = offers.withColumnsRenamed({"station_id": "member_id", "price": "member_price"})
+def _tally_each(prices: DataFrame, nearby: Neighbourhoods, blocks: DataFrame) -> DataFrame:
+    """One tally per pump, day and member of a small block in range. Meeting itself gives an empty tally.
+
+    Prices travel a month to a row, so two neighbours are joined once a month instead of once a day.
+    """
+    by_month = prices.groupBy("station_id", *_SITE, month_start("effective_date").alias("month"))
+    months = materialize(by_month.agg(*named(prices="map_from_entries(collect_list(struct(effective_date, price)))")))
+    members = nearby.members(months).select("block", *MARKET, "month", *named(member_id="station_id", theirs="prices"))
+    in_range = members.join(blocks.select("block", *_SITE), ["block", *MARKET])
     return (
-        join_on(asks, members, _BLOCK_DAY)
-        .withColumn("rival_price", F.expr("if(member_id = station_id, NULL, member_price)"))
+        months.join(in_range, [*_SITE, "month"])
+        .selectExpr("*", "explode(prices) AS (effective_date, price)")
+        .withColumn("rival_price", F.expr("if(member_id = station_id, NULL, try_element_at(theirs, effective_date))"))
         .select(
             *PUMP_DAY,
             "price",
@@ -97,8 +102,12 @@ def _tally_each(asks: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def _tally_by_rank(asks: DataFrame, offers: DataFrame) -> DataFrame:
-    """One tally per asking pump and crowded block, from the pump's place among the block's prices."""
+def _tally_by_rank(prices: DataFrame, nearby: Neighbourhoods, crowds: DataFrame) -> DataFrame:
+    """One tally per pump, day and crowded block in range, from the pump's place among the block's prices."""
+    columns = [*_BLOCK_DAY, "station_id", "price"]
+    asks = prices.join(crowds.select("block", *_SITE), list(_SITE)).select(*columns)
+    blocks = materialize(crowds.select("block", *MARKET).distinct())
+    offers = lookup(nearby.members(prices), blocks, blocks.columns, "left_semi").select(*columns)
     roles = asks.selectExpr("*", "true AS asks", "0 AS member").union(offers.selectExpr("*", "false", "1"))
     entries = roles.groupBy(*asks.columns).agg(*named(asks="any(asks)", member="max(member)"))
     # Members that cost the same are not cheaper: count up to the start of the pump's own price.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fuelcast.functions.columns import named
 from fuelcast.functions.metrics import PRICE_TOLERANCE
 from fuelcast.functions.times import month_start, week_start, weekend_flag
-from fuelcast.operators.features import along_series, with_geohash
+from fuelcast.operators.features import along_series, per_series, with_geohash
 from fuelcast.operators.joins import lookup
 from fuelcast.operators.smoothing import with_smoothed
 from fuelcast.schemas import MARKET, SERIES, SERIES_DAY
@@ -17,7 +17,7 @@ SERVED_FEATURES = ("avg_price", "moving_avg_7d", "moving_avg_30d", "volatility_7
 
 def calendar_features(days: DataFrame) -> DataFrame:
     """Gold's trend features over true calendar days, with the gaps that make the two differ."""
-    series = Window.partitionBy(*SERIES).orderBy("day_number")
+    series = per_series().orderBy("day_number")
     week, month = series.rangeBetween(-6, 0), series.rangeBetween(-29, 0)
     since_previous = F.col("day_number") - F.lag("day_number").over(series)
     until_next = F.lead("day_number").over(series) - F.col("day_number")
@@ -66,7 +66,7 @@ def features_as_of(events: DataFrame, gold: DataFrame) -> DataFrame:
     asked = events.select(*SERIES_DAY).distinct()
     offered = gold.select(*SERIES_DAY, F.struct("effective_date", *SERVED_FEATURES).alias("offer"))
     # On the same date the question comes before the offer, which keeps that day's features out.
-    timeline = Window.partitionBy(*SERIES).orderBy("effective_date", F.col("offer").isNotNull())
+    timeline = per_series().orderBy("effective_date", F.col("offer").isNotNull())
     answers = (
         asked.unionByName(offered, allowMissingColumns=True)
         .withColumn("known", F.last("offer", ignorenulls=True).over(timeline))
@@ -85,8 +85,9 @@ def smoothed(days: DataFrame, price_weight: float = 0.25, variance_weight: float
     """An exponentially smoothed price, and a volatility of log returns that compares across price levels."""
     log_return = F.log(F.col("avg_price") / F.lag("avg_price").over(along_series()))
     rows = days.select(*SERIES_DAY, "avg_price", log_return.alias("log_return"))
-    rows = with_smoothed(rows, SERIES, "effective_date", "avg_price", price_weight, "smoothed_price")
-    rows = with_smoothed(rows, SERIES, "effective_date", "log_return * log_return", variance_weight, "variance")
+    keys = SERIES[::-1]
+    rows = with_smoothed(rows, keys, "effective_date", "avg_price", price_weight, "smoothed_price")
+    rows = with_smoothed(rows, keys, "effective_date", "log_return * log_return", variance_weight, "variance")
     return rows.withColumn("smoothed_volatility", F.sqrt("variance")).drop("variance")
 
 
@@ -168,7 +169,7 @@ def shocks(gold: DataFrame, deviations: float = 3.0, min_move: float = 0.02) ->
 
 def weekday_pattern(days: DataFrame) -> DataFrame:
     """How each weekday compares with its series' mean of the same week, over complete weeks only."""
-    week = Window.partitionBy(*SERIES, "week_start")
+    week = per_series("week_start")
     return (
         days.withColumn("week_start", week_start("effective_date"))
         .select(

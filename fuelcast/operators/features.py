@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fuelcast.functions.columns import named
 from fuelcast.functions.geo import Grid
 from fuelcast.functions.times import weekend_flag
-from fuelcast.schemas import GOLD, PUMP_DAY, SERIES, SERIES_DAY
+from fuelcast.schemas import GOLD, MARKET, PUMP_DAY, SERIES, SERIES_DAY
 
 SERIES_GRID = Grid(5)
 # No feature looks at more rows of a series than this.
@@ -30,29 +30,36 @@ def with_geohash(points: DataFrame, grid: Grid = SERIES_GRID) -> DataFrame:
     return cells.withColumn("geohash", grid.code("cell_x", "cell_y")).drop("cell_x", "cell_y")
 
 
+def per_series(*finer: str) -> WindowSpec:
+    """The rows of one series. The geohash leads, because Spark sorts fastest on a selective first key."""
+    return Window.partitionBy(*reversed(SERIES), *finer)
+
+
 def along_series() -> WindowSpec:
     """A series' days in order."""
-    return Window.partitionBy(*SERIES).orderBy("effective_date")
+    return per_series().orderBy("effective_date")
+
+
+def per_series_day(observations: DataFrame, **aggregates: str) -> DataFrame:
+    """Aggregate observations per series and day. Cells are grouped by number and spelled out afterwards."""
+    cells = with_cell(observations).groupBy("effective_date", *MARKET, "brand", "cell_x", "cell_y")
+    days = cells.agg(*named(geohash=SERIES_GRID.code("cell_x", "cell_y"), **aggregates))
+    return days.select(*SERIES_DAY, *aggregates)
 
 
 def daily_prices(observations: DataFrame) -> DataFrame:
     """Mean price, spread and number of stations per series and day. Every observation weighs the same."""
-    return (
-        with_geohash(observations)
-        .groupBy(*SERIES_DAY)
-        .agg(
-            *named(
-                avg_price="avg(price)",
-                station_price_stddev="stddev_pop(price)",
-                stations_count="count(DISTINCT station_id)",
-            )
-        )
+    return per_series_day(
+        observations,
+        avg_price="avg(price)",
+        station_price_stddev="stddev_pop(price)",
+        stations_count="count(DISTINCT station_id)",
     )
 
 
 def daily_means(observations: DataFrame) -> DataFrame:
     """Only the mean price per series and day, which saves the shuffle that counts stations."""
-    return daily_prices(observations).select(*SERIES_DAY, "avg_price")
+    return per_series_day(observations, avg_price="avg(price)")
 
 
 def with_history(days: DataFrame) -> DataFrame:

@@ -48,15 +48,15 @@ class OrderedGroups:
         if hot is None:
             return cls(keys, order, rows, None)
         spark = rows.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         sliced = (
             rows.where(hot)
-            .repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), *keys, *order)
+            .repartitionByRange(tasks, *keys, *order)
             .sortWithinPartitions(*keys, *order)
             .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         )
         # Range borders come from a sample, so they must be fixed before two branches depend on them.
-        return cls(keys, order, rows.where(~hot), materialize(sliced))
+        return cls(keys, order, rows.where(~hot), materialize(sliced).repartitionById(tasks, "_slice"))
 
     def previous(self, name: str, value: str) -> "OrderedGroups":
         """The value on the row before; null on a group's first row."""

@@ -79,7 +79,7 @@ def train_model(
     settings: ForecasterSettings = ForecasterSettings(),
     stage: str | None = STAGING,
 ) -> TrainingRun:
-    """Fit and judge the forecaster, and save it as the registry's next version."""
+    """Fit and evaluate the forecaster, and save it as the registry's next version."""
     gold = read_table(spark, gold_path, input_format, GOLD)
     return train_and_register(gold, ModelRegistry(spark, registry_path), settings, stage)
 

@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from fuelcast.functions.columns import named
 from fuelcast.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_since_midnight, week_start
 from fuelcast.operators.calendar import DateSpan
-from fuelcast.operators.features import closing_prices, with_geohash
+from fuelcast.operators.features import closing_prices, per_series_day
 from fuelcast.operators.ordering import OrderedGroups
 from fuelcast.operators.quantiles import quantile, ranked_values
-from fuelcast.schemas import MARKET, PUMP_DAY, SERIES_DAY
+from fuelcast.schemas import MARKET, PUMP_DAY
 
 # The daily run starts at 04:30 UTC on the day after the price day.
 DEADLINE_HOURS = 28.5
 
 
 def volume_gate(observations: DataFrame, minimum_rows: int = 1, history_days: int = 7) -> DataFrame:
-    """Judge every feed on every calendar day: 'empty', 'low' (under half its recent median) or 'ok'."""
+    """Rate every feed on every calendar day: 'empty', 'low' (under half its recent median) or 'ok'."""
     recent = Window.partitionBy("source_api").orderBy("effective_date").rowsBetween(-history_days, -1)
     status = f"""CASE
         WHEN row_count < {minimum_rows:d} THEN 'empty'
@@ -55,21 +55,15 @@ def lateness(observations: DataFrame, deadline_hours: float = DEADLINE_HOURS) ->
 
 def restatements(observations: DataFrame, deadline_hours: float = DEADLINE_HOURS) -> DataFrame:
     """The series and days that got late reports: the mean known at the deadline, and the final one."""
-    return (
-        with_geohash(observations)
-        .withColumn("late", _delay_hours() > deadline_hours)
-        .groupBy(*SERIES_DAY)
-        .agg(
-            *named(
-                on_time_rows="count_if(NOT late)",
-                late_rows="count_if(late)",
-                first_avg_price="avg(price) FILTER (WHERE NOT late)",
-                final_avg_price="avg(price)",
-                settled_at="max(collected_at_ts)",
-            )
-        )
-        .where("late_rows > 0")
+    days = per_series_day(
+        observations.withColumn("late", _delay_hours() > deadline_hours),
+        on_time_rows="count_if(NOT late)",
+        late_rows="count_if(late)",
+        first_avg_price="avg(price) FILTER (WHERE NOT late)",
+        final_avg_price="avg(price)",
+        settled_at="max(collected_at_ts)",
     )
+    return days.where("late_rows > 0")
 
 
 def disagreement(observations: DataFrame) -> DataFrame:

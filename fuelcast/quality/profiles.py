@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.functions.columns import named, sql_literal
-from fuelcast.functions.jsontext import field_kinds, is_blank, is_json_object
+from fuelcast.functions.jsontext import field_kinds, is_blank
 from fuelcast.operators import cleaning
 from fuelcast.operators.counters import quality_counters
 from fuelcast.schemas import BRONZE, NUMBER, OPTIONAL_BRONZE_COLUMNS, TEXT, schema_of
@@ -19,7 +19,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     Most lines share a few shapes, so lines are counted by shape first and each shape is examined once.
     """
-    shape = F.when(is_json_object("raw_line"), F.map_entries(field_kinds("raw_line")))
+    shape = F.map_entries(field_kinds("raw_line"))
     shapes = (
         lines.where(~is_blank("raw_line"))
         .groupBy("folder_date", shape.alias("shape"))

@@ -13,6 +13,7 @@ from fuelcast.schemas import BRONZE, COUNT, DAY, INSTANT, LANDING_LINES, REPORT_
 from fuelcast.sources.tables import replace_table
 from fuelcast.sources.updates import PartitionedTable, Rewrite
 from fuelcast.streaming.runner import StreamJob
+from fuelcast.workspace import cached
 
 ACCEPTED = StructType([LANDING_LINES["line_id"], *(SILVER[name] for name in REPORT_COLUMNS)]).add("batch_id", COUNT)
 DEAD_LETTERS = StructType(list(LANDING_LINES)).add("route", TEXT).add("batch_id", COUNT)
@@ -60,10 +61,12 @@ class LineIngest:
         return accepted.unionByName(others, allowMissingColumns=True)
 
     def _append(self, routed: DataFrame, batch_id: int) -> None:
-        # A batch has a partition of its own, so repeating it replaces its rows instead of doubling them.
-        for table, condition in ((self.accepted, "route = 'accepted'"), (self.dead_letters, "route != 'accepted'")):
-            rows = routed.where(condition).select(*table.schema.names[:-1])
-            replace_table(rows, f"{table.path}/batch_id={batch_id}")
+        is_accepted = F.col("route") == "accepted"
+        with cached(routed):
+            # A batch has a partition of its own, so repeating it replaces its rows instead of doubling them.
+            for table, belongs in ((self.accepted, is_accepted), (self.dead_letters, ~is_accepted)):
+                columns = [name for name in table.schema.names if name != "batch_id"]
+                replace_table(routed.where(belongs).select(*columns), f"{table.path}/batch_id={batch_id}")
 
 
 class LiveSilver:

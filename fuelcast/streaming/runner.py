@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fuelcast.sources.files import Folder
+from fuelcast.sources.tables import replace_table
 from fuelcast.sources.updates import Rewrite, commit_once
-from fuelcast.workspace import cached
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,15 +49,8 @@ class StreamJob:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Pass each micro-batch and its number to ``handle``, which must be safe to repeat."""
-
-        def run(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                # Reading the whole batch also commits Spark's own state, even if it was handled before.
-                if batch.count():
-                    handle(batch, batch_id)
-
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
         settings = stream.sparkSession.conf
         chosen_by_user = settings.get(_STATE_STORE_SETTING, None) is not None
         if not chosen_by_user:
@@ -71,8 +65,17 @@ class StreamJob:
         self, stream: DataFrame, plan: Callable[[DataFrame], Sequence[Rewrite]], output_mode: str = "append"
     ) -> StreamingQuery:
         """Apply the table rewrites that ``plan`` derives from each micro-batch, once and all together."""
+        spark = stream.sparkSession
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            commit_once(stream.sparkSession, self.path(f"journal/{batch_id}"), lambda: plan(batch))
+            journal = Folder(spark, self.path(f"journal/{batch_id}"))
+            if output_mode == "update":
+                # Each read of an aggregated batch updates Spark's state, so it is read exactly once, even
+                # on a repeat. Back in the job's own session, its plans are adaptive again.
+                landed = journal.new_scratch()
+                replace_table(batch, landed)
+                batch = spark.read.schema(batch.schema).parquet(landed)
+            commit_once(spark, journal.path, lambda: plan(batch))
+            journal.discard_scratch()
 
         return self.start(stream, handle, output_mode)

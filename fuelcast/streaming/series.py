@@ -1,6 +1,6 @@
 """Following each price series live: its daily prices, its next forecast and the errors of past ones."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from fuelcast.forecasting.registry import load_model
 from fuelcast.forecasting.scoring import with_forecast
 from fuelcast.functions.columns import named
-from fuelcast.operators.features import LONGEST_FRAME, features_of_days, with_geohash
+from fuelcast.operators.features import LONGEST_FRAME, features_of_days, per_series, with_geohash
 from fuelcast.operators.joins import join_on, lookup
 from fuelcast.schemas import (
     COUNT,
@@ -128,7 +128,7 @@ class LiveForecasts:
         return self.forecasts.read().drop("bucket")
 
     def _plan(self, changed: DataFrame) -> list[Rewrite]:
-        age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("effective_date")))
+        age = F.row_number().over(per_series().orderBy(F.desc("effective_date")))
         merged = self.recent_days.upsert(changed, SERIES_DAY).rows
         recent = materialize(merged.withColumn("age", age).where(F.col("age") <= LONGEST_FRAME))
         gold = features_of_days(join_on(recent, changed, SERIES, "left_semi"))

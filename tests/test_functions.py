@@ -123,10 +123,12 @@ def test_json_validity_agrees_with_a_strict_parser(spark):
             return False
 
     assert apply(spark, is_json_object, lines) == [is_object(text) for text in lines]
+    assert [kinds is not None for kinds in apply(spark, field_kinds, lines)] == [is_object(text) for text in lines]
 
 
 def test_field_kinds_tell_numbers_from_quoted_numbers(spark):
     line = r'{"a": 5, "b" : "5", "c": null, "d": [":"], "e": {"x": "y"}, "f": true, "g\":": "\\", "h": 1e999}'
     kinds = ["number", "string", "null", "other", "other", "other", "string", "number"]
-    long_line = json.dumps({"text": 'ç"' * 20_000})
-    assert apply(spark, field_kinds, [line, long_line]) == [list(zip(json.loads(line), kinds)), [("text", "string")]]
+    # A name repeated inside a nested object takes the slower way, here with a very long string as well.
+    awkward = line.replace('"x": "y"', '"x": 1, "x": ' + json.dumps('ç"' * 20_000))
+    assert apply(spark, field_kinds, [line, awkward]) == [list(zip(json.loads(line), kinds))] * 2
