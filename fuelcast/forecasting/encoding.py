@@ -7,7 +7,8 @@ from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelcast.functions.columns import named, sql_literal
+from fuelcast.functions.columns import named
+from fuelcast.functions.literals import sql_literal
 from fuelcast.operators.joins import lookup
 from fuelcast.operators.ordering import OrderedGroups
 from fuelcast.operators.quantiles import median, ranked_values

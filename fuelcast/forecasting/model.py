@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from fuelcast.forecasting.encoding import INPUT_VECTOR, Encoding
 from fuelcast.forecasting.split import TRAINING_COLUMNS
+from fuelcast.functions.literals import literal_table
 from fuelcast.schemas import INTEGER, LABEL, NUMBER, SERIES_DAY, schema_of
-from fuelcast.sources.tables import literal_table
 from fuelcast.workspace import cached, enable_checkpoints
 
 PREDICTION = "predicted_price"

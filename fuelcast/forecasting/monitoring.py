@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.forecasting.split import TimeSplit, training_rows
-from fuelcast.functions.columns import named, sql_literal
+from fuelcast.functions.columns import named
+from fuelcast.functions.literals import sql_literal
 from fuelcast.functions.metrics import PRICE_TOLERANCE, mae, r2, rmse
 from fuelcast.functions.times import week_start
 from fuelcast.operators.calendar import DateSpan

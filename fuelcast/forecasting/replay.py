@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fuelcast.concurrency import fit_concurrently
 from fuelcast.forecasting.model import PREDICTION, ForecasterSettings, fit_forecaster, predict
 from fuelcast.forecasting.registry import ARCHIVED, PRODUCTION, ModelRegistry
 from fuelcast.forecasting.split import MINIMUM_TRAINING_ROWS, is_usable, require_training_rows, with_label_date
-from fuelcast.forecasting.training import evaluate, fit_concurrently, train_and_register
+from fuelcast.forecasting.training import evaluate, train_and_register
+from fuelcast.functions.literals import literal_table
 from fuelcast.functions.metrics import rmse
 from fuelcast.operators.calendar import latest_date
 from fuelcast.schemas import COUNT, DAY, INTEGER, LABEL, NUMBER, SERIES_DAY, SERIES_TYPES, TEXT, schema_of
-from fuelcast.sources.tables import literal_table
 from fuelcast.workspace import materialize
 
 BACKTEST = schema_of(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fuelcast.errors import InsufficientDataError
-from fuelcast.functions.columns import sql_literal
+from fuelcast.functions.literals import sql_literal
 from fuelcast.operators.features import along_series
 from fuelcast.operators.ordering import OrderedGroups
 from fuelcast.schemas import FEATURES, LABEL, SERIES, SERIES_DAY
@@ -19,7 +19,8 @@ _REQUIRED = ("avg_price", "moving_avg_7d", "moving_avg_30d", "lag_1d_price", LAB
 
 def is_usable() -> Column:
     """Whether a gold row has its price history and label. A series' first and last rows do not."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in _REQUIRED))
+    numbers = (f"{name} IS NOT NULL AND NOT isnan({name})" for name in _REQUIRED)
+    return F.expr(" AND ".join(["effective_date IS NOT NULL", *numbers]))
 
 
 def training_rows(gold: DataFrame) -> DataFrame:
@@ -92,6 +93,6 @@ def _at_or_before(row: Row) -> Column:
     def nulls_last(values: list[str]) -> str:
         return "array(" + ", ".join(f"coalesce('a' || {value}, 'b')" for value in values) + ")"
 
-    day = f"DATE'{row.effective_date}'"
+    day = sql_literal(row.effective_date)
     in_order = f"{nulls_last(list(SERIES))} <= {nulls_last([sql_literal(row[key]) for key in SERIES])}"
     return F.expr(f"effective_date <= {day} AND (effective_date < {day} OR {in_order})")

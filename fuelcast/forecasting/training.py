@@ -1,33 +1,29 @@
 """Fitting, judging and saving the forecaster, alone or as the best of several candidates."""
 
 import logging
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fuelcast.concurrency import fit_concurrently
 from fuelcast.forecasting.encoding import Encoding
 from fuelcast.forecasting.model import PREDICTION, ForecasterSettings, fit_forecaster, predict
 from fuelcast.forecasting.registry import STAGING, ModelRegistry, ModelVersion, require_stage
 from fuelcast.forecasting.split import TimeSplit, split_by_time
-from fuelcast.functions.columns import named, sql_literal
+from fuelcast.functions.columns import named
+from fuelcast.functions.literals import literal_table, sql_literal
 from fuelcast.functions.metrics import r2, rmse
 from fuelcast.operators.joins import lookup
 from fuelcast.schemas import COUNT, FLAG, INTEGER, LABEL, MARKET, NUMBER, SERIES_DAY, schema_of
-from fuelcast.sources.tables import literal_table, store
+from fuelcast.sources.tables import store
 from fuelcast.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 CANDIDATES = schema_of(
     candidate=INTEGER,
     max_depth=INTEGER,
@@ -40,8 +36,6 @@ CANDIDATES = schema_of(
     is_best=FLAG,
 )
 
-_CONCURRENT_FITS = 4
-
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -115,10 +109,3 @@ def tune(
         for i, tried in enumerate(grid)
     ]
     return store(literal_table(gold.sparkSession, candidates, CANDIDATES), f"{saved.uri}/candidates")
-
-
-def fit_concurrently(spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run a few independent fits side by side, as one alone leaves the cluster idle between its passes."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
-        return [future.result() for future in running]

@@ -1,6 +1,4 @@
-"""Small helpers for writing column lists."""
-
-from datetime import date
+"""A shorthand for lists of named columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,16 +10,3 @@ def named(**expressions: str | Column) -> list[Column]:
         F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
         for name, expression in expressions.items()
     ]
-
-
-def sql_literal(value: str | float | int | bool | date | None) -> str:
-    """Spell a value in Spark SQL. Text goes in as its bytes, so no character needs escaping."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return f"string(X'{value.encode().hex()}')"
-    if isinstance(value, float):
-        return f"double('{value!r}')"
-    if isinstance(value, date):
-        return f"DATE'{value}'"
-    return str(value)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelcast.forecasting.training import fit_concurrently
+from fuelcast.concurrency import fit_concurrently
 from fuelcast.functions.columns import named
 from fuelcast.functions.metrics import PRICE_TOLERANCE
 from fuelcast.operators.joins import lookup

@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fuelcast.functions.literals import literal_table
 from fuelcast.functions.times import iso_date, iso_instant
 from fuelcast.operators.joins import lookup
 from fuelcast.schemas import INSTANT, MARKET, PRICE_RULES, REPORT_COLUMNS
-from fuelcast.sources.tables import literal_table
 
 CODE_COLUMNS = ("country_code", "region_code", "station_id", "brand", "fuel_type", "currency", "source_api")
 

@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelcast.functions.columns import named, sql_literal
+from fuelcast.functions.columns import named
 from fuelcast.functions.jsontext import field_kinds, is_blank
+from fuelcast.functions.literals import literal_table, sql_literal
 from fuelcast.operators import cleaning
 from fuelcast.operators.counters import quality_counters
 from fuelcast.schemas import BRONZE, NUMBER, OPTIONAL_BRONZE_COLUMNS, TEXT, schema_of
-from fuelcast.sources.tables import literal_table
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from fuelcast.functions.columns import sql_literal
-
 # By default, text formats cut instants to milliseconds, and CSV trims text and reads empty text as null.
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {
@@ -33,13 +31,6 @@ def read_table(
     return reader.load(path)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
-    """A handful of rows, or none, as part of the plan. Reading them needs no Python worker."""
-    values = ", ".join(f"({', '.join(map(sql_literal, row))})" for row in rows or [[None] * len(schema)])
-    columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-    return spark.sql(f"SELECT {columns} FROM VALUES {values} AS t({', '.join(schema.names)}) LIMIT {len(rows)}")
-
-
 def replace_table(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:

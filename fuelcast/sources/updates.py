@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fuelcast.errors import ConfigurationError
+from fuelcast.functions.literals import literal_table
 from fuelcast.operators.joins import join_on
 from fuelcast.sources.files import Folder
-from fuelcast.sources.tables import literal_table, replace_partitions, replace_table
+from fuelcast.sources.tables import replace_partitions, replace_table
 
 
 @dataclass(frozen=True)

@@ -10,18 +10,7 @@ from fuelcast.forecasting.scoring import with_forecast
 from fuelcast.functions.columns import named
 from fuelcast.operators.features import LONGEST_FRAME, features_of_days, per_series, with_geohash
 from fuelcast.operators.joins import join_on, lookup
-from fuelcast.schemas import (
-    COUNT,
-    DAY,
-    INSTANT,
-    INTEGER,
-    NUMBER,
-    SERIES,
-    SERIES_DAY,
-    SERIES_TYPES,
-    TEXT,
-    schema_of,
-)
+from fuelcast.schemas import COUNT, DAY, INSTANT, INTEGER, NUMBER, SERIES, SERIES_DAY, SERIES_TYPES, TEXT, schema_of
 from fuelcast.sources.updates import PartitionedTable, Rewrite
 from fuelcast.streaming.runner import StreamJob
 from fuelcast.workspace import materialize

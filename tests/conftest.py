@@ -6,10 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fuelcast.operators.joins import BROADCAST_BYTES_SETTING
-from fuelcast.operators.skew import HOT_ROWS_SETTING
 from fuelcast.session import build_session
-from tests.helpers import session_settings
 from tests.odd_data import write_odd_folder
 
 
@@ -18,6 +15,10 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Tiny tables would spend their time clearing buffers of the default size.
+        "spark.buffer.pageSize": "2m",
+        "spark.broadcast.blockSize": "256k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
@@ -39,14 +40,6 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the plans meant for large data: groups count as hot, and no table as small."""
-    huge = {HOT_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, huge):
-        yield
-
-
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")

@@ -1,9 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 import pkgutil
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -16,12 +17,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fuelcast.definitions import sql_definition
+from fuelcast.operators.joins import BROADCAST_BYTES_SETTING
+from fuelcast.operators.skew import HOT_ROWS_SETTING
 from fuelcast.sources.datasets import INPUT_SCHEMAS, input_path
 
 Rows = list[dict]
 
 FIRST_DAY = date(2026, 4, 1)
 
+# Makes small data take the plans meant for huge data: most groups count as hot, and no table as small.
+AS_IF_HUGE = {HOT_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def day(number: int) -> date:
     """The date ``number`` days after the first test day."""
@@ -95,6 +101,13 @@ def rows_of(result: DataFrame) -> Rows:
     return result.toArrow().to_pylist()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints for a result."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str | Path, statement: str) -> Rows:
     """Run a statement in DuckDB on the tables of a data folder."""
     with duckdb.connect() as database:

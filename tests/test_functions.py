@@ -8,9 +8,9 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fuelcast.functions.columns import sql_literal
 from fuelcast.functions.geo import GEOHASH_DIGITS, Grid, great_circle_m
 from fuelcast.functions.jsontext import field_kinds, is_json_object
+from fuelcast.functions.literals import sql_literal
 from fuelcast.functions.metrics import r2
 from fuelcast.functions.times import iso_date, iso_instant, utc_date
 from fuelcast.operators.features import with_geohash

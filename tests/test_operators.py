@@ -21,15 +21,15 @@ from fuelcast.operators.ridge import fit_ridge
 from fuelcast.operators.skew import hot_keys
 from fuelcast.operators.smoothing import with_smoothed
 from fuelcast.workspace import new_folder, shared_folder
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import AS_IF_HUGE, assert_same_rows, frame, rows_of, session_settings
 
 KEYED = "key string, place long, value long"
 
 
-@pytest.fixture(params=["small", "huge"])
-def both_plans(request):
-    if request.param == "huge":
-        request.getfixturevalue("as_if_huge")
+@pytest.fixture(params=[{}, AS_IF_HUGE], ids=["small", "huge"])
+def both_plans(request, spark):
+    with session_settings(spark, request.param):
+        yield
 
 
 def skewed_rows(count=600):

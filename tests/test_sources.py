@@ -23,6 +23,7 @@ from tests.helpers import (
     frame,
     interrupted_after,
     observation,
+    physical_plan,
     report,
     rows_of,
     session_settings,
@@ -44,7 +45,23 @@ def test_json_folders_survive_bad_lines_and_are_pruned_by_date(spark, tmp_path):
     one_day = read_bronze(spark, str(tmp_path)).where("effective_date = '2026-05-05'")
     expected = [report(price=None, station_id="17"), dict.fromkeys(BRONZE.names)]
     assert_same_rows(rows_of(one_day), [row | {"effective_date": "2026-05-05"} for row in expected])
-    assert "PartitionFilters: [isnotnull(effective_date" in one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(effective_date" in physical_plan(one_day)
+
+
+def test_no_field_survives_from_a_line_that_is_not_json(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    line = json.dumps(report(city='a"}, \\ ç', price=[1, {"x": 2}]))
+    damaged = [line[:cut] + patch + line[cut + 1 :] for cut in range(len(line)) for patch in ("", "\\", "\x01", "'")]
+
+    def starts_with_json(text):
+        try:
+            return bool(json.JSONDecoder().raw_decode(text))
+        except ValueError:
+            return False
+
+    broken = [text for text in damaged if not starts_with_json(text)]
+    (tmp_path / "feed.json").write_text("\n".join(broken))
+    assert rows_of(read_bronze(spark, str(tmp_path))) == [dict.fromkeys(BRONZE.names)] * len(broken)
 
 
 def test_replacing_a_day_leaves_other_folders_untouched(spark, tmp_path):
