@@ -37,7 +37,7 @@ class ForecasterSettings:
     feature_share: float = 0.8
     seed: int = 42
     validation_share: float = 0.2
-    max_bins: int = 256
+    max_bins: int = 32
     min_leaf_share: float = 0.002
     exact_medians: bool = True
 
