@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fuelcast.catalog import QUERIES
 from fuelcast.errors import FuelcastError
 from fuelcast.forecasting.model import ForecasterSettings
 from fuelcast.forecasting.registry import PRODUCTION, STAGES, STAGING, ModelRegistry
@@ -19,7 +20,7 @@ from fuelcast.schemas import GOLD
 from fuelcast.session import build_session
 from fuelcast.sources.bronze import read_bronze, replace_bronze_days
 from fuelcast.sources.synthetic import synthetic_reports
-from fuelcast.sources.tables import read_table
+from fuelcast.sources.tables import create_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +94,13 @@ def challenge(spark: SparkSession, options: Options) -> dict:
     return challenge_production(gold, ModelRegistry(spark, options.models), _settings(options), options.min_gain)
 
 
+def report(spark: SparkSession, options: Options) -> dict:
+    """Run a ready-made query on a data folder and store its result as a new table."""
+    result = QUERIES[options.query](spark, options.data)
+    create_table(result, options.output, options.output_format)
+    return {"rows": read_table(spark, options.output, options.output_format, result.schema).count()}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. The chosen one is left in ``run``."""
     parser = argparse.ArgumentParser(prog="fuelcast", description=__doc__)
@@ -108,6 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
         merge: ("bronze", "silver", "gold", "journal"),
         promote: ("models",),
         challenge: ("gold", "models"),
+        report: ("data", "output"),
     }.items():
         parsers[job] = subcommands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         parsers[job].set_defaults(run=job)
@@ -118,9 +127,10 @@ def build_parser() -> argparse.ArgumentParser:
         for job in used_by:
             parsers[job].add_argument(flag, **details)
 
+    option("query", report, choices=QUERIES, metavar="QUERY", help=f"one of: {', '.join(QUERIES)}")
     option("--input-format", curate, merge, default="json")
     option("--input-format", features, train, score, challenge, default="parquet")
-    option("--output-format", curate, features, score, daily, default="parquet")
+    option("--output-format", curate, features, score, daily, report, default="parquet")
     by_date = {"dest": "partition_by", "action": "store_const", "const": ["effective_date"], "default": []}
     option("--by-date", curate, features, help="write one folder per date, as merge needs", **by_date)
     option("--rules", curate, daily, merge, metavar="PATH", help="Parquet table of price rules; default: built in")

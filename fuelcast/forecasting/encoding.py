@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fuelcast.functions.columns import named
 from fuelcast.functions.literals import sql_literal
 from fuelcast.operators.joins import lookup
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import OrderedGroups, position
 from fuelcast.operators.quantiles import median, ranked_values
 from fuelcast.schemas import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES, SERIES_DAY
 from fuelcast.workspace import materialize
@@ -87,7 +87,8 @@ class Encoding:
         stay a table that is joined, so there may be any number of them.
         """
         sizes = dict(self.categories.groupBy("feature").count().collect())
-        ranked = materialize(OrderedGroups.of(self.categories, ["feature"], ["category"]).position("place").rows())
+        by_feature = OrderedGroups.of(self.categories, ["feature"], ["category"])
+        ranked = materialize(by_feature.add(place=position()).rows())
         encoded, offset = gold, 0
         for feature, slot in SLOT_COLUMNS.items():
             known = ranked.where(F.col("feature") == feature)

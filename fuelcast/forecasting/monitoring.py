@@ -30,15 +30,26 @@ def naive_errors(validation: DataFrame, predictors: Sequence[str] = NAIVE_PREDIC
     )
 
 
+def final_forecasts(forecast_log: DataFrame) -> DataFrame:
+    """Each model's last word on a series and day, as ``predicted``."""
+    last_word = "max_by(predicted_price_next_day, forecast_id)"
+    return forecast_log.groupBy("model_uri", *_CASE).agg(*named(predicted=last_word))
+
+
 def forecasts_with_actuals(forecast_log: DataFrame, observations: DataFrame) -> DataFrame:
-    """Each model's last word on a series and day as ``predicted``, with the ``actual`` mean, if any."""
-    final = forecast_log.groupBy("model_uri", *_CASE).agg(
-        *named(predicted="max_by(predicted_price_next_day, forecast_id)")
-    )
-    actuals = daily_means(observations).withColumnsRenamed(
-        {"effective_date": "prediction_for_date", "avg_price": "actual"}
+    """Final forecasts with the ``actual`` mean of their day and the ``price_before`` it, where known.
+
+    The price before is that of the series' previous reported day.
+    """
+    actuals = daily_means(observations).select(
+        *SERIES,
+        *named(
+            prediction_for_date="effective_date",
+            actual="avg_price",
+            price_before=F.lag("avg_price").over(along_series()),
+        ),
     )
-    return join_on(final, actuals, _CASE, "left")
+    return join_on(final_forecasts(forecast_log), actuals, _CASE, "left")
 
 
 def weekly_accuracy(forecast_log: DataFrame, observations: DataFrame) -> DataFrame:
@@ -59,6 +70,54 @@ def weekly_accuracy(forecast_log: DataFrame, observations: DataFrame) -> DataFra
     )
 
 
+def skill_over_no_change(forecast_log: DataFrame, observations: DataFrame) -> DataFrame:
+    """Whether each model earns its keep, per market, against repeating the last price on the same cases.
+
+    ``skill`` is the share of that rule's error which the model removes; below 0 the rule is better.
+    ``direction_share`` is how often the model was on the right side when the price did move.
+    """
+    moved = f"abs(actual - price_before) > {PRICE_TOLERANCE}"
+    called = f"(predicted - price_before) * signum(actual - price_before) > {PRICE_TOLERANCE}"
+    return (
+        forecasts_with_actuals(forecast_log, observations)
+        .where("price_before IS NOT NULL")
+        .groupBy("model_uri", *MARKET)
+        .agg(
+            *named(
+                cases="count(*)",
+                moves=f"count_if({moved})",
+                direction_share=f"avg(double({called})) FILTER (WHERE {moved})",
+                rmse=rmse("predicted", "actual"),
+                no_change_rmse=rmse("price_before", "actual"),
+            )
+        )
+        .selectExpr("*", f"if(no_change_rmse < {PRICE_TOLERANCE}, NULL, 1 - rmse / no_change_rmse) AS skill")
+    )
+
+
+def persistent_biases(
+    forecast_log: DataFrame, observations: DataFrame, min_cases: int = 10, standard_errors: float = 3.0
+) -> DataFrame:
+    """The series that a model keeps over- or underestimating, which a market's mean error hides.
+
+    A series is listed if its mean error lies more than ``standard_errors`` from zero.
+    """
+    return (
+        forecasts_with_actuals(forecast_log, observations)
+        .where("actual IS NOT NULL")
+        .groupBy("model_uri", *SERIES)
+        .agg(
+            *named(
+                cases="count(*)",
+                bias="avg(predicted - actual)",
+                standard_error="stddev_samp(predicted - actual) / sqrt(count(*))",
+            )
+        )
+        .where(F.col("cases") >= min_cases)
+        .where(F.abs("bias") > standard_errors * F.col("standard_error") + PRICE_TOLERANCE)
+    )
+
+
 def head_to_head(forecast_log: DataFrame, observations: DataFrame) -> DataFrame:
     """Compare models two at a time per market, only on the cases that both forecast.
 

@@ -55,6 +55,16 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.weekly_accuracy(*load_all(spark, data_dir, "forecast_log", "observations"))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each deployed model does than repeating the last price, and how often it calls the move."""
+    return monitoring.skill_over_no_change(*load_all(spark, data_dir, "forecast_log", "observations"))
+
+
+def biased_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that a deployed model keeps forecasting too high or too low."""
+    return monitoring.persistent_biases(*load_all(spark, data_dir, "forecast_log", "observations"))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deployed models compared two at a time on the forecasts that both made."""
     return monitoring.head_to_head(*load_all(spark, data_dir, "forecast_log", "observations"))

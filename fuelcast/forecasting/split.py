@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fuelcast.errors import InsufficientDataError
 from fuelcast.functions.literals import sql_literal
 from fuelcast.operators.features import along_series
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import OrderedGroups, position
 from fuelcast.schemas import FEATURES, LABEL, SERIES, SERIES_DAY
 
 MINIMUM_TRAINING_ROWS = 10
@@ -83,7 +83,7 @@ def split_by_time(gold: DataFrame, validation_share: float = 0.2) -> TimeSplit:
         place -= rows
     cut_day = usable.where(F.col("effective_date") == cut_date)
     ranked = OrderedGroups.of(cut_day, ["effective_date"], [F.asc_nulls_last(key) for key in SERIES])
-    (last_train_row,) = ranked.position("place").rows().where(F.col("place") == place).collect()
+    (last_train_row,) = ranked.add(place=position()).rows().where(F.col("place") == place).collect()
     return TimeSplit(gold, _at_or_before(last_train_row), train_rows, total - train_rows)
 
 

@@ -12,7 +12,7 @@ from fuelcast.functions.metrics import PRICE_TOLERANCE
 from fuelcast.functions.times import month_start, week_start
 from fuelcast.operators.calendar import DateSpan
 from fuelcast.operators.features import SERIES_GRID, with_cell, with_geohash
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import OrderedGroups, group_min, group_sum
 from fuelcast.schemas import MARKET, POSITION, PUMP
 from fuelcast.workspace import materialize
 
@@ -109,9 +109,7 @@ def brand_premiums(observations: DataFrame) -> DataFrame:
     prices = branded.groupBy(*cell_day, "brand").agg(*named(price="avg(price)"))
     return (
         OrderedGroups.of(prices, cell_day, ["brand"], sized_by=branded)
-        .total("brands", "1")
-        .total("price_sum", "price")
-        .total("lowest", "price", F.min)
+        .add(brands=group_sum("1"), price_sum=group_sum("price"), lowest=group_min("price"))
         .rows()
         .where("brands > 1")
         .groupBy(month_start("effective_date").alias("month_start"), *MARKET, "brand")

@@ -8,7 +8,7 @@ from fuelcast.functions.times import month_start
 from fuelcast.operators.components import connected_components
 from fuelcast.operators.features import closing_prices
 from fuelcast.operators.joins import lookup
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import OrderedGroups, group_min, group_sum, previous, running_max, running_sum
 from fuelcast.operators.proximity import CROWD, Neighbourhoods, neighbourhoods
 from fuelcast.schemas import MARKET, POSITION, PUMP, PUMP_DAY
 from fuelcast.workspace import materialize
@@ -110,16 +110,20 @@ def _tally_by_rank(prices: DataFrame, nearby: Neighbourhoods, crowds: DataFrame)
     offers = lookup(nearby.members(prices), blocks, blocks.columns, "left_semi").select(*columns)
     roles = asks.selectExpr("*", "true AS asks", "0 AS member").union(offers.selectExpr("*", "false", "1"))
     entries = roles.groupBy(*asks.columns).agg(*named(asks="any(asks)", member="max(member)"))
-    # Members that cost the same are not cheaper: count up to the start of the pump's own price.
     return (
         OrderedGroups.of(materialize(entries), _BLOCK_DAY, ["price", "station_id"])
-        .running_sum("members_so_far", "member")
-        .previous("price_before", "price")
-        .running_max("cheaper", "if(price <=> price_before, NULL, members_so_far - member)")
-        .total("members", "member")
-        .total("member_sum", "member * price")
-        .total("least", "if(member = 1 AND members_so_far = 1, price, NULL)", F.min)
-        .total("second_least", "if(member = 1 AND members_so_far = 2, price, NULL)", F.min)
+        .add(
+            members_so_far=running_sum("member"),
+            price_before=previous("price"),
+            members=group_sum("member"),
+            member_sum=group_sum("member * price"),
+        )
+        .add(
+            # Members that cost the same are not cheaper, so the count is taken where a price begins.
+            cheaper=running_max("if(price <=> price_before, NULL, members_so_far - member)"),
+            least=group_min("if(member = 1, price, NULL)"),
+            second_least=group_min("if(member = 1 AND members_so_far > 1, price, NULL)"),
+        )
         .rows()
         .where("asks")
         .select(

@@ -8,7 +8,7 @@ from fuelcast.functions.seasons import seasonal_price
 from fuelcast.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, week_start
 from fuelcast.operators.calendar import DateSpan
 from fuelcast.operators.features import with_geohash
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import OrderedGroups, following, position, previous
 from fuelcast.operators.quantiles import median, with_ranks
 from fuelcast.schemas import PUMP, PUMP_DAY, SERIES_DAY
 
@@ -46,7 +46,7 @@ def time_weighted(observations: DataFrame) -> DataFrame:
         named_struct('day_end', midnight + day, 'micros', until - midnight)))"""
     return (
         OrderedGroups.of(reports, PUMP, ["since", "event_id"])
-        .following("next_report", "since")
+        .add(next_report=following("since"))
         .rows()
         .withColumn("day", F.lit(MICROS_PER_DAY))
         .selectExpr("*", "least(next_report, since + day) AS until", "since - pmod(since, day) + day AS midnight")
@@ -68,8 +68,7 @@ def weekly_ranges(observations: DataFrame) -> DataFrame:
     reports = observations.where("station_id IS NOT NULL").select(*PUMP, *order, "price")
     return (
         OrderedGroups.of(reports, PUMP, order)
-        .position("place")
-        .previous("price_before", "price")
+        .add(place=position(), price_before=previous("price"))
         .rows()
         .groupBy(*PUMP, week_start("effective_date").alias("week_start"))
         .agg(
@@ -88,12 +87,19 @@ def weekly_ranges(observations: DataFrame) -> DataFrame:
 
 def against_expected(profiles: DataFrame, observations: DataFrame) -> DataFrame:
     """The seasonal list price of every registered pump on every day, beside the mean that was reported."""
-    expected = profiles.withColumn("effective_date", DateSpan.of(observations).each_day()).select(
-        *PUMP_DAY, seasonal_price("base_price", "effective_date").alias("expected_price")
-    )
-    reported = observations.groupBy(*PUMP_DAY).agg(*named(reports="count(*)", observed_price="avg(price)"))
+    reported = observations.groupBy(*PUMP_DAY).agg(*named(sent="count(*)", mean_price="avg(price)"))
+    pump_days = profiles.select(*PUMP, "base_price").join(reported, list(PUMP), "left")
     return (
-        expected.join(reported, list(PUMP_DAY), "left")
-        .na.fill(0, ["reports"])
+        DateSpan.of(observations)
+        .fill(pump_days, PUMP)
+        .select(
+            *PUMP,
+            *named(
+                effective_date="day",
+                expected_price=seasonal_price("base_price", "day"),
+                reports="if(day = effective_date, sent, 0)",
+                observed_price="if(day = effective_date, mean_price, NULL)",
+            ),
+        )
         .withColumn("price_gap", F.expr("observed_price - expected_price"))
     )

@@ -27,6 +27,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table_bytes or 0) <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored or materialized table for broadcast if it is measured to be small enough."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, however unevenly the rows spread over keys.
 

@@ -2,7 +2,11 @@
 
 A Spark window sorts each group in one task. Here only ordinary groups go that way. Hot groups are
 range-partitioned into consecutive slices, each slice gets the window on its own, and one summary row
-per slice carries values across the borders. The result is the same as that of the plain window.
+per slice carries values across the borders. The result is the same as that of the plain window:
+
+    OrderedGroups.of(rows, ["station_id"], ["time"]).add(place=position(), before=previous("price")).rows()
+
+Values are given as Spark SQL expressions.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,32 +16,77 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fuelcast.operators.joins import join_on
-from fuelcast.operators.skew import hot_keys
+from fuelcast.operators.skew import hot_keys, task_count
 from fuelcast.workspace import materialize
 
-Aggregate = Callable[[Column | str], Column]
-Windowed = Callable[[WindowSpec], Column]
+Aggregate = Callable[[Column], Column]
+
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows in order within their groups. Each method adds one column; ``rows`` ends the chain.
+class GroupFunction:
+    """A window function, and how to compute it when its group is cut into slices.
 
-    Values are given as Spark SQL expressions.
+    ``plain`` is the function over a whole group. For a sliced one, ``summary`` reduces each slice to a
+    value, ``carry`` turns the group's summaries into what each slice needs to know about the others, and
+    ``in_slice`` combines that with the slice's own rows.
     """
 
+    plain: Callable[[WindowSpec], Column]
+    summary: Column
+    carry: Callable[[Column, WindowSpec], Column]
+    in_slice: Callable[[Column, WindowSpec], Column]
+
+
+def previous(value: str) -> GroupFunction:
+    """The value on the row before; null on a group's first row."""
+    return _neighbour(F.expr(value), F.lag, F.max_by)
+
+
+def following(value: str) -> GroupFunction:
+    """The value on the row after; null on a group's last row."""
+    return _neighbour(F.expr(value), F.lead, F.min_by)
+
+
+def position() -> GroupFunction:
+    """The row's place in its group, from 1."""
+    return running_sum("1")
+
+
+def running_sum(value: str) -> GroupFunction:
+    """The sum up to and including this row. Nulls count as zero."""
+    return _running(F.expr(f"coalesce({value}, 0)"), F.sum, lambda here, before: here + F.coalesce(before, F.lit(0)))
+
+
+def running_max(value: str) -> GroupFunction:
+    """The greatest value up to and including this row. Nulls are skipped."""
+    return _running(F.expr(value), F.max, F.greatest)
+
+
+def group_sum(value: str) -> GroupFunction:
+    """The sum over the whole group."""
+    return _whole_group(F.expr(value), F.sum)
+
+
+def group_min(value: str) -> GroupFunction:
+    """The least value in the whole group."""
+    return _whole_group(F.expr(value), F.min)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in order within their groups. ``add`` computes columns on them and ``rows`` ends the chain."""
+
     keys: Sequence[str]
     order: Sequence[Column | str]
     ordinary: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    one_slice_per_task: bool = False
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        sized_by: DataFrame | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sized_by: DataFrame | None = None
     ) -> "OrderedGroups":
         """Group ``rows`` by ``keys``. ``order`` should leave no ties, as tied rows share a slice.
 
@@ -46,50 +95,23 @@ class OrderedGroups:
         """
         hot = hot_keys(rows if sized_by is None else sized_by, keys)
         if hot is None:
-            return cls(keys, order, rows, None)
-        spark = rows.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+            return cls(keys, order, rows)
         sliced = (
             rows.where(hot)
-            .repartitionByRange(tasks, *keys, *order)
+            .repartitionByRange(task_count(rows.sparkSession), *keys, *order)
             .sortWithinPartitions(*keys, *order)
             .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         )
         # Range borders come from a sample, so they must be fixed before two branches depend on them.
-        return cls(keys, order, rows.where(~hot), materialize(sliced).repartitionById(tasks, "_slice"))
-
-    def previous(self, name: str, value: str) -> "OrderedGroups":
-        """The value on the row before; null on a group's first row."""
-        return self._neighbour(name, value, F.lag, F.max_by)
+        return cls(keys, order, rows.where(~hot), materialize(sliced))
 
-    def following(self, name: str, value: str) -> "OrderedGroups":
-        """The value on the row after; null on a group's last row."""
-        return self._neighbour(name, value, F.lead, F.min_by)
-
-    def position(self, name: str) -> "OrderedGroups":
-        """The row's place in its group, from 1."""
-        return self.running_sum(name, "1")
-
-    def running_sum(self, name: str, value: str) -> "OrderedGroups":
-        """The sum up to and including this row. Nulls count as zero."""
-        return self._running(
-            name, f"coalesce({value}, 0)", F.sum, lambda here, before: here + F.coalesce(before, F.lit(0))
-        )
-
-    def running_max(self, name: str, value: str) -> "OrderedGroups":
-        """The greatest value up to and including this row. Nulls are skipped."""
-        return self._running(name, value, F.max, F.greatest)
-
-    def total(self, name: str, value: str, aggregate: Aggregate = F.sum) -> "OrderedGroups":
-        """The sum, minimum or maximum of the whole group."""
-        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        return self._add(
-            name,
-            plain=lambda group: aggregate(F.expr(value)).over(group.rowsBetween(*whole)),
-            summary=aggregate(F.expr(value)),
-            carry=lambda slices: aggregate("_summary").over(slices.rowsBetween(*whole)),
-            in_slice=lambda _: F.col("_carried"),
-        )
+    def add(self, **functions: GroupFunction) -> "OrderedGroups":
+        """Add columns in one pass. A column that depends on another needs a call of its own."""
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        ordinary = self.ordinary.withColumns({name: function.plain(group) for name, function in functions.items()})
+        if self.sliced is None:
+            return replace(self, ordinary=ordinary)
+        return replace(self, ordinary=ordinary, sliced=self._add_in_slices(functions), one_slice_per_task=True)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -97,57 +119,51 @@ class OrderedGroups:
             return self.ordinary
         return self.ordinary.unionByName(self.sliced.drop("_slice", "_place"))
 
-    def _neighbour(self, name: str, value: str, shift: Aggregate, at_border: Callable) -> "OrderedGroups":
-        def plain(window: WindowSpec) -> Column:
-            return shift(F.expr(value)).over(window)
-
-        def in_slice(window: WindowSpec) -> Column:
-            return F.when(shift("_place").over(window).isNull(), F.col("_carried")).otherwise(plain(window))
-
-        return self._add(
-            name,
-            plain=plain,
-            summary=at_border(F.expr(value), "_place"),
-            carry=lambda slices: shift("_summary").over(slices),
-            in_slice=in_slice,
-        )
-
-    def _running(self, name: str, value: str, aggregate: Aggregate, combine: Callable) -> "OrderedGroups":
-        start = Window.unboundedPreceding
-
-        def plain(window: WindowSpec) -> Column:
-            return aggregate(F.expr(value)).over(window.rowsBetween(start, 0))
-
-        return self._add(
-            name,
-            plain=plain,
-            summary=aggregate(F.expr(value)),
-            carry=lambda slices: aggregate("_summary").over(slices.rowsBetween(start, -1)),
-            in_slice=lambda window: combine(plain(window), F.col("_carried")),
-        )
-
-    def _add(
-        self, name: str, plain: Windowed, summary: Column, carry: Windowed, in_slice: Windowed
-    ) -> "OrderedGroups":
-        """Add a column: ``plain`` to ordinary groups, and in three steps to sliced ones.
-
-        ``summary`` reduces each slice to ``_summary``, ``carry`` turns a group's summaries into each
-        slice's ``_carried``, and ``in_slice`` combines that with the slice's own rows.
-        """
-        group = Window.partitionBy(*self.keys)
-        ordinary = self.ordinary.withColumn(name, plain(group.orderBy(*self.order)))
-        if self.sliced is None:
-            return replace(self, ordinary=ordinary)
+    def _add_in_slices(self, functions: dict[str, GroupFunction]) -> DataFrame:
         slice_keys = [*self.keys, "_slice"]
-        carried = (
-            self.sliced.groupBy(*slice_keys)
-            .agg(summary.alias("_summary"))
-            .select(*slice_keys, carry(group.orderBy("_slice")).alias("_carried"))
-        )
+        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        one_slice = Window.partitionBy(*slice_keys).orderBy("_place")
+        summaries = self.sliced.groupBy(*slice_keys).agg(*(f.summary.alias(name) for name, f in functions.items()))
+        carried = F.struct(*(f.carry(F.col(name), slices).alias(name) for name, f in functions.items()))
         # Slices are consecutive ranges, so this has at most one row per slice plus one per hot group.
-        sliced = (
-            join_on(self.sliced, F.broadcast(carried), slice_keys)
-            .withColumn(name, in_slice(Window.partitionBy(*slice_keys).orderBy("_place")))
-            .drop("_carried")
-        )
-        return replace(self, ordinary=ordinary, sliced=sliced)
+        borders = F.broadcast(summaries.select(*slice_keys, carried.alias("_carried")))
+
+        rows = self.sliced
+        if not self.one_slice_per_task:
+            # Left to itself, adaptive execution would put well-compressed slices back into one task.
+            rows = rows.repartitionById(task_count(rows.sparkSession), "_slice")
+        columns = {name: f.in_slice(F.col(f"_carried.{name}"), one_slice) for name, f in functions.items()}
+        return join_on(rows, borders, slice_keys).withColumns(columns).drop("_carried")
+
+
+def _neighbour(value: Column, shift: Aggregate, at_border: Callable[[Column, str], Column]) -> GroupFunction:
+    def in_slice(carried: Column, window: WindowSpec) -> Column:
+        return F.when(shift(F.col("_place")).over(window).isNull(), carried).otherwise(shift(value).over(window))
+
+    return GroupFunction(
+        plain=lambda window: shift(value).over(window),
+        summary=at_border(value, "_place"),
+        carry=lambda summary, slices: shift(summary).over(slices),
+        in_slice=in_slice,
+    )
+
+
+def _running(value: Column, aggregate: Aggregate, combine: Callable[[Column, Column], Column]) -> GroupFunction:
+    def so_far(window: WindowSpec) -> Column:
+        return aggregate(value).over(window.rowsBetween(_START, 0))
+
+    return GroupFunction(
+        plain=so_far,
+        summary=aggregate(value),
+        carry=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_START, -1)),
+        in_slice=lambda carried, window: combine(so_far(window), carried),
+    )
+
+
+def _whole_group(value: Column, aggregate: Aggregate) -> GroupFunction:
+    return GroupFunction(
+        plain=lambda window: aggregate(value).over(window.rowsBetween(_START, _END)),
+        summary=aggregate(value),
+        carry=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(_START, _END)),
+        in_slice=lambda carried, _: carried,
+    )

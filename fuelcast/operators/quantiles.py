@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.functions.columns import named
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import OrderedGroups, group_min, group_sum, running_sum
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
@@ -46,12 +46,12 @@ def median(value: str) -> Column:
 def with_median(groups: OrderedGroups, value: str, weight: str, name: str) -> DataFrame:
     """Give every row of groups ordered by ``value`` its group's median, and ``group_rows``."""
     lower, upper = _middle_values(value)
-    rows = _ranked(groups, weight).total("_lower", lower, F.min).total("_upper", upper, F.min).rows()
+    rows = _ranked(groups, weight).add(_lower=group_min(lower), _upper=group_min(upper)).rows()
     return rows.withColumn(name, F.expr("_lower / 2 + _upper / 2")).drop("last_rank", "_lower", "_upper")
 
 
 def _ranked(groups: OrderedGroups, weight: str) -> OrderedGroups:
-    return groups.running_sum("last_rank", weight).total("group_rows", weight)
+    return groups.add(last_rank=running_sum(weight), group_rows=group_sum(weight))
 
 
 def _middle_values(value: str) -> tuple[str, str]:

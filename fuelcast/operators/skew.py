@@ -6,7 +6,7 @@ groups those are and spread them over many tasks; all other groups take the plai
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.fuelcast.hotGroupRows"
@@ -38,3 +38,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if not largest:
         return None
     return F.expr(f"{fingerprint} IN ({', '.join(f'{group.fingerprint}L' for group in largest)})")
+
+
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to spread work whose size Spark cannot see beforehand."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from fuelcast.functions.columns import named
 from fuelcast.operators.cleaning import stamp, winning_versions, with_price_problem
 from fuelcast.operators.features import along_series, daily_prices, features_of_days, with_geohash
-from fuelcast.operators.joins import join_on, lookup
+from fuelcast.operators.joins import broadcast_if_small, join_on, lookup
 from fuelcast.plans.jobs import rules_or_default
 from fuelcast.schemas import GOLD, MARKET, POSITION, REPORT_COLUMNS, SERIES, SERIES_DAY, SILVER, TEXT, schema_of
 from fuelcast.sources.files import Folder
@@ -119,12 +119,14 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_
 
     def rewrites() -> list[Rewrite]:
         days = materialize(touched_days(read_changes(spark, journal_path)))
-        series = materialize(days.groupBy(*SERIES).agg(*named(first_touched="min(effective_date)")))
-        fresh = join_on(daily_prices(silver.read(silver.partitions_of(days))), days, SERIES_DAY, "left_semi")
-        history = lookup(gold.read().select(*fresh.columns), series, SERIES, "left_semi")
+        series = days.groupBy(*SERIES).agg(*named(first_touched="min(effective_date)"))
+        series = broadcast_if_small(materialize(series))
+        observations = silver.read(silver.partitions_of(days))
+        fresh = join_on(daily_prices(observations), broadcast_if_small(days), SERIES_DAY, "left_semi")
+        history = join_on(gold.read().select(*fresh.columns), series, SERIES, "left_semi")
         rebuilt = features_of_days(join_on(history, days, SERIES_DAY, "left_anti").unionByName(fresh))
         rebuilt = rebuilt.withColumn("next_date", F.lead("effective_date").over(along_series()))
-        affected = lookup(rebuilt, series, SERIES).where("next_date IS NULL OR next_date >= first_touched")
+        affected = join_on(rebuilt, series, SERIES).where("next_date IS NULL OR next_date >= first_touched")
         rows = materialize(affected.select(*GOLD.names))
         return [gold.upsert(rows, SERIES_DAY, replaced=rows.select(*SERIES_DAY).unionByName(days))]
 

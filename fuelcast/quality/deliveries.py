@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fuelcast.functions.columns import named
 from fuelcast.operators import cleaning
 from fuelcast.operators.joins import lookup
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import OrderedGroups, following, position
 from fuelcast.operators.quantiles import quantile, ranked_values
 from fuelcast.operators.skew import hot_keys
 from fuelcast.schemas import BRONZE, MARKET, REPORT_COLUMNS
@@ -71,9 +71,8 @@ def revisions(bronze: DataFrame) -> DataFrame:
     versions = cleaning.drop_incomplete(cleaning.normalize(bronze)).distinct()
     differences = ", ".join(f"if({name} <=> older.{name}, NULL, '{name}')" for name in REPORT_COLUMNS)
     return (
-        OrderedGroups.of(versions, ["event_id"], cleaning.newest_first(), cleaning.trim_event_id(bronze))
-        .position("version_rank")
-        .following("older", f"struct({', '.join(REPORT_COLUMNS)})")
+        OrderedGroups.of(versions, ["event_id"], cleaning.newest_first(), sized_by=cleaning.trim_event_id(bronze))
+        .add(version_rank=position(), older=following(f"struct({', '.join(REPORT_COLUMNS)})"))
         .rows()
         .where("version_rank > 1 OR older IS NOT NULL")
         .selectExpr(

@@ -7,7 +7,7 @@ from fuelcast.functions.columns import named
 from fuelcast.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_since_midnight, week_start
 from fuelcast.operators.calendar import DateSpan
 from fuelcast.operators.features import closing_prices, per_series_day
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import OrderedGroups, position, previous, running_max
 from fuelcast.operators.quantiles import quantile, ranked_values
 from fuelcast.schemas import MARKET, PUMP_DAY
 
@@ -103,9 +103,8 @@ def echoes(observations: DataFrame, within_seconds: int = 600) -> DataFrame:
     is_echo = f"micros - micros_before <= {within_seconds * MICROS_PER_SECOND}"
     return (
         OrderedGroups.of(reports, group, ["micros", "event_id"])
-        .position("place")
-        .previous("micros_before", "micros")
-        .running_max("original", f"if({is_echo}, NULL, struct(place, event_id))")
+        .add(place=position(), micros_before=previous("micros"))
+        .add(original=running_max(f"if({is_echo}, NULL, struct(place, event_id))"))
         .rows()
         .where(is_echo)
         .select("event_id", *group, *named(original_event_id="original.event_id", echo_number="place - original.place"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fuelcast.functions.columns import named
 from fuelcast.functions.seasons import seasonal_price
 from fuelcast.operators.calendar import DateSpan
-from fuelcast.schemas import BRONZE
+from fuelcast.operators.skew import task_count
+from fuelcast.schemas import BRONZE, PUMP
 
 # Half the width of the uniform noise; how often a price is mis-scaled, and by what factor.
 NOISE = 0.06
@@ -32,8 +33,10 @@ def synthetic_reports(
     identity = f"{seed:d}, station_id, fuel_type, day"
     noise = F.expr(f"{NOISE}D * (2 * {_uniform('noise', identity)} - 1)")
     scale = F.expr(f"if({_uniform('outlier', identity)} < {OUTLIER_RATE}D, {OUTLIER_FACTOR}D, 1D)")
+    # The register is small beside what it turns into, so it is spread out before it is expanded.
     return (
-        profiles.withColumn("day", DateSpan(first_day, first_day + length).each_day())
+        profiles.repartition(task_count(profiles.sparkSession), *PUMP)
+        .withColumn("day", DateSpan(first_day, first_day + length).each_day())
         .select(
             "*",
             *named(

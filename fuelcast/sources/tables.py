@@ -31,6 +31,11 @@ def read_table(
     return reader.load(path)
 
 
+def create_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Store ``rows`` as a new table; it is an error if ``path`` exists."""
+    _writer(rows, file_format, ()).mode("errorifexists").save(path)
+
+
 def replace_table(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fuelcast.functions.columns import named
 from fuelcast.functions.times import MICROS_PER_HOUR, utc_date
 from fuelcast.operators.joins import join_on, lookup
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import OrderedGroups, previous
 from fuelcast.schemas import COUNT, DAY, FLAG, INSTANT, INTEGER, NUMBER, PUMP, PUMP_DAY, TEXT, schema_of
 from fuelcast.sources.updates import PartitionedTable, Rewrite
 from fuelcast.streaming.runner import StreamJob
@@ -138,7 +138,7 @@ class JumpAlerts:
         ends = materialize(quotes.groupBy(*stretch).agg(*named(opening=f"min({quote})", closing=f"max({quote})")))
         within = (
             OrderedGroups.of(quotes, stretch, ["collected_at_ts", "event_id"])
-            .previous("before", quote)
+            .add(before=previous(quote))
             .rows()
             .selectExpr(*stretch, f"{quote} AS quote", "before", "false AS opens_period")
         )

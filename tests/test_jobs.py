@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fuelcast.cli import build_parser
 from fuelcast.errors import ConfigurationError, DataQualityError, InsufficientDataError
@@ -144,3 +145,11 @@ def test_the_command_line_leads_from_a_station_register_to_forecasts(spark, tiny
     run(f"score --gold {lake.gold} --model {lake.models}/Production --predictions {lake.predictions}")
     forecasts = read_table(spark, lake.predictions).select("prediction_for_date", "model_uri").distinct()
     assert forecasts.collect() == [(day(10), f"{lake.models}/1")]
+
+
+def test_the_command_line_stores_a_report_but_never_over_another(spark, tiny_dir, tmp_path):
+    command = ["report", "layer_quality_summary", "--data", tiny_dir, "--output", str(tmp_path / "layers")]
+    options = build_parser().parse_args([*command, "--output-format", "csv"])
+    assert options.run(spark, options) == {"rows": 3}
+    with pytest.raises(AnalysisException, match="already exists"):
+        options.run(spark, options)

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from fuelcast.errors import ConfigurationError
 from fuelcast.operators.components import connected_components
 from fuelcast.operators.joins import fits_broadcast, lookup
-from fuelcast.operators.ordering import OrderedGroups
+from fuelcast.operators.ordering import (
+    OrderedGroups,
+    following,
+    group_min,
+    position,
+    previous,
+    running_max,
+    running_sum,
+)
 from fuelcast.operators.proximity import neighbourhoods
 from fuelcast.operators.quantiles import median, quantile, ranked_values
 from fuelcast.operators.ridge import fit_ridge
@@ -63,15 +71,9 @@ def test_ordered_groups_equal_a_walk_through_each_group(spark, both_plans):
                 "least": min((value for value in values if value is not None), default=None),
             }
             expected.append(row | walked)
-    result = (
-        OrderedGroups.of(frame(spark, rows, KEYED), ["key"], ["place"])
-        .position("rank")
-        .previous("before", "value")
-        .following("after", "value")
-        .running_sum("so_far", "value")
-        .running_max("peak", "value")
-        .total("least", "value", F.min)
-    )
+    result = OrderedGroups.of(frame(spark, rows, KEYED), ["key"], ["place"])
+    result = result.add(rank=position(), before=previous("value"), after=following("value"))
+    result = result.add(so_far=running_sum("value"), peak=running_max("value"), least=group_min("value"))
     assert_same_rows(rows_of(result.rows()), expected)
 
 
