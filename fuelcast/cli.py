@@ -69,8 +69,8 @@ def score(spark: SparkSession, options: Options) -> dict:
 
 def daily(spark: SparkSession, options: Options) -> dict:
     """Run curate, features, train and score on the folders under one root."""
-    lake = Lakehouse.under(options.root)
-    return run_daily(spark, lake, options.run_id, _rules(spark, options), _settings(options), options.output_format)
+    lake, rules, settings = Lakehouse.under(options.root), _rules(spark, options), _settings(options)
+    return run_daily(spark, lake, options.run_id, rules, settings, options.output_format, options.partition_by)
 
 
 def merge(spark: SparkSession, options: Options) -> dict:
@@ -132,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--input-format", features, train, score, challenge, default="parquet")
     option("--output-format", curate, features, score, daily, report, default="parquet")
     by_date = {"dest": "partition_by", "action": "store_const", "const": ["effective_date"], "default": []}
-    option("--by-date", curate, features, help="write one folder per date, as merge needs", **by_date)
+    option("--by-date", curate, features, daily, help="write one folder per date, as merge needs", **by_date)
     option("--rules", curate, daily, merge, metavar="PATH", help="Parquet table of price rules; default: built in")
     option("--minimum-rows", curate, type=int, default=1)
     option("--run-id", daily, help="give the id of a stopped run to resume it")

@@ -94,23 +94,19 @@ def drop_incomplete(reports: DataFrame) -> DataFrame:
 
 
 def newest_first() -> list[Column]:
-    """The order of an event's versions. Equal times are settled by content, never by arrival."""
-    return [F.desc("collected_at_ts"), *(F.asc_nulls_last(name) for name in TIE_BREAKERS)]
+    """The order of an event's versions, incomplete ones last. Equal times are settled by content, not arrival."""
+    return [is_incomplete(), F.desc("collected_at_ts"), *(F.asc_nulls_last(name) for name in TIE_BREAKERS)]
 
 
-def newest_versions(reports: DataFrame) -> DataFrame:
-    """Keep each event's newest version.
+def winning_versions(bronze: DataFrame) -> DataFrame:
+    """Each event's newest complete version, normalized, before any price check.
 
-    Spark applies a first-row filter within each task before the shuffle, so an id shared by a large
-    part of the table sends one row per task.
+    Spark applies the first-row filter within each task before the shuffle, so an id shared by a large part
+    of the table sends one row per task. Incomplete rows are ranked last rather than filtered out first,
+    because that filter would parse every time a second time.
     """
     rank = F.row_number().over(Window.partitionBy("event_id").orderBy(*newest_first()))
-    return reports.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-
-
-def winning_versions(bronze: DataFrame) -> DataFrame:
-    """Each event's newest complete version, normalized, before any price check."""
-    return newest_versions(drop_incomplete(normalize(bronze)))
+    return drop_incomplete(normalize(bronze).withColumn("_rank", rank).where("_rank = 1").drop("_rank"))
 
 
 def with_price_problem(reports: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,20 +38,24 @@ def run_daily(
     rules: DataFrame | None = None,
     settings: ForecasterSettings = ForecasterSettings(),
     table_format: str = "parquet",
+    partition_by: Sequence[str] = (),
 ) -> dict[str, dict]:
     """Curate, build features, train and score, in that order; a failure stops the later stages.
 
     Each stage leaves a record under ``runs/<run_id>``: quality counters, row counts, model and metrics.
     These are returned. Started again with the same ``run_id``, the run skips the recorded stages.
+    ``partition_by`` applies to silver and gold.
     """
     records = Folder(spark, f"{lake.runs}/{run_id or uuid.uuid4().hex}")
+    log.info("Recording this run in %s", records.path)
     outcome: dict[str, dict] = {}
 
     def curation() -> dict:
-        return asdict(build_silver(spark, lake.bronze, lake.silver, "json", table_format, rules))
+        summary = build_silver(spark, lake.bronze, lake.silver, "json", table_format, rules, partition_by=partition_by)
+        return asdict(summary)
 
     def features() -> dict:
-        return {"gold_rows": build_gold(spark, lake.silver, lake.gold, table_format, table_format)}
+        return {"gold_rows": build_gold(spark, lake.silver, lake.gold, table_format, table_format, partition_by)}
 
     def training() -> dict:
         return asdict(train_model(spark, lake.gold, lake.models, table_format, settings).saved)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from fuelcast.functions.columns import named
 from fuelcast.operators.cleaning import stamp, winning_versions, with_price_problem
-from fuelcast.operators.features import along_series, daily_prices, features_of_days, with_geohash
+from fuelcast.operators.features import along_series, daily_prices, features_of_days, gold_features, with_geohash
 from fuelcast.operators.joins import broadcast_if_small, join_on, lookup
 from fuelcast.plans.jobs import rules_or_default
 from fuelcast.schemas import GOLD, MARKET, POSITION, REPORT_COLUMNS, SERIES, SERIES_DAY, SILVER, TEXT, schema_of
@@ -114,10 +114,13 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_
 
     Only the touched days are aggregated from silver again. The other days of a touched series come from
     gold itself, and its rows are replaced from the one before the first touched day onwards.
+    A gold table that does not exist yet is built whole.
     """
     silver, gold = silver_table(spark, silver_path), gold_table(spark, gold_path)
 
     def rewrites() -> list[Rewrite]:
+        if not gold.stored_partitions():
+            return [Rewrite(gold, gold_features(silver.read()))]
         days = materialize(touched_days(read_changes(spark, journal_path)))
         series = days.groupBy(*SERIES).agg(*named(first_touched="min(effective_date)"))
         series = broadcast_if_small(materialize(series))

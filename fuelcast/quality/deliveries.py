@@ -23,7 +23,7 @@ def rejected_reports(bronze: DataFrame, rules: DataFrame) -> DataFrame:
     the others. Losers stay in their heat, so even identical copies of one row never gather in one task.
     """
     raw_order = [F.asc_nulls_last(f"raw.{name}") for name in BRONZE.names]
-    best_first = [F.col("defect").isNotNull(), *cleaning.newest_first(), *raw_order]
+    best_first = [*cleaning.newest_first(), *raw_order]
     leads = F.row_number().over(Window.partitionBy("event_id", "heat").orderBy(*best_first)) == 1
 
     rows = cleaning.normalize(bronze.withColumn("raw", F.struct(*BRONZE.names)), keep=["raw"])
@@ -45,9 +45,9 @@ def funnel(bronze: DataFrame, rules: DataFrame) -> DataFrame:
     Losing versions are never ranked: they are the complete rows that are not winners.
     """
     keys = ["source_api", "effective_date"]
-    reports = cleaning.normalize(bronze)
-    winners = cleaning.with_price_problem(cleaning.newest_versions(cleaning.drop_incomplete(reports)), rules)
-    arrivals = reports.select(*keys, F.when(cleaning.is_incomplete(), "incomplete").otherwise("complete").alias("fate"))
+    on_arrival = F.when(cleaning.is_incomplete(), "incomplete").otherwise("complete")
+    arrivals = cleaning.normalize(bronze).select(*keys, on_arrival.alias("fate"))
+    winners = cleaning.with_price_problem(cleaning.winning_versions(bronze), rules)
     outcomes = winners.selectExpr(*keys, "coalesce(price_problem, 'kept') AS fate")
     arrived = "fate IN ('complete', 'incomplete')"
     return (

@@ -39,7 +39,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table that is not there yet is empty."""
-        wanted = self._stored_partitions()
+        wanted = self.stored_partitions()
         if partitions is not None:
             wanted.intersection_update(partitions)
         if not wanted:
@@ -56,8 +56,8 @@ class PartitionedTable:
         """
         identity = list(dict.fromkeys([*keys, self.partition]))
         changed = (rows if replaced is None else replaced).select(*identity)
-        stored_partitions = self._stored_partitions()
-        touched = stored_partitions & self.partitions_of(changed) if stored_partitions else set()
+        stored = self.stored_partitions()
+        touched = stored & self.partitions_of(changed) if stored else set()
         kept = join_on(self.read(touched), changed, identity, "left_anti")
         content = kept.unionByName(rows.select(*self.schema.names))
         return Rewrite(self, content, may_empty=[] if replaced is None else sorted(touched))
@@ -66,7 +66,8 @@ class PartitionedTable:
         """Plan to add ``rows`` without rewriting any. A table is either only appended to or never."""
         return Rewrite(self, rows, load_id=f"n{uuid.uuid4().hex}")
 
-    def _stored_partitions(self) -> set[str]:
+    def stored_partitions(self) -> set[str]:
+        """The partitions that have a folder."""
         prefix = f"{self.partition}="
         names = [name for name in Folder(self.spark, self.path).names() if not name.startswith(("_", "."))]
         if not all(name.startswith(prefix) for name in names):

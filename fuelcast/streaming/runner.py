@@ -15,6 +15,9 @@ from fuelcast.sources.files import Folder
 from fuelcast.sources.tables import replace_table
 from fuelcast.sources.updates import Rewrite, commit_once
 
+# Derives from a micro-batch what has to change in the stored tables.
+Plan = Callable[[DataFrame], Sequence[Rewrite]]
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -61,9 +64,7 @@ class StreamJob:
             if not chosen_by_user:
                 settings.unset(_STATE_STORE_SETTING)
 
-    def maintain(
-        self, stream: DataFrame, plan: Callable[[DataFrame], Sequence[Rewrite]], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def maintain(self, stream: DataFrame, plan: Plan, output_mode: str = "append") -> StreamingQuery:
         """Apply the table rewrites that ``plan`` derives from each micro-batch, once and all together."""
         spark = stream.sparkSession
 

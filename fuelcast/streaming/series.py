@@ -12,7 +12,7 @@ from fuelcast.operators.features import LONGEST_FRAME, features_of_days, per_ser
 from fuelcast.operators.joins import join_on, lookup
 from fuelcast.schemas import COUNT, DAY, INSTANT, INTEGER, NUMBER, SERIES, SERIES_DAY, SERIES_TYPES, TEXT, schema_of
 from fuelcast.sources.updates import PartitionedTable, Rewrite
-from fuelcast.streaming.runner import StreamJob
+from fuelcast.streaming.runner import Plan, StreamJob
 from fuelcast.workspace import materialize
 
 DAILY_PRICES = schema_of(
@@ -24,6 +24,7 @@ DAILY_PRICES = schema_of(
     stations_count=COUNT,
     last_collected_at=INSTANT,
 )
+SIGHTINGS = schema_of(effective_date=DAY, **SERIES_TYPES, station_id=TEXT, period=DAY)
 LIVE_FORECASTS = schema_of(
     effective_date=DAY,
     **SERIES_TYPES,
@@ -48,49 +49,65 @@ FORECAST_ERRORS = schema_of(
 )
 
 
-def running_daily_prices(observations: DataFrame) -> DataFrame:
-    """The daily price of each series as a streaming aggregate.
+class LiveDailyPrices:
+    """Keeps the ``prices`` of every series and day current. A late report updates its own day.
 
-    A stream cannot count distinct values directly, so each station's first sighting per series and day is
-    picked out by deduplication and counted beside the prices.
+    A micro-batch is aggregated on its own and pooled with the stored row. ``sightings`` lists the stations
+    that each day has already counted, which keeps that count exact across micro-batches.
     """
-    reports = with_geohash(observations)
-    sightings = reports.where("station_id IS NOT NULL").select(*SERIES_DAY, "station_id").dropDuplicates()
-    return (
-        reports.select(*SERIES_DAY, "price", "collected_at_ts")
-        .unionByName(sightings, allowMissingColumns=True)
-        .groupBy(*SERIES_DAY)
-        .agg(
-            *named(
-                reports="count(price)",
-                avg_price="avg(price)",
-                station_price_stddev="stddev_pop(price)",
-                stations_count="count(station_id)",
-                last_collected_at="max(collected_at_ts)",
-            )
-        )
-    )
-
-
-class LiveDailyPrices:
-    """Keeps the ``prices`` of every series and day current. A late report updates its own day."""
 
     def __init__(self, spark: SparkSession, job: StreamJob) -> None:
         self.job = job
         schema = StructType(list(DAILY_PRICES)).add("period", DAY)
         self.prices = PartitionedTable(spark, job.path("prices"), schema, "period")
+        self.sightings = PartitionedTable(spark, job.path("sightings"), SIGHTINGS, "period")
 
-    def start(self, observations: DataFrame) -> StreamingQuery:
-        """Follow a stream of silver rows."""
-        return self.job.maintain(running_daily_prices(observations), self._plan, "update")
+    def start(self, observations: DataFrame, follow_up: Plan = lambda changed: []) -> StreamingQuery:
+        """Follow a stream of silver rows. ``follow_up`` may derive further rewrites from the changed days."""
+        period = self.job.period(F.col("effective_date")).alias("period")
+        reports = with_geohash(observations).select(*SERIES_DAY, "station_id", "price", "collected_at_ts", period)
+        return self.job.maintain(reports, lambda arrived: self._plan(arrived, follow_up))
 
     def result(self) -> DataFrame:
         """The stored daily prices."""
         return self.prices.read().drop("period")
 
-    def _plan(self, changed: DataFrame) -> list[Rewrite]:
-        rows = changed.withColumn("period", self.job.period(F.col("effective_date")))
-        return [self.prices.upsert(rows, SERIES_DAY)]
+    def _plan(self, arrived: DataFrame, follow_up: Plan) -> list[Rewrite]:
+        periods = self.prices.partitions_of(arrived)
+        seen = arrived.where("station_id IS NOT NULL").select(*SIGHTINGS.names).distinct()
+        first_seen = materialize(join_on(seen, self.sightings.read(periods), SIGHTINGS.names, "left_anti"))
+        fresh = (
+            arrived.drop("station_id")
+            .unionByName(first_seen, allowMissingColumns=True)
+            .groupBy(*SERIES_DAY, "period")
+            .agg(
+                *named(
+                    added="count(price)",
+                    mean="avg(price)",
+                    variance="var_pop(price)",
+                    newcomers="count(station_id)",
+                    newest="max(collected_at_ts)",
+                )
+            )
+        )
+        # Two parts' variances pool by their shares, plus a term for the distance between their means.
+        within = "share * variance + (1 - share) * pow(station_price_stddev, 2)"
+        changed = materialize(
+            join_on(fresh, self.prices.read(periods), [*SERIES_DAY, "period"], "left")
+            .selectExpr("*", "added / (added + reports) AS share", "mean - avg_price AS shift")
+            .select(
+                *SERIES_DAY,
+                "period",
+                *named(
+                    reports="added + coalesce(reports, 0)",
+                    avg_price="coalesce(avg_price + share * shift, mean)",
+                    station_price_stddev=f"sqrt(coalesce({within} + share * (1 - share) * shift * shift, variance))",
+                    stations_count="newcomers + coalesce(stations_count, 0)",
+                    last_collected_at="greatest(newest, last_collected_at)",
+                ),
+            )
+        )
+        return [self.sightings.append(first_seen), self.prices.upsert(changed, SERIES_DAY), *follow_up(changed)]
 
 
 class LiveForecasts:
@@ -103,25 +120,26 @@ class LiveForecasts:
     def __init__(self, spark: SparkSession, job: StreamJob, model_uri: str) -> None:
         self.job = job
         self.model = load_model(spark, model_uri)
+        self.daily_prices = LiveDailyPrices(spark, job)
         schema = StructType(list(DAILY_PRICES)).add("bucket", INTEGER)
         self.recent_days = PartitionedTable(spark, job.path("recent_days"), schema, "bucket")
         self.forecasts = PartitionedTable(spark, job.path("forecasts"), LIVE_FORECASTS, "bucket")
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Follow a stream of silver rows."""
-        days = running_daily_prices(observations).withColumn("bucket", self.job.bucket(SERIES))
-        return self.job.maintain(days, self._plan, "update")
+        return self.daily_prices.start(observations, self._plan)
 
     def result(self) -> DataFrame:
         """The stored forecasts."""
         return self.forecasts.read().drop("bucket")
 
     def _plan(self, changed: DataFrame) -> list[Rewrite]:
+        bucket = self.job.bucket(SERIES)
         age = F.row_number().over(per_series().orderBy(F.desc("effective_date")))
-        merged = self.recent_days.upsert(changed, SERIES_DAY).rows
+        merged = self.recent_days.upsert(changed.withColumn("bucket", bucket), SERIES_DAY).rows
         recent = materialize(merged.withColumn("age", age).where(F.col("age") <= LONGEST_FRAME))
         gold = features_of_days(join_on(recent, changed, SERIES, "left_semi"))
-        latest = gold.where("target_next_day_price IS NULL").withColumn("bucket", self.job.bucket(SERIES))
+        latest = gold.where("target_next_day_price IS NULL").withColumn("bucket", bucket)
         return [Rewrite(self.recent_days, recent), self.forecasts.upsert(with_forecast(latest, self.model), SERIES)]
 
 

@@ -127,6 +127,14 @@ def test_an_interrupted_merge_and_refresh_equal_a_rebuild(spark, lake):
     assert_same_rows(rows_of(gold.read()), rows_of(gold_features(silver.read())))
 
 
+def test_a_refresh_without_stored_gold_builds_all_of_it(spark, lake):
+    silver = silver_table(spark, lake.silver)
+    silver.create(frame(spark, [observation("old", 3, brand="LUNAR")], SILVER))
+    merge_delivery(frame(spark, [report("new")], BRONZE), lake.silver, lake.runs)
+    refresh_gold(spark, lake.silver, lake.gold, lake.runs)
+    assert {row.brand for row in gold_table(spark, lake.gold).read().collect()} == {"LUNAR", "SOLAR"}
+
+
 def test_the_command_line_leads_from_a_station_register_to_forecasts(spark, tiny_dir, lake):
     def run(command):
         options = build_parser().parse_args(command.split())
