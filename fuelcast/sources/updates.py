@@ -2,7 +2,8 @@
 
 An update rewrites only the partitions it touches. Their new content is first staged in a journal
 folder and only then copied over the old, so a run that dies half-way is finished by the next one
-from the staged rows, and a finished update is never applied twice. A table has one writer at a time.
+from the staged rows, and a finished update is never applied twice. A table has one writer at a time,
+and a stopped update must be finished before the next one starts.
 """
 
 import uuid

@@ -7,10 +7,11 @@ disk: in RocksDB where Spark aggregates the stream, and otherwise in partitioned
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fuelcast.errors import ConfigurationError
 from fuelcast.sources.files import Folder
 from fuelcast.sources.tables import replace_table
 from fuelcast.sources.updates import Rewrite, commit_once
@@ -28,7 +29,7 @@ class StreamJob:
 
     Without an ``interval`` such as "5 minutes", the job works off what is there and stops. Tables of dated
     rows are cut into periods of ``period_days`` and others into ``buckets``; a micro-batch rewrites only
-    the parts it touches. Both must stay the same for the life of the folder.
+    the parts it touches. Both are fixed when the job first starts.
     """
 
     folder: str
@@ -52,6 +53,7 @@ class StreamJob:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Pass each micro-batch and its number to ``handle``, which must be safe to repeat."""
+        self._fix_layout(stream.sparkSession)
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
         settings = stream.sparkSession.conf
@@ -80,3 +82,11 @@ class StreamJob:
             journal.discard_scratch()
 
         return self.start(stream, handle, output_mode)
+
+    def _fix_layout(self, spark: SparkSession) -> None:
+        folder, layout = Folder(spark, self.folder), {"period_days": self.period_days, "buckets": self.buckets}
+        stored = folder.read_record("layout.json")
+        if stored is None:
+            folder.write_record("layout.json", layout)
+        elif stored != layout:
+            raise ConfigurationError(f"The tables in {self.folder} are laid out as {stored}, not {layout}.")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fuelcast.errors import ConfigurationError
 from fuelcast.forecasting.inputs import gold_of, saved_on
 from fuelcast.forecasting.model import ForecasterSettings
 from fuelcast.forecasting.registry import LoadedModel
@@ -122,3 +123,10 @@ def test_a_running_job_unites_two_spells_when_the_report_between_them_arrives(sp
         assert spells.result().select("reports", "silence_hours").collect() == [(3, None)]
     finally:
         query.stop()
+
+
+def test_a_job_cannot_be_restarted_with_another_layout(spark, job, inbox):
+    add_file(inbox, "observations", [observation("a")])
+    catch_up(spark, PriceBoard(spark, job), inbox, "observations")
+    with pytest.raises(ConfigurationError, match="laid out"):
+        catch_up(spark, PriceBoard(spark, StreamJob(job.folder, buckets=5)), inbox, "observations")
