@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from fuelcast.forecasting.model import PREDICTION, predict
 from fuelcast.functions.columns import named
 from fuelcast.functions.metrics import rmse
+from fuelcast.operators.skew import task_count
 from fuelcast.schemas import FEATURES, LABEL, SERIES_DAY
 
-_ROWS_PER_HAND = 100_000
+_ROWS_PER_HAND = 1_000
 
 
 def permutation_importance(pipeline: PipelineModel, rows: DataFrame, row_count: int, seed: int = 42) -> DataFrame:
@@ -26,9 +27,10 @@ def permutation_importance(pipeline: PipelineModel, rows: DataFrame, row_count:
     value is thus used exactly once and any row may receive it, without a sort of the whole table.
     """
     draw = F.xxhash64(F.lit(seed), *SERIES_DAY)
-    hand = Window.partitionBy(F.pmod(draw, F.lit(math.ceil(row_count / _ROWS_PER_HAND)))).orderBy(draw)
-    own = F.struct(*FEATURES)
-    dealt = rows.withColumn("donor", F.coalesce(F.lead(own).over(hand), F.first(own).over(hand)))
+    hands = rows.withColumn("hand", F.pmod(draw, F.lit(math.ceil(row_count / _ROWS_PER_HAND))))
+    hand, own = Window.partitionBy("hand").orderBy(draw), F.struct(*FEATURES)
+    donor = F.coalesce(F.lead(own).over(hand), F.first(own).over(hand))
+    dealt = hands.repartition(task_count(rows.sparkSession), "hand").withColumn("donor", donor)
 
     # A null feature marks the copy in which nothing is shuffled.
     copies = dealt.withColumn("feature", F.explode(F.lit([None, *FEATURES]))).select(
@@ -59,13 +61,12 @@ def explain_forecasts(pipeline: PipelineModel, rows: DataFrame, orders: int = 4,
     credits = _shapley_credits(orders, seed)
     everything = 2 ** len(FEATURES) - 1
     masked = {name: f"if(bit_get(revealed, {i}) = 1, {name}, NULL)" for i, name in enumerate(FEATURES)}
-    copies = rows.select(
-        *FEATURES,
-        *named(
-            subject=F.struct("effective_date", *FEATURES),
-            revealed=f"explode(array({', '.join(map(str, sorted({m for by_mask in credits for m in by_mask})))}))",
-        ),
-    ).select("subject", "revealed", *named(**masked))
+    masks = sorted({mask for by_mask in credits for mask in by_mask})
+    copies = (
+        rows.repartition(task_count(rows.sparkSession), *SERIES_DAY)
+        .withColumn("revealed", F.explode(F.lit(masks)))
+        .select(F.struct("effective_date", *FEATURES).alias("subject"), "revealed", *named(**masked))
+    )
 
     parts = []
     for name, by_mask in zip(FEATURES, credits):

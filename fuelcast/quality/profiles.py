@@ -11,6 +11,7 @@ from fuelcast.functions.jsontext import field_kinds, is_blank
 from fuelcast.functions.literals import literal_table, sql_literal
 from fuelcast.operators import cleaning
 from fuelcast.operators.counters import quality_counters
+from fuelcast.operators.skew import task_count
 from fuelcast.schemas import BRONZE, NUMBER, OPTIONAL_BRONZE_COLUMNS, TEXT, schema_of
 
 
@@ -97,7 +98,8 @@ def flooding_values(bronze: DataFrame, share: float = 0.0025) -> DataFrame:
     """
     keys = ["station_id", "brand", "event_id"]
     values = cleaning.normalize(bronze).select(*keys)
-    candidates = values.freqItems(keys, support=share / 2).first()
+    # One task merges the counters of all others, so there are no more of those than can run at once.
+    candidates = values.coalesce(task_count(bronze.sparkSession)).freqItems(keys, support=share / 2).first()
     shortlists = {key: [value for value in found if value is not None] for key, found in zip(keys, candidates)}
     counts = (
         values.select(*named(**{key: _if_listed(key, listed) for key, listed in shortlists.items()}))
