@@ -11,7 +11,7 @@ from fuelcast.functions.geo import Grid
 from fuelcast.functions.metrics import PRICE_TOLERANCE
 from fuelcast.functions.times import month_start, week_start
 from fuelcast.operators.calendar import DateSpan
-from fuelcast.operators.features import SERIES_GRID, with_cell, with_geohash
+from fuelcast.operators.features import SERIES_GRID, per_series_day, with_cell, with_geohash
 from fuelcast.operators.ordering import OrderedGroups, group_min, group_sum
 from fuelcast.schemas import MARKET, POSITION, PUMP
 from fuelcast.workspace import materialize
@@ -104,11 +104,9 @@ def cheapest(observations: DataFrame, top: int = 3, current_days: int = 7) -> Da
 
 def brand_premiums(observations: DataFrame) -> DataFrame:
     """Per month, market and brand: how its price compares with other brands in the same cell on the same day."""
-    cell_day = ["effective_date", *MARKET, "geohash"]
-    branded = with_geohash(observations.where("brand IS NOT NULL"))
-    prices = branded.groupBy(*cell_day, "brand").agg(*named(price="avg(price)"))
+    prices = materialize(per_series_day(observations.where("brand IS NOT NULL"), price="avg(price)"))
     return (
-        OrderedGroups.of(prices, cell_day, ["brand"], sized_by=branded)
+        OrderedGroups.of(prices, ["geohash", "effective_date", *MARKET], ["brand"])
         .add(brands=group_sum("1"), price_sum=group_sum("price"), lowest=group_min("price"))
         .rows()
         .where("brands > 1")

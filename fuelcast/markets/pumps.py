@@ -11,6 +11,7 @@ from fuelcast.operators.features import with_geohash
 from fuelcast.operators.ordering import OrderedGroups, following, position, previous
 from fuelcast.operators.quantiles import median, with_ranks
 from fuelcast.schemas import PUMP, PUMP_DAY, SERIES_DAY
+from fuelcast.workspace import materialize
 
 
 def station_weighted(observations: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def station_weighted(observations: DataFrame) -> DataFrame:
     reports = with_geohash(observations.where("station_id IS NOT NULL"))
     stations = reports.groupBy(*SERIES_DAY, "station_id").agg(*named(sent="count(*)", price="avg(price)"))
     return (
-        with_ranks(OrderedGroups.of(stations, SERIES_DAY, ["price", "station_id"], sized_by=reports))
+        with_ranks(OrderedGroups.of(materialize(stations), SERIES_DAY, ["price", "station_id"]))
         .groupBy(*SERIES_DAY)
         .agg(
             *named(

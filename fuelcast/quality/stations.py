@@ -125,11 +125,11 @@ def regional_outliers(observations: DataFrame, deviations: int = 5, min_group_ro
     """
     keys = ["country_code", "region_code", "fuel_type", "effective_date"]
     prices = observations.selectExpr("event_id", *keys, "price", "rint(round(price, 3) * 1000) AS mills")
-    levels = prices.groupBy(*keys, "mills").count()
-    centred = with_median(OrderedGroups.of(levels, keys, ["mills"], sized_by=prices), "mills", "count", "centre")
+    levels = materialize(prices.groupBy(*keys, "mills").count())
+    centred = with_median(OrderedGroups.of(levels, keys, ["mills"]), "mills", "count", "centre")
     gaps = centred.where(F.col("group_rows") >= min_group_rows).withColumn("gap", F.expr("abs(mills - centre)"))
     spreads = (
-        with_ranks(OrderedGroups.of(gaps, keys, ["gap", "mills"], sized_by=prices), "count")
+        with_ranks(OrderedGroups.of(gaps, keys, ["gap", "mills"], sized_by=levels), "count")
         .groupBy(*keys, "centre", "group_rows")
         .agg(median("gap").alias("spread"))
     )
