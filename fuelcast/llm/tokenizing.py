@@ -6,6 +6,7 @@ batch once. The ids are the same as for whole texts, which is how any other kind
 """
 
 import json
+import os
 import string
 from collections.abc import Iterator
 from itertools import chain
@@ -59,6 +60,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None, ou
 
 class _Encoder:
     def __init__(self, definition: str) -> None:
+        # A task has one core. Left alone, the library starts a thread with its own caches for each of the machine's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
