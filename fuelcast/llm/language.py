@@ -171,4 +171,5 @@ def _gram_hashes(text: str) -> Iterator[np.ndarray]:
         by_length = [window * _FOLD]
         for length in range(1, _LONGEST_GRAM):
             by_length.append((by_length[-1][:-1] ^ window[length:]) * _FOLD)
-        yield np.concatenate([hashes[:step] for hashes in by_length])
+        letters = by_length[0][:step][window[:step] != ord(" ")]
+        yield np.concatenate([letters, *(hashes[:step] for hashes in by_length[1:])])
