@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fuelcast.functions.jsontext import is_blank, is_json_object
 from fuelcast.functions.times import iso_date
 from fuelcast.schemas import BRONZE, TEXT
 from fuelcast.sources.tables import read_table, replace_partitions, replace_table
@@ -16,17 +17,19 @@ log = logging.getLogger(__name__)
 def read_bronze(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
     """Read raw reports as the 15 bronze columns, without cleaning them.
 
-    In JSON, unknown fields are ignored, a value of the wrong type is null and a broken line is a row
-    of nulls. A date folder overrides the date in its records, and a filter on the date skips folders.
+    In JSON, unknown fields are ignored, a value of the wrong type is null, a broken line is a row of nulls
+    and a blank one is no row. A date folder overrides the date in its records, and a filter on it skips folders.
     """
     if file_format != "json":
         return read_table(spark, path, file_format, BRONZE).select(*BRONZE.names)
     records = read_table(spark, path, "json", StructType(list(BRONZE)).add("_corrupt_record", TEXT))
     from_folders = records.columns[records.columns.index("_corrupt_record") + 1 :]
     # Spark keeps the other fields after a wrong type, but now and then also after a syntax error.
-    is_json = "_corrupt_record IS NULL OR try_parse_json(_corrupt_record) IS NOT NULL"
+    is_json = F.isnull("_corrupt_record") | is_json_object("_corrupt_record")
+    # Spark refuses to read nothing but the corrupt record, as a mere count would, so this names a field too.
+    is_row = F.isnotnull("event_id") | F.isnull("_corrupt_record") | ~is_blank("_corrupt_record")
     fields = [name if name in from_folders else f"if(is_json, {name}, NULL) AS {name}" for name in BRONZE.names]
-    return records.withColumn("is_json", F.expr(is_json)).selectExpr(*fields)
+    return records.where(is_row).withColumn("is_json", is_json).selectExpr(*fields)
 
 
 def replace_bronze_days(reports: DataFrame, path: str) -> int:

@@ -1,4 +1,4 @@
-"""Small JSON records beside the tables, on whatever file system Spark can reach."""
+"""Folders and small JSON records beside the tables, on whatever file system Spark can reach."""
 
 import json
 import uuid
@@ -26,6 +26,23 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(location)]
 
+    def holds(self, other: "Folder") -> bool:
+        """Whether ``other`` is this folder or lies inside it, however the two paths are spelled."""
+        return other._address().startswith(self._address())
+
+    def size(self, name: str) -> int:
+        """The bytes stored under ``name``."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+
+    def move(self, name: str, destination: "Folder") -> None:
+        """Move ``name``, if it is there, to the same name in another folder, where it must not exist yet."""
+        source, target = self._hadoop_path(self / name), self._hadoop_path(destination / name)
+        if not self._files.exists(source):
+            return
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"Could not move {self / name} to {destination / name}.")
+
     def read_record(self, name: str) -> Any | None:
         """The record stored under ``name``, or None if there is none."""
         location = self._hadoop_path(self / name)
@@ -62,3 +79,6 @@ class Folder:
         """Remove the subfolders that this very object made with ``new_scratch``, and nothing else."""
         while self._scratch:
             self._files.delete(self._hadoop_path(self._scratch.pop()), True)
+
+    def _address(self) -> str:
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/") + "/"

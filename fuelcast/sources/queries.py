@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.functions.columns import named
-from fuelcast.operators.calendar import DateSpan
 from fuelcast.sources.bronze import read_bronze, replace_bronze_days, restore_landing_folders
 from fuelcast.sources.datasets import load, load_all
-from fuelcast.sources.synthetic import synthetic_reports
 from fuelcast.sources.tables import read_table, replace_table
 from fuelcast.workspace import new_folder
 
@@ -59,9 +57,3 @@ def replace_bronze_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in load_all(spark, data_dir, "price_reports", "replayed_reports"):
         replace_bronze_days(delivery, tree)
     return read_bronze(spark, tree)
-
-
-def synthetic_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invented raw reports for the whole station register, over the days that the observations cover."""
-    span = DateSpan.of(load(spark, data_dir, "observations"))
-    return synthetic_reports(load(spark, data_dir, "station_profiles"), span.days, span.first)

@@ -1,10 +1,17 @@
-"""Tables addressed by path and format. Any format that the session has a data source for works."""
+"""Tables addressed by path and format. Any format that the session has a data source for works.
+
+A quoted value in ``csv`` may span lines, so one task has to read each file. ``csv-lines`` is CSV with exactly one
+record per line, which Spark reads in splits.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+CSV_LINES = "csv-lines"
+
 # By default, text formats cut instants to milliseconds, and CSV trims text and reads empty text as null.
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {
@@ -17,15 +24,17 @@ _CSV = {
 _READ_OPTIONS = {
     "json": {"allowSingleQuotes": "false", "mode": "PERMISSIVE"},
     "csv": {**_CSV, "multiLine": "true", "enforceSchema": "false"},
+    CSV_LINES: {**_CSV, "enforceSchema": "false"},
 }
-_WRITE_OPTIONS = {"json": _MICROSECONDS, "csv": {**_CSV, **_MICROSECONDS}}
+_WRITE_OPTIONS = {"json": _MICROSECONDS, "csv": _CSV | _MICROSECONDS, CSV_LINES: _CSV | _MICROSECONDS}
+_SOURCES = {CSV_LINES: "csv"}
 
 
 def read_table(
     spark: SparkSession, path: str, file_format: str = "parquet", text_schema: StructType | None = None
 ) -> DataFrame:
     """Read a table. JSON and CSV are typed by ``text_schema``; other formats bring their own schema."""
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS.get(file_format, {}))
+    reader = spark.read.format(_SOURCES.get(file_format, file_format)).options(**_READ_OPTIONS.get(file_format, {}))
     if text_schema is not None and file_format in _READ_OPTIONS:
         reader = reader.schema(text_schema)
     return reader.load(path)
@@ -57,9 +66,17 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _writer(rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    if file_format == CSV_LINES:
+        rows = rows.withColumns({name: _on_one_line(name) for name, kind in rows.dtypes if kind == "string"})
     if partition_by:
         # Gathers each partition into few files, yet splits an oversized one over many tasks.
         writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     else:
         writer = rows.write
-    return writer.mode("overwrite").format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
+    writer = writer.mode("overwrite").format(_SOURCES.get(file_format, file_format))
+    return writer.options(**_WRITE_OPTIONS.get(file_format, {}))
+
+
+def _on_one_line(column: str) -> Column:
+    refusal = F.raise_error(f"A value of {column} has a line break, which {CSV_LINES} cannot hold; use csv.")
+    return F.when(F.col(column).rlike(r"[\r\n]"), refusal).otherwise(F.col(column))
