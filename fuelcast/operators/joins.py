@@ -4,13 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from fuelcast.operators.skew import hot_keys
 
 BROADCAST_BYTES_SETTING = "spark.fuelcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+# A Bloom filter has at most 2 ** 21 words of 64 bits. With ten million keys it lets one stranger in a hundred pass.
+_FILTER_WORD_BITS = 21
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, null matching null. The result has the left side's key columns."""
@@ -48,8 +51,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return join_on(rows.where(~hot), table, keys, how).unionByName(in_place)
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin ``rows``, without shuffling them, to all whose ``keys`` occur in ``wanted`` and a few others.
+
+    This is a Bloom filter with one row per word in use, so its broadcast is bounded whatever ``wanted`` holds.
+    """
+    draw = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({draw}, {64 - _FILTER_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({draw}, {6 * probe}) & 63))" for probe in range(3))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return f"8 + coalesce(octet_length({field.name}), 0)"
     if isinstance(field.dataType, AtomicType):
         return "8"

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.fuelcast.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# Any group outside the 10,000 largest holds under a ten-thousandth of the table, which is no skew.
+# The n-th largest group holds at most an n-th of the table. So beyond this many groups, and beyond two for each
+# task, none is half as large as what every task has to handle anyway.
 _LARGEST_GROUPS = 10_000
 # A group at the threshold is seen about this often, enough to know its size within a few tenths.
 _SIGHTINGS = 100
@@ -33,7 +34,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .where(f"count > {hot_rows * fraction}")
         .orderBy(F.desc("count"))
-        .take(_LARGEST_GROUPS)
+        .take(max(_LARGEST_GROUPS, 2 * task_count(rows.sparkSession)))
     )
     if not largest:
         return None

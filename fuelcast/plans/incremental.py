@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fuelcast.functions.columns import named
-from fuelcast.operators.cleaning import stamp, winning_versions, with_price_problem
+from fuelcast.operators.cleaning import stamp, trim_event_id, winning_versions, with_price_problem
 from fuelcast.operators.features import along_series, daily_prices, features_of_days, gold_features, with_geohash
-from fuelcast.operators.joins import broadcast_if_small, join_on, lookup
+from fuelcast.operators.joins import broadcast_if_small, join_on, lookup, maybe_among
 from fuelcast.plans.jobs import rules_or_default
 from fuelcast.schemas import GOLD, MARKET, POSITION, REPORT_COLUMNS, SERIES, SERIES_DAY, SILVER, TEXT, schema_of
 from fuelcast.sources.files import Folder
@@ -58,7 +58,8 @@ def plan_changes(stored: DataFrame, delivery: DataFrame, rules: DataFrame) -> Da
     """One row per event that a raw delivery inserts, updates or removes, in the shape of ``CHANGE_LOG``.
 
     An event's newest delivered version applies if the event is new or the version is strictly later than
-    the stored one. If its price is forbidden, it removes the event. Both sides have one row per event.
+    the stored one. If its price is forbidden, it removes the event. Both sides have one row per event,
+    and the stored one is thinned to the delivered ids before it is shuffled.
     """
     delivered = with_price_problem(winning_versions(delivery), rules).select(
         "event_id",
@@ -68,6 +69,7 @@ def plan_changes(stored: DataFrame, delivery: DataFrame, rules: DataFrame) -> Da
         ),
     )
     current = stored.select("event_id", *named(stored_at="collected_at_ts", before=F.struct(*_PLACEMENT)))
+    current = maybe_among(current, trim_event_id(delivery), ["event_id"])
     change_type = "CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'removed' ELSE 'updated' END"
     return (
         delivered.join(current, "event_id", "left")
@@ -124,10 +126,10 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_
         days = materialize(touched_days(read_changes(spark, journal_path)))
         series = days.groupBy(*SERIES).agg(*named(first_touched="min(effective_date)"))
         series = broadcast_if_small(materialize(series))
-        observations = silver.read(silver.partitions_of(days))
-        fresh = join_on(daily_prices(observations), broadcast_if_small(days), SERIES_DAY, "left_semi")
+        observations, wanted = with_geohash(silver.read(silver.partitions_of(days))), broadcast_if_small(days)
+        fresh = join_on(daily_prices(maybe_among(observations, days, SERIES_DAY)), wanted, SERIES_DAY, "left_semi")
         history = join_on(gold.read().select(*fresh.columns), series, SERIES, "left_semi")
-        rebuilt = features_of_days(join_on(history, days, SERIES_DAY, "left_anti").unionByName(fresh))
+        rebuilt = features_of_days(join_on(history, wanted, SERIES_DAY, "left_anti").unionByName(fresh))
         rebuilt = rebuilt.withColumn("next_date", F.lead("effective_date").over(along_series()))
         affected = join_on(rebuilt, series, SERIES).where("next_date IS NULL OR next_date >= first_touched")
         rows = materialize(affected.select(*GOLD.names))
@@ -138,7 +140,7 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_
 
 def with_change_type(silver: DataFrame, changes: DataFrame) -> DataFrame:
     """Mark each row of a merged silver table as 'inserted', 'updated' or 'kept'."""
-    marked = silver.join(changes.select("event_id", "change_type"), "event_id", "left")
+    marked = silver.join(broadcast_if_small(changes.select("event_id", "change_type")), "event_id", "left")
     return marked.na.fill("kept", ["change_type"])
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from fuelcast.functions.columns import named
 from fuelcast.operators import cleaning
 from fuelcast.operators.joins import lookup
+from fuelcast.operators.joins import broadcast_if_small
 from fuelcast.operators.ordering import OrderedGroups, following, position
 from fuelcast.operators.quantiles import quantile, ranked_values
 from fuelcast.operators.skew import hot_keys
 from fuelcast.schemas import BRONZE, MARKET, REPORT_COLUMNS
 from fuelcast.workspace import materialize
+from fuelcast.workspace import materialize
 
 # The heat in which an event's winner is decided. All other heats are numbered like input splits.
 _FINAL = -1
@@ -88,9 +90,8 @@ def revisions(bronze: DataFrame) -> DataFrame:
 
 def replay_differences(first: DataFrame, replayed: DataFrame, rules: DataFrame) -> DataFrame:
     """The events that replacing days by a repeated delivery would add, lose or change."""
-    days = cleaning.parse_date(replayed).select("effective_date").distinct()
-    # One row per calendar day at most.
-    old = cleaning.curate(first, rules).join(F.broadcast(days), "effective_date", "left_semi")
+    days = materialize(cleaning.parse_date(replayed).select("effective_date").distinct())
+    old = cleaning.curate(first, rules).join(broadcast_if_small(days), "effective_date", "left_semi")
     new = cleaning.curate(replayed, rules)
     report = F.struct(*REPORT_COLUMNS)
     return (

@@ -1,9 +1,9 @@
 """Updates to partitioned Parquet tables that are safe to stop and run again.
 
-An update rewrites only the partitions it touches. Their new content is first staged in a journal
-folder and only then copied over the old, so a run that dies half-way is finished by the next one
-from the staged rows, and a finished update is never applied twice. A table has one writer at a time,
-and a stopped update must be finished before the next one starts.
+An update writes the new content of the partitions it touches once, into a journal folder on the table's file
+system, and publishes it by renaming folders. A run that dies half-way is finished by the next one, and a finished
+update is never applied twice. Nothing is deleted: superseded partitions stay in the journal, under ``replaced``.
+A table has one writer at a time, and a stopped update must be finished before the next one starts.
 """
 
 import uuid
@@ -16,23 +16,33 @@ from pyspark.sql.types import StructType
 
 from fuelcast.errors import ConfigurationError
 from fuelcast.functions.literals import literal_table
-from fuelcast.operators.joins import join_on
+from fuelcast.operators.joins import broadcast_if_small, join_on, maybe_among
+from fuelcast.schemas import COUNT
 from fuelcast.sources.files import Folder
-from fuelcast.sources.tables import replace_partitions, replace_table
+from fuelcast.sources.tables import replace_table
+
+_KEY_HASH = "key_hash"
+# Up to this many keys are sought one by one through Parquet's page index, each costing a page of so many rows.
+_KEYS_SOUGHT = 256
+_PAGE_ROWS = 128
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table with one folder per value of ``partition``, a date or a bucket number."""
+    """A Parquet table with one folder per value of ``partition``, a date or a number.
+
+    With ``lookup_keys``, updates sort each file by a hash of those columns, so that ``find`` can skip most of it.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str
+    lookup_keys: Sequence[str] = ()
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        replace_table(rows.select(*self.schema.names), self.path, partition_by=[self.partition])
+        replace_table(self.as_stored(rows), self.path, partition_by=[self.partition])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into: at most one per calendar day or bucket."""
@@ -40,14 +50,20 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table that is not there yet is empty."""
-        wanted = self.stored_partitions()
-        if partitions is not None:
-            wanted.intersection_update(partitions)
-        if not wanted:
-            return literal_table(self.spark, [], self.schema)
-        folders = [f"{self.path}/{self.partition}={value}" for value in sorted(wanted)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._scan(partitions).select(*self.schema.names)
+
+    def find(self, wanted: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows whose lookup keys occur in ``wanted``, and perhaps all those of a few other keys."""
+        hashes = wanted.select(F.xxhash64(*self.lookup_keys)).distinct().take(_KEYS_SOUGHT + 1)
+        if len(hashes) > _KEYS_SOUGHT:
+            return maybe_among(self.read(partitions), wanted, self.lookup_keys)
+        sought = " OR ".join(["false", *(f"{_KEY_HASH} = {value}L" for (value,) in hashes)])
+        return self._scan(partitions).where(sought).select(*self.schema.names)
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns that the files hold."""
+        rows = rows.to(self.schema)
+        return rows.withColumn(_KEY_HASH, F.xxhash64(*self.lookup_keys)) if self.lookup_keys else rows
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> "Rewrite":
         """Plan to store ``rows`` in place of the stored rows that have their keys and partition.
@@ -59,9 +75,10 @@ class PartitionedTable:
         changed = (rows if replaced is None else replaced).select(*identity)
         stored = self.stored_partitions()
         touched = stored & self.partitions_of(changed) if stored else set()
-        kept = join_on(self.read(touched), changed, identity, "left_anti")
-        content = kept.unionByName(rows.select(*self.schema.names))
-        return Rewrite(self, content, may_empty=[] if replaced is None else sorted(touched))
+        if not touched:
+            return Rewrite(self, rows)
+        kept = join_on(self.read(touched), broadcast_if_small(changed), identity, "left_anti")
+        return Rewrite(self, rows, kept, supersedes=sorted(touched))
 
     def append(self, rows: DataFrame) -> "Rewrite":
         """Plan to add ``rows`` without rewriting any. A table is either only appended to or never."""
@@ -75,30 +92,40 @@ class PartitionedTable:
             raise ConfigurationError(f"{self.path} must be partitioned by {self.partition} to be updated.")
         return {name.removeprefix(prefix) for name in names}
 
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_KEY_HASH, COUNT)
+        wanted = self.stored_partitions()
+        if partitions is not None:
+            wanted.intersection_update(partitions)
+        if not wanted:
+            return literal_table(self.spark, [], schema)
+        folders = [f"{self.path}/{self.partition}={value}" for value in sorted(wanted)]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The whole new content of some partitions, and the partitions that may have lost all rows.
+    """The whole new content of some partitions: ``rows``, and stored rows that are ``kept`` without a shuffle.
 
-    With a ``load_id``, the rows go to a subfolder of that name in each partition and replace only that.
+    The partitions that it ``supersedes`` go even if it has no rows for them. With a ``load_id``, the rows go to a
+    new subfolder of that name in each partition and replace nothing.
     """
 
     table: PartitionedTable
     rows: DataFrame
-    may_empty: Sequence[str] = ()
+    kept: DataFrame | None = None
+    supersedes: Sequence[str] = ()
     load_id: str | None = None
 
 
 @dataclass(frozen=True)
 class _Staged:
-    """A rewrite as the journal records it, with its rows at ``staged_path``."""
+    """A rewrite as the journal records it. Partitions and loads are given by their folder names."""
 
     staged_path: str
     table_path: str
-    schema: str
-    partition: str
-    may_empty: Sequence[str]
-    load_id: str | None
+    emptied: Sequence[str]
+    load: str | None
 
 
 def commit_once(spark: SparkSession, journal_path: str, plan: Callable[[], Sequence[Rewrite]]) -> None:
@@ -113,26 +140,38 @@ def commit_once(spark: SparkSession, journal_path: str, plan: Callable[[], Seque
     if staged is None:
         staged = [asdict(_stage(rewrite, journal.new_scratch())) for rewrite in plan()]
         journal.write_record("staged.json", staged)
-    for entry in staged:
-        _publish(spark, _Staged(**entry))
+    for number, entry in enumerate(staged):
+        _publish(spark, _Staged(**entry), Folder(spark, journal / f"replaced/{number}"))
     journal.write_record("published.json", [entry["table_path"] for entry in staged])
     journal.discard_scratch()
 
 
 def _stage(rewrite: Rewrite, path: str) -> _Staged:
     table = rewrite.table
-    replace_table(rewrite.rows.to(table.schema), path)
-    return _Staged(path, table.path, table.schema.simpleString(), table.partition, rewrite.may_empty, rewrite.load_id)
-
-
-def _publish(spark: SparkSession, staged: _Staged) -> None:
-    table = PartitionedTable(spark, staged.table_path, StructType.fromDDL(staged.schema), staged.partition)
-    rows = spark.read.schema(table.schema).parquet(staged.staged_path)
-    if staged.load_id is None:
-        replace_partitions(rows, table.path, [table.partition])
-    else:
-        replace_partitions(rows.withColumn("load_id", F.lit(staged.load_id)), table.path, [table.partition, "load_id"])
-    if staged.may_empty:
-        # Spark replaces only partitions for which it is given rows.
-        for value in set(staged.may_empty) - table.partitions_of(rows):
-            replace_table(rows.drop(table.partition).limit(0), f"{table.path}/{table.partition}={value}")
+    folders, order, options = [table.partition], [], {}
+    if table.lookup_keys:
+        order, options = [_KEY_HASH], {"parquet.page.row.count.limit": _PAGE_ROWS}
+    rows = table.as_stored(rewrite.rows).hint("rebalance", *(order or folders))
+    if rewrite.kept is not None:
+        rows = rows.union(table.as_stored(rewrite.kept))
+    if rewrite.load_id is not None:
+        rows, folders = rows.withColumn("load_id", F.lit(rewrite.load_id)), [*folders, "load_id"]
+    rows.sortWithinPartitions(*folders, *order).write.options(**options).parquet(path, "append", folders)
+
+    superseded = {f"{table.partition}={value}" for value in rewrite.supersedes}
+    emptied = sorted(superseded.difference(Folder(table.spark, path).names()))
+    return _Staged(path, table.path, emptied, rewrite.load_id and f"load_id={rewrite.load_id}")
+
+
+def _publish(spark: SparkSession, staged: _Staged, replaced: Folder) -> None:
+    """Move what is still staged into the table. A folder that is no longer staged has been published."""
+    waiting, table = Folder(spark, staged.staged_path), Folder(spark, staged.table_path)
+    for partition in (name for name in waiting.names() if "=" in name):
+        _swap(partition if staged.load is None else f"{partition}/{staged.load}", waiting, table, replaced)
+    for partition in staged.emptied:
+        table.move(partition, replaced)
+
+
+def _swap(name: str, waiting: Folder, table: Folder, replaced: Folder) -> None:
+    table.move(name, replaced)
+    waiting.move(name, table)

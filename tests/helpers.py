@@ -3,6 +3,7 @@
 import io
 import math
 import pkgutil
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
@@ -151,6 +152,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that one block's stages have ``read`` from files, ``shuffled`` and ``written``."""
+    context = spark.sparkContext._jsc.sc()
+    counts, first_stage = Counter(), context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 class Interrupted(Exception):
     """Stands for a job being stopped from outside."""
 

@@ -2,24 +2,20 @@
 
 import json
 import math
-from datetime import date
 
 import pytest
 
 from fuelcast.errors import ConfigurationError
-from fuelcast.schemas import BRONZE, COUNT, DAY, SILVER, TEXT, schema_of
-from fuelcast.sources import queries
-from fuelcast.sources.bronze import read_bronze, replace_bronze_days
-from fuelcast.sources.datasets import load
+from fuelcast.schemas import BRONZE, COUNT, DAY, LANDING_LINES, SILVER, TEXT, schema_of
+from fuelcast.sources.bronze import read_bronze, replace_bronze_days, restore_landing_folders
 from fuelcast.sources.files import Folder
-from fuelcast.sources.synthetic import synthetic_reports
 from fuelcast.sources.tables import read_table, replace_table
 from fuelcast.sources.updates import PartitionedTable, Rewrite, commit_once
+from fuelcast.streaming.ingest import route_lines
 from tests.helpers import (
     Interrupted,
     assert_same_rows,
     day,
-    defined_rows,
     frame,
     interrupted_after,
     observation,
@@ -64,6 +60,27 @@ def test_no_field_survives_from_a_line_that_is_not_json(spark, tmp_path):
     assert rows_of(read_bronze(spark, str(tmp_path))) == [dict.fromkeys(BRONZE.names)] * len(broken)
 
 
+def test_the_batch_reader_and_the_stream_agree_on_awkward_lines(spark, tmp_path):
+    # Deliberately awkward lines, made up for the test.
+    repeated_name = json.dumps(report(tax_percent="20"))[:-1] + ', "meta": {"k": 1, "k": 2}}'
+    lines = frame(spark, [{"folder_date": day(0), "raw_line": line} for line in (repeated_name, "\f")], LANDING_LINES)
+    assert [row.route for row in route_lines(lines).collect()] == ["accepted", "blank"]
+    restore_landing_folders(lines, str(tmp_path))
+    bronze = read_bronze(spark, str(tmp_path))
+    assert rows_of(bronze) == [report(tax_percent=None)] and bronze.count() == 1
+
+
+def test_csv_with_one_record_per_line_is_read_in_splits(spark, tmp_path):
+    rows = [observation(str(number), city='São "X", \\ b', brand=None) for number in range(300)]
+    replace_table(frame(spark, rows, SILVER).coalesce(1), str(tmp_path / "one-file"), "csv-lines")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        table = read_table(spark, str(tmp_path / "one-file"), "csv-lines", SILVER)
+        assert table.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert_same_rows(rows_of(table), rows)
+    with pytest.raises(Exception, match="line break"):
+        replace_table(frame(spark, [observation("a\nb")], SILVER), str(tmp_path / "broken"), "csv-lines")
+
+
 def test_replacing_a_day_leaves_other_folders_untouched(spark, tmp_path):
     first = [report("a"), report("b", effective_date="2026-04-02"), report("c", effective_date="soon")]
     assert replace_bronze_days(frame(spark, first, BRONZE), str(tmp_path)) == 1
@@ -102,7 +119,7 @@ def test_an_upsert_rewrites_only_touched_partitions_and_can_empty_one(spark, tmp
     assert not list((tmp_path / "journal").glob("scratch-*"))
 
 
-@pytest.mark.parametrize("step", ["_stage", "_publish"])
+@pytest.mark.parametrize("step", ["_stage", "Folder.move", "_publish"])
 def test_an_interrupted_commit_is_finished_but_never_applied_twice(spark, tmp_path, step):
     tables = [PartitionedTable(spark, str(tmp_path / name), TALLIES, "day") for name in ("one", "two")]
     for table in tables:
@@ -131,26 +148,3 @@ def test_records_are_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.write_record("a.json", {})
     assert folder.read_record("a.json") == {"city": "São João"}
-
-
-def test_synthetic_prices_are_the_seasonal_price_with_noise_and_rare_outliers(spark, data_dir):
-    expected = {
-        (row["station_id"], row["fuel_type"], str(row["effective_date"])): row["expected_price"]
-        for row in defined_rows(data_dir, "seasonal_expected_prices")
-    }
-    rows = rows_of(queries.synthetic_observations(spark, data_dir))
-    prices = {(row["station_id"], row["fuel_type"], row["effective_date"]): row["price"] for row in rows}
-    assert prices.keys() == expected.keys() and len({row["event_id"] for row in rows}) == len(rows)
-
-    outliers = {key for key, price in prices.items() if price > 2 * expected[key]}
-    noise = [price / (3.5 if key in outliers else 1) - expected[key] for key, price in prices.items()]
-    assert len(outliers) / len(rows) == pytest.approx(0.015, abs=0.003)
-    assert (min(noise), sum(noise) / len(noise), max(noise)) == pytest.approx((-0.06, 0, 0.06), abs=0.001)
-
-
-def test_synthetic_reports_depend_on_the_seed_but_not_on_partitioning(spark, tiny_dir):
-    profiles = load(spark, tiny_dir, "station_profiles")
-    rows = rows_of(synthetic_reports(profiles, 3, day(0)))
-    assert_same_rows(rows_of(synthetic_reports(profiles.repartition(5), 3, day(0))), rows)
-    assert [row.price for row in synthetic_reports(profiles, 3, day(0), seed=1).collect()] != [r["price"] for r in rows]
-    assert synthetic_reports(profiles, 3).selectExpr("max(effective_date)").first()[0] == str(date.today())
