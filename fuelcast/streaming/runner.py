@@ -1,7 +1,7 @@
 """Running a stream into stored tables, each micro-batch taking effect exactly once.
 
 No job sets a watermark, because a correction must count however late it comes. State therefore lives on
-disk: in RocksDB where Spark aggregates the stream, and otherwise in partitioned tables.
+disk: in RocksDB where Spark aggregates the stream, and otherwise in ledgers and partitioned tables.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,15 +27,14 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class StreamJob:
     """Where a streaming job keeps its tables and its progress, and how often it runs.
 
-    Without an ``interval`` such as "5 minutes", the job works off what is there and stops. Tables of dated
-    rows are cut into periods of ``period_days`` and others into ``buckets``; a micro-batch rewrites only
-    the parts it touches. Both are fixed when the job first starts.
+    Without an ``interval`` such as "5 minutes", the job works off what is there and stops. Tables of timed
+    rows are cut into periods of ``period_days``, which is fixed when the job first starts, and a micro-batch
+    rewrites only the periods it touches.
     """
 
     folder: str
     interval: str | None = None
     period_days: int = 7
-    buckets: int = 16
 
     def path(self, table: str) -> str:
         """The path of one of the job's tables."""
@@ -45,10 +44,6 @@ class StreamJob:
         """The first day of the period that a date falls into."""
         return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self.period_days)))
 
-    def bucket(self, keys: Sequence[str]) -> Column:
-        """The bucket that a key falls into."""
-        return F.expr(f"int(pmod(xxhash64({', '.join(keys)}), {self.buckets:d}))")
-
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
@@ -84,7 +79,7 @@ class StreamJob:
         return self.start(stream, handle, output_mode)
 
     def _fix_layout(self, spark: SparkSession) -> None:
-        folder, layout = Folder(spark, self.folder), {"period_days": self.period_days, "buckets": self.buckets}
+        folder, layout = Folder(spark, self.folder), {"period_days": self.period_days}
         stored = folder.read_record("layout.json")
         if stored is None:
             folder.write_record("layout.json", layout)

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from fuelcast.forecasting.registry import load_model
 from fuelcast.forecasting.scoring import with_forecast
 from fuelcast.functions.columns import named
 from fuelcast.operators.features import LONGEST_FRAME, features_of_days, per_series, with_geohash
 from fuelcast.operators.joins import join_on, lookup
-from fuelcast.schemas import COUNT, DAY, INSTANT, INTEGER, NUMBER, SERIES, SERIES_DAY, SERIES_TYPES, TEXT, schema_of
+from fuelcast.schemas import COUNT, DAY, INSTANT, NUMBER, SERIES, SERIES_DAY, SERIES_TYPES, TEXT, schema_of
 from fuelcast.sources.updates import PartitionedTable, Rewrite
-from fuelcast.streaming.runner import Plan, StreamJob
+from fuelcast.streaming.ledger import Ledger
+from fuelcast.streaming.runner import StreamJob
 from fuelcast.workspace import materialize
 
 DAILY_PRICES = schema_of(
@@ -24,7 +24,8 @@ DAILY_PRICES = schema_of(
     stations_count=COUNT,
     last_collected_at=INSTANT,
 )
-SIGHTINGS = schema_of(effective_date=DAY, **SERIES_TYPES, station_id=TEXT, period=DAY)
+SIGHTINGS = schema_of(effective_date=DAY, **SERIES_TYPES, station_id=TEXT)
+STATION_DAYS = schema_of(effective_date=DAY, **SERIES_TYPES, station_id=TEXT, reports=COUNT, price_sum=NUMBER)
 LIVE_FORECASTS = schema_of(
     effective_date=DAY,
     **SERIES_TYPES,
@@ -33,9 +34,8 @@ LIVE_FORECASTS = schema_of(
     moving_avg_7d=NUMBER,
     predicted_price_next_day=NUMBER,
     model_uri=TEXT,
-    bucket=INTEGER,
 )
-ACTUALS = schema_of(prediction_for_date=DAY, **SERIES_TYPES, reports=COUNT, price_sum=NUMBER, period=DAY)
+ACTUALS = schema_of(prediction_for_date=DAY, **SERIES_TYPES, reports=COUNT, price_sum=NUMBER)
 FORECAST_ERRORS = schema_of(
     forecast_id=COUNT,
     model_uri=TEXT,
@@ -45,7 +45,6 @@ FORECAST_ERRORS = schema_of(
     actual_price=NUMBER,
     forecast_error=NUMBER,
     **SERIES_TYPES,
-    period=DAY,
 )
 
 
@@ -58,28 +57,26 @@ class LiveDailyPrices:
 
     def __init__(self, spark: SparkSession, job: StreamJob) -> None:
         self.job = job
-        schema = StructType(list(DAILY_PRICES)).add("period", DAY)
-        self.prices = PartitionedTable(spark, job.path("prices"), schema, "period")
-        self.sightings = PartitionedTable(spark, job.path("sightings"), SIGHTINGS, "period")
+        self.prices = PartitionedTable(spark, job.path("prices"), DAILY_PRICES, "effective_date")
+        self.sightings = PartitionedTable(spark, job.path("sightings"), SIGHTINGS, "effective_date")
 
-    def start(self, observations: DataFrame, follow_up: Plan = lambda changed: []) -> StreamingQuery:
-        """Follow a stream of silver rows. ``follow_up`` may derive further rewrites from the changed days."""
-        period = self.job.period(F.col("effective_date")).alias("period")
-        reports = with_geohash(observations).select(*SERIES_DAY, "station_id", "price", "collected_at_ts", period)
-        return self.job.maintain(reports, lambda arrived: self._plan(arrived, follow_up))
+    def start(self, observations: DataFrame) -> StreamingQuery:
+        """Follow a stream of silver rows."""
+        reports = with_geohash(observations).select(*SERIES_DAY, "station_id", "price", "collected_at_ts")
+        return self.job.maintain(reports, self._plan)
 
     def result(self) -> DataFrame:
         """The stored daily prices."""
-        return self.prices.read().drop("period")
+        return self.prices.read()
 
-    def _plan(self, arrived: DataFrame, follow_up: Plan) -> list[Rewrite]:
-        periods = self.prices.partitions_of(arrived)
+    def _plan(self, arrived: DataFrame) -> list[Rewrite]:
+        days = self.prices.partitions_of(arrived)
         seen = arrived.where("station_id IS NOT NULL").select(*SIGHTINGS.names).distinct()
-        first_seen = materialize(join_on(seen, self.sightings.read(periods), SIGHTINGS.names, "left_anti"))
+        first_seen = materialize(join_on(seen, self.sightings.read(days), SIGHTINGS.names, "left_anti"))
         fresh = (
             arrived.drop("station_id")
             .unionByName(first_seen, allowMissingColumns=True)
-            .groupBy(*SERIES_DAY, "period")
+            .groupBy(*SERIES_DAY)
             .agg(
                 *named(
                     added="count(price)",
@@ -93,11 +90,10 @@ class LiveDailyPrices:
         # Two parts' variances pool by their shares, plus a term for the distance between their means.
         within = "share * variance + (1 - share) * pow(station_price_stddev, 2)"
         changed = materialize(
-            join_on(fresh, self.prices.read(periods), [*SERIES_DAY, "period"], "left")
+            join_on(fresh, self.prices.read(days), SERIES_DAY, "left")
             .selectExpr("*", "added / (added + reports) AS share", "mean - avg_price AS shift")
             .select(
                 *SERIES_DAY,
-                "period",
                 *named(
                     reports="added + coalesce(reports, 0)",
                     avg_price="coalesce(avg_price + share * shift, mean)",
@@ -107,40 +103,53 @@ class LiveDailyPrices:
                 ),
             )
         )
-        return [self.sightings.append(first_seen), self.prices.upsert(changed, SERIES_DAY), *follow_up(changed)]
+        return [self.sightings.append(first_seen), self.prices.upsert(changed, SERIES_DAY)]
 
 
 class LiveForecasts:
     """Keeps the ``forecasts`` for the day after each series' own latest date, from one saved model.
 
-    Features reach back a fixed number of reported days, so only those are kept in ``recent_days``. A day
-    that has dropped out can never return, as days are only ever added.
+    Features reach back a fixed number of reported days, so only those are kept in ``recent_days``, with one
+    total per station. A day that has dropped out can never return, as days are only ever added. A micro-batch
+    looks up and scores only its own series, and adds only its own totals and forecasts.
     """
 
     def __init__(self, spark: SparkSession, job: StreamJob, model_uri: str) -> None:
         self.job = job
         self.model = load_model(spark, model_uri)
-        self.daily_prices = LiveDailyPrices(spark, job)
-        schema = StructType(list(DAILY_PRICES)).add("bucket", INTEGER)
-        self.recent_days = PartitionedTable(spark, job.path("recent_days"), schema, "bucket")
-        self.forecasts = PartitionedTable(spark, job.path("forecasts"), LIVE_FORECASTS, "bucket")
+        self.recent_days = Ledger(spark, job.path("recent_days"), STATION_DAYS, SERIES, self._recent_totals)
+        self.forecasts = Ledger(spark, job.path("forecasts"), LIVE_FORECASTS, SERIES, self._newest)
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Follow a stream of silver rows."""
-        return self.daily_prices.start(observations, self._plan)
+        reports = with_geohash(observations).selectExpr(*SERIES_DAY, "station_id", "1L AS reports", "price AS price_sum")
+        return self.job.maintain(reports, self._plan)
 
     def result(self) -> DataFrame:
         """The stored forecasts."""
-        return self.forecasts.read().drop("bucket")
+        return self.forecasts.read()
 
-    def _plan(self, changed: DataFrame) -> list[Rewrite]:
-        bucket = self.job.bucket(SERIES)
+    def _plan(self, arrived: DataFrame) -> list[Rewrite]:
+        added = materialize(self._totals(arrived))
+        known = self.recent_days.find(added).union(added).groupBy(*SERIES_DAY)
+        # The spread within a day is no input of the model.
+        day = {"avg_price": "sum(price_sum) / sum(reports)", "station_price_stddev": "0D"}
+        gold = features_of_days(known.agg(*named(**day, stations_count="count(DISTINCT station_id)")))
+        latest = with_forecast(gold.where("target_next_day_price IS NULL"), self.model)
+        return [self.recent_days.add(added), self.forecasts.add(latest)]
+
+    @staticmethod
+    def _totals(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*SERIES_DAY, "station_id").agg(*named(reports="sum(reports)", price_sum="sum(price_sum)"))
+
+    def _recent_totals(self, parts: DataFrame) -> DataFrame:
         age = F.row_number().over(per_series().orderBy(F.desc("effective_date")))
-        merged = self.recent_days.upsert(changed.withColumn("bucket", bucket), SERIES_DAY).rows
-        recent = materialize(merged.withColumn("age", age).where(F.col("age") <= LONGEST_FRAME))
-        gold = features_of_days(join_on(recent, changed, SERIES, "left_semi"))
-        latest = gold.where("target_next_day_price IS NULL").withColumn("bucket", bucket)
-        return [Rewrite(self.recent_days, recent), self.forecasts.upsert(with_forecast(latest, self.model), SERIES)]
+        days = parts.select(*SERIES_DAY).distinct().withColumn("age", age).where(F.col("age") <= LONGEST_FRAME)
+        return join_on(self._totals(parts), days, SERIES_DAY, "left_semi")
+
+    @staticmethod
+    def _newest(forecasts: DataFrame) -> DataFrame:
+        return forecasts.withColumn("age", F.row_number().over(per_series().orderBy(F.desc("load")))).where("age = 1")
 
 
 class LiveForecastErrors:
@@ -151,25 +160,25 @@ class LiveForecastErrors:
 
     def __init__(self, spark: SparkSession, job: StreamJob) -> None:
         self.job = job
-        self.actuals = PartitionedTable(spark, job.path("actuals"), ACTUALS, "period")
-        self.errors = PartitionedTable(spark, job.path("errors"), FORECAST_ERRORS, "period")
+        self.actuals = PartitionedTable(spark, job.path("actuals"), ACTUALS, "prediction_for_date")
+        self.errors = PartitionedTable(spark, job.path("errors"), FORECAST_ERRORS, "prediction_for_date")
 
     def start(self, forecasts: DataFrame, observations: DataFrame) -> StreamingQuery:
         """Follow a stream of logged forecasts and a stream of silver rows."""
         prices = with_geohash(observations).selectExpr(*SERIES, "effective_date AS prediction_for_date", "price")
         both = forecasts.drop("effective_date").unionByName(prices, allowMissingColumns=True)
-        return self.job.maintain(both.withColumn("period", self.job.period(F.col("prediction_for_date"))), self._plan)
+        return self.job.maintain(both, self._plan)
 
     def result(self) -> DataFrame:
         """One row per forecast, with the actual price and the error so far."""
-        return self.errors.read().drop(*SERIES, "period")
+        return self.errors.read().drop(*SERIES)
 
     def _plan(self, arrived: DataFrame) -> list[Rewrite]:
-        case = [*SERIES, "prediction_for_date", "period"]
-        periods = self.errors.partitions_of(arrived)
+        case = [*SERIES, "prediction_for_date"]
+        days = self.errors.partitions_of(arrived)
         prices = arrived.where("forecast_id IS NULL").selectExpr(*case, "1L AS reports", "price AS price_sum")
         actuals = materialize(
-            self.actuals.read(periods)
+            self.actuals.read(days)
             .unionByName(prices)
             .groupBy(*case)
             .agg(*named(reports="sum(reports)", price_sum="sum(price_sum)"))
@@ -177,7 +186,7 @@ class LiveForecastErrors:
         forecast = [*case, "forecast_id", "model_uri", "predicted_price_next_day"]
         new_forecasts = arrived.where("forecast_id IS NOT NULL").select(*forecast)
         errors = (
-            lookup(self.errors.read(periods).select(*forecast).union(new_forecasts), actuals, case)
+            lookup(self.errors.read(days).select(*forecast).union(new_forecasts), actuals, case)
             .withColumn("actual_price", F.expr("price_sum / reports"))
             .withColumn("forecast_error", F.expr("predicted_price_next_day - actual_price"))
             .na.fill(0, ["reports"])

@@ -12,14 +12,16 @@ from fuelcast.functions.columns import named
 from fuelcast.functions.times import MICROS_PER_HOUR, utc_date
 from fuelcast.operators.joins import join_on, lookup
 from fuelcast.operators.ordering import OrderedGroups, previous
-from fuelcast.schemas import COUNT, DAY, FLAG, INSTANT, INTEGER, NUMBER, PUMP, PUMP_DAY, TEXT, schema_of
+from fuelcast.schemas import COUNT, DAY, FLAG, INSTANT, NUMBER, PUMP, PUMP_DAY, TEXT, schema_of
 from fuelcast.sources.updates import PartitionedTable, Rewrite
+from fuelcast.streaming.ledger import Ledger
 from fuelcast.streaming.runner import StreamJob
 from fuelcast.workspace import materialize
 
 # A move of more than 5%. The last digit keeps a move of exactly 5% from alerting through rounding.
 JUMP_RATIO = 0.050000001
 
+_STRETCH = (*PUMP, "period")
 _PUMP_TYPES = dict.fromkeys(PUMP, TEXT)
 # In this order of fields, structs sort as their reports do.
 _QUOTE = schema_of(collected_at_ts=INSTANT, event_id=TEXT, price=NUMBER)
@@ -36,7 +38,6 @@ BOARD = schema_of(
     previous_price=NUMBER,
     reports=COUNT,
     previous_close=_CLOSE,
-    bucket=INTEGER,
 )
 QUOTES = schema_of(**_PUMP_TYPES, collected_at_ts=INSTANT, event_id=TEXT, price=NUMBER, period=DAY)
 PERIOD_ENDS = schema_of(**_PUMP_TYPES, opening=_QUOTE, closing=_QUOTE, period=DAY)
@@ -51,43 +52,41 @@ ALERTS = schema_of(
     opens_period=FLAG,
     period=DAY,
 )
-SPELLS = schema_of(
-    station_id=TEXT, spell_start=INSTANT, spell_end=INSTANT, reports=COUNT, silence_hours=NUMBER, bucket=INTEGER
-)
+SPELLS = schema_of(station_id=TEXT, spell_start=INSTANT, spell_end=INSTANT, reports=COUNT, silence_hours=NUMBER)
 
 
 class PriceBoard:
     """Keeps a ``board`` with each pump's current price and that of its previous reported day.
 
-    A row holds the closing reports of its two latest days, which is all that a late report can affect.
+    A row holds the closing reports of its two latest days, which is all that a late report can affect. Two
+    boards therefore combine into one, and a micro-batch only adds its own.
     """
 
     def __init__(self, spark: SparkSession, job: StreamJob) -> None:
         self.job = job
-        self.board = PartitionedTable(spark, job.path("board"), BOARD, "bucket")
+        self.board = Ledger(spark, job.path("board"), BOARD, PUMP, self._combine)
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Follow a stream of silver rows."""
-        closes = named(close=F.struct(*_CLOSE.names), reports="1L", bucket=self.job.bucket(PUMP))
-        return self.job.maintain(observations.where("station_id IS NOT NULL").select(*PUMP_DAY, *closes), self._plan)
+        alone = {"previous_date": F.lit(None), "previous_price": F.lit(None), "previous_close": F.lit(None)}
+        rows = observations.where("station_id IS NOT NULL").withColumns({**alone, "reports": F.lit(1)}).to(BOARD)
+        return self.job.maintain(rows, lambda arrived: [self.board.add(arrived)])
 
     def result(self) -> DataFrame:
         """The stored board."""
-        return self.board.read().drop("previous_close", "bucket")
+        return self.board.read().drop("previous_close")
 
-    def _plan(self, arrived: DataFrame) -> list[Rewrite]:
-        stored = self.board.read(self.board.partitions_of(arrived))
-        stored_days = stored.selectExpr(
+    @staticmethod
+    def _combine(boards: DataFrame) -> DataFrame:
+        days = boards.selectExpr(
             *PUMP,
-            "bucket",
             f"""stack(2, effective_date, struct({', '.join(_CLOSE.names)}), reports, previous_date, previous_close, 0L)
                 AS (effective_date, close, reports)""",
         )
         latest_first = Window.partitionBy(*PUMP).orderBy(F.desc("effective_date"))
-        rows = (
-            stored_days.where("effective_date IS NOT NULL")
-            .unionByName(arrived)
-            .groupBy(*PUMP_DAY, "bucket")
+        return (
+            days.where("effective_date IS NOT NULL")
+            .groupBy(*PUMP_DAY)
             .agg(*named(close="max(close)", day_reports="sum(reports)"))
             .select(
                 "*",
@@ -101,22 +100,21 @@ class PriceBoard:
             .where("place = 1")
             .selectExpr("*", "close.*", "previous_close.price AS previous_price")
         )
-        return [Rewrite(self.board, rows)]
 
 
 class JumpAlerts:
     """Keeps the ``alerts`` for reports that differ sharply from their pump's report before.
 
     A late report can fall between any two others, so all ``quotes`` are kept, by period. A micro-batch
-    reads only the periods it falls into. The first report of a period is compared through ``period_ends``,
-    which has each pump's first and last quote per period, however long ago the report before it was.
+    looks up only its own pumps, in the periods it falls into. The first report of a period is compared through
+    ``period_ends``, which has each pump's first and last quote per period, however long ago the one before was.
     """
 
     def __init__(self, spark: SparkSession, job: StreamJob, jump_ratio: float = JUMP_RATIO) -> None:
         self.job = job
         self.jump_ratio = jump_ratio
-        self.quotes = PartitionedTable(spark, job.path("quotes"), QUOTES, "period")
-        self.period_ends = PartitionedTable(spark, job.path("period_ends"), PERIOD_ENDS, "period")
+        self.quotes = PartitionedTable(spark, job.path("quotes"), QUOTES, "period", PUMP)
+        self.period_ends = Ledger(spark, job.path("period_ends"), PERIOD_ENDS, PUMP, self._outermost)
         self.alerts = PartitionedTable(spark, job.path("alerts"), ALERTS, "period")
 
     def start(self, observations: DataFrame) -> StreamingQuery:
@@ -130,17 +128,16 @@ class JumpAlerts:
         return self.alerts.read().drop("opens_period", "period")
 
     def _plan(self, arrived: DataFrame) -> list[Rewrite]:
-        stretch = [*PUMP, "period"]
         quote = f"struct({', '.join(_QUOTE.names)})"
-        touched = materialize(arrived.select(*stretch).distinct())
-        stored = self.quotes.read(self.quotes.partitions_of(touched))
-        quotes = lookup(stored, touched, stretch, "left_semi").unionByName(arrived)
-        ends = materialize(quotes.groupBy(*stretch).agg(*named(opening=f"min({quote})", closing=f"max({quote})")))
+        touched = materialize(arrived.select(*_STRETCH).distinct())
+        stored = self.quotes.find(touched, self.quotes.partitions_of(touched))
+        quotes = lookup(stored, touched, _STRETCH, "left_semi").unionByName(arrived)
+        ends = materialize(self._outermost(quotes.select(*_STRETCH, *named(opening=quote, closing=quote))))
         within = (
-            OrderedGroups.of(quotes, stretch, ["collected_at_ts", "event_id"])
+            OrderedGroups.of(quotes, _STRETCH, ["collected_at_ts", "event_id"])
             .add(before=previous(quote))
             .rows()
-            .selectExpr(*stretch, f"{quote} AS quote", "before", "false AS opens_period")
+            .selectExpr(*_STRETCH, f"{quote} AS quote", "before", "false AS opens_period")
         )
         openings = materialize(self._affected_openings(ends))
         alerts = (
@@ -154,17 +151,21 @@ class JumpAlerts:
             )
             .where(F.abs("change_ratio") > self.jump_ratio)
         )
-        judged = ends.selectExpr(*stretch, "false AS opens_period").union(openings.select(*stretch, "opens_period"))
+        judged = ends.selectExpr(*_STRETCH, "false AS opens_period").union(openings.select(*_STRETCH, "opens_period"))
         return [
             self.quotes.append(arrived),
-            self.period_ends.upsert(ends, PUMP),
+            self.period_ends.add(ends),
             self.alerts.upsert(alerts, [*PUMP, "opens_period"], replaced=judged),
         ]
 
+    @staticmethod
+    def _outermost(ends: DataFrame) -> DataFrame:
+        return ends.groupBy(*_STRETCH).agg(*named(opening="min(opening)", closing="max(closing)"))
+
     def _affected_openings(self, ends: DataFrame) -> DataFrame:
         """The first quote of each touched period and of the period after it, with the quote before."""
-        same_pumps = join_on(self.period_ends.read(), ends, PUMP, "left_semi")
-        untouched = join_on(same_pumps, ends, [*PUMP, "period"], "left_anti").selectExpr("*", "false AS touched")
+        same_pumps = join_on(self.period_ends.find(ends), ends, PUMP, "left_semi")
+        untouched = join_on(same_pumps, ends, _STRETCH, "left_anti").selectExpr("*", "false AS touched")
         pump = Window.partitionBy(*PUMP).orderBy("period")
         return (
             untouched.unionByName(ends.selectExpr("*", "true AS touched"))
@@ -177,41 +178,38 @@ class JumpAlerts:
 class ReportingSpells:
     """Keeps each station's ``spells`` of reports that are at most ``max_gap_hours`` apart.
 
-    The spells are their own state: a late report extends one, joins two or starts another.
+    The spells are their own state: a late report extends one, joins two or starts another. So a micro-batch only
+    adds the spells of its own reports, and those that lie close enough are united when the ledger is combined.
     """
 
     def __init__(self, spark: SparkSession, job: StreamJob, max_gap_hours: int = 48) -> None:
         self.job = job
         self.max_gap_micros = max_gap_hours * MICROS_PER_HOUR
-        self.spells = PartitionedTable(spark, job.path("spells"), SPELLS, "bucket")
+        self.spells = Ledger(spark, job.path("spells"), SPELLS, ["station_id"], self._unite)
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Follow a stream of silver rows."""
-        bucket = self.job.bucket(["station_id"]).alias("bucket")
-        times = observations.where("station_id IS NOT NULL").select("station_id", "collected_at_ts", bucket)
-        return self.job.maintain(times, self._plan)
+        moment = named(spell_start="collected_at_ts", spell_end="collected_at_ts", reports="1", silence_hours="NULL")
+        moments = observations.where("station_id IS NOT NULL").select("station_id", *moment).to(SPELLS)
+        return self.job.maintain(moments, lambda arrived: [self.spells.add(arrived)])
 
     def result(self) -> DataFrame:
         """The stored spells."""
-        return self.spells.read().drop("bucket")
+        return self.spells.read()
 
-    def _plan(self, arrived: DataFrame) -> list[Rewrite]:
-        # Reports within one slot as long as the greatest gap are sure to share a spell.
-        slot = f"floor(unix_micros(collected_at_ts) / {self.max_gap_micros})"
-        pieces = arrived.groupBy("station_id", "bucket", *named(slot=slot)).agg(
-            *named(spell_start="min(collected_at_ts)", spell_end="max(collected_at_ts)", reports="count(*)")
-        )
+    def _unite(self, pieces: DataFrame) -> DataFrame:
+        united = named(spell_start="min(spell_start)", spell_end="max(spell_end)", reports="sum(reports)")
         station = Window.partitionBy("station_id").orderBy("spell_start")
         heard_until = F.max("spell_end").over(station.rowsBetween(Window.unboundedPreceding, -1))
         silence = F.unix_micros("spell_start") - F.unix_micros(heard_until)
-        rows = (
-            self.spells.read(self.spells.partitions_of(arrived))
-            .drop("silence_hours")
-            .unionByName(pieces.drop("slot"))
+        # Pieces that start within one slot as long as the greatest gap are sure to share a spell.
+        slot = f"floor(unix_micros(spell_start) / {self.max_gap_micros})"
+        return (
+            pieces.groupBy("station_id", *named(slot=slot))
+            .agg(*united)
             .withColumn("after_outage", silence > self.max_gap_micros)
             .withColumn("spell", F.count_if("after_outage").over(station))
-            .groupBy("station_id", "bucket", "spell")
-            .agg(*named(spell_start="min(spell_start)", spell_end="max(spell_end)", reports="sum(reports)"))
+            .groupBy("station_id", "spell")
+            .agg(*united)
             .withColumn("silence_hours", silence / MICROS_PER_HOUR)
         )
-        return [Rewrite(self.spells, rows)]

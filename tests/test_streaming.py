@@ -10,21 +10,33 @@ from fuelcast.errors import ConfigurationError
 from fuelcast.forecasting.inputs import gold_of, saved_on
 from fuelcast.forecasting.model import ForecasterSettings
 from fuelcast.forecasting.registry import LoadedModel
-from fuelcast.forecasting.scoring import with_forecast
+from fuelcast.forecasting.scoring import unchanged_price_model, with_forecast
 from fuelcast.operators.cleaning import default_price_rules
+from fuelcast.schemas import COUNT, schema_of
 from fuelcast.sources.datasets import input_path, load_stream
+from fuelcast.sources.updates import commit_once
 from fuelcast.streaming.ingest import FeedWatch, LineIngest, LiveSilver
+from fuelcast.streaming.ledger import Ledger
 from fuelcast.streaming.runner import StreamJob
 from fuelcast.streaming.series import LiveDailyPrices, LiveForecastErrors, LiveForecasts
 from fuelcast.streaming.stations import JumpAlerts, PriceBoard, ReportingSpells
-from tests.helpers import add_file, assert_same_rows, defined_rows, interrupted_after, observation, report, rows_of
+from tests.helpers import (
+    add_file,
+    assert_same_rows,
+    counted_rows,
+    defined_rows,
+    interrupted_after,
+    observation,
+    report,
+    rows_of,
+)
 
-PUBLISH = "fuelcast.sources.updates.replace_partitions"
+PUBLISH = "fuelcast.sources.updates._swap"
 
 
 @pytest.fixture
 def job(tmp_path):
-    return StreamJob(str(tmp_path / "job"), buckets=4)
+    return StreamJob(str(tmp_path / "job"))
 
 
 @pytest.fixture
@@ -89,6 +101,36 @@ def test_live_forecasts_equal_batch_scoring_of_each_series_last_row(spark, odd_d
     assert_same_rows(rows_of(keeper.result()), rows_of(expected.select(*keeper.result().columns)))
 
 
+@pytest.mark.parametrize("kind", [PriceBoard, ReportingSpells, JumpAlerts, LiveForecasts])
+def test_the_work_of_a_small_batch_does_not_follow_the_state(spark, job, inbox, kind):
+    if kind is LiveForecasts:
+        unchanged_price_model().pipeline.save(job.path("model"))
+    keeper = kind(spark, job, job.path("model")) if kind is LiveForecasts else kind(spark, job)
+    add_file(inbox, "observations", [observation(f"a{n}", station_id=f"s{n}", brand=f"b{n}") for n in range(20_000)])
+    catch_up(spark, keeper, inbox, "observations")
+    add_file(inbox, "observations", [observation(f"b{n}", 0, 9.0, 9, station_id=f"s{n}", brand=f"b{n}") for n in (1, 2)])
+    with counted_rows(spark) as rows:
+        catch_up(spark, keeper, inbox, "observations")
+    assert rows["read"] < 2500 and rows["shuffled"] < 100 and 2 <= rows["written"] <= 6
+    assert keeper.result().count() == (2 if kind is JumpAlerts else 20_000)
+
+
+def test_a_ledger_absorbs_its_small_loads_and_leaves_the_large_one(spark, tmp_path):
+    def totals(parts):
+        return parts.groupBy("id").sum("tally").withColumnRenamed("sum(tally)", "tally")
+
+    ledger = Ledger(spark, str(tmp_path / "ledger"), schema_of(id=COUNT, tally=COUNT), ["id"], totals)
+    for number, keys in enumerate([5000, 3, 3, 3, 3, 3]):
+        rewrites = [ledger.add(spark.range(keys).selectExpr("id", "1L AS tally"))]
+        commit_once(spark, str(tmp_path / f"journal-{number}"), rewrites.copy)
+    loads = {folder.name for folder in (tmp_path / "ledger").iterdir()}
+    assert "load=0" in loads and len(loads) <= 3
+    assert dict(ledger.read().groupBy("tally").count().collect()) == {6: 3, 1: 4997}
+    for keys in (2, 1000):
+        found = dict(ledger.find(spark.range(keys)).collect())
+        assert found.keys() >= set(range(keys)) and len(found) < 1.1 * keys and found[1] == 6
+
+
 def test_a_withdrawn_event_is_not_brought_back_by_an_older_version(spark, job, inbox):
     silver = LiveSilver(spark, job, default_price_rules(spark))
     for hour, price, stored in [(10, 5.0, [5.0]), (12, 99.0, []), (11, 6.0, []), (13, 7.0, [7.0])]:
@@ -129,4 +171,4 @@ def test_a_job_cannot_be_restarted_with_another_layout(spark, job, inbox):
     add_file(inbox, "observations", [observation("a")])
     catch_up(spark, PriceBoard(spark, job), inbox, "observations")
     with pytest.raises(ConfigurationError, match="laid out"):
-        catch_up(spark, PriceBoard(spark, StreamJob(job.folder, buckets=5)), inbox, "observations")
+        catch_up(spark, PriceBoard(spark, StreamJob(job.folder, period_days=5)), inbox, "observations")
