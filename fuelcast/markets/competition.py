@@ -9,7 +9,7 @@ from fuelcast.operators.components import connected_components
 from fuelcast.operators.features import closing_prices
 from fuelcast.operators.joins import lookup
 from fuelcast.operators.ordering import OrderedGroups, group_min, group_sum, previous, running_max, running_sum
-from fuelcast.operators.proximity import CROWD, Neighbourhoods, neighbourhoods
+from fuelcast.operators.proximity import Neighbourhoods, at_site, neighbourhoods
 from fuelcast.schemas import MARKET, POSITION, PUMP, PUMP_DAY
 from fuelcast.workspace import materialize
 
@@ -20,19 +20,21 @@ _BLOCK_DAY = (*MARKET, "block", "effective_date")
 def competitor_prices(profiles: DataFrame, observations: DataFrame, radius_m: float = 3000) -> DataFrame:
     """Each registered pump's daily closing price against those of its market's stations within the radius.
 
-    A few neighbours are compared one by one. A crowd of them is ranked by price once, for everyone
-    who has it in range, so the work does not grow with the square of its size.
+    Stations that stand alone or on the rim are compared one by one. A block of them is ranked by price once, for
+    everyone who has it in range, so the work does not grow with the square of a town's size.
     """
     stations = profiles.select("station_id", *_SITE)
     nearby = neighbourhoods(stations, stations, MARKET, "station_id", radius_m)
-    prices = closing_prices(observations).join(stations, list(PUMP))
-    crowds = nearby.cover.where(F.col("block_points") > CROWD)
-    if crowds.isEmpty():
-        tallies = _tally_each(prices, nearby, nearby.cover)
-    else:
-        prices = materialize(prices)
-        few = nearby.cover.where(F.col("block_points") <= CROWD)
-        tallies = _tally_each(prices, nearby, few).unionByName(_tally_by_rank(prices, nearby, crowds))
+    cover = materialize(nearby.cover.select("block", *_SITE, "block_points"))
+    # Prices travel a month to a row, so two neighbours are joined once a month instead of once a day.
+    months = materialize(
+        closing_prices(observations)
+        .groupBy(*PUMP, month_start("effective_date").alias("month"))
+        .agg(*named(prices="map_from_entries(collect_list(struct(effective_date, price)))"))
+        .join(stations, list(PUMP))
+    )
+    singles, blocks = cover.where("block_points = 1"), cover.where("block_points > 1")
+    tallies = _tally_singles(months, singles).unionByName(_tally_by_rank(months, nearby, blocks))
     return tallies.groupBy(*PUMP_DAY, "price").agg(
         *named(
             competitors="sum(rivals)",
@@ -46,49 +48,34 @@ def competitor_prices(profiles: DataFrame, observations: DataFrame, radius_m: fl
 def linked_markets(profiles: DataFrame, link_m: float = 2000) -> DataFrame:
     """Group each market's stations into chains of neighbours, named after their lowest station id.
 
-    A station is tied to one member of each block in its range, and a block's members to each other. That
-    connects exactly what all the pairwise links would.
+    The stations of one cell are all linked, so the chains are followed over cells, with one edge for each two
+    cells that any link joins.
     """
     stations = profiles.select("station_id", "brand", *_SITE)
     nearby = neighbourhoods(stations, stations, MARKET, "station_id", link_m)
-    in_range = stations.join(nearby.cover, list(_SITE))
-    ties = in_range.select(*MARKET, "station_id", "block_label")
-    if nearby.crowded_depths:
-        blocks = materialize(nearby.cover.select(*MARKET, "block", "block_label").distinct())
-        members = lookup(nearby.members(stations), blocks, [*MARKET, "block"], "inner")
-        ties = ties.unionByName(members.select(*ties.columns))
-
-    by_station = in_range.groupBy(*MARKET, "brand", *named(node="station_id"))
-    nodes = by_station.agg(*named(direct_links="sum(block_points) - 1"))
-    edges = ties.withColumnsRenamed({"station_id": "node", "block_label": "other"})
-    grouped = materialize(connected_components(nodes, edges, MARKET))
+    by_cell = materialize(nearby.cover.groupBy(*_SITE, *named(other="cell")).agg(*named(reached="sum(block_points)")))
+    links = by_cell.groupBy(*_SITE).agg(*named(direct_links="sum(reached) - 1"))
+    nodes = nearby.with_cell(stations.join(links, list(_SITE)), "node")
+    grouped = materialize(connected_components(nodes, nearby.with_cell(by_cell, "node"), MARKET))
     markets = grouped.groupBy(*MARKET, "component").agg(
-        *named(market_id="min(node)", market_size="count(*)", market_brands="count(DISTINCT brand)")
+        *named(market_id="min(station_id)", market_size="count(*)", market_brands="count(DISTINCT brand)")
     )
-    return lookup(grouped, materialize(markets), [*MARKET, "component"]).selectExpr(
-        "node AS station_id",
-        "fuel_type",
-        "country_code",
-        "market_id",
-        "market_size",
-        "market_brands",
-        "direct_links",
+    return lookup(grouped, materialize(markets), [*MARKET, "component"]).select(
+        "station_id", "fuel_type", "country_code", "market_id", "market_size", "market_brands", "direct_links"
     )
 
 
-def _tally_each(prices: DataFrame, nearby: Neighbourhoods, blocks: DataFrame) -> DataFrame:
-    """One tally per pump, day and member of a small block in range. Meeting itself gives an empty tally.
+def _by_day(months: DataFrame) -> DataFrame:
+    return months.selectExpr("*", "explode(prices) AS (effective_date, price)")
 
-    Prices travel a month to a row, so two neighbours are joined once a month instead of once a day.
-    """
-    by_month = prices.groupBy("station_id", *_SITE, month_start("effective_date").alias("month"))
-    months = materialize(by_month.agg(*named(prices="map_from_entries(collect_list(struct(effective_date, price)))")))
-    members = nearby.members(months).select("block", *MARKET, "month", *named(member_id="station_id", theirs="prices"))
-    in_range = members.join(blocks.select("block", *_SITE), ["block", *MARKET])
+
+def _tally_singles(months: DataFrame, singles: DataFrame) -> DataFrame:
+    """One tally per pump, day and single station in range. Meeting itself gives an empty tally."""
+    rivals = at_site(months).select("block", *MARKET, "month", *named(rival_id="station_id", theirs="prices"))
+    in_range = rivals.join(singles.select("block", *_SITE), ["block", *MARKET])
     return (
-        months.join(in_range, [*_SITE, "month"])
-        .selectExpr("*", "explode(prices) AS (effective_date, price)")
-        .withColumn("rival_price", F.expr("if(member_id = station_id, NULL, try_element_at(theirs, effective_date))"))
+        _by_day(months.join(in_range, [*_SITE, "month"]))
+        .withColumn("rival_price", F.expr("if(rival_id = station_id, NULL, try_element_at(theirs, effective_date))"))
         .select(
             *PUMP_DAY,
             "price",
@@ -102,16 +89,17 @@ def _tally_each(prices: DataFrame, nearby: Neighbourhoods, blocks: DataFrame) ->
     )
 
 
-def _tally_by_rank(prices: DataFrame, nearby: Neighbourhoods, crowds: DataFrame) -> DataFrame:
-    """One tally per pump, day and crowded block in range, from the pump's place among the block's prices."""
-    columns = [*_BLOCK_DAY, "station_id", "price"]
-    asks = prices.join(crowds.select("block", *_SITE), list(_SITE)).select(*columns)
-    blocks = materialize(crowds.select("block", *MARKET).distinct())
-    offers = lookup(nearby.members(prices), blocks, blocks.columns, "left_semi").select(*columns)
-    roles = asks.selectExpr("*", "true AS asks", "0 AS member").union(offers.selectExpr("*", "false", "1"))
-    entries = roles.groupBy(*asks.columns).agg(*named(asks="any(asks)", member="max(member)"))
+def _tally_by_rank(months: DataFrame, nearby: Neighbourhoods, blocks: DataFrame) -> DataFrame:
+    """One tally per pump, day and block in range, from the pump's place among the block's prices."""
+    entry = ["block", "station_id", *MARKET]
+    stations = months.select("station_id", *_SITE).distinct()
+    asks = stations.join(blocks, list(_SITE)).selectExpr(*entry, "true AS asks", "0 AS member")
+    used = blocks.select("block", *MARKET).distinct()
+    offers = nearby.members(stations).join(used, used.columns, "left_semi").selectExpr(*entry, "false", "1")
+    roles = asks.union(offers).groupBy(*entry).agg(*named(asks="any(asks)", member="max(member)"))
+    entries = _by_day(months.join(materialize(roles), ["station_id", *MARKET]))
     return (
-        OrderedGroups.of(materialize(entries), _BLOCK_DAY, ["price", "station_id"])
+        OrderedGroups.of(entries.drop("prices", "month", *POSITION), _BLOCK_DAY, ["price", "station_id"])
         .add(
             members_so_far=running_sum("member"),
             price_before=previous("price"),

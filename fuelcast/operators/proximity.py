@@ -1,9 +1,9 @@
 """Finding all points within a radius, exactly, without listing every pair of a crowded area.
 
-Positions become points in space and are sorted into cubes, so neither the poles nor the date line are
-special. A probe looks at the eight cubes that its radius can reach. Where a cube holds few positions,
-each is measured. A crowded cube that lies wholly inside the radius is reported as one block, and one
-that the radius cuts is split and looked at again.
+Positions become points in space and are sorted into cubes, so neither the poles nor the date line are special.
+The largest cubes, the cells, are half a radius wide. One that holds more than a few positions is halved along
+each axis, and so on. A probe takes every cube that lies wholly inside its radius as one block, and opens only
+those that the rim cuts. Its cover therefore grows with the rim, as the square root of the points in range.
 """
 
 import math
@@ -17,44 +17,54 @@ from pyspark.sql import functions as F
 
 from fuelcast.functions.columns import named
 from fuelcast.functions.geo import EARTH_RADIUS_M, great_circle_m
-from fuelcast.operators.joins import join_on, lookup
+from fuelcast.operators.joins import broadcast_if_small, join_on, lookup
+from fuelcast.operators.skew import task_count
 from fuelcast.schemas import POSITION
 from fuelcast.workspace import materialize
 
-# Up to this many members, it is cheaper to visit each than to treat them as a block.
-CROWD = 64
-
 _AXES = ("x", "y", "z")
-_CUTS_PER_SIDE = 4
+# A cube with no more positions than this is not divided; if the rim cuts it, each of them is measured.
+_LEAF_SITES = 8
 # A cube this close to a decision is opened, so that rounding never decides.
 _SLACK_M = 0.002
+# Cells have depth 0. They are found through cubes four times as wide, which is as wide as the search ball.
+_SEARCH_DEPTH = -2
 # The block of all points at one and the same position.
 _SITE_BLOCK = "named_struct('depth', -1, 'x', longitude, 'y', latitude, 'z', 0D)"
+# Each level of the descent repeats the joins above it, so its state is stored after this many.
+_LEVELS_PER_PLAN = 3
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
     """For every probe position, disjoint blocks that together hold exactly the points in its radius.
 
-    ``cover`` has one row per probe position and block: the keys, ``latitude``, ``longitude``, ``block``,
-    the number of ``block_points``, their least ``block_label``, and ``distance_m`` where the block is a
-    single position. A probe without a point in its radius has no row.
+    ``cover`` has one row per probe position and block: the keys, ``latitude``, ``longitude``, ``block``, the
+    ``cell`` that it lies in, the number of ``block_points``, their least ``block_label``, and ``distance_m``
+    where the block is a single position. A probe without a point in its radius has no row. The cover is not
+    stored, so an aggregate over it costs no more space than its result.
     """
 
     cover: DataFrame
+    cubes: DataFrame
     keys: Sequence[str]
     radius_m: float
-    crowded_depths: int
+    depths: int
 
     def members(self, points: DataFrame) -> DataFrame:
         """Repeat each of ``points`` with every ``block`` that it belongs to."""
-        at_site = points.withColumn("block", F.expr(_SITE_BLOCK))
-        if not self.crowded_depths:
-            return at_site
-        cubes = ", ".join(_cube(self.radius_m, depth) for depth in range(self.crowded_depths))
-        in_cubes = _in_space(points).withColumn("block", F.expr(f"explode(array({cubes}))")).drop(*_AXES)
-        used = materialize(self.cover.where("block.depth >= 0").select(*self.keys, "block").distinct())
-        return at_site.unionByName(lookup(in_cubes, used, used.columns, "left_semi"))
+        nested = _in_cubes(_in_space(points), self.radius_m, self.depths).select(*points.columns, "block")
+        in_cubes = lookup(nested, self.cubes.select(*self.keys, "block"), [*self.keys, "block"], "left_semi")
+        return at_site(points).unionByName(in_cubes)
+
+    def with_cell(self, points: DataFrame, name: str) -> DataFrame:
+        """Add the cell of each of ``points``. All points of one cell are within the radius of each other."""
+        return _in_space(points).withColumn(name, F.expr(_cube(self.radius_m, 0))).drop(*_AXES)
+
+
+def at_site(points: DataFrame) -> DataFrame:
+    """Add the ``block`` that stands for each point's very position."""
+    return points.withColumn("block", F.expr(_SITE_BLOCK))
 
 
 def neighbourhoods(
@@ -70,31 +80,24 @@ def neighbourhoods(
     Both tables need valid coordinates. With ``measure_nearest``, the positions that are nearest to a
     probe, give or take a millimetre, are never hidden in a larger block.
     """
-    cube_keys = [*keys, "cube"]
     sites = points.groupBy(*keys, *POSITION).agg(*named(block_points="count(*)", block_label=f"min({label})"))
-    sites = materialize(_in_space(sites).withColumn("cube", F.expr(_cube(radius_m, 0))))
-    looks = _first_looks(probes.select(*keys, *POSITION).distinct(), radius_m)
-    found = []
-    depth = 0
-    while _side_m(radius_m, depth) > _SLACK_M:
-        crowded = materialize(_crowded_cubes(sites, cube_keys))
-        if crowded.isEmpty():
-            break
-        found.append(_measure(looks, lookup(sites, crowded, cube_keys, "left_anti"), cube_keys, radius_m))
-        reached = materialize(_reach(looks, crowded, keys, radius_m, measure_nearest))
-        found.append(reached.where("whole").withColumnRenamed("cube", "block"))
-
-        depth += 1
-        cut = reached.where("NOT whole").select(*looks.columns)
-        sites = lookup(sites, materialize(cut.select(*cube_keys).distinct()), cube_keys, "left_semi")
-        sites = materialize(sites.withColumn("part", F.expr(_cube(radius_m, depth))))
-        looks = _enter_part(join_on(cut, sites.select(*cube_keys, "part").distinct(), cube_keys))
-        sites = _enter_part(sites)
-    found.append(_measure(looks, sites, cube_keys, radius_m))
-
-    columns = [*keys, *POSITION, "block", "block_points", "block_label", "distance_m"]
-    cover = reduce(DataFrame.unionByName, [part.select(*columns) for part in found])
-    return Neighbourhoods(materialize(cover), keys, radius_m, depth)
+    sites = _in_space(sites)
+    cubes = materialize(_nested_cubes(sites, keys, radius_m))
+    (depths,) = cubes.selectExpr("coalesce(max(block.depth), 0) + 1").first()
+    blocks = broadcast_if_small(materialize(_blocks(sites, cubes, keys, radius_m, depths)))
+
+    # Few probes turn into many rows, so they are spread out beforehand.
+    positions = probes.select(*keys, *POSITION).distinct().repartition(task_count(probes.sparkSession), *POSITION)
+    looks, found = _first_looks(positions, radius_m), []
+    for level in range(depths + 1):
+        if level and level % _LEVELS_PER_PLAN == 0:
+            looks = materialize(looks)
+        reached = _reach(looks, blocks, keys, radius_m, measure_nearest)
+        taken = reached.where(F.coalesce(F.col("distance_m") <= radius_m, "whole"))
+        found.append(taken.select(*keys, *POSITION, "block", "cell", "block_points", "block_label", "distance_m"))
+        cut = reached.where("distance_m IS NULL AND NOT whole")
+        looks = cut.withColumn("parent", F.col("block")).select(*looks.columns)
+    return Neighbourhoods(reduce(DataFrame.union, found), cubes.where("sites > 1"), keys, radius_m, depths)
 
 
 def _in_space(positions: DataFrame) -> DataFrame:
@@ -108,51 +111,59 @@ def _in_space(positions: DataFrame) -> DataFrame:
     )
 
 
-def _side_m(radius_m: float, depth: int) -> float:
-    return 2 * (radius_m + _SLACK_M) / _CUTS_PER_SIDE**depth
-
-
-def _cube(radius_m: float, depth: int, shifts: Sequence[float] = (0, 0, 0)) -> str:
-    side = _side_m(radius_m, depth)
-    indices = (f"'{axis}', double(floor({axis} / {side!r}D + {shift}D))" for axis, shift in zip(_AXES, shifts))
+def _cube(radius_m: float, depth: int | str, shifts: Sequence[float] = (0, 0, 0)) -> str:
+    """The cube that a point lies in. Scaling by a power of two is exact, so cubes nest without gaps."""
+    scale = f"/ {(radius_m + _SLACK_M) / 2!r}D * pow(2, {depth})"
+    indices = (f"'{axis}', double(floor({axis} {scale} + {shift}D))" for axis, shift in zip(_AXES, shifts))
     return f"named_struct('depth', {depth}, {', '.join(indices)})"
 
 
-def _first_looks(probes: DataFrame, radius_m: float) -> DataFrame:
-    """A top cube is as wide as the search ball, which therefore touches two cubes along each axis."""
-    corners = ", ".join(_cube(radius_m, 0, shifts) for shifts in product((-0.5, 0.5), repeat=3))
-    return _in_space(probes).withColumn("cube", F.expr(f"explode(array_distinct(array({corners})))"))
+def _in_cubes(points: DataFrame, radius_m: float, depths: int) -> DataFrame:
+    levels = points.withColumn("depth", F.expr(f"explode(sequence(0, {depths - 1}))"))
+    return levels.withColumn("block", F.expr(_cube(radius_m, "depth")))
 
 
-def _enter_part(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cube", F.col("part")).drop("part")
+def _nested_cubes(sites: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+    """The cells, and the parts of every cube that is no ``leaf``, each with its contents and their bounds."""
+    depths = max(1, math.ceil(math.log2(radius_m / _SLACK_M + 1)))
+    ancestors = named(parent=_cube(radius_m, f"if(depth = 0, {_SEARCH_DEPTH}, depth - 1)"), cell=_cube(radius_m, 0))
+    contents = named(sites="count(*)", block_points="sum(block_points)", block_label="min(block_label)")
+    bounds = named(**{f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")})
+    return (
+        _in_cubes(sites, radius_m, depths)
+        .groupBy(*keys, "block", *ancestors)
+        .agg(*contents, *bounds)
+        .withColumn("parent_sites", F.sum("sites").over(Window.partitionBy(*keys, "parent")))
+        .where(f"block.depth = 0 OR parent_sites > {_LEAF_SITES}")
+        .withColumn("leaf", F.expr(f"sites <= {_LEAF_SITES} OR block.depth = {depths - 1}"))
+        .drop("parent_sites")
+    )
 
 
-def _crowded_cubes(sites: DataFrame, cube_keys: Sequence[str]) -> DataFrame:
-    bounds = {f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")}
-    contents = named(sites="count(*)", block_points="sum(block_points)", block_label="min(block_label)")
-    return sites.groupBy(*cube_keys).agg(*contents, *named(**bounds)).where(f"sites > {CROWD}")
+def _blocks(sites: DataFrame, cubes: DataFrame, keys: Sequence[str], radius_m: float, depths: int) -> DataFrame:
+    """What each ``parent`` opens into: cubes of several positions, and positions. A lone one replaces its cube."""
+    leaves = cubes.where("leaf").selectExpr(*keys, "block", "cell", "if(sites = 1, parent, block) AS parent")
+    in_leaves = at_site(join_on(_in_cubes(sites, radius_m, depths), leaves, [*keys, "block"]))
+    bounds = {f"{end}_{axis}": F.col(axis) for axis in _AXES for end in ("min", "max")}
+    several = cubes.where("sites > 1").drop("sites", "leaf")
+    return several.union(in_leaves.withColumns(bounds).select(*several.columns))
 
 
-def _measure(looks: DataFrame, sites: DataFrame, cube_keys: Sequence[str], radius_m: float) -> DataFrame:
-    """Pair each look with the few sites of its cube, and keep those within the radius."""
-    blocks = sites.select(*cube_keys, "block_points", "block_label", *named(block=_SITE_BLOCK))
-    return (
-        join_on(looks, blocks, cube_keys)
-        .withColumn("distance_m", great_circle_m("latitude", "longitude", "block.y", "block.x"))
-        .where(F.col("distance_m") <= radius_m)
-    )
+def _first_looks(probes: DataFrame, radius_m: float) -> DataFrame:
+    """A search cube is as wide as the search ball, which therefore touches two of them along each axis."""
+    corners = ", ".join(_cube(radius_m, _SEARCH_DEPTH, shifts) for shifts in product((-0.5, 0.5), repeat=3))
+    return _in_space(probes).withColumn("parent", F.expr(f"explode(array_distinct(array({corners})))"))
 
 
 def _reach(
-    looks: DataFrame, crowded: DataFrame, keys: Sequence[str], radius_m: float, measure_nearest: bool
+    looks: DataFrame, blocks: DataFrame, keys: Sequence[str], radius_m: float, measure_nearest: bool
 ) -> DataFrame:
-    """The looks at crowded cubes that the radius reaches, marked ``whole`` if none need be opened."""
+    """The blocks in each look's cube that the radius may reach: positions measured, cubes marked ``whole`` or not."""
     chord_m = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
     near = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)
     far = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in _AXES)
     reached = (
-        lookup(looks, crowded, [*keys, "cube"], "inner")
+        join_on(looks, blocks, [*keys, "parent"])
         .select("*", *named(near_m=f"sqrt({near})", far_m=f"sqrt({far})"))
         .where(F.col("near_m") <= chord_m + _SLACK_M)
     )
@@ -160,6 +171,5 @@ def _reach(
     if measure_nearest:
         nearest_within = F.min("far_m").over(Window.partitionBy(*keys, *POSITION))
         whole &= F.col("near_m") > nearest_within + _SLACK_M
-    return reached.select(
-        *looks.columns, "block_points", "block_label", *named(distance_m="double(NULL)", whole=whole)
-    )
+    distance = F.when(F.col("block.depth") < 0, great_circle_m(*POSITION, "block.y", "block.x"))
+    return reached.withColumns({"distance_m": distance, "whole": whole})

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelcast.errors import ConfigurationError
+from fuelcast.functions.geo import EARTH_RADIUS_M
 from fuelcast.operators.components import connected_components
 from fuelcast.operators.joins import fits_broadcast, lookup
 from fuelcast.operators.ordering import (
@@ -85,6 +86,12 @@ def test_a_group_with_a_third_of_the_rows_is_found_and_spread(spark):
     assert max(size for _, size in slices.collect()) < 300_000 / 4
 
 
+def test_every_group_that_outweighs_a_task_is_hot_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr("fuelcast.operators.skew._LARGEST_GROUPS", 2)
+    rows = spark.range(1_500_000).selectExpr("id % 6 AS key")
+    assert rows.where(~hot_keys(rows, ["key"])).isEmpty()
+
+
 def test_quantiles_are_exact(spark, both_plans):
     rows, expected = skewed_rows() + [{"key": "hundred", "place": n, "value": n} for n in range(1, 101)], []
     for key, group in grouped(rows).items():
@@ -134,6 +141,25 @@ def test_a_dense_crowd_is_covered_by_blocks_instead_of_pairs(spark):
     assert in_range.groupBy("points").count().collect() == [(3000, 3000)]
 
 
+def test_the_cover_of_a_town_wider_than_the_radius_grows_with_the_rim(spark):
+    def rows_and_pairs(stations):
+        degrees = np.random.default_rng(stations).uniform((-20, -45), (-19.91, -44.904), (stations, 2))
+        latitude, longitude = np.radians(degrees).T
+        space = np.c_[np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)]
+        chord = 2 * math.sin(3000 / EARTH_RADIUS_M / 2)
+        in_range = [int((np.linalg.norm(space - point, axis=1) <= chord).sum()) for point in space]
+        rows = [{"key": "k", "id": n, "latitude": a, "longitude": b} for n, (a, b) in enumerate(degrees.tolist())]
+        town = frame(spark, rows, "key string, id long, latitude double, longitude double")
+        cover = neighbourhoods(town, town, ["key"], "id", radius_m=3000).cover
+        found = cover.groupBy("latitude").agg(F.sum("block_points"), F.count("*")).collect()
+        assert {place: points for place, points, _ in found} == dict(zip(degrees[:, 0], in_range))
+        return sum(blocks for _, _, blocks in found), sum(in_range)
+
+    (few, _), (many, pairs) = rows_and_pairs(4000), rows_and_pairs(16_000)
+    # Four times the stations have sixteen times the pairs, but only twice the rim each.
+    assert many < 10 * few and many < pairs / 8
+
+
 @pytest.mark.parametrize("weight", [0.06, 0.25, 0.9])
 def test_smoothing_follows_the_recurrence_on_a_long_series(spark, weight):
     dice = random.Random(3)
