@@ -1,66 +1,71 @@
 """Turning gold rows into model input, with fills and categories learnt from train rows only."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.functions.columns import named
 from fuelcast.functions.literals import sql_literal
-from fuelcast.operators.joins import lookup
-from fuelcast.operators.ordering import OrderedGroups, position
-from fuelcast.operators.quantiles import median, ranked_values
-from fuelcast.schemas import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES, SERIES_DAY
+from fuelcast.operators.joins import fits_broadcast, join_on, lookup
+from fuelcast.operators.ordering import OrderedGroups, group_sum, position, running_sum
+from fuelcast.operators.quantiles import median
+from fuelcast.schemas import CATEGORY_FEATURES, COUNT, FEATURES, INTEGER, NUMBER_FEATURES, SERIES_DAY, TEXT, schema_of
 from fuelcast.workspace import materialize
 
 INPUT_VECTOR = "model_input"
 SLOT_COLUMNS = dict(zip(CATEGORY_FEATURES, ("country_slot", "fuel_slot", "brand_slot", "geohash_slot")))
+CATEGORIES = schema_of(feature=TEXT, category=TEXT, train_rows=COUNT, slot=INTEGER)
 
 # An estimated median is off by at most one part in this many of the rows.
 MEDIAN_ACCURACY = 10_000
 
 
-def category_counts(train: DataFrame) -> DataFrame:
-    """One row per text ``feature`` and ``category`` other than null, with its number of ``train_rows``."""
-    values = train.unpivot([], list(CATEGORY_FEATURES), "feature", "category").where("category IS NOT NULL")
-    return values.groupBy("feature", "category").agg(*named(train_rows="count(*)"))
-
-
-def commonest_categories(counts: DataFrame) -> DataFrame:
-    """Each feature's most frequent category as ``fill_text``; ties go to the lowest."""
-    commonest = "min_by(category, struct(-train_rows, category))"
-    return counts.groupBy("feature").agg(*named(fill_text=commonest))
-
-
-def exact_medians(train: DataFrame) -> DataFrame:
-    """Each numeric feature's median as ``fill_number``."""
-    ranked = ranked_values(_number_values(train), ["feature"], "value")
-    return ranked.groupBy("feature").agg(median("value").alias("fill_number"))
-
-
 def estimated_medians(train: DataFrame) -> DataFrame:
     """Each numeric feature's ``value_count`` and ``median_estimate``, from one pass with small summaries."""
     estimate = f"percentile_approx(value, 0.5, {MEDIAN_ACCURACY})"
-    by_feature = _number_values(train).groupBy("feature")
+    by_feature = _feature_values(train, NUMBER_FEATURES).groupBy("feature")
     return by_feature.agg(*named(value_count="count(value)", median_estimate=estimate))
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """What is learnt before the trees: a fill per feature, and the table of ``category_counts``."""
+    """What is learnt before the trees: a fill per feature, and a ``slot`` for every category seen in training.
+
+    Indicators are ordered by feature and category, and the eight numbers follow them. The ``categories`` stay a
+    table that is joined, so there may be any number of them, however rare.
+    """
 
     fills: dict[str, str | float | None]
     categories: DataFrame
+    input_size: int
 
     @classmethod
     def learn(cls, train: DataFrame, exact: bool = True) -> "Encoding":
-        """Learn from train rows. Without ``exact``, medians are estimated, which needs no sort."""
-        categories = materialize(category_counts(train))
-        medians = exact_medians(train) if exact else estimated_medians(train).drop("value_count")
-        learnt = dict(commonest_categories(categories).collect() + medians.collect())
-        return cls({feature: learnt.get(feature) for feature in FEATURES}, categories)
+        """Learn from one count of the train rows' values. Without ``exact``, medians are estimated, not sorted."""
+        values = _feature_values(train, FEATURES if exact else CATEGORY_FEATURES)
+        values = values.where("category IS NOT NULL OR value IS NOT NULL")
+        counts = values.groupBy(*values.columns).agg(*named(train_rows="count(*)"))
+        ranked = materialize(
+            OrderedGroups.of(counts, ["feature"], ["category", "value"], sized_by=values)
+            .add(place=position(), last_rank=running_sum("train_rows"), group_rows=group_sum("train_rows"))
+            .rows()
+        )
+        commonest = "min_by(category, struct(-train_rows, category))"
+        summaries = ranked.groupBy("feature").agg(*named(text=commonest, number=median("value"), size="count(category)"))
+        fills, sizes = dict.fromkeys(FEATURES), dict.fromkeys(FEATURES, 0)
+        for feature, text, number, size in summaries.collect():
+            fills[feature], sizes[feature] = number if text is None else text, size
+        if not exact:
+            fills.update(estimated_medians(train).drop("value_count").collect())
+
+        starts = zip(CATEGORY_FEATURES, accumulate(sizes.values(), initial=0))
+        first_slot = "CASE feature " + " ".join(f"WHEN '{feature}' THEN {start}" for feature, start in starts) + " END"
+        categories = ranked.where("category IS NOT NULL").withColumn("slot", F.expr(f"int({first_slot} + place - 1)"))
+        return cls(fills, categories.select(*CATEGORIES.names), sum(sizes.values()) + len(NUMBER_FEATURES))
 
     def filled(self, feature: str) -> str:
         """SQL for a feature's value with the fill in place of a missing one."""
@@ -81,50 +86,38 @@ class Encoding:
         return gold.agg(*named(report=f"array({', '.join(report)})")).selectExpr("inline(report)")
 
     def slots(self, gold: DataFrame) -> DataFrame:
-        """The full one-hot input in sparse form: per text feature, the position of its indicator.
-
-        Indicators are ordered by feature and category, and an unseen category has none. The categories
-        stay a table that is joined, so there may be any number of them.
-        """
-        sizes = dict(self.categories.groupBy("feature").count().collect())
-        by_feature = OrderedGroups.of(self.categories, ["feature"], ["category"])
-        ranked = materialize(by_feature.add(place=position()).rows())
-        encoded, offset = gold, 0
-        for feature, slot in SLOT_COLUMNS.items():
-            known = ranked.where(F.col("feature") == feature)
-            known = known.select("category", *named(**{slot: f"int(place - 1 + {offset})"}))
-            encoded = lookup(encoded.withColumn("category", F.expr(self.filled(feature))), known, ["category"])
-            offset += sizes.get(feature, 0)
-        return encoded.select(
-            *SERIES_DAY,
-            *SLOT_COLUMNS.values(),
-            *named(**{feature: self.filled(feature) for feature in NUMBER_FEATURES}),
-            F.lit(offset + len(NUMBER_FEATURES)).alias("input_size"),
+        """The input in sparse form: each text feature's slot, or null if unseen, and the filled numbers."""
+        numbers = named(**{feature: self.filled(feature) for feature in NUMBER_FEATURES})
+        size = F.lit(self.input_size).alias("input_size")
+        return self._with_slots(gold).select(*SERIES_DAY, *SLOT_COLUMNS.values(), *numbers, size)
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the same input as the sparse vector ``INPUT_VECTOR``, which is what the trees get."""
+        number_slots = range(self.input_size - len(NUMBER_FEATURES), self.input_size)
+        sparse = named(
+            type="0Y",
+            size=str(self.input_size),
+            indices=f"array_compact(array({', '.join(map(str, [*SLOT_COLUMNS.values(), *number_slots]))}))",
+            values=F.array(*(F.expr(f"coalesce({self.filled(feature)}, 0D)") for feature in NUMBER_FEATURES)),
         )
+        # Reading its stored form as JSON is the one way to make a sparse vector without leaving the JVM.
+        stored = F.to_json(F.struct(F.struct(*sparse).alias("vector")))
+        vector = F.from_json(F.trim(stored), schema_of(vector=VectorUDT()))["vector"]
+        return self._with_slots(rows).select(*rows.columns, vector.alias(INPUT_VECTOR))
+
+    def _with_slots(self, rows: DataFrame) -> DataFrame:
+        for feature, slot in SLOT_COLUMNS.items():
+            asking = rows.withColumn("indicator", F.expr(f"'{feature}=' || {self.filled(feature)}"))
+            known = self.categories.selectExpr("feature || '=' || category AS indicator", f"slot AS {slot}")
+            if self._fits_broadcast:
+                rows = join_on(asking, F.broadcast(known), ["indicator"], "left")
+            else:
+                rows = lookup(asking, known.where(F.col("indicator").startswith(f"{feature}=")), ["indicator"])
+        return rows.drop("indicator")
 
-    def stages(self, min_rows: float) -> list[Transformer]:
-        """Stock Spark ML stages that build the input vector: indicators in slot order, then numbers.
-
-        Categories on fewer than ``min_rows`` train rows, other than the fills, get no indicator.
-        """
-        frequent = self.categories.where(F.col("train_rows") >= min_rows).select("feature", "category")
-        indicators = {tuple(row) for row in frequent.collect()}
-        indicators |= {(name, self.fills[name]) for name in CATEGORY_FEATURES if self.fills[name] is not None}
-        in_slot_order = sorted(indicators, key=lambda pair: (CATEGORY_FEATURES.index(pair[0]), pair[1]))
-
-        tokens = ", ".join(f"'{feature}=' || {self.filled(feature)}" for feature in CATEGORY_FEATURES)
-        numbers = {f"filled_{feature}": f"coalesce({self.filled(feature)}, 0D)" for feature in NUMBER_FEATURES}
-        columns = [f"array_compact(array({tokens})) AS categories", *(f"{v} AS {k}" for k, v in numbers.items())]
-        return [
-            SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),
-            CountVectorizerModel.from_vocabulary(
-                [f"{feature}={category}" for feature, category in in_slot_order],
-                inputCol="categories",
-                outputCol="indicators",
-                binary=True,
-            ),
-            VectorAssembler(inputCols=["indicators", *numbers], outputCol=INPUT_VECTOR),
-        ]
+    @cached_property
+    def _fits_broadcast(self) -> bool:
+        return fits_broadcast(self.categories)
 
 
 def _present(feature: str) -> str:
@@ -132,6 +125,10 @@ def _present(feature: str) -> str:
     return feature if feature in CATEGORY_FEATURES else f"nanvl(double({feature}), NULL)"
 
 
-def _number_values(train: DataFrame) -> DataFrame:
-    numbers = train.select(*named(**{feature: _present(feature) for feature in NUMBER_FEATURES}))
-    return numbers.unpivot([], list(NUMBER_FEATURES), "feature", "value")
+def _feature_values(train: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """One row per train row and ``feature``, with either its ``category`` or its ``value``."""
+    cells = (
+        f"'{name}', {name}, double(NULL)" if name in CATEGORY_FEATURES else f"'{name}', string(NULL), {_present(name)}"
+        for name in features
+    )
+    return train.selectExpr(f"stack({len(features)}, {', '.join(cells)}) AS (feature, category, value)")

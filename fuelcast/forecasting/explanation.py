@@ -7,7 +7,7 @@ import math
 import random
 from collections import defaultdict
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from fuelcast.schemas import FEATURES, LABEL, SERIES_DAY
 _ROWS_PER_HAND = 1_000
 
 
-def permutation_importance(pipeline: PipelineModel, rows: DataFrame, row_count: int, seed: int = 42) -> DataFrame:
+def permutation_importance(pipeline: Transformer, rows: DataFrame, row_count: int, seed: int = 42) -> DataFrame:
     """Rank the features by how much the error on labelled ``rows`` grows when each is shuffled.
 
     The rows are dealt at random into hands, and each passes its value to the next in its hand. Every
@@ -50,7 +50,7 @@ def permutation_importance(pipeline: PipelineModel, rows: DataFrame, row_count:
     )
 
 
-def explain_forecasts(pipeline: PipelineModel, rows: DataFrame, orders: int = 4, seed: int = 42) -> DataFrame:
+def explain_forecasts(pipeline: Transformer, rows: DataFrame, orders: int = 4, seed: int = 42) -> DataFrame:
     """Split each gold row's forecast into a base value and one contribution per feature.
 
     The base value is the forecast when every feature is missing, that is, for the model's fills. The

@@ -1,9 +1,8 @@
 """What the forecasting queries start from: a data folder's gold rows, their split, and a model fitted on them."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelcast.forecasting.model import ForecasterSettings, fit_forecaster
+from fuelcast.forecasting.model import Forecaster, ForecasterSettings, fit_forecaster
 from fuelcast.forecasting.registry import ModelRegistry
 from fuelcast.forecasting.split import TimeSplit, split_by_time
 from fuelcast.forecasting.training import TrainingRun, train_and_register
@@ -22,7 +21,7 @@ def split_of(spark: SparkSession, data_dir: str, settings: ForecasterSettings =
     return split_by_time(materialize(gold_of(spark, data_dir)), settings.validation_share)
 
 
-def fitted_on(spark: SparkSession, data_dir: str, settings: ForecasterSettings) -> tuple[TimeSplit, PipelineModel]:
+def fitted_on(spark: SparkSession, data_dir: str, settings: ForecasterSettings) -> tuple[TimeSplit, Forecaster]:
     """That split, and a forecaster fitted on its train rows."""
     split = split_of(spark, data_dir, settings)
     return split, fit_forecaster(split.train, split.train_rows, settings)

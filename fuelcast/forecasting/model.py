@@ -3,8 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Transformer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
@@ -23,12 +22,7 @@ _MOST_TASK_ROWS = 200_000
 
 @dataclass(frozen=True)
 class ForecasterSettings:
-    """How the forecaster is fitted.
-
-    A leaf must hold ``min_leaf_share`` of the train rows. No tree can then split on the indicator of a
-    rarer category, so those are left out of its input without changing what it can learn. That keeps
-    the input at most ``1 / min_leaf_share`` wide per feature, however many map cells there are.
-    """
+    """How the forecaster is fitted."""
 
     trees: int = 300
     max_depth: int = 6
@@ -38,7 +32,6 @@ class ForecasterSettings:
     seed: int = 42
     validation_share: float = 0.2
     max_bins: int = 32
-    min_leaf_share: float = 0.002
     exact_medians: bool = True
 
 
@@ -47,20 +40,33 @@ class ForecasterSettings:
 QUICK_SETTINGS = ForecasterSettings(trees=10)
 
 
+class Forecaster(Transformer):
+    """A fitted encoding, and trees that predict by how much tomorrow's price will differ from today's."""
+
+    def __init__(self, encoding: Encoding, trees: GBTRegressionModel) -> None:
+        super().__init__()
+        self.encoding = encoding
+        self.trees = trees
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        price = f"coalesce({self.encoding.filled('avg_price')}, 0D) + predicted_change AS {PREDICTION}"
+        return self.trees.transform(self.encoding.with_vector(dataset)).selectExpr(*dataset.columns, price)
+
+
 def fit_forecaster(
     train: DataFrame, train_rows: int, settings: ForecasterSettings, encoding: Encoding | None = None
-) -> PipelineModel:
+) -> Forecaster:
     """Fit fills, categories and trees on the ``train_rows`` rows of ``train``.
 
     Boosting minimises the squared error of tomorrow's price and starts from today's, so the trees add
     the change. Starting from zero, Spark's full-weight first tree alone would set the price level, and a
     new series with a filled lag could land in another market's range.
 
-    The result consists of stock stages, so any Spark application can load and apply it.
+    Every category of the train rows has an indicator. Spark's trees bin each of them for each row, so the
+    time and memory of a fit grow with the rows times the categories.
     """
     spark = train.sparkSession
     encoding = encoding or Encoding.learn(train, settings.exact_medians)
-    stages = encoding.stages(min_rows=settings.min_leaf_share * train_rows)
     regressor = GBTRegressor(
         featuresCol=INPUT_VECTOR,
         labelCol="change",
@@ -73,34 +79,30 @@ def fit_forecaster(
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
         maxBins=settings.max_bins,
-        minWeightFractionPerNode=settings.min_leaf_share,
     )
     busy_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(train_rows / _FEWEST_TASK_ROWS))
     tasks = max(busy_tasks, math.ceil(train_rows / _MOST_TASK_ROWS))
+    examples = _examples(encoding, train.select(*TRAINING_COLUMNS))
     # Row sampling goes by position. A fixed order gives the same trees after a retry or on another day.
-    ordered = train.select(*TRAINING_COLUMNS).repartition(tasks, *SERIES_DAY).sortWithinPartitions(*SERIES_DAY)
+    ordered = examples.repartition(tasks, *SERIES_DAY).sortWithinPartitions(*SERIES_DAY).drop(*SERIES_DAY)
     enable_checkpoints(spark)
-    with cached(_examples(stages, ordered)) as examples:
-        trees = regressor.fit(examples)
-    add_price = f"SELECT *, filled_avg_price + predicted_change AS {PREDICTION} FROM __THIS__"
-    return PipelineModel([*stages, trees, SQLTransformer(statement=add_price)])
+    with cached(ordered):
+        return Forecaster(encoding, regressor.fit(ordered))
 
 
-def predict(model: PipelineModel, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
-    """Add the model's prediction to rows that have the twelve features, and change nothing else."""
-    return model.transform(rows).selectExpr(*rows.columns, f"{PREDICTION} AS {name}")
+def predict(model: Transformer, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
+    """Add the model's prediction to rows that have the twelve features, and change nothing else.
 
-
-def trees_of(model: PipelineModel) -> GBTRegressionModel:
-    """The ensemble inside a fitted forecaster."""
-    return model.stages[-2]
+    Any Spark ML model will do that adds a column ``predicted_price`` or ``prediction``.
+    """
+    scored = model.transform(rows)
+    return scored.selectExpr(*rows.columns, f"{PREDICTION if PREDICTION in scored.columns else 'prediction'} AS {name}")
 
 
-def learning_curve(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def learning_curve(model: Forecaster, rows: DataFrame) -> DataFrame:
     """The error on labelled rows after each tree, which shows how many trees are worth their cost."""
-    ensemble = trees_of(model)
-    encoder = model.stages[: model.stages.index(ensemble)]
-    losses = ensemble.evaluateEachIteration(_examples(encoder, rows), "squared")
+    ensemble = model.trees
+    losses = ensemble.evaluateEachIteration(_examples(model.encoding, rows), "squared")
     curve = [
         (number, tree.depth, tree.numNodes, math.sqrt(loss))
         for number, (tree, loss) in enumerate(zip(ensemble.trees, losses), start=1)
@@ -108,5 +110,6 @@ def learning_curve(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return literal_table(rows.sparkSession, curve, schema_of(tree=INTEGER, depth=INTEGER, nodes=INTEGER, rmse=NUMBER))
 
 
-def _examples(encoder: list[Transformer], rows: DataFrame) -> DataFrame:
-    return PipelineModel(encoder).transform(rows).selectExpr(INPUT_VECTOR, f"{LABEL} - filled_avg_price AS change")
+def _examples(encoding: Encoding, rows: DataFrame) -> DataFrame:
+    change = f"{LABEL} - {encoding.filled('avg_price')} AS change"
+    return encoding.with_vector(rows).selectExpr(*SERIES_DAY, INPUT_VECTOR, change)

@@ -1,25 +1,27 @@
-"""Numbered model versions in a folder, and the stage that each is in.
+"""Saved models: each in a folder of its own, or as numbered versions in a registry with a stage for each.
 
-    <registry>/3/pipeline      the fitted Spark ML pipeline
-    <registry>/3/categories    every category seen in training
-    <registry>/3/examples      five input rows
-    <registry>/3/card.json     run id, settings, metrics, fills, features and schemas
+    <model>/trees              the fitted Spark ML ensemble
+    <model>/categories         every category seen in training, with its slot
+    <model>/examples           five input rows
+    <model>/card.json          run id, settings, metrics, fills, features and schemas
+    <registry>/3               the model that is version 3
     <registry>/stages/7.json   the stages of all versions after the seventh change
 
-A model is addressed as ``<registry>/3`` or, for the newest version in a stage, ``<registry>/Staging``.
-Nothing is ever overwritten, and a version counts only once its card, written last, is there.
+A model is addressed by its folder or, for the newest version in a stage, as ``<registry>/Staging``.
+Nothing is ever overwritten, and a model counts only once its card, written last, is there.
 """
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.errors import ConfigurationError
-from fuelcast.forecasting.encoding import Encoding
-from fuelcast.forecasting.model import PREDICTION, ForecasterSettings
+from fuelcast.forecasting.encoding import CATEGORIES, Encoding
+from fuelcast.forecasting.model import PREDICTION, Forecaster, ForecasterSettings
 from fuelcast.schemas import CATEGORY_FEATURES, FEATURES, NUMBER, NUMBER_FEATURES, SERIES_DAY, schema_of
 from fuelcast.sources.files import Folder
 
@@ -30,10 +32,10 @@ _EXAMPLE_ROWS = 5
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """Where a saved model lies, and how it did."""
+    """Where a saved model lies, and how it did. Outside a registry it has no ``version``."""
 
     uri: str
-    version: int
+    version: int | None
     run_id: str
     metrics: dict[str, float]
 
@@ -43,20 +45,20 @@ class LoadedModel:
     """A saved pipeline, and the address of the very version that was loaded."""
 
     uri: str
-    pipeline: PipelineModel
+    pipeline: Transformer
 
 
 class ModelRegistry:
     """The versions of one model. It has one writer at a time; a second one fails rather than overwrites."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._root = Folder(spark, path)
         self._changes = Folder(spark, self._root / "stages")
 
     def register(
         self,
-        pipeline: PipelineModel,
-        encoding: Encoding,
+        forecaster: Forecaster,
         train: DataFrame,
         settings: ForecasterSettings,
         metrics: Mapping[str, float],
@@ -64,22 +66,7 @@ class ModelRegistry:
     ) -> ModelVersion:
         """Save a model under the next version number and put it in ``stage``, if any."""
         version = 1 + max((int(name) for name in self._root.names() if name.isdigit()), default=0)
-        saved = ModelVersion(self._root / str(version), version, uuid.uuid4().hex, dict(metrics))
-        examples = train.orderBy(*SERIES_DAY).limit(_EXAMPLE_ROWS).select(*FEATURES)
-        pipeline.save(f"{saved.uri}/pipeline")
-        encoding.categories.write.parquet(f"{saved.uri}/categories")
-        examples.write.parquet(f"{saved.uri}/examples")
-        card = {
-            **asdict(saved),
-            "settings": asdict(settings),
-            "fills": encoding.fills,
-            "features": FEATURES,
-            "category_features": CATEGORY_FEATURES,
-            "number_features": NUMBER_FEATURES,
-            "input_schema": examples.schema.jsonValue(),
-            "output_schema": schema_of(**{PREDICTION: NUMBER}).jsonValue(),
-        }
-        self._root.write_record(f"{version}/card.json", card)
+        saved = save_model(forecaster, self._root / str(version), train, settings, metrics, version)
         if stage is not None:
             self.set_stage(version, stage)
         return saved
@@ -105,18 +92,22 @@ class ModelRegistry:
             stages = {other: ARCHIVED if held == PRODUCTION else held for other, held in stages.items()}
         self._changes.write_record(f"{self._last_change() + 1}.json", {**stages, version: stage})
 
+    def versions(self) -> list[int]:
+        """The versions that were saved whole, in order."""
+        numbers = sorted(int(name) for name in self._root.names() if name.isdigit())
+        return [version for version in numbers if self._root.read_record(f"{version}/card.json") is not None]
+
+    def newest_in(self, stage: str) -> int:
+        """The newest version in a stage; it is an error if there is none."""
+        staged = [version for version, held in self.stages().items() if held == stage]
+        if not staged:
+            raise ConfigurationError(f"{self._root.path} has no model in stage {stage!r}.")
+        return max(staged)
+
     def load(self, version_or_stage: str) -> LoadedModel:
         """Load a version by its number, or the newest version in a stage."""
-        if version_or_stage.isdigit():
-            version = int(version_or_stage)
-        else:
-            staged = [version for version, stage in self.stages().items() if stage == version_or_stage]
-            if not staged:
-                raise ConfigurationError(f"{self._root.path} has no model in stage {version_or_stage!r}.")
-            version = max(staged)
-        self.card(version)
-        uri = self._root / str(version)
-        return LoadedModel(uri, PipelineModel.load(f"{uri}/pipeline"))
+        version = int(version_or_stage) if version_or_stage.isdigit() else self.newest_in(version_or_stage)
+        return _load_forecaster(self._spark, self._root / str(version), self.card(version))
 
     def _last_change(self) -> int:
         numbers = (name.removesuffix(".json") for name in self._changes.names())
@@ -129,9 +120,52 @@ def require_stage(stage: str) -> None:
         raise ConfigurationError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}.")
 
 
+def save_model(
+    forecaster: Forecaster,
+    path: str,
+    train: DataFrame,
+    settings: ForecasterSettings,
+    metrics: Mapping[str, float],
+    version: int | None = None,
+) -> ModelVersion:
+    """Save a model with its fills, categories, examples and card in a folder that holds none yet."""
+    folder = Folder(train.sparkSession, path)
+    saved = ModelVersion(folder.path, version, uuid.uuid4().hex, dict(metrics))
+    examples = train.orderBy(*SERIES_DAY).limit(_EXAMPLE_ROWS).select(*FEATURES)
+    forecaster.trees.save(folder / "trees")
+    forecaster.encoding.categories.write.parquet(folder / "categories")
+    examples.write.parquet(folder / "examples")
+    card = {
+        **asdict(saved),
+        "settings": asdict(settings),
+        "fills": forecaster.encoding.fills,
+        "input_size": forecaster.encoding.input_size,
+        "features": FEATURES,
+        "category_features": CATEGORY_FEATURES,
+        "number_features": NUMBER_FEATURES,
+        "input_schema": examples.schema.jsonValue(),
+        "output_schema": schema_of(**{PREDICTION: NUMBER}).jsonValue(),
+    }
+    folder.write_record("card.json", card)
+    return saved
+
+
 def load_model(spark: SparkSession, model_uri: str) -> LoadedModel:
-    """Load the model at ``<registry>/<version>`` or ``<registry>/<stage>``."""
-    registry_path, _, version_or_stage = model_uri.rstrip("/").rpartition("/")
-    if not registry_path:
-        raise ConfigurationError(f"{model_uri!r} is neither <registry>/<version> nor <registry>/<stage>.")
-    return ModelRegistry(spark, registry_path).load(version_or_stage)
+    """Load the model in a folder that ``save_model`` or ``PipelineModel.save`` wrote, or at ``<registry>/<stage>``."""
+    folder = Folder(spark, model_uri)
+    if (card := folder.read_record("card.json")) is not None:
+        return _load_forecaster(spark, folder.path, card)
+    if {"metadata", "stages"} <= set(folder.names()):
+        return LoadedModel(folder.path, PipelineModel.load(folder.path))
+    registry_path, _, stage = folder.path.rpartition("/")
+    if not registry_path or stage not in STAGES:
+        raise ConfigurationError(f"{model_uri!r} is neither a saved model nor <registry>/<stage>.")
+    return ModelRegistry(spark, registry_path).load(stage)
+
+
+def _load_forecaster(spark: SparkSession, path: str, card: dict) -> LoadedModel:
+    if "input_size" not in card:
+        # Earlier releases kept the encoder and the trees together as one stock pipeline.
+        return LoadedModel(path, PipelineModel.load(f"{path}/pipeline"))
+    encoding = Encoding(card["fills"], spark.read.schema(CATEGORIES).parquet(f"{path}/categories"), card["input_size"])
+    return LoadedModel(path, Forecaster(encoding, GBTRegressionModel.load(f"{path}/trees")))

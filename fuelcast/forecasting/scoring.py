@@ -1,6 +1,8 @@
 """Applying a forecaster to gold rows: tomorrow's prices, a backfill, and ranges around both."""
 
-from pyspark.ml import PipelineModel
+import hashlib
+
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from fuelcast.operators.calendar import latest_snapshot
 from fuelcast.operators.joins import lookup
 from fuelcast.operators.quantiles import quantile, ranked_values
 from fuelcast.schemas import LABEL, MARKET, PREDICTIONS, SERIES_DAY
-from fuelcast.sources.tables import replace_partitions
+from fuelcast.sources.tables import store
 from fuelcast.workspace import materialize
 
 
@@ -40,7 +42,6 @@ def backfill_forecasts(split: TimeSplit, model: LoadedModel, path: str) -> DataF
 
     Backfills of other models stay. ``split_name`` tells the rows that were fitted on from the others.
     """
-    model_key = F.md5(F.lit(model.uri))
     forecasts = with_forecast(split.gold, model).select(
         *SERIES_DAY,
         split.split_name.alias("split_name"),
@@ -48,14 +49,11 @@ def backfill_forecasts(split: TimeSplit, model: LoadedModel, path: str) -> DataF
         "prediction_for_date",
         "predicted_price_next_day",
         "model_uri",
-        model_key.alias("model_key"),
     )
-    replace_partitions(forecasts, path, ["model_key"])
-    stored = forecasts.sparkSession.read.schema(forecasts.schema).parquet(path)
-    return stored.where(F.col("model_key") == model_key).drop("model_key")
+    return store(forecasts, f"{path}/model_key={hashlib.md5(model.uri.encode()).hexdigest()}")
 
 
-def forecasts_with_ranges(split: TimeSplit, pipeline: PipelineModel, coverage: float = 0.9) -> DataFrame:
+def forecasts_with_ranges(split: TimeSplit, pipeline: Transformer, coverage: float = 0.9) -> DataFrame:
     """Put a range around the latest forecasts that held ``coverage`` of the market's validation labels.
 
     The validation rows are returned too, as the evidence. A market without any gets no range.

@@ -1,8 +1,7 @@
 """Each step of training and scoring on its own, to see what it does to a data folder's tables."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fuelcast.forecasting import model, split
 from fuelcast.forecasting.encoding import INPUT_VECTOR, SLOT_COLUMNS, Encoding
@@ -45,13 +44,12 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.selectExpr(*SERIES_DAY, f"explode(array_compact(array({', '.join(SLOT_COLUMNS.values())}))) AS slot")
 
 
-def assemble_features(spark: SparkSession, data_dir: str, settings: ForecasterSettings = QUICK_SETTINGS) -> DataFrame:
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that the trees get for every gold row: its size, and the entries that are not zero."""
-    cut = split_of(spark, data_dir, settings)
-    encoder = PipelineModel(Encoding.learn(cut.train).stages(settings.min_leaf_share * cut.train_rows))
-    vectors = encoder.transform(cut.gold).select(*SERIES_DAY, vector_to_array(INPUT_VECTOR).alias("entries"))
-    entries = vectors.selectExpr(*SERIES_DAY, "size(entries) AS input_size", "posexplode(entries) AS (slot, value)")
-    return entries.where("value != 0")
+    cut = split_of(spark, data_dir)
+    vectors = Encoding.learn(cut.train).with_vector(cut.gold).withColumn("vector", F.unwrap_udt(INPUT_VECTOR))
+    entries = "inline(arrays_zip(vector.indices, vector.values)) AS (slot, value)"
+    return vectors.selectExpr(*SERIES_DAY, "vector.size AS input_size", entries).where("value != 0")
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: ForecasterSettings = QUICK_SETTINGS) -> DataFrame:

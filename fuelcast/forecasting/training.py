@@ -5,20 +5,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.concurrency import fit_concurrently
+from fuelcast.errors import ConfigurationError
 from fuelcast.forecasting.encoding import Encoding
-from fuelcast.forecasting.model import PREDICTION, ForecasterSettings, fit_forecaster, predict
-from fuelcast.forecasting.registry import STAGING, ModelRegistry, ModelVersion, require_stage
+from fuelcast.forecasting.model import PREDICTION, Forecaster, ForecasterSettings, fit_forecaster, predict
+from fuelcast.forecasting.registry import STAGING, ModelRegistry, ModelVersion, require_stage, save_model
 from fuelcast.forecasting.split import TimeSplit, split_by_time
 from fuelcast.functions.columns import named
 from fuelcast.functions.literals import literal_table, sql_literal
 from fuelcast.functions.metrics import r2, rmse
 from fuelcast.operators.joins import lookup
 from fuelcast.schemas import COUNT, FLAG, INTEGER, LABEL, MARKET, NUMBER, SERIES_DAY, schema_of
+from fuelcast.sources.files import Folder
 from fuelcast.sources.tables import store
 from fuelcast.workspace import materialize
 
@@ -42,7 +44,7 @@ class TrainingRun:
     """A saved model together with the split that it was fitted and judged on."""
 
     saved: ModelVersion
-    pipeline: PipelineModel
+    pipeline: Forecaster
     split: TimeSplit
 
     def validation_report(self) -> DataFrame:
@@ -52,7 +54,7 @@ class TrainingRun:
         return scored.select(*SERIES_DAY, LABEL, PREDICTION, *named(**metrics))
 
 
-def evaluate(pipeline: PipelineModel, rows: DataFrame) -> dict[str, float]:
+def evaluate(pipeline: Transformer, rows: DataFrame) -> dict[str, float]:
     """A model's ``rmse`` and ``r2`` on labelled rows."""
     metrics = named(rmse=rmse(PREDICTION, LABEL), r2=r2(PREDICTION, LABEL))
     return predict(pipeline, rows).agg(*metrics).first().asDict()
@@ -72,13 +74,16 @@ def train_and_register(
     """Fit on the earlier rows of a stored gold table, evaluate on the later ones, and save without refitting."""
     if stage is not None:
         require_stage(stage)
-    split = split_by_time(gold, settings.validation_share)
-    encoding = Encoding.learn(split.train, settings.exact_medians)
-    pipeline = fit_forecaster(split.train, split.train_rows, settings, encoding)
-    metrics = evaluate(pipeline, split.validation)
-    saved = registry.register(pipeline, encoding, split.train, settings, metrics, stage)
-    log.info("Run %s saved %s with validation metrics %s", saved.run_id, saved.uri, metrics)
-    return TrainingRun(saved, pipeline, split)
+    split, forecaster, metrics = _fit_and_evaluate(gold, settings)
+    return TrainingRun(registry.register(forecaster, split.train, settings, metrics, stage), forecaster, split)
+
+
+def train_unregistered(gold: DataFrame, path: str, settings: ForecasterSettings) -> TrainingRun:
+    """Fit and evaluate in the same way, but save to a new folder of the model's own, without version or stage."""
+    if Folder(gold.sparkSession, path).names():
+        raise ConfigurationError(f"{path} is not empty; a model needs a folder of its own.")
+    split, forecaster, metrics = _fit_and_evaluate(gold, settings)
+    return TrainingRun(save_model(forecaster, path, split.train, settings, metrics), forecaster, split)
 
 
 def tune(
@@ -96,16 +101,24 @@ def tune(
     encoding = Encoding.learn(split.train, settings.exact_medians)
     grid = [replace(settings, max_depth=d, learning_rate=r) for d, r in product(depths, learning_rates)]
 
-    def attempt(candidate: ForecasterSettings) -> tuple[PipelineModel, dict[str, float]]:
+    def attempt(candidate: ForecasterSettings) -> tuple[Forecaster, dict[str, float]]:
         pipeline = fit_forecaster(split.train, split.train_rows, candidate, encoding)
         return pipeline, evaluate(pipeline, split.validation)
 
     pipelines, metrics = zip(*fit_concurrently(gold.sparkSession, attempt, grid))
     best = min(range(len(grid)), key=lambda index: metrics[index]["rmse"])
-    saved = registry.register(pipelines[best], encoding, split.train, grid[best], metrics[best])
+    saved = registry.register(pipelines[best], split.train, grid[best], metrics[best])
     sizes, baseline = (split.train_rows, split.validation_rows), flat_baseline_rmse(split)
     candidates = [
         (i + 1, tried.max_depth, tried.learning_rate, tried.trees, *sizes, metrics[i]["rmse"], baseline, i == best)
         for i, tried in enumerate(grid)
     ]
     return store(literal_table(gold.sparkSession, candidates, CANDIDATES), f"{saved.uri}/candidates")
+
+
+def _fit_and_evaluate(gold: DataFrame, settings: ForecasterSettings) -> tuple[TimeSplit, Forecaster, dict[str, float]]:
+    split = split_by_time(gold, settings.validation_share)
+    forecaster = fit_forecaster(split.train, split.train_rows, settings)
+    metrics = evaluate(forecaster, split.validation)
+    log.info("Fitted %d trees on %d rows, with validation metrics %s", settings.trees, split.train_rows, metrics)
+    return split, forecaster, metrics

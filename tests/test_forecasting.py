@@ -16,18 +16,29 @@ from fuelcast.forecasting.encoding import INPUT_VECTOR, SLOT_COLUMNS, Encoding
 from fuelcast.forecasting.explanation import explain_forecasts, permutation_importance
 from fuelcast.forecasting.inputs import gold_of
 from fuelcast.forecasting.market_models import MarketModels
-from fuelcast.forecasting.model import PREDICTION, ForecasterSettings, fit_forecaster, learning_curve, predict, trees_of
+from fuelcast.forecasting.model import PREDICTION, ForecasterSettings, fit_forecaster, learning_curve, predict
 from fuelcast.forecasting.registry import ModelRegistry, load_model
 from fuelcast.forecasting.replay import walk_forward
 from fuelcast.forecasting.scoring import backfill_forecasts, unchanged_price_model
 from fuelcast.forecasting.split import split_by_time
 from fuelcast.forecasting.training import train_and_register, tune
 from fuelcast.operators.features import gold_features
-from fuelcast.plans.queries import score_latest_snapshot
+from fuelcast.plans.queries import score_latest_snapshot, train_forecaster
 from fuelcast.schemas import FEATURES, GOLD, LABEL, MARKET, NUMBER_FEATURES, SERIES, SERIES_DAY, SILVER
 from fuelcast.sources.datasets import load
 from fuelcast.workspace import materialize
-from tests.helpers import assert_same_rows, day, defined_rows, frame, observation, project, rows_of
+from tests.helpers import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    counted_rows,
+    day,
+    defined_rows,
+    frame,
+    observation,
+    project,
+    rows_of,
+    session_settings,
+)
 
 FEW_TREES = ForecasterSettings(trees=3)
 KEY = list(SERIES_DAY)
@@ -107,11 +118,12 @@ def test_fills_and_indicators(spark):
     encoding = Encoding.learn(gold_rows(spark, *({"brand": b, "lag_1d_price": p, "geohash": None} for b, p in seen)))
     assert [encoding.fills[name] for name in ("brand", "lag_1d_price", "geohash")] == ["", 2.5, None]
     rows = gold_rows(spark, {"brand": None, "lag_1d_price": None}, {"brand": "b'"}, {"brand": "unseen"})
-    vectors = [row[INPUT_VECTOR].toArray() for row in PipelineModel(encoding.stages(0)).transform(rows).collect()]
+    vectors = [row[INPUT_VECTOR].toArray() for row in encoding.with_vector(rows).collect()]
     assert [[*vector[2:4], vector[8]] for vector in vectors] == [[1, 0, 2.5], [0, 1, 1], [0, 0, 1]]
 
 
-def test_the_full_input_vector_is_the_encoded_row(spark, odd_dir):
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_the_full_input_vector_is_the_encoded_row(spark, odd_dir, settings):
     expected = []
     for row in defined_rows(odd_dir, "encode_features"):
         size = row["input_size"]
@@ -119,33 +131,33 @@ def test_the_full_input_vector_is_the_encoded_row(spark, odd_dir):
         entries += [(size - 8 + place, row[name]) for place, name in enumerate(NUMBER_FEATURES)]
         key = {name: row[name] for name in [*KEY, "input_size"]}
         expected += [key | {"slot": slot, "value": value} for slot, value in entries if value > 1e-9]
-    vectors = steps.assemble_features(spark, odd_dir, ForecasterSettings(min_leaf_share=0.0))
-    assert_same_rows(rows_of(vectors.where("value > 1e-9")), expected)
+    with session_settings(spark, settings):
+        assert_same_rows(rows_of(steps.assemble_features(spark, odd_dir).where("value > 1e-9")), expected)
+
 
+def test_the_trees_get_every_indicator_even_that_of_a_single_train_row(spark, run, data_dir):
+    assert {run.pipeline.trees.numFeatures} == {row["input_size"] for row in defined_rows(data_dir, "encode_features")}
+    train = gold_rows(spark, *[{}] * 999, {"geohash": "rare", LABEL: 9})
+    model = fit_forecaster(train, 1000, ForecasterSettings(trees=1, row_share=1.0, feature_share=1.0))
+    assert dict(predict(model, train).select("geohash", PREDICTION).collect()) == pytest.approx({"x": 1, "rare": 9})
 
-def test_leaving_out_indicators_too_rare_for_a_leaf_changes_no_prediction(spark, run):
-    class EveryIndicator(Encoding):
-        def stages(self, min_rows):
-            return super().stages(0)
 
-    settings = ForecasterSettings(trees=3, feature_share=1.0, min_leaf_share=0.02)
-    train, train_rows = run.split.train, run.split.train_rows
-    narrow = fit_forecaster(train, train_rows, settings)
-    wide = fit_forecaster(train, train_rows, settings, EveryIndicator.learn(train))
-    assert trees_of(narrow).numFeatures < trees_of(wide).numFeatures
-    both = table(predict(wide, predict(narrow, run.split.gold, "narrow"), "wide"))
-    assert list(both.narrow) == pytest.approx(list(both.wide), abs=1e-9)
+def test_estimated_medians_leave_the_slots_as_they_are(run):
+    exact, estimated = run.pipeline.encoding, Encoding.learn(run.split.train, exact=False)
+    assert_same_rows(rows_of(estimated.categories), rows_of(exact.categories))
+    assert estimated.fills == pytest.approx(exact.fills, rel=0.01)
 
 
 def test_the_default_forecaster_has_three_hundred_trees_and_settings_reach_them(run):
-    trees = trees_of(run.pipeline)
+    trees = run.pipeline.trees
     assert ForecasterSettings().trees == 300 and trees.getNumTrees == FEW_TREES.trees
     assert (trees.getMaxDepth(), trees.getStepSize(), trees.getSubsamplingRate()) == (6, 0.05, 0.9)
     assert (trees.getFeatureSubsetStrategy(), trees.getSeed(), trees.getLossType()) == ("0.8", 42, "squared")
+    assert (trees.getMinWeightFractionPerNode(), trees.getMinInstancesPerNode()) == (0.0, 1)
 
 
-def test_the_forecaster_beats_the_flat_baseline_and_reports_its_true_error(run, exact_gold):
-    report = table(run.validation_report())
+def test_the_forecaster_beats_the_flat_baseline_and_reports_its_true_error(spark, data_dir, run, exact_gold):
+    report = table(train_forecaster(spark, data_dir, FEW_TREES))
     assert_same_keys(report, part(exact_gold, "validation"))
     error = rmse(report[PREDICTION], report[LABEL])
     assert error < flat_rmse(part(exact_gold, "train"), report) / 2
@@ -171,7 +183,7 @@ def test_a_saved_version_is_complete(spark, run, registry_path, data_dir):
     assert card["features"] == list(card["fills"]) == [field["name"] for field in card["input_schema"]["fields"]]
     assert table(spark.read.parquet(f"{run.saved.uri}/examples")).shape == (5, 12)
     categories = project(defined_rows(data_dir, "train_categories"), "feature", "category", "train_rows")
-    assert_same_rows(rows_of(spark.read.parquet(f"{run.saved.uri}/categories")), categories)
+    assert_same_rows(rows_of(spark.read.parquet(f"{run.saved.uri}/categories").drop("slot")), categories)
     for missing in ("Production", "2"):
         with pytest.raises(ConfigurationError):
             load_model(spark, f"{registry_path}/{missing}")
@@ -207,6 +219,12 @@ def test_a_backfill_replaces_only_that_of_the_same_model(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 2 * run.split.gold.count()
 
 
+def test_a_backfill_shuffles_no_scored_row(spark, run, tmp_path):
+    with counted_rows(spark) as rows:
+        backfill_forecasts(run.split, load_model(spark, run.saved.uri), str(tmp_path))
+    assert rows["written"] == run.split.gold.count() and rows["shuffled"] < 10
+
+
 def test_ranges_are_the_narrowest_that_hold_nine_tenths(spark, data_dir, exact_gold):
     rows = table(queries.forecast_intervals(spark, data_dir, FEW_TREES))
     latest = exact_gold[exact_gold.effective_date == exact_gold.effective_date.max()]
@@ -250,6 +268,23 @@ def test_tuning_saves_the_best_candidate(spark, gold, exact_gold, tmp_path):
     assert best.rmse == tried.rmse.min() == registry.card(1)["metrics"]["rmse"] < best.baseline_rmse
 
 
+def test_the_ready_made_model_studies(spark, tiny_dir):
+    one_tree, gold = ForecasterSettings(trees=1), pd.DataFrame(defined_rows(tiny_dir, "daily_features"))
+    predicted = table(steps.predict(spark, tiny_dir, one_tree))
+    assert_same_keys(predicted, gold)
+    held_out = predicted.merge(part(pd.DataFrame(defined_rows(tiny_dir, "training_split")), "validation")[KEY])
+    error = rmse(held_out[PREDICTION], held_out[LABEL])
+    (tree,) = steps.fit_boosted_trees(spark, tiny_dir, one_tree).collect()
+    assert tree.depth <= 6 and tree.rmse == pytest.approx(error)
+
+    tried = table(queries.tune_forecaster(spark, tiny_dir, one_tree)).set_index("candidate")
+    assert tried.rmse[3] == pytest.approx(error) and list(tried.rmse[tried.is_best]) == [tried.rmse.min()]
+
+    volatility = table(queries.volatility_forecast(spark, tiny_dir))
+    assert_same_keys(volatility, gold[gold.effective_date > gold.effective_date.max() - timedelta(21)])
+    assert np.isfinite(volatility.predicted_volatility).all() and volatility.predicted_volatility.min() >= 0
+
+
 def test_only_a_better_version_replaces_the_one_in_production(spark, tiny_dir):
     decisions = queries.retrain_and_promote(spark, tiny_dir, ForecasterSettings(trees=1)).collect()
     assert [row.version for row in decisions] == [1, 2, 3]
