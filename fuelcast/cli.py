@@ -5,21 +5,21 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.catalog import QUERIES
-from fuelcast.errors import FuelcastError
+from fuelcast.errors import ConfigurationError, FuelcastError
 from fuelcast.forecasting.model import ForecasterSettings
 from fuelcast.forecasting.registry import PRODUCTION, STAGES, STAGING, ModelRegistry
 from fuelcast.forecasting.replay import challenge_production
+from fuelcast.forecasting.training import train_unregistered
 from fuelcast.plans import incremental, jobs
 from fuelcast.plans.daily import Lakehouse, run_daily
+from fuelcast.plans.trial import run_trial
 from fuelcast.schemas import GOLD
 from fuelcast.session import build_session
-from fuelcast.sources.bronze import read_bronze, replace_bronze_days
-from fuelcast.sources.synthetic import synthetic_reports
+from fuelcast.sources.bronze import read_bronze
 from fuelcast.sources.tables import create_table, read_table
 
 log = logging.getLogger(__name__)
@@ -27,13 +27,6 @@ log = logging.getLogger(__name__)
 Options = argparse.Namespace
 
 
-def generate(spark: SparkSession, options: Options) -> dict:
-    """Write invented raw reports for a Parquet station register into date folders."""
-    stations = read_table(spark, options.stations)
-    replace_bronze_days(synthetic_reports(stations, options.days, options.first_day, options.seed), options.bronze)
-    return {"reports": stations.count() * options.days}
-
-
 def curate(spark: SparkSession, options: Options) -> dict:
     """Clean raw reports and replace the silver table."""
     summary = jobs.build_silver(
@@ -56,7 +49,10 @@ def features(spark: SparkSession, options: Options) -> dict:
 
 
 def train(spark: SparkSession, options: Options) -> dict:
-    """Fit the forecaster on gold and save it as a new version."""
+    """Fit the forecaster on gold and save it as a new version, or unregistered in a folder of its own."""
+    if options.unregistered:
+        gold = read_table(spark, options.gold, options.input_format, GOLD)
+        return asdict(train_unregistered(gold, options.models, _settings(options)).saved)
     run = jobs.train_model(spark, options.gold, options.models, options.input_format, _settings(options), options.stage)
     return asdict(run.saved)
 
@@ -68,11 +64,18 @@ def score(spark: SparkSession, options: Options) -> dict:
 
 
 def daily(spark: SparkSession, options: Options) -> dict:
-    """Run curate, features, train and score on the folders under one root."""
-    lake, rules, settings = Lakehouse.under(options.root), _rules(spark, options), _settings(options)
+    """Run curate, features, train and score on the folders under one root, or on a path for each layer."""
+    lake, rules, settings = _lakehouse(options), _rules(spark, options), _settings(options)
     return run_daily(spark, lake, options.run_id, rules, settings, options.output_format, options.partition_by)
 
 
+def trial(spark: SparkSession, options: Options) -> dict:
+    """After a daily run, fit an unregistered model and store its forecasts beside those of the staged one."""
+    compared = run_trial(spark, _lakehouse(options), options.model, _settings(options), options.input_format)
+    create_table(compared, options.output)
+    return {"forecasts": read_table(spark, options.output).count()}
+
+
 def merge(spark: SparkSession, options: Options) -> dict:
     """Apply one raw delivery to silver and gold tables that were written with --by-date."""
     delivery = read_bronze(spark, options.bronze, options.input_format)
@@ -107,12 +110,12 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
     parsers: dict[Callable, argparse.ArgumentParser] = {}
     for job, paths in {
-        generate: ("stations", "bronze"),
         curate: ("bronze", "silver"),
         features: ("silver", "gold"),
         train: ("gold", "models"),
         score: ("gold", "model", "predictions"),
-        daily: ("root",),
+        daily: (),
+        trial: ("model", "output"),
         merge: ("bronze", "silver", "gold", "journal"),
         promote: ("models",),
         challenge: ("gold", "models"),
@@ -129,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option("query", report, choices=QUERIES, metavar="QUERY", help=f"one of: {', '.join(QUERIES)}")
     option("--input-format", curate, merge, default="json")
-    option("--input-format", features, train, score, challenge, default="parquet")
+    option("--input-format", features, train, score, challenge, trial, default="parquet")
     option("--output-format", curate, features, score, daily, report, default="parquet")
     by_date = {"dest": "partition_by", "action": "store_const", "const": ["effective_date"], "default": []}
     option("--by-date", curate, features, daily, help="write one folder per date, as merge needs", **by_date)
@@ -137,15 +140,17 @@ def build_parser() -> argparse.ArgumentParser:
     option("--minimum-rows", curate, type=int, default=1)
     option("--run-id", daily, help="give the id of a stopped run to resume it")
     option("--stage", train, choices=STAGES, default=STAGING)
+    option("--no-stage", train, dest="stage", action="store_const", const=None, help="give the version no stage")
+    option("--unregistered", train, action="store_true", help="take --models as the model's own folder")
     option("--stage", promote, choices=STAGES, default=PRODUCTION)
     option("--version", promote, type=int, required=True)
     option("--min-gain", challenge, type=float, default=0.0, help="share by which the error must fall")
-    option("--days", generate, type=int, default=30)
-    option("--first-day", generate, type=date.fromisoformat, help="default: so that the last day is today")
-    option("--seed", generate, type=int, default=42)
+    option("--root", daily, trial, metavar="PATH", help="holds one folder for each layer that is not given its own")
+    for layer in fields(Lakehouse):
+        option(f"--{layer.name}", daily, trial, metavar="PATH")
     for field in fields(ForecasterSettings):
         kind = {"action": argparse.BooleanOptionalAction} if field.type is bool else {"type": field.type}
-        option(f"--{field.name.replace('_', '-')}", train, daily, challenge, default=field.default, **kind)
+        option(f"--{field.name.replace('_', '-')}", train, daily, trial, challenge, default=field.default, **kind)
     return parser
 
 
@@ -163,6 +168,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _lakehouse(options: Options) -> Lakehouse:
+    usual = {} if options.root is None else asdict(Lakehouse.under(options.root))
+    paths = {layer.name: getattr(options, layer.name) or usual.get(layer.name) for layer in fields(Lakehouse)}
+    if missing := [f"--{layer}" for layer, path in paths.items() if path is None]:
+        raise ConfigurationError(f"Give --root, or else {', '.join(missing)}.")
+    return Lakehouse(**paths)
+
+
 def _rules(spark: SparkSession, options: Options) -> DataFrame | None:
     return None if options.rules is None else read_table(spark, options.rules)
 

@@ -10,10 +10,12 @@ from fuelcast.forecasting.market_models import MarketModels
 from fuelcast.forecasting.model import QUICK_SETTINGS, ForecasterSettings
 from fuelcast.forecasting.registry import load_model
 from fuelcast.forecasting.scoring import backfill_forecasts, forecasts_with_ranges
+from fuelcast.forecasting.serving import served_features
 from fuelcast.forecasting.split import training_rows
 from fuelcast.forecasting.training import tune
 from fuelcast.operators.calendar import latest_snapshot
-from fuelcast.sources.datasets import load_all
+from fuelcast.sources.datasets import load, load_all
+from fuelcast.sources.tables import store
 from fuelcast.workspace import materialize, new_folder
 
 
@@ -23,6 +25,11 @@ def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(split.gold).withColumn("split_name", split.split_name)
 
 
+def features_as_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a training table of the features that each next morning's run saw; return it with their later skew."""
+    return store(served_features(load(spark, data_dir, "observations")), new_folder(spark, "served-features"))
+
+
 def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest category or the median that stands in for each missing feature."""
     split = split_of(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelcast.markets import cells, competition, pumps, regions, segments, series, sketches
+from fuelcast.markets import cells, competition, pumps, reactions, regions, segments, series, sketches
 from fuelcast.operators.cleaning import curate
 from fuelcast.operators.features import daily_means, gold_features
 from fuelcast.sources.datasets import load, load_all
@@ -135,3 +135,13 @@ def approx_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price percentiles per country and fuel, by week and overall."""
     return sketches.price_distribution(load(spark, data_dir, "observations"))
+
+
+def tax_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a region's fuel tax, and how its prices moved against regions without one."""
+    return reactions.tax_effects(load(spark, data_dir, "observations"))
+
+
+def brand_price_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which brands move first: their daily changes against their local rivals' on the days before and after."""
+    return reactions.price_leadership(load(spark, data_dir, "observations"))

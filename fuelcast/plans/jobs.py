@@ -15,6 +15,7 @@ from fuelcast.operators.counters import QualitySummary, require_row_count
 from fuelcast.operators.features import gold_features
 from fuelcast.schemas import GOLD, PREDICTIONS, SILVER
 from fuelcast.sources.bronze import read_bronze
+from fuelcast.sources.files import Folder
 from fuelcast.sources.tables import read_table, replace_table
 from fuelcast.workspace import cached
 
@@ -44,7 +45,7 @@ def build_silver(
 
     If fewer than ``minimum_rows`` survive, the job fails and the stored table stays as it was.
     """
-    _require_apart(bronze_path, silver_path)
+    _require_apart(spark, bronze_path, silver_path)
     bronze = read_bronze(spark, bronze_path, input_format)
     with cached(curate(bronze, rules_or_default(spark, rules))) as silver:
         summary = QualitySummary.of(silver)
@@ -63,7 +64,7 @@ def build_gold(
     partition_by: Sequence[str] = (),
 ) -> int:
     """Build the daily features of every series and return the number of gold rows."""
-    _require_apart(silver_path, gold_path)
+    _require_apart(spark, silver_path, gold_path)
     observations = read_table(spark, silver_path, input_format, SILVER)
     replace_table(gold_features(observations), gold_path, output_format, partition_by)
     gold_rows = read_table(spark, gold_path, output_format, GOLD).count()
@@ -94,7 +95,7 @@ def score_latest(
 ) -> int:
     """Forecast tomorrow for every series on gold's latest date and return the number of forecasts."""
     for source in (gold_path, model_uri):
-        _require_apart(source, predictions_path)
+        _require_apart(spark, source, predictions_path)
     gold = read_table(spark, gold_path, input_format, GOLD)
     replace_table(next_day_forecasts(gold, load_model(spark, model_uri)), predictions_path, output_format)
     forecasts = read_table(spark, predictions_path, output_format, PREDICTIONS).count()
@@ -102,6 +103,6 @@ def score_latest(
     return forecasts
 
 
-def _require_apart(input_path: str, output_path: str) -> None:
-    if f"{input_path}/".startswith(f"{output_path.rstrip('/')}/"):
+def _require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    if Folder(spark, output_path).holds(Folder(spark, input_path)):
         raise ConfigurationError(f"Replacing {output_path} would destroy the job's input {input_path}.")

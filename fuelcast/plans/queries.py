@@ -1,14 +1,17 @@
 """The batch jobs, run on the tables of a data folder. Outputs go to a fresh folder in the shared workspace."""
 
+from dataclasses import fields, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.forecasting.model import QUICK_SETTINGS, ForecasterSettings
 from fuelcast.forecasting.registry import STAGING
 from fuelcast.operators.cleaning import curate
 from fuelcast.operators.features import gold_features
-from fuelcast.plans import incremental
+from fuelcast.plans import incremental, register
 from fuelcast.plans.daily import Lakehouse, run_daily
 from fuelcast.plans.jobs import build_gold, build_silver, score_latest, train_model
+from fuelcast.plans.trial import run_trial
 from fuelcast.sources.bronze import restore_landing_folders
 from fuelcast.sources.datasets import input_path, load
 from fuelcast.sources.tables import read_table
@@ -69,6 +72,16 @@ def daily_forecast_run(
     return read_table(spark, lake.predictions)
 
 
+def trial_forecast_run(
+    spark: SparkSession, data_dir: str, settings: ForecasterSettings = QUICK_SETTINGS
+) -> DataFrame:
+    """After a daily run, try trees of depth 3 without registering them; return both models' forecasts."""
+    lake = Lakehouse(*(new_folder(spark, layer.name) for layer in fields(Lakehouse)))
+    restore_landing_folders(load(spark, data_dir, "landing_lines"), lake.bronze)
+    run_daily(spark, lake, rules=load(spark, data_dir, "price_rules"), settings=settings)
+    return run_trial(spark, lake, new_folder(spark, "trial"), replace(settings, max_depth=3))
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw delivery into a stored copy of the observations; return it with what each row underwent."""
     lake = _new_lakehouse(spark)
@@ -86,6 +99,13 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.with_series_touched(gold.read(), changes)
 
 
+def refresh_station_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a stored copy of the station register up to date from the observations; return it with its changes."""
+    path, journal = new_folder(spark, "register"), new_folder(spark, "journal")
+    register.store_register(load(spark, data_dir, "station_profiles"), path)
+    return register.refresh_register(load(spark, data_dir, "observations"), path, journal)
+
+
 def _new_lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse.under(new_folder(spark, "lakehouse"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.operators.cleaning import curate
-from fuelcast.quality import deliveries, feeds, profiles, stations
+from fuelcast.quality import consensus, deliveries, feeds, profiles, stations
 from fuelcast.sources.datasets import load, load_all
 from fuelcast.sources.tables import store
 from fuelcast.workspace import new_folder
@@ -77,6 +77,11 @@ def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.disagreement(load(spark, data_dir, "observations"))
 
 
+def consensus_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price per pump and day, trusting each feed by how well it agrees with the others."""
+    return consensus.consensus_of_feeds(load(spark, data_dir, "observations"))
+
+
 def echoed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports sent again under a new id, each with its original."""
     return feeds.echoes(load(spark, data_dir, "observations"))

@@ -17,6 +17,7 @@ DAYS = 36
 
 _BRANDS = ["SOLAR", "SOLAR", "LUNAR", "ÁGUA", "O'NEIL \\ ${x}", "", None]
 _FEEDS = ["PUMP", "CARD", "SIGN", "", None]
+_TAX_RISES = {"XA": 12, "XB": 19}
 _LEVELS = {"GASOLINE": 6.0, "DIESEL": 5.0, "ETHANOL": 4.2}
 
 
@@ -97,6 +98,9 @@ def _observations(dice: random.Random, profiles: Rows) -> Rows:
         hours = dice.choice([-3, 0, 8, 8, 8 + 1 / 6, 8.25, 24, 28.5, 56, dice.uniform(0, 24), dice.uniform(7, 9)])
         row = observation(f"e{serial}" if serial else "", number, price, hours, source_api=dice.choice(_FEEDS))
         row |= {name: value for name, value in profile.items() if name in row}
+        row["ingested_at"] = instant(number + 1, [4.5, 4.5, -30, 4.5 + 1e-9, 28.5, 4.5, 200][serial % 7])
+        if profile["tax_percent"] and number >= _TAX_RISES.get(profile["region_code"], DAYS):
+            row["tax_percent"] = [22.0, 22.0, 22.0, math.nan, math.inf][serial % 5]
         rows.append(row | (dice.choice(oddities) if dice.random() < 0.06 else {}))
     return rows
 

@@ -5,22 +5,27 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from fuelcast.cli import build_parser
 from fuelcast.errors import ConfigurationError, DataQualityError, InsufficientDataError
 from fuelcast.forecasting.model import ForecasterSettings
 from fuelcast.operators.counters import QualitySummary
 from fuelcast.operators.features import gold_features
+from fuelcast.plans import queries
 from fuelcast.plans.daily import Lakehouse, run_daily
 from fuelcast.plans.incremental import MergeCounts, gold_table, merge_delivery, refresh_gold, silver_table
-from fuelcast.plans.jobs import build_silver
+from fuelcast.plans.jobs import build_silver, score_latest
+from fuelcast.plans.register import refresh_register, store_register
 from fuelcast.schemas import BRONZE, PRICE_RULES, SERIES_DAY, SILVER
 from fuelcast.sources.bronze import replace_bronze_days, restore_landing_folders
-from fuelcast.sources.datasets import input_path, load
-from fuelcast.sources.tables import read_table
+from fuelcast.sources.datasets import load
+from fuelcast.sources.tables import read_table, replace_table
 from tests.helpers import (
     Interrupted,
     assert_same_rows,
+    counted_rows,
     day,
     defined_rows,
     frame,
@@ -30,6 +35,7 @@ from tests.helpers import (
     project,
     report,
     rows_of,
+    session_settings,
 )
 
 FEW_TREES = ForecasterSettings(trees=2)
@@ -40,6 +46,25 @@ def lake(tmp_path):
     return Lakehouse.under(str(tmp_path))
 
 
+@pytest.fixture
+def run(spark):
+    def run_command(command):
+        options = build_parser().parse_args(command.split())
+        return json.loads(json.dumps(options.run(spark, options)))
+
+    return run_command
+
+
+def deliver(spark, path, days):
+    """Land one report per day for each of three brands."""
+    reports = [
+        report(f"{brand}{number}", brand=brand, price=level + number / 100, effective_date=str(day(number)))
+        for number in days
+        for brand, level in {"solar": 4, "lunar": 6, "polar": 8}.items()
+    ]
+    replace_bronze_days(frame(spark, reports, BRONZE), path)
+
+
 def test_a_failed_gate_leaves_the_stored_table_alone(spark, lake):
     replace_bronze_days(frame(spark, [report("good")], BRONZE), lake.bronze)
     assert build_silver(spark, lake.bronze, lake.silver) == QualitySummary(1, 0, 0, 1)
@@ -57,9 +82,10 @@ def test_empty_price_rules_are_refused(spark, lake):
 
 
 def test_an_output_that_would_swallow_the_input_is_refused(spark, lake, tmp_path):
-    for output in (f"{lake.bronze}/", str(tmp_path)):
+    outputs = [f"{lake.bronze}/", str(tmp_path), f"file:{tmp_path}", f"file://{lake.bronze}", f"{lake.gold}/.."]
+    for source, output in [("absent/bronze", "./absent"), *((lake.bronze, output) for output in outputs)]:
         with pytest.raises(ConfigurationError, match="destroy"):
-            build_silver(spark, lake.bronze, output)
+            build_silver(spark, source, output)
 
 
 def test_too_little_history_stops_the_run_before_any_model_is_saved(spark, lake):
@@ -108,10 +134,10 @@ def test_an_interrupted_merge_and_refresh_equal_a_rebuild(spark, lake):
     ]
     delivery = frame(spark, reports, BRONZE)
 
-    with interrupted_after("fuelcast.sources.updates.replace_partitions"), pytest.raises(Interrupted):
+    with interrupted_after("fuelcast.sources.updates._swap"), pytest.raises(Interrupted):
         merge_delivery(delivery, lake.silver, lake.runs)
     assert merge_delivery(delivery, lake.silver, lake.runs) == MergeCounts(inserted=1, updated=1, removed=1)
-    with interrupted_after("fuelcast.sources.updates.replace_partitions"), pytest.raises(Interrupted):
+    with interrupted_after("fuelcast.sources.updates._swap"), pytest.raises(Interrupted):
         refresh_gold(spark, lake.silver, lake.gold, lake.runs)
     refresh_gold(spark, lake.silver, lake.gold, lake.runs)
 
@@ -135,19 +161,73 @@ def test_a_refresh_without_stored_gold_builds_all_of_it(spark, lake):
     assert {row.brand for row in gold_table(spark, lake.gold).read().collect()} == {"LUNAR", "SOLAR"}
 
 
-def test_the_command_line_leads_from_a_station_register_to_forecasts(spark, tiny_dir, lake):
-    def run(command):
-        options = build_parser().parse_args(command.split())
-        return json.loads(json.dumps(options.run(spark, options)))
-
-    generate = f"generate --stations {input_path(tiny_dir, 'station_profiles')}"
-    generated = run(f"{generate} --bronze {lake.bronze} --days 9 --first-day {day(0)}")
-    curated = run(f"curate --bronze {lake.bronze} --silver {lake.silver} --by-date")
-    assert 0.9 * generated["reports"] < curated["total_rows"] < generated["reports"]
+def test_a_small_delivery_shuffles_little_of_silver_and_writes_its_days_once(spark, data_dir, lake):
+    stored = load(spark, data_dir, "observations")
+    silver = silver_table(spark, lake.silver)
+    silver.create(stored)
+    corrected = stored.orderBy("event_id").take(20)
+    delivery = [report(row.event_id, effective_date=str(row.effective_date)) for row in corrected]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), counted_rows(spark) as rows:
+        assert merge_delivery(frame(spark, delivery, BRONZE), lake.silver, lake.runs) == MergeCounts(updated=20)
+    touched_rows = silver.read({str(row.effective_date) for row in corrected}).count()
+    assert rows["shuffled"] < 15 * len(delivery) < touched_rows
+    assert rows["written"] == touched_rows + len(delivery)
+
+
+def test_an_interrupted_register_refresh_is_finished_and_a_second_one_changes_nothing(spark, odd_dir, tmp_path):
+    path, observations = str(tmp_path / "register"), load(spark, odd_dir, "observations")
+    store_register(load(spark, odd_dir, "station_profiles"), path)
+    with interrupted_after("fuelcast.sources.updates._swap"), pytest.raises(Interrupted):
+        refresh_register(observations, path, str(tmp_path / "first"))
+    first = rows_of(refresh_register(observations, path, str(tmp_path / "first")))
+    assert_same_rows(first, defined_rows(odd_dir, "refresh_station_register"))
+    second = rows_of(refresh_register(observations, path, str(tmp_path / "second")))
+    assert_same_rows(second, [row | {"change_type": "kept"} for row in first])
+
+
+def test_scoring_takes_a_stock_pipeline_from_any_path(spark, lake, tmp_path):
+    replace_table(gold_features(frame(spark, [observation("a", price=5.0)], SILVER)), lake.gold)
+    doubling = PipelineModel([SQLTransformer(statement="SELECT *, 2 * avg_price AS prediction FROM __THIS__")])
+    doubling.save(str(tmp_path / "doubling"))
+    score_latest(spark, lake.gold, lake.predictions, str(tmp_path / "doubling"))
+    assert [row.predicted_price_next_day for row in read_table(spark, lake.predictions).collect()] == [10.0]
+
+
+def test_a_trial_is_scored_beside_the_daily_runs_model(spark, tiny_dir):
+    daily = queries.daily_forecast_run(spark, tiny_dir, FEW_TREES)
+    published = rows_of(daily.selectExpr(*SERIES_DAY, "prediction_for_date", "predicted_price_next_day AS staged_price"))
+    compared = rows_of(queries.trial_forecast_run(spark, tiny_dir, FEW_TREES))
+    assert_same_rows(project(compared, *published[0]), published)
+    for row in compared:
+        assert row["trial_price"] == pytest.approx(row["avg_price"], rel=0.15)
+        assert (row["staged_version"], row["registered_versions"]) == (1, 1) and row["staged_uri"] != row["trial_uri"]
+
+
+def test_the_command_line_runs_on_separate_paths_and_trials_leave_the_stages_alone(spark, run, tmp_path):
+    paths = {layer: f"{tmp_path}/own-{layer}/table" for layer in ("bronze", "silver", "gold", "models", "predictions")}
+    layers = " ".join(f"--{layer} {path}" for layer, path in paths.items())
+    deliver(spark, paths["bronze"], range(9))
+    with pytest.raises(ConfigurationError, match="--runs"):
+        run(f"daily {layers}")
+    assert run(f"daily {layers} --runs {tmp_path}/records --trees 1")["scoring"] == {"forecasts": 3}
+    published = sorted(Path(paths["predictions"]).iterdir())
+
+    train = f"train --gold {paths['gold']} --trees 1"
+    assert run(f"{train} --models {paths['models']} --no-stage")["version"] == 2
+    assert run(f"{train} --models {tmp_path}/loose --unregistered")["version"] is None
+    with pytest.raises(ConfigurationError, match="outside the registry"):
+        run(f"trial {layers} --root {tmp_path} --model {paths['models']}/3 --output {tmp_path}/compared")
+    assert run(f"promote --models {paths['models']} --version 1 --stage Staging") == {"1": "Staging"}
+    assert sorted(Path(paths["predictions"]).iterdir()) == published
+
+
+def test_the_command_line_leads_from_raw_reports_to_forecasts(spark, run, lake):
+    deliver(spark, lake.bronze, range(9))
+    assert run(f"curate --bronze {lake.bronze} --silver {lake.silver} --by-date")["total_rows"] == 27
     run(f"features --silver {lake.silver} --gold {lake.gold} --by-date")
-    run(f"{generate} --bronze {lake.bronze}-next --days 1 --first-day {day(9)}")
+    deliver(spark, f"{lake.bronze}-next", [9])
     merged = run(f"merge --bronze {lake.bronze}-next --silver {lake.silver} --gold {lake.gold} --journal {lake.runs}")
-    assert merged["inserted"] > 0
+    assert merged["inserted"] == 3
     assert run(f"train --gold {lake.gold} --models {lake.models} --trees 2")["metrics"]["r2"] > 0.9
     assert run(f"promote --models {lake.models} --version 1") == {"1": "Production"}
     run(f"score --gold {lake.gold} --model {lake.models}/Production --predictions {lake.predictions}")
