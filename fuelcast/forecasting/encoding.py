@@ -93,16 +93,17 @@ class Encoding:
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the same input as the sparse vector ``INPUT_VECTOR``, which is what the trees get."""
-        number_slots = range(self.input_size - len(NUMBER_FEATURES), self.input_size)
+        ones = f"array_compact(array({', '.join(SLOT_COLUMNS.values())}))"
+        numbers = ", ".join(f"coalesce({self.filled(feature)}, 0D)" for feature in NUMBER_FEATURES)
         sparse = named(
             type="0Y",
             size=str(self.input_size),
-            indices=f"array_compact(array({', '.join(map(str, [*SLOT_COLUMNS.values(), *number_slots]))}))",
-            values=F.array(*(F.expr(f"coalesce({self.filled(feature)}, 0D)") for feature in NUMBER_FEATURES)),
+            indices=f"{ones} || sequence({self.input_size - len(NUMBER_FEATURES)}, {self.input_size - 1})",
+            values=f"array_repeat(1D, size({ones})) || array({numbers})",
         )
-        # Reading its stored form as JSON is the one way to make a sparse vector without leaving the JVM.
+        # Reading its stored form as JSON makes a sparse vector without leaving the JVM.
         stored = F.to_json(F.struct(F.struct(*sparse).alias("vector")))
-        vector = F.from_json(F.trim(stored), schema_of(vector=VectorUDT()))["vector"]
+        vector = F.from_json(stored, schema_of(vector=VectorUDT()))["vector"]
         return self._with_slots(rows).select(*rows.columns, vector.alias(INPUT_VECTOR))
 
     def _with_slots(self, rows: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ class Ledger:
     """A table of partial results, one numbered ``load`` per micro-batch, that ``combine`` reduces to the state.
 
     ``combine`` must give the same whether its input has been combined in parts before or not. A new load absorbs
-    the latest ones once they outweigh the load before them. So there are only logarithmically many loads, they
-    hold at most about twice the state, and a row is rewritten only logarithmically often.
+    an earlier one, and all after it, once those weigh half as much as it does. So there are only logarithmically
+    many loads, and a row is rewritten only logarithmically often.
     """
 
     def __init__(
@@ -44,7 +44,7 @@ class Ledger:
         loads = self._loads()
         folder = Folder(self._table.spark, self._table.path)
         sizes = [folder.size(f"load={load}") for load in loads]
-        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(loads))
+        first = next((at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), len(loads))
         number = F.lit(int(loads[-1]) + 1 if loads else 0)
         parts = rows.select(*self._columns).withColumn("load", number).union(self._table.read(loads[first:]))
         combined = self._combine(parts).select(*self._columns).withColumn("load", number)
