@@ -116,6 +116,7 @@ def keep_languages(
 def _typical_grams(sample: DataFrame, settings: LanguageSettings) -> DataFrame:
     partial = sample.mapInArrow(_count_grams, "language int, gram long, count long")
     counts = materialize(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))
+    # One row for each of at most MAX_LANGUAGES languages.
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     share = F.col("count") / F.col("total")
     return (
@@ -137,6 +138,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fill(grams: pa.Table) -> pa.Table:
+    """One language's filter. However large the corpus, it has at most ``1 / min_share`` typical n-grams."""
     bits = np.zeros(2**_SLOT_BITS, bool)
     bits[_slots(grams["gram"].to_numpy().view(np.uint64))] = True
     return pa.table({"language": grams["language"][:1], "bitmap": [np.packbits(bits).tobytes()]})

@@ -118,8 +118,8 @@ class ProjectionIndex:
             .where("part != home")
         )
         found = at_home.union(self._visit(travelling.drop("home"), count))
-        rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
-        return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+        ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id")))
+        return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
     def _cell(self) -> Column:
         tree = self._tree

@@ -98,8 +98,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     content = F.coalesce("text", F.lit("")).cast("binary")
     # A stored document is its text behind an eight-byte id.
     size = F.length(content).cast("long") + 8
-    measured = docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32"), F.lit("rows").alias("law"))
-    return assign_shards(measured, link_equal_texts(docs)).withColumn("grown_shard", F.lit(None).cast("int"))
+    measured = docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32"))
+    placed = assign_shards(measured.withColumn("law", F.lit("rows")), link_equal_texts(docs))
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -111,7 +112,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
     path = new_folder(spark, "tokens")
     write_token_files(load_documents(spark, data_dir), path, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
-    stored = read_token_files(spark, path).select("doc_id", "n_tokens", checksum("token_ids").alias("ids_crc32"))
+    stored = read_token_files(spark, path).withColumn("ids_crc32", checksum("token_ids"))
     return with_starts(stored).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

@@ -10,7 +10,6 @@ travel as a single row and are spelled out on arrival. A flipped bit always chan
 a crowd of near copies.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, combinations, islice, repeat

@@ -67,15 +67,12 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] | None = None) -> DataFrame:
-    """Read ``doc_id``, ``n_tokens`` and ``token_ids``: of all documents, or through the indexes of ``doc_ids``."""
-    rows = spark.read.schema(SCHEMA).orc(path)
+    """Read ``doc_id``, ``n_tokens``, ``token_ids`` and ``file``: of all documents, or by index of ``doc_ids``."""
+    rows = spark.read.schema(SCHEMA).orc(path).withColumn("file", F.col("_metadata.file_name"))
     return rows if doc_ids is None else rows.where(F.col("doc_id").isin(*doc_ids))
 
 
 def with_starts(documents: DataFrame) -> DataFrame:
-    """Add ``start``: how many ids the files hold before a document. Pass all documents, without ``token_ids``.
-
-    Documents with the same id must be in the order in which they were read.
-    """
-    read = materialize(documents.withColumn("start", F.monotonically_increasing_id()))
-    return with_prefix_sum(read, [], ["doc_id", "start"], F.col("n_tokens"), "start")
+    """For all documents as they were read, replace ``token_ids`` by ``start``: how many ids the files hold before."""
+    read = materialize(documents.drop("token_ids").withColumn("start", F.monotonically_increasing_id()))
+    return with_prefix_sum(read, [], ["doc_id", "file", "start"], F.col("n_tokens"), "start")

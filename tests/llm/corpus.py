@@ -69,7 +69,7 @@ def stored_rows(data_dir: str, name: str) -> Rows:
 
 def folder_with_documents(folder: Path, rows: Rows) -> str:
     """Make ``folder`` a data folder that has just these documents."""
-    kinds = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    kinds = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(kinds)), folder / "documents.parquet")
     return str(folder)
 

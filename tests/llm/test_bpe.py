@@ -88,8 +88,8 @@ def test_lists_that_cannot_be_decoded_give_null(spark):
 
 def test_bytes_that_are_not_utf8_become_the_replacement_character(spark):
     # Deliberately corrupted text, made up for the test.
-    (row,) = bpe.encode(spark.sql("SELECT string(X'61ff') AS text"), bpe.Vocabulary(BYTES)).select("token_ids").collect()
-    assert bytes(row.token_ids) == "a�".encode()
+    encoded = bpe.encode(spark.sql("SELECT string(X'61ff') AS text"), bpe.Vocabulary(BYTES))
+    assert bytes(encoded.select("token_ids").first().token_ids) == "a�".encode()
 
 
 def test_an_empty_table_and_an_incomplete_vocabulary(spark):

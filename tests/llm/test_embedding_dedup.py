@@ -12,15 +12,16 @@ from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import EMBEDDINGS, least_reachable, stored_rows, with_clashing_columns
 
 
+def result_row(vec_id, links, least):
+    return {"vec_id": vec_id, "n_links": links, "component_id": least, "kept": vec_id == least}
+
+
 def brute_force(rows):
     ids, labels = [row["vec_id"] for row in rows], np.array([row["label"] for row in rows])
     vectors = np.array([row["embedding"] for row in rows])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (vectors @ vectors.T >= 0.98) & (labels == labels[:, None])
-    return [
-        {"vec_id": own, "n_links": links - 1, "component_id": least, "kept": own == least}
-        for own, links, least in zip(ids, linked.sum(axis=1).tolist(), least_reachable(ids, linked))
-    ]
+    return list(map(result_row, ids, (linked.sum(axis=1) - 1).tolist(), least_reachable(ids, linked)))
 
 
 def test_pairs_a_chain_copies_and_a_crowd_among_strangers(spark):
@@ -37,7 +38,8 @@ def test_pairs_a_chain_copies_and_a_crowd_among_strangers(spark):
 
 
 def test_the_stored_table(spark, tiny_dir):
-    assert_same_rows(rows_of(queries.embedding_groups(spark, tiny_dir)), brute_force(stored_rows(tiny_dir, "embeddings")))
+    expected = brute_force(stored_rows(tiny_dir, "embeddings"))
+    assert_same_rows(rows_of(queries.embedding_groups(spark, tiny_dir)), expected)
 
 
 def test_odd_rows(spark):
@@ -46,7 +48,7 @@ def test_odd_rows(spark):
     cases = [(100 + n, vector, label, 0, 100 + n) for n, (vector, label) in enumerate(alone)]
     cases += [(vec_id, [scale, scale], 0, 3, 7) for vec_id, scale in [(7, 1.0), (7, 1.0), (8, 1e200), (None, 1e-200)]]
     rows = [{"vec_id": vec_id, "embedding": vector, "label": label} for vec_id, vector, label, _, _ in cases]
-    expected = [{"vec_id": own, "n_links": n, "component_id": least, "kept": own == least} for own, *_, n, least in cases]
+    expected = [result_row(own, links, least) for own, _, _, links, least in cases]
     vectors = with_clashing_columns(frame(spark, rows, EMBEDDINGS), "branch", "kept")
     assert_same_rows(rows_of(group_similar_vectors(vectors)), expected)
 

@@ -23,7 +23,7 @@ def test_the_stored_table_matches_the_sql_definition_without_python(spark, data_
 
 def test_lines_near_the_threshold_are_decided_exactly_despite_a_coarse_sketch(spark):
     spreads = [2, *range(285, 316), 900]
-    texts = ["\n".join(f"on {spread} sites" for spread in spreads if (site + 7 * spread) % 900 < spread) for site in range(900)]
+    texts = ["\n".join(f"on {n} sites" for n in spreads if (site + 7 * n) % 900 < n) for site in range(900)]
     docs = documents(spark, [{"doc_id": n, "text": text, "source": f"site{n}"} for n, text in enumerate(texts)])
     cleaned = rows_of(remove_boilerplate(docs, SpreadSettings(min_sites=300, sketch_bits=7)))
     left = {line for row in cleaned for line in row["text"].splitlines()}

@@ -116,4 +116,5 @@ def test_the_network_adds_to_the_rules_in_whole_texts(spark, detector):
 
 def test_candidates_are_long_or_hold_a_digit(spark):
     listed = list_candidates(documents(spark, [None, f"nevertheless v1.2 build-4711. token={KEY}=="]))
-    assert listed.select("start", "candidate", "by_rule").collect() == [(18, "build-4711", False), (36, f"{KEY}==", True)]
+    found = listed.select("start", "candidate", "by_rule").collect()
+    assert found == [(18, "build-4711", False), (36, f"{KEY}==", True)]

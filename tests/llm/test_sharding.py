@@ -49,7 +49,8 @@ def test_equal_texts_share_a_shard_unless_they_outgrow_it(spark, tmp_path):
 def test_communities_come_together_by_swaps_when_every_document_is_linked(spark):
     dice = random.Random(2)
     pairs = [(node, node // 40 * 40 + dice.randrange(40)) for node in range(160) for _ in range(5)]
-    rows = rows_of(assign_shards(documents(spark, ["text"] * 160), links_of(spark, pairs), ShardSettings(4, max_passes=5)))
+    docs = documents(spark, ["text"] * 160)
+    rows = rows_of(assign_shards(docs, links_of(spark, pairs), ShardSettings(4, max_passes=5)))
     shard = {row["doc_id"]: row["shard"] for row in rows}
     assert_even_and_gapless(rows, 4)
     # Dealing at random cuts three links in four.

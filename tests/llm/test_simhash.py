@@ -48,8 +48,8 @@ def test_fingerprints_and_groups(spark, tmp_path):
     assert_same_rows(rows_of(queries.simhash_groups(spark, folder)), expected)
 
 
-@pytest.mark.parametrize(("distance", "cell_variants"), [(0, 50), (1, 10**6), (2, 500), (3, 10**6), (3, 9000), (4, 10**6)])
-def test_links_connect_what_all_pairs_would(spark, distance, cell_variants):
+@pytest.mark.parametrize(("distance", "held"), [(0, 50), (1, 10**6), (2, 500), (3, 10**6), (3, 9000), (4, 10**6)])
+def test_links_connect_what_all_pairs_would(spark, distance, held):
     dice = random.Random(distance)
 
     def flipped(value, bits):
@@ -61,15 +61,16 @@ def test_links_connect_what_all_pairs_would(spark, distance, cell_variants):
     place = {node: at for at, node in enumerate(np.array(prints, np.uint64).view(np.int64).tolist())}
     nodes = frame(spark, [{"node": node} for node in place] * 2, "node long")
     linked = np.zeros((len(prints), len(prints)), bool)
-    for node, other in link_fingerprints(nodes, SimHashSettings(max_distance=distance, cell_variants=cell_variants)).collect():
+    for node, other in link_fingerprints(nodes, SimHashSettings(max_distance=distance, cell_variants=held)).collect():
         linked[place[node], place[other]] = linked[place[other], place[node]] = True
-    assert least_reachable(range(len(prints)), linked) == least_reachable(range(len(prints)), distances(prints) <= distance)
+    places = range(len(prints))
+    assert least_reachable(places, linked) == least_reachable(places, distances(prints) <= distance)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = [(1, "said three times"), (1, "another text, same id"), (2, None), (4, "a b c d"), (None, "only nulls")]
     dropped = [kept[0], kept[0], kept[4], (3, " "), (5, "A  B C D"), (None, "a b c d")]
-    docs = with_clashing_columns(documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in dropped + kept]))
+    docs = with_clashing_columns(documents(spark, [{"doc_id": n, "text": text} for n, text in dropped + kept]))
     rows = rows_of(drop_near_duplicates(docs))
     assert sorted(((row["doc_id"], row["text"]) for row in rows), key=repr) == sorted(kept, key=repr)
     assert list(rows[0]) == docs.columns

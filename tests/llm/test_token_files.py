@@ -58,7 +58,8 @@ def test_files_are_sorted_striped_and_indexed(spark, tmp_path):
     path, layout = tmp_path / "tokens", OrcLayout(files=2, stripe_bytes=2**16)
     write_token_files(docs, str(path), tokenizer_path(queries.TOKENIZER_FILE), 50256, layout)
     files = sorted(path.glob("*.orc"))
-    assert [doc_id for file in files for doc_id in orc.read_table(file)["doc_id"].to_pylist()] == list(range(0, 40_000, 2))
+    in_file_order = [doc_id for file in files for doc_id in orc.read_table(file)["doc_id"].to_pylist()]
+    assert in_file_order == list(range(0, 40_000, 2))
 
     java = spark._jvm.org.apache
     options = java.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())
