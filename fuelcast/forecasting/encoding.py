@@ -55,9 +55,9 @@ class Encoding:
             .rows()
         )
         commonest = "min_by(category, struct(-train_rows, category))"
-        summaries = ranked.groupBy("feature").agg(*named(text=commonest, number=median("value"), size="count(category)"))
+        summary = named(text=commonest, number=median("value"), size="count(category)")
         fills, sizes = dict.fromkeys(FEATURES), dict.fromkeys(FEATURES, 0)
-        for feature, text, number, size in summaries.collect():
+        for feature, text, number, size in ranked.groupBy("feature").agg(*summary).collect():
             fills[feature], sizes[feature] = number if text is None else text, size
         if not exact:
             fills.update(estimated_medians(train).drop("value_count").collect())

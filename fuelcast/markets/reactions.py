@@ -85,10 +85,11 @@ def price_leadership(observations: DataFrame, max_lead_days: int = 3, min_pairs:
     totals = materialize(changes.groupBy(*_CELL_DAY).agg(*named(brands="count(*)", change_sum="sum(change)")))
 
     leads = changes.withColumn("lead_days", F.expr(f"explode(sequence({-max_lead_days:d}, {max_lead_days:d}))"))
+    later = leads.withColumn("effective_date", F.date_add("effective_date", "lead_days"))
     spreads = "stddev_pop(change)", "stddev_pop(rival_change)"
     telling = f"count(*) >= {min_pairs:d} AND least({', '.join(spreads)}) >= {_LEAST_SPREAD}"
     return (
-        lookup(leads.withColumn("effective_date", F.date_add("effective_date", "lead_days")), totals, _CELL_DAY, "inner")
+        lookup(later, totals, _CELL_DAY, "inner")
         .withColumn("own", F.expr("try_element_at(own_changes, effective_date)"))
         .withColumn("rival_change", F.expr("try_divide(change_sum - nvl(own, 0), brands - nvl2(own, 1, 0))"))
         .where("rival_change IS NOT NULL")

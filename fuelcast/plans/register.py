@@ -53,8 +53,8 @@ def revised_profiles(
     """
     reports = observations.where("station_id IS NOT NULL")
     days = reports.groupBy(*PUMP_DAY).agg(*named(price="avg(price)"))
-    history = named(days="count(*)", last_report_date="max(effective_date)", first_price="min_by(price, effective_date)")
-    pumps = materialize(days.groupBy(*PUMP).agg(*history))
+    history = named(last_report_date="max(effective_date)", first_price="min_by(price, effective_date)")
+    pumps = materialize(days.groupBy(*PUMP).agg(*history, *named(days="count(*)")))
     dated = lookup(reports, pumps.select(*PUMP, "last_report_date"), PUMP)
     usual = _commonest_values(dated.where(F.datediff("last_report_date", "effective_date") < recent_days))
 
@@ -85,7 +85,8 @@ def _commonest_values(reports: DataFrame) -> DataFrame:
         vote("position", is_on_earth(), first="latitude", second="longitude"),
         vote("tax", F.isnotnull("tax_percent") & ~F.isnan("tax_percent"), first="tax_percent"),
     )
-    counts = reports.select(*PUMP, F.inline(votes)).where("subject IS NOT NULL").groupBy(*PUMP, "subject", "value").count()
+    cast = reports.select(*PUMP, F.inline(votes)).where("subject IS NOT NULL")
+    counts = cast.groupBy(*PUMP, "subject", "value").count()
     return counts.groupBy(*PUMP).agg(
         *named(
             **{code: winner(code, "text") for code in _CODES},

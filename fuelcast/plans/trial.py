@@ -22,7 +22,8 @@ def run_trial(
     The trial and its card go to ``trial_path`` and are loaded from there. It gets no version or stage, and neither
     the registry nor the published predictions change. One row per series on gold's latest date.
     """
-    if any(Folder(spark, layer).holds(Folder(spark, trial_path)) for layer in (lake.models, lake.gold, lake.predictions)):
+    published = (lake.models, lake.silver, lake.gold, lake.predictions)
+    if any(Folder(spark, layer).holds(Folder(spark, trial_path)) for layer in published):
         raise ConfigurationError(f"The trial {trial_path} must lie outside the registry and the published tables.")
     registry = ModelRegistry(spark, lake.models)
     gold = read_table(spark, lake.gold, table_format, GOLD)

@@ -122,8 +122,8 @@ class LiveForecasts:
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         """Follow a stream of silver rows."""
-        reports = with_geohash(observations).selectExpr(*SERIES_DAY, "station_id", "1L AS reports", "price AS price_sum")
-        return self.job.maintain(reports, self._plan)
+        totals = with_geohash(observations).select(*SERIES_DAY, "station_id", *named(reports="1L", price_sum="price"))
+        return self.job.maintain(totals, self._plan)
 
     def result(self) -> DataFrame:
         """The stored forecasts."""

@@ -1,18 +1,32 @@
 """The consensus of feeds against the same iteration in pandas."""
 
+import random
+
 import pandas as pd
 import pytest
 
 from fuelcast.quality.queries import consensus_prices
 from fuelcast.schemas import MARKET
-from tests.helpers import run_sql
+from tests.helpers import add_file, observation
 
 CASE = [*MARKET, "station_id", "effective_date"]
 FEED = [*MARKET, "source_api"]
 
 
-def test_weights_and_prices_after_ten_iterations(spark, odd_dir):
-    reports = pd.DataFrame(run_sql(odd_dir, "SELECT * FROM observations WHERE station_id IS NOT NULL"))
+def disagreeing_reports():
+    """Feeds of very different accuracy in two markets, and one feed that never meets another."""
+    dice, noise = random.Random(1), {"PUMP": 0.01, "CARD": 0.05, "": 0.2, None: 0.5}
+    rows = [observation("alone", 9, source_api="SIGN")]
+    for serial, feed in enumerate(dice.choices(list(noise), k=400)):
+        place = {"station_id": dice.choice(["a", "b", "", None]), "fuel_type": dice.choice(["GASOLINE", "DIESEL"])}
+        price, hours = dice.gauss(6, noise[feed]), dice.choice([8, 9])
+        rows.append(observation(f"e{serial}", dice.randrange(9), price, hours, source_api=feed, **place))
+    return rows
+
+
+def test_weights_and_prices_after_ten_iterations(spark, tmp_path):
+    add_file(tmp_path, "observations", disagreeing_reports())
+    reports = pd.DataFrame(disagreeing_reports()).dropna(subset="station_id")
     claims = reports.sort_values(["collected_at_ts", "event_id"]).drop_duplicates([*CASE, "source_api"], keep="last")
     claims = claims.assign(weight=1.0, weighted=claims.price)
     for _ in range(10):
@@ -22,7 +36,7 @@ def test_weights_and_prices_after_ten_iterations(spark, odd_dir):
         claims["weight"] = (1 / (0.0001 + claims.groupby(FEED, dropna=False).error.transform("mean"))).fillna(1)
         claims["weighted"] = claims.weight * claims.price
 
-    found = {tuple(row[:4]): row[4:] for row in consensus_prices(spark, odd_dir).collect()}
+    found = {tuple(row[:4]): row[4:] for row in consensus_prices(spark, str(tmp_path)).collect()}
     for case, own in claims.groupby(CASE):
         expected = len(own), own.price.max() - own.price.min(), own.weighted.sum() / own.weight.sum(), own.weight.sum()
         assert found.pop(case) == pytest.approx(expected)

@@ -145,7 +145,8 @@ def test_the_trees_get_every_indicator_even_that_of_a_single_train_row(spark, ru
 def test_estimated_medians_leave_the_slots_as_they_are(run):
     exact, estimated = run.pipeline.encoding, Encoding.learn(run.split.train, exact=False)
     assert_same_rows(rows_of(estimated.categories), rows_of(exact.categories))
-    assert estimated.fills == pytest.approx(exact.fills, rel=0.01)
+    assert all(estimated.fills[name] == pytest.approx(exact.fills[name], rel=0.01) for name in NUMBER_FEATURES)
+    assert all(estimated.fills[name] == exact.fills[name] for name in SERIES)
 
 
 def test_the_default_forecaster_has_three_hundred_trees_and_settings_reach_them(run):

@@ -195,7 +195,7 @@ def test_scoring_takes_a_stock_pipeline_from_any_path(spark, lake, tmp_path):
 
 def test_a_trial_is_scored_beside_the_daily_runs_model(spark, tiny_dir):
     daily = queries.daily_forecast_run(spark, tiny_dir, FEW_TREES)
-    published = rows_of(daily.selectExpr(*SERIES_DAY, "prediction_for_date", "predicted_price_next_day AS staged_price"))
+    published = rows_of(daily.drop("model_uri").withColumnRenamed("predicted_price_next_day", "staged_price"))
     compared = rows_of(queries.trial_forecast_run(spark, tiny_dir, FEW_TREES))
     assert_same_rows(project(compared, *published[0]), published)
     for row in compared:

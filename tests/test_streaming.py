@@ -108,7 +108,8 @@ def test_the_work_of_a_small_batch_does_not_follow_the_state(spark, job, inbox,
     keeper = kind(spark, job, job.path("model")) if kind is LiveForecasts else kind(spark, job)
     add_file(inbox, "observations", [observation(f"a{n}", station_id=f"s{n}", brand=f"b{n}") for n in range(20_000)])
     catch_up(spark, keeper, inbox, "observations")
-    add_file(inbox, "observations", [observation(f"b{n}", 0, 9.0, 9, station_id=f"s{n}", brand=f"b{n}") for n in (1, 2)])
+    dearer = [observation(f"b{n}", 0, 9.0, 9, station_id=f"s{n}", brand=f"b{n}") for n in (1, 2)]
+    add_file(inbox, "observations", dearer)
     with counted_rows(spark) as rows:
         catch_up(spark, keeper, inbox, "observations")
     assert rows["read"] < 2500 and rows["shuffled"] < 100 and 2 <= rows["written"] <= 6
