@@ -15,6 +15,8 @@ def bounded_slices(arrays: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]
         total = max(int(starts[-1]), 1)
         for start, end in equal_runs(starts[:-1] * -(-total // limit) // total):
             yield array[start:end]
+    # The worker outlives the task, and would otherwise hold on to its peak memory while idle.
+    pa.default_memory_pool().release_unused()
 
 
 def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary is broadcast, so its size is checked.
 MAX_TOKENS = 2**21
 
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _IDS_AT_ONCE = 2**19
 
 
@@ -60,12 +60,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, output: str = "token_ids") -
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merger, splitter = PieceMerger(ranks.value), regex.compile(pattern)
-        for texts in bounded_slices(batches, _TEXT_BYTES_AT_ONCE):
-            by_text = [pa.array(splitter.findall(text.as_py(), concurrent=False), pa.binary()) for text in texts]
-            pieces = pa.concat_arrays(by_text).dictionary_encode()
-            ids = merger.encode(pieces.dictionary).take(pieces.indices)
-            yield chain_lists(ids, offsets_of([len(found) for found in by_text]))
+        return _encoded(batches, ranks.value, pattern)
 
     return docs.withColumn(output, to_ids(whole_text()))
 
@@ -80,10 +75,46 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
 
     @F.arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens, known = pa.array(list(ranks.value), pa.binary()), pa.array(list(ranks.value.values()), pa.int32())
-        for lists in bounded_slices(batches, _IDS_AT_ONCE):
-            offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
-            spelled = tokens.take(pc.index_in(lists.flatten(), known))
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+        return map(_Speller(ranks.value), bounded_slices(batches, _IDS_AT_ONCE))
 
     return rows.withColumn(output, to_bytes(ids))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does, and ``decoded`` from them as ``decode`` does.
+
+    Chaining the two would give each task a second Python worker and send it all ids again.
+    """
+    ranks, pattern = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks)), vocabulary.pattern
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spell = _Speller(ranks.value)
+        for ids in bounded_slices(_encoded(batches, ranks.value, pattern), _IDS_AT_ONCE):
+            yield pa.StructArray.from_arrays([ids, spell(ids)], ["token_ids", "decoded"])
+
+    both = there_and_back(whole_text())
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
+def _encoded(batches: Iterator[pa.Array], ranks: Mapping[bytes, int], pattern: str) -> Iterator[pa.ListArray]:
+    merger, splitter = PieceMerger(ranks), regex.compile(pattern)
+
+    def encode_texts(texts: pa.Array) -> pa.ListArray:
+        by_text = [pa.array(splitter.findall(text.as_py(), concurrent=False), pa.binary()) for text in texts]
+        pieces = pa.concat_arrays(by_text).dictionary_encode()
+        ids = merger.encode(pieces.dictionary).take(pieces.indices)
+        return chain_lists(ids, offsets_of([len(found) for found in by_text]))
+
+    return map(encode_texts, bounded_slices(batches, _TEXT_BYTES_AT_ONCE))
+
+
+class _Speller:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._tokens = pa.array(list(ranks), pa.binary())
+        self._ids = pa.array(list(ranks.values()), pa.int32())
+
+    def __call__(self, lists: pa.ListArray) -> pa.BinaryArray:
+        offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
+        spelled = self._tokens.take(pc.index_in(lists.flatten(), self._ids))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")

@@ -56,8 +56,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, and digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.from_rank_file(tokenizer_path(RANK_FILE, tokenizer_dir))
-    encoded = bpe.encode(load_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(load_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -76,7 +76,7 @@ def test_the_stored_table_without_a_shuffle(spark, data_dir, library):
 
     result = queries.token_round_trip(spark, data_dir)
     assert_same_rows(rows_of(result), [report(row) for row in stored_rows(data_dir, "documents")])
-    assert "Exchange" not in physical_plan(result)
+    assert "Exchange" not in physical_plan(result) and physical_plan(result).count("EvalPython") == 1
 
 
 def test_lists_that_cannot_be_decoded_give_null(spark):
