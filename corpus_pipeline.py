@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text again. A null text has no ids."""
     vocabulary = bpe.Vocabulary.from_rank_file(tokenizer_path(RANK_FILE))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         "lang",
         "source",
