@@ -14,7 +14,8 @@ from fuelcast.schemas import MARKET, POSITION, PUMP, PUMP_DAY
 from fuelcast.workspace import materialize
 
 _SITE = (*POSITION, *MARKET)
-_BLOCK_DAY = (*MARKET, "block", "effective_date")
+# A hash of the others leads, because Spark sorts fastest on a selective first key.
+_BLOCK_DAY = ("block_day", *MARKET, "block", "effective_date")
 
 
 def competitor_prices(profiles: DataFrame, observations: DataFrame, radius_m: float = 3000) -> DataFrame:
@@ -34,7 +35,8 @@ def competitor_prices(profiles: DataFrame, observations: DataFrame, radius_m: fl
         .join(stations, list(PUMP))
     )
     singles, blocks = cover.where("block_points = 1"), cover.where("block_points > 1")
-    tallies = _tally_singles(months, singles).unionByName(_tally_by_rank(months, nearby, blocks))
+    roles = materialize(_roles(stations, nearby, blocks))
+    tallies = _tally_singles(months, singles).unionByName(_tally_by_rank(months, roles))
     return tallies.groupBy(*PUMP_DAY, "price").agg(
         *named(
             competitors="sum(rivals)",
@@ -89,15 +91,18 @@ def _tally_singles(months: DataFrame, singles: DataFrame) -> DataFrame:
     )
 
 
-def _tally_by_rank(months: DataFrame, nearby: Neighbourhoods, blocks: DataFrame) -> DataFrame:
-    """One tally per pump, day and block in range, from the pump's place among the block's prices."""
+def _roles(stations: DataFrame, nearby: Neighbourhoods, blocks: DataFrame) -> DataFrame:
+    """Per block in anyone's range, each station that ``asks`` about it or is a ``member`` of it."""
     entry = ["block", "station_id", *MARKET]
-    stations = months.select("station_id", *_SITE).distinct()
     asks = stations.join(blocks, list(_SITE)).selectExpr(*entry, "true AS asks", "0 AS member")
     used = blocks.select("block", *MARKET).distinct()
     offers = nearby.members(stations).join(used, used.columns, "left_semi").selectExpr(*entry, "false", "1")
-    roles = asks.union(offers).groupBy(*entry).agg(*named(asks="any(asks)", member="max(member)"))
-    entries = _by_day(months.join(materialize(roles), ["station_id", *MARKET]))
+    return asks.union(offers).groupBy(*entry).agg(*named(asks="any(asks)", member="max(member)"))
+
+
+def _tally_by_rank(months: DataFrame, roles: DataFrame) -> DataFrame:
+    """One tally per pump, day and block in range, from the pump's place among the block's prices."""
+    entries = _by_day(months.join(roles, ["station_id", *MARKET])).withColumn("block_day", F.xxhash64(*_BLOCK_DAY[1:]))
     return (
         OrderedGroups.of(entries.drop("prices", "month", *POSITION), _BLOCK_DAY, ["price", "station_id"])
         .add(

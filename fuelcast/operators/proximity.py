@@ -25,6 +25,8 @@ from fuelcast.workspace import materialize
 _AXES = ("x", "y", "z")
 # A cube with no more positions than this is not divided; if the rim cuts it, each of them is measured.
 _LEAF_SITES = 8
+# Cubes are first nested this deep, and down to the slack only if that leaves some of them crowded.
+_USUAL_DEPTHS = 6
 # A cube this close to a decision is opened, so that rounding never decides.
 _SLACK_M = 0.002
 # Cells have depth 0. They are found through cubes four times as wide, which is as wide as the search ball.
@@ -46,16 +48,13 @@ class Neighbourhoods:
     """
 
     cover: DataFrame
-    cubes: DataFrame
+    site_cubes: DataFrame
     keys: Sequence[str]
     radius_m: float
-    depths: int
 
     def members(self, points: DataFrame) -> DataFrame:
         """Repeat each of ``points`` with every ``block`` that it belongs to."""
-        nested = _in_cubes(_in_space(points), self.radius_m, self.depths).select(*points.columns, "block")
-        in_cubes = lookup(nested, self.cubes.select(*self.keys, "block"), [*self.keys, "block"], "left_semi")
-        return at_site(points).unionByName(in_cubes)
+        return at_site(points).unionByName(join_on(points, self.site_cubes, [*self.keys, *POSITION]))
 
     def with_cell(self, points: DataFrame, name: str) -> DataFrame:
         """Add the cell of each of ``points``. All points of one cell are within the radius of each other."""
@@ -82,9 +81,15 @@ def neighbourhoods(
     """
     sites = points.groupBy(*keys, *POSITION).agg(*named(block_points="count(*)", block_label=f"min({label})"))
     sites = _in_space(sites)
-    cubes = materialize(_nested_cubes(sites, keys, radius_m))
-    (depths,) = cubes.selectExpr("coalesce(max(block.depth), 0) + 1").first()
-    blocks = broadcast_if_small(materialize(_blocks(sites, cubes, keys, radius_m, depths)))
+    for limit in (_USUAL_DEPTHS, math.ceil(math.log2(radius_m / _SLACK_M + 2))):
+        cubes = materialize(_nested_cubes(sites, keys, radius_m, limit))
+        shape = cubes.selectExpr("coalesce(max(block.depth), 0) + 1", f"any(leaf AND sites > {_LEAF_SITES})")
+        depths, crowded = shape.first()
+        if not crowded:
+            break
+    about_cubes = cubes.select(*keys, "block", "parent", "cell", "sites", "leaf")
+    paths = materialize(join_on(_in_cubes(sites, radius_m, depths), about_cubes, [*keys, "block"]))
+    blocks = broadcast_if_small(_blocks(cubes, paths))
 
     # Few probes turn into many rows, so they are spread out beforehand.
     positions = probes.select(*keys, *POSITION).distinct().repartition(task_count(probes.sparkSession), *POSITION)
@@ -97,7 +102,8 @@ def neighbourhoods(
         found.append(taken.select(*keys, *POSITION, "block", "cell", "block_points", "block_label", "distance_m"))
         cut = reached.where("distance_m IS NULL AND NOT whole")
         looks = cut.withColumn("parent", F.col("block")).select(*looks.columns)
-    return Neighbourhoods(reduce(DataFrame.union, found), cubes.where("sites > 1"), keys, radius_m, depths)
+    site_cubes = paths.where("sites > 1").select(*keys, *POSITION, "block")
+    return Neighbourhoods(reduce(DataFrame.union, found), site_cubes, keys, radius_m)
 
 
 def _in_space(positions: DataFrame) -> DataFrame:
@@ -123,9 +129,8 @@ def _in_cubes(points: DataFrame, radius_m: float, depths: int) -> DataFrame:
     return levels.withColumn("block", F.expr(_cube(radius_m, "depth")))
 
 
-def _nested_cubes(sites: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+def _nested_cubes(sites: DataFrame, keys: Sequence[str], radius_m: float, depths: int) -> DataFrame:
     """The cells, and the parts of every cube that is no ``leaf``, each with its contents and their bounds."""
-    depths = max(1, math.ceil(math.log2(radius_m / _SLACK_M + 1)))
     ancestors = named(parent=_cube(radius_m, f"if(depth = 0, {_SEARCH_DEPTH}, depth - 1)"), cell=_cube(radius_m, 0))
     contents = named(sites="count(*)", block_points="sum(block_points)", block_label="min(block_label)")
     bounds = named(**{f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")})
@@ -140,13 +145,12 @@ def _nested_cubes(sites: DataFrame, keys: Sequence[str], radius_m: float) -> Dat
     )
 
 
-def _blocks(sites: DataFrame, cubes: DataFrame, keys: Sequence[str], radius_m: float, depths: int) -> DataFrame:
+def _blocks(cubes: DataFrame, paths: DataFrame) -> DataFrame:
     """What each ``parent`` opens into: cubes of several positions, and positions. A lone one replaces its cube."""
-    leaves = cubes.where("leaf").selectExpr(*keys, "block", "cell", "if(sites = 1, parent, block) AS parent")
-    in_leaves = at_site(join_on(_in_cubes(sites, radius_m, depths), leaves, [*keys, "block"]))
     bounds = {f"{end}_{axis}": F.col(axis) for axis in _AXES for end in ("min", "max")}
+    positions = paths.where("leaf").withColumns({"parent": F.expr("if(sites = 1, parent, block)"), **bounds})
     several = cubes.where("sites > 1").drop("sites", "leaf")
-    return several.union(in_leaves.withColumns(bounds).select(*several.columns))
+    return several.union(at_site(positions).select(*several.columns))
 
 
 def _first_looks(probes: DataFrame, radius_m: float) -> DataFrame:
