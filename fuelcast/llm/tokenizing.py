@@ -1,8 +1,8 @@
 """Token ids from a ``tokenizers`` file.
 
 The library's cost is per word, and a corpus repeats its words. Where the file describes a plain byte-level BPE,
-texts are therefore cut at borders that its tokens can never cross, and the library sees each distinct word of a
-batch once. The ids are the same as for whole texts, which is how any other kind of tokenizer gets them.
+texts are therefore cut at borders that its tokens can never cross, and the library sees only the words that a
+worker has not met lately. The ids are the same as for whole texts, which is how any other tokenizer gets them.
 """
 
 import json
@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,6 +30,7 @@ MAX_FILE_BYTES = 64 * 2**20
 _TEXT_BYTES_AT_ONCE = 10 * 2**20
 _LIBRARY_BYTES_AT_ONCE = 2**16
 _WORDS_PER_CALL = 128
+_REMEMBERED_BYTES = 16 * 2**20
 
 _LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
@@ -46,11 +48,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None, ou
         raise ConfigurationError(f"A tokenizer file may have at most {MAX_FILE_BYTES} bytes.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     by_words = _is_plain_byte_level(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(shared.value)
+        # A worker keeps its copy of a broadcast between the tasks of a job, and with it the encoder.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for texts in bounded_slices(batches, _TEXT_BYTES_AT_ONCE):
             ids = encoder.by_words(texts.cast(pa.string())) if by_words else encoder.whole(texts)
             yield ids if end_id is None else _append(ids, end_id)
@@ -70,6 +75,7 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._memory = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
         """The library's ids for each text."""
@@ -92,6 +98,16 @@ class _Encoder:
         return chain_lists(self._of_words(words.dictionary).take(words.indices), np.searchsorted(borders, offsets))
 
     def _of_words(self, words: pa.StringArray) -> pa.ListArray:
+        places = pc.index_in(words, self._memory["word"]).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._memory) + np.arange(len(new))
+        learnt = pa.table({"word": words.take(new), "ids": self._of_new_words(words.take(new))})
+        memory = pa.concat_tables([self._memory, learnt]).combine_chunks()
+        used = memory.take(places)
+        self._memory = memory if memory["word"].nbytes <= _REMEMBERED_BYTES else used
+        return used["ids"].combine_chunks()
+
+    def _of_new_words(self, words: pa.StringArray) -> pa.ListArray:
         # A word that opens with a lone space keeps its border behind any other, so many can share one call.
         data, offsets = _contents(words)
         starts = offsets[:-1]
