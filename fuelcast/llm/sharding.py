@@ -20,6 +20,9 @@ from fuelcast.operators.joins import lookup
 from fuelcast.operators.skew import task_count
 from fuelcast.workspace import materialize
 
+# Quotas are worked out centrally and broadcast, one for each pair of shards.
+MAX_SHARDS = 2048
+
 
 @dataclass(frozen=True)
 class ShardSettings:
@@ -30,8 +33,8 @@ class ShardSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.shards < 1:
-            raise ConfigurationError("There must be at least one shard.")
+        if not 1 <= self.shards <= MAX_SHARDS:
+            raise ConfigurationError(f"There must be between 1 and {MAX_SHARDS} shards.")
 
 
 def link_equal_texts(docs: DataFrame) -> DataFrame:
@@ -51,10 +54,8 @@ def assign_shards(rows: DataFrame, links: DataFrame, settings: ShardSettings = S
     empty table stays empty. All columns of ``rows`` are shuffled twice, so leave out those you do not need.
     """
     rows = materialize(rows)
-    whole, rest = divmod(rows.count(), settings.shards)
-    capacity = whole + (np.arange(settings.shards) < rest)
-    placement = _propagate(rows, links, capacity, settings)
-    load = _shard_counts(placement, "shard", settings.shards)
+    capacity = _dealt_evenly(rows.count(), settings.shards)
+    placement, load = _propagate(rows, links, capacity, settings)
     room_ends = np.cumsum(capacity - load)
 
     @F.arrow_udf("shard int, slot long")
@@ -78,74 +79,87 @@ def write_shards(placed: DataFrame, path: str) -> None:
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _propagate(rows: DataFrame, links: DataFrame, capacity: np.ndarray, settings: ShardSettings) -> DataFrame:
-    """The ``shard`` of each linked ``node``, none of them over its capacity."""
-    one_way = links.where("doc_id != other_id").selectExpr("doc_id AS node", "other_id AS neighbour")
-    edges = materialize(one_way.union(one_way.select("neighbour", "node")).distinct())
-    unique_ids = rows.groupBy(F.col("doc_id").alias("node")).count().where("count = 1").select("node")
-    nodes = materialize(unique_ids.join(edges.select("node").distinct(), "node"))
+def _propagate(
+    rows: DataFrame, links: DataFrame, capacity: np.ndarray, settings: ShardSettings
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``shard`` of each linked ``node``, and how many each shard holds, which is never over its capacity."""
+    ends = "inline(array(struct(doc_id AS node, other_id AS neighbour), struct(other_id AS node, doc_id AS neighbour)))"
+    edges = materialize(links.where("doc_id != other_id").selectExpr(ends).distinct())
+    nodes = materialize(
+        rows.selectExpr("doc_id AS node", "false AS is_link")
+        .union(edges.selectExpr("node", "true"))
+        .groupBy("node")
+        .agg(F.count_if("is_link").alias("degree"), F.count_if(~F.col("is_link")).alias("rows"))
+        .where("degree > 0 AND rows = 1")
+        .select("node", (F.col("degree") + draw(settings.seed, "node")).alias("seniority"))
+    )
     dealt = with_prefix_sum(nodes, [], [draw(settings.seed, "node"), "node"], F.lit(1), "turn")
-    placement = materialize(dealt.selectExpr("node", f"int(turn % {settings.shards}) AS shard", "false AS refused"))
+    placement = materialize(dealt.selectExpr("node", "seniority", f"int(turn % {settings.shards}) AS shard"))
+    load = _dealt_evenly(nodes.count(), settings.shards)
 
-    idle = False
     for number in range(settings.max_passes):
-        requests = _requests(edges, placement, settings.seed + number + 1)
-        asked = _shard_counts(requests, "target", settings.shards)
-        if not asked.any() and (idle or placement.where("refused").isEmpty()):
+        wishes = materialize(_wishes(edges, placement, settings.seed + number))
+        # Neighbours that moved towards each other at once would only pass by. So after a first pass in which
+        # juniors alone move, those who follow a senior and those who do not take turns, unless their gain is clear.
+        on_turn = F.expr(f"int(follows = {number % 2 == 0} OR {number > 0} AND gain > 1)")
+        flows = wishes.where("gain > 0").groupBy(on_turn, "shard", "target").count().toArrow()
+        demand = np.zeros((2, settings.shards, settings.shards), np.int64)
+        *route, counts = (column.to_numpy().astype(np.int64) for column in flows.columns)
+        demand[*route] = counts
+        for turn in (1, 0):
+            if (quotas := _quotas(demand[turn], capacity - load)).any():
+                break
+        else:
             break
-        room = capacity - _shard_counts(placement, "shard", settings.shards)
-        answers = requests.withColumn("granted", F.lit(True)) if (asked <= room).all() else _ration(requests, room)
-        was_idle, idle = idle, answers.where("granted").isEmpty()
-        if idle and was_idle:
-            break
-        moved = ["node", "if(granted, target, shard) AS shard", "granted <=> false AS refused"]
-        answered = lookup(placement, answers.select("node", "target", "granted"), ["node"])
-        placement = materialize(answered.selectExpr(*moved))
-    return placement
-
-
-def _requests(edges: DataFrame, placement: DataFrame, seed: int) -> DataFrame:
-    """The moves asked for in one pass: ``node``, its ``shard``, the ``target`` and the ``gain`` in uncut links.
-
-    A node that was just refused asks for nothing, which lets its neighbours come to it instead.
-    """
-    around = lookup(edges, placement.selectExpr("node AS neighbour", "shard AS target"), ["neighbour"], "inner")
-    votes = around.groupBy("node", "target").agg(F.count("*").alias("votes"))
-    wishes = materialize(
-        votes.join(placement.where("NOT refused"), "node")
-        .groupBy("node", "shard")
+        target = F.when((F.col("gain") > 0) & (on_turn == turn), F.col("target"))
+        placement = _move(wishes.withColumn("target", target), demand[turn], quotas)
+        load += quotas.sum(axis=0) - quotas.sum(axis=1)
+    return placement, load
+
+
+def _wishes(edges: DataFrame, placement: DataFrame, seed: int) -> DataFrame:
+    """Add each node's best ``target``, its ``gain`` in uncut links, and whether it ``follows`` a senior there."""
+    theirs = placement.selectExpr("node AS neighbour", "shard AS target", "seniority AS most_senior")
+    around = lookup(edges, theirs, ["neighbour"], "inner")
+    own = placement.selectExpr("*", "shard AS target")
+    about_node = [F.max(name).alias(name) for name in ("seniority", "shard")]
+    return (
+        around.unionByName(own, allowMissingColumns=True)
+        .groupBy("node", "target")
+        .agg(*about_node, F.count("neighbour").alias("votes"), F.max("most_senior").alias("most_senior"))
+        .groupBy("node")
         .agg(
-            F.max(F.struct("votes", draw(seed, "target"), "target"))["target"].alias("target"),
-            F.expr("max(votes) - sum(if(target = shard, votes, 0))").alias("gain"),
-            F.struct(F.sum("votes").alias("degree"), draw(seed, "node").alias("luck")).alias("precedence"),
+            *about_node,
+            F.max(F.struct("votes", draw(seed, "target"), "target", "most_senior")).alias("best"),
+            F.expr("max(votes) - sum(votes) FILTER (WHERE target = shard)").alias("gain"),
         )
-        .where("gain > 0")
+        .where("shard IS NOT NULL")
+        .selectExpr("node", "seniority", "shard", "best.target", "gain", "best.most_senior > seniority AS follows")
     )
-    # Neighbours that move towards each other at once would only pass by, so the one with fewer links waits.
-    theirs = wishes.select(F.col("node").alias("neighbour"), F.struct("shard", "target", "precedence").alias("their"))
-    waiting = (
-        lookup(lookup(edges, wishes, ["node"], "inner"), theirs, ["neighbour"], "inner")
-        .where("their.precedence > precedence AND (their.shard = target OR their.target = shard)")
-        .select("node")
-    )
-    return materialize(wishes.join(waiting, "node", "left_anti").drop("precedence"))
 
 
-def _ration(requests: DataFrame, room: np.ndarray) -> DataFrame:
-    """Add ``granted``: true for even swaps between two shards, then for as many more as there is room for."""
+def _quotas(demand: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many may go from each shard to each: even swaps, and the target's room in proportion to the other wishes."""
+    swaps = np.minimum(demand, demand.T)
+    waiting = (demand - swaps).cumsum(axis=0).astype(object)
+    admitted = waiting * np.minimum(room, waiting[-1]) // np.maximum(waiting[-1], 1)
+    return swaps + np.diff(admitted.astype(np.int64), axis=0, prepend=0)
+
+
+def _move(wishes: DataFrame, demand: np.ndarray, quotas: np.ndarray) -> DataFrame:
+    """Send the nodes that have a ``target`` there. Where a quota is short, the greatest gains go first."""
+    if (quotas == demand).all():
+        return wishes.selectExpr("node", "seniority", "coalesce(target, shard) AS shard")
+    origins, targets = np.array(quotas.nonzero(), np.int32)
+    routes = pa.table({"shard": origins, "target": targets, "quota": quotas[origins, targets]})
     best_first = [-F.col("gain"), F.xxhash64("node"), "node"]
-    flows = materialize(requests.groupBy("shard", "target").count())
-    returning = flows.selectExpr("target AS shard", "shard AS target", "count AS returning")
-    queued = with_prefix_sum(requests, ["shard", "target"], best_first, F.lit(1), "turn")
-    matched = lookup(queued, returning, ["shard", "target"]).withColumn("swaps", F.expr("turn < nvl(returning, 0)"))
-    ranked = with_prefix_sum(materialize(matched), ["target"], best_first, F.expr("if(swaps, 0, 1)"), "ahead")
-    shards = pa.table({"target": np.arange(len(room), dtype=np.int32), "room": room})
-    rooms = F.broadcast(requests.sparkSession.createDataFrame(shards))
-    return materialize(ranked.join(rooms, "target").withColumn("granted", F.expr("swaps OR ahead < room")))
-
-
-def _shard_counts(rows: DataFrame, column: str, shards: int) -> np.ndarray:
-    counts = np.zeros(shards, np.int64)
-    for shard, count in rows.groupBy(column).count().collect():
-        counts[shard] = count
-    return counts
+    return materialize(
+        with_prefix_sum(wishes.where("target IS NOT NULL"), ["shard", "target"], best_first, F.lit(1), "turn")
+        .join(F.broadcast(wishes.sparkSession.createDataFrame(routes)), ["shard", "target"], "left")
+        .selectExpr("node", "seniority", "if(turn < quota, target, shard) AS shard")
+        .union(wishes.where("target IS NULL").select("node", "seniority", "shard"))
+    )
+
+
+def _dealt_evenly(count: int, shards: int) -> np.ndarray:
+    return count // shards + (np.arange(shards) < count % shards)
