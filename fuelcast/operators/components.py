@@ -14,16 +14,17 @@ from fuelcast.operators.joins import lookup
 from fuelcast.workspace import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str], ordered_passes: int = 0) -> DataFrame:
     """Add to ``nodes`` a ``component``: one and the same member for all nodes that are connected.
 
     ``nodes`` has a column ``node`` and ``edges`` has ``node`` and ``other``, in either direction. Rows
-    with different ``keys`` belong to separate graphs.
+    with different ``keys`` belong to separate graphs. The first ``ordered_passes`` merge into the least
+    neighbour itself, which takes one pass for a star around its least node, however large.
     """
     merges: list[DataFrame] = []
     edges = _simplify(edges, keys)
     while not edges.isEmpty():
-        merge = _choose_targets(edges, keys, seed=len(merges))
+        merge = _choose_targets(edges, keys, seed=len(merges) if len(merges) >= ordered_passes else None)
         merges.append(merge)
         edges = _simplify(_follow(_follow(edges, "node", merge, keys), "other", merge, keys), keys)
 
@@ -42,8 +43,9 @@ def _simplify(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(edges.where("node != other").select(*keys, *ends).distinct())
 
 
-def _choose_targets(edges: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    ends = [f"struct(xxhash64({seed}, {end}) AS draw, {end} AS target)" for end in ("node", "other")]
+def _choose_targets(edges: DataFrame, keys: Sequence[str], seed: int | None) -> DataFrame:
+    draws = {end: "0" if seed is None else f"xxhash64({seed}, {end})" for end in ("node", "other")}
+    ends = [f"struct({draw} AS draw, {end} AS target)" for end, draw in draws.items()]
     offers = edges.select(*keys, *named(offer=f"least({', '.join(ends)})", end="explode(array(node, other))"))
     return materialize(offers.groupBy(*keys, *named(node="end")).agg(*named(target="min(offer).target")))
 

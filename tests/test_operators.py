@@ -120,13 +120,15 @@ def test_a_broadcast_is_judged_by_bytes_not_rows(spark):
     assert not fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 1000000) AS text"))
 
 
-def test_components_of_a_long_chain_a_star_and_a_loner(spark):
+@pytest.mark.parametrize("ordered_passes", [0, 2])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, ordered_passes):
     chain = random.Random(2).sample(range(500), 500)
     links = [("a", *pair) for pair in zip(chain, chain[1:])] + [("b", 0, leaf) for leaf in range(1, 300)]
     rows = [{"graph": graph, "node": node, "other": other} for graph, node, other in links]
     edges = frame(spark, rows, "graph string, node long, other long")
     nodes = frame(spark, [{"graph": graph, "node": n} for graph in "ab" for n in range(501)], "graph string, node long")
-    members = connected_components(nodes, edges, ["graph"]).groupBy("graph", "component").agg(F.collect_set("node"))
+    labelled = connected_components(nodes, edges, ["graph"], ordered_passes)
+    members = labelled.groupBy("graph", "component").agg(F.collect_set("node"))
     found = sorted((graph, sorted(group)) for graph, _, group in members.collect())
     loners = [("b", [n]) for n in range(300, 501)]
     assert found == [("a", list(range(500))), ("a", [500]), ("b", list(range(300))), *loners]
