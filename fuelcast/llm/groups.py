@@ -29,7 +29,8 @@ def with_component_id(rows: DataFrame, links: DataFrame, id_column: str) -> Data
 
     ``rows`` with the same ``node`` belong together, and ``links`` joins a ``node`` to an ``other``.
     """
-    grouped = materialize(connected_components(rows, links, []))
+    # Tasks hand on stars around their least node, so merging by order first leaves little to do.
+    grouped = materialize(connected_components(rows, links, [], ordered_passes=2))
     groups = grouped.groupBy("component").agg(F.min(id_column).alias("component_id"), F.count("*").alias("members"))
     shared = materialize(groups.where("members > 1").drop("members"))
     return lookup(grouped, shared, ["component"]).withColumn("component_id", F.coalesce("component_id", id_column))

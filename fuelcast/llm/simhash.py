@@ -101,7 +101,7 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimHa
     mask_folds = _fold(masks, bits)
 
     def link(cell: tuple[pa.Scalar, ...], arrivals: pa.Table) -> pa.Table:
-        senders = np.sort(arrivals["node"].to_numpy().view(np.uint64))
+        senders = np.sort(arrivals["node"].to_numpy()).view(np.uint64)
         wanted = _fold(senders, bits) ^ np.int64(cell[0].as_py()).view(np.uint64)
         first, last = np.searchsorted(mask_folds, wanted), np.searchsorted(mask_folds, wanted, "right")
         counts = last - first
