@@ -5,9 +5,10 @@ goes down both sides. Vectors that share a leaf are compared exactly. The planes
 so no tree is stored or broadcast. By default one split parts a pair at the threshold 3 times in 100; all eight
 trees then miss it 3 times in 100,000 at depth 10, and 3 times in 1,000 at depth 20.
 
-No pair ever leaves a task. Exact copies are one weighted point. A crowd that planes cannot part is compared in
-tiles over many tasks. A pair is counted only in the first leaf that it shares, and a tile hands on just one
-count and one link per point.
+No pair ever leaves a task. Exact copies are one weighted point. In a crowd that planes cannot part, the vectors
+within half the linking angle of one member are a core: they all link to each other, so they are counted and never
+compared. The rest of the crowd is compared in tiles over many tasks. A pair is counted only in the first leaf that
+it shares, and a tile hands on just one count and one link per point.
 """
 
 import math
@@ -31,6 +32,8 @@ from fuelcast.workspace import materialize
 _PLANES = 1024
 # The increment and multiplier of a 64-bit mixing step, which names a branch's two children.
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+# Far more than a cosine's rounding error, so that what a bound settles a comparison would have settled alike.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,8 @@ def group_similar_vectors(vectors: DataFrame, settings: ForestSettings = ForestS
         "embedding",
     )
     points = materialize(usable.groupBy("node", "branch", "embedding").agg(F.count("*").alias("copies")))
-    found = materialize(_compare_leaves(points, _grow_forest(points, settings), settings))
+    seated = _with_cores(_with_homes(points, _grow_forest(points, settings)), settings)
+    found = materialize(_compare_leaves(seated, settings).union(_count_cores(seated)))
     among_copies = points.where("copies > 1").selectExpr("node", "copies - 1 AS links")
     links = found.select("node", "links").union(among_copies).groupBy("node").agg(F.sum("links").alias("links"))
 
@@ -122,26 +126,63 @@ def _descend(batches: Iterator[pa.RecordBatch], settings: ForestSettings) -> Ite
             rows, branches = rows[~done], branches[~done]
 
 
-def _compare_leaves(points: DataFrame, leaves: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Per tile and linked ``node``: how many rows it ``links`` to there, and an ``other`` that it reaches."""
+def _with_homes(points: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The points that lie in any of ``leaves``, each with those ``homes`` in one common order."""
     homes = leaves.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("leaf", "size"))).alias("homes"))
-    blocks = F.ceil(F.col("home.size") / settings.tile_size)
+    return materialize(lookup(points.select("node", "embedding", "copies"), materialize(homes), ["node"], "inner"))
+
+
+def _with_cores(seated: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Add each point's ``core``: the least pivot of its crowded leaves that is within half the linking angle."""
+    crowded = seated.select("node", "embedding", F.inline("homes")).where(F.col("size") > settings.tile_size)
+    least = [F.min("node").alias("core"), F.min_by("embedding", "node").alias("pivot")]
+    pivots = materialize(crowded.groupBy("leaf").agg(*least))
+    if pivots.isEmpty():
+        return seated.withColumn("core", F.lit(None).cast("binary"))
+    half_angle_cosine = math.sqrt((1 + settings.min_cosine) / 2) + _SLACK
+
+    def near_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, matrix in by_length(batches):
+            cosines = np.einsum("ij,ij->i", _unit(matrix), _unit(as_matrix(batch["pivot"])))
+            yield batch.select(["node", "core"]).filter(cosines >= half_angle_cosine)
+
+    near = lookup(crowded, pivots, ["leaf"], "inner").mapInArrow(near_pivot, "node binary, core binary")
+    return materialize(lookup(seated, materialize(near.groupBy("node").agg(F.min("core").alias("core"))), ["node"]))
+
+
+def _count_cores(seated: DataFrame) -> DataFrame:
+    """Per ``node`` in a core: its ``links`` to the rows of the other nodes there, and the pivot as its ``other``."""
+    members = seated.where("core IS NOT NULL").select("node", "copies", "core")
+    totals = materialize(members.groupBy("core").agg(F.sum("copies").alias("total")))
+    return lookup(members, totals, ["core"], "inner").selectExpr("node", "total - copies AS links", "core AS other")
+
+
+def _compare_leaves(seated: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Per tile and linked ``node``: how many rows it ``links`` to there, and an ``other`` that it reaches."""
+    seats = seated.select("*", F.posexplode("homes").alias("place", "home")).select(
+        "node", "embedding", "copies", "core", "home.*", F.slice("homes.leaf", 1, "place").alias("earlier_leaves")
+    )
+    largest_cores = materialize(
+        seats.where(F.col("core").isNotNull() & (F.col("size") > settings.tile_size))
+        .groupBy("leaf", F.col("core").alias("inner_core"))
+        .agg(F.count("*").alias("inner_size"))
+        .groupBy("leaf")
+        .agg(F.max(F.struct("inner_size", "inner_core")).alias("largest"))
+        .select("leaf", "largest.*")
+    )
+    # A leaf's largest core gets the last blocks to itself, and those meet only the outer blocks.
+    is_inner, inner_size = F.col("core") == F.col("inner_core"), F.coalesce("inner_size", F.lit(0))
+    inner, outer = (F.ceil(size / settings.tile_size) for size in (inner_size, F.col("size") - inner_size))
+    block = F.when(is_inner, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
     tile = ["leaf", "row_block", "column_block"]
     return (
-        points.join(homes, "node")
-        .select("*", F.posexplode("homes").alias("place", "home"))
-        .select(
-            "node",
-            "embedding",
-            "copies",
-            "home.leaf",
-            F.slice("homes.leaf", 1, F.col("place")).alias("earlier_leaves"),
-            F.pmod(F.xxhash64("node"), blocks).alias("block"),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
-        )
+        lookup(seats, largest_cores, ["leaf"])
+        .where(partners > 0)
+        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .withColumns({"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")})
-        .drop("partner")
-        .repartition(task_count(points.sparkSession), *tile)
+        .select("node", "embedding", "copies", "core", "earlier_leaves", "block", *tile)
+        .repartition(task_count(seated.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: _compare_tile(rows, settings.min_cosine), "node binary, links long, other binary")
     )
@@ -153,6 +194,8 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     row_block, column_block = tile["row_block"][0].as_py(), tile["column_block"][0].as_py()
     rows, columns = np.flatnonzero(blocks == row_block), np.flatnonzero(blocks == column_block)
     near = directions[rows] @ directions[columns].T >= min_cosine
+    cores = tile["core"].combine_chunks().dictionary_encode().indices
+    near &= cores.fill_null(-1).to_numpy()[rows, None] != cores.fill_null(-2).to_numpy()[columns]
     if row_block == column_block:
         near = np.triu(near, 1)
     busy_rows, busy_columns = near.any(axis=1), near.any(axis=0)

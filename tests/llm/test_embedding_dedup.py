@@ -8,7 +8,7 @@ import pytest
 from fuelcast.llm import queries
 from fuelcast.llm.embedding_dedup import ForestSettings, group_similar_vectors
 from fuelcast.llm.groups import local_roots
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, counted_rows, frame, rows_of
 from tests.llm.corpus import EMBEDDINGS, least_reachable, stored_rows, with_clashing_columns
 
 
@@ -37,6 +37,20 @@ def test_pairs_a_chain_copies_and_a_crowd_among_strangers(spark):
     assert_same_rows(rows_of(group_similar_vectors(frame(spark, rows, EMBEDDINGS), settings)), brute_force(rows))
 
 
+def test_a_tight_crowd_is_counted_exactly_without_shuffling_it_once_per_tile(spark):
+    dice = np.random.default_rng(2)
+    centre, beside = dice.normal(size=24), dice.normal(0, 0.12, 24)
+    crowds = [(centre, 0.002, 3000), (centre + beside, 0.002, 8), (centre, 0.16, 6)]
+    vectors = np.vstack([middle + dice.normal(0, spread, (count, 24)) for middle, spread, count in crowds]).tolist()
+    rows = [{"vec_id": n, "embedding": vector, "label": 0} for n, vector in enumerate(vectors + vectors[:5])]
+    with counted_rows(spark) as counts:
+        settings = ForestSettings(trees=6, leaf_size=20, tile_size=20)
+        grouped = rows_of(group_similar_vectors(frame(spark, rows, EMBEDDINGS), settings))
+    assert_same_rows(grouped, brute_force(rows))
+    # Comparing the crowd in tiles would send every vector to 150 of them in each tree.
+    assert counts["shuffled"] < 50 * len(rows)
+
+
 def test_the_stored_table(spark, tiny_dir):
     expected = brute_force(stored_rows(tiny_dir, "embeddings"))
     assert_same_rows(rows_of(queries.embedding_groups(spark, tiny_dir)), expected)
