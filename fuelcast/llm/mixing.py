@@ -15,6 +15,7 @@ from fuelcast.errors import ConfigurationError
 from fuelcast.llm.prefix_sums import with_prefix_sum
 from fuelcast.llm.rows import digest, draw, pick, spare_name, whole_text
 from fuelcast.operators.joins import lookup
+from fuelcast.operators.skew import task_count
 from fuelcast.workspace import materialize
 
 # Adds a column ``weight`` to a table with one row per ``source`` and its ``source_size``.
@@ -24,6 +25,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _IDENTITY = ("doc_id", "source", "text")
 # Decimal sums are exact, so the copies do not depend on how the rows are partitioned.
 _EXACT = "decimal(24, 12)"
+# More copies of one document than this are written by several tasks.
+_COPIES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -63,21 +66,23 @@ def repeating_weights(cycle: Sequence[float]) -> Weighting:
 def plan_mix(docs: DataFrame, weighting: Weighting, settings: MixSettings = MixSettings()) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes.
 
-    One row per document: ``doc_id``, ``source``, ``size`` in words, its source's ``source_size`` and
-    ``target``, ``copies``, and the ``key`` and ``repeats`` by which its rows are found.
+    One row per input row: ``doc_id``, ``source``, ``size`` in words, its source's ``source_size`` and
+    ``target``, ``copies``, and the ``key`` by which the row is found.
 
-    Rows equal in id, source and text are one document. A null id or source is a value like any other.
+    A repeated row is a document each time it occurs. A null id or source is a value like any other.
     A null or blank text has size 0 and is never taken, nor is a source without a positive weight. Equal
     sizes are ordered by a hash, so reruns agree. An empty table gives an empty plan.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
     measured = docs.select(digest(*_IDENTITY).alias("key"), "doc_id", "source", size.alias("size"))
-    documents = materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("repeats")))
+    documents = materialize(measured.withColumn("split", F.spark_partition_id()))
     sources = materialize(documents.groupBy("source").agg(F.sum("size").alias("source_size")))
     targeted = lookup(documents, _with_targets(materialize(weighting(sources)), settings), ["source"])
 
     expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0).cast(_EXACT)
-    laid_out = with_prefix_sum(targeted, ["source"], ["size", draw(settings.seed, "key"), "key"], expected, "before")
+    # The input split orders only identical rows, so that any number of them can be spread over tasks.
+    order = ["size", draw(settings.seed, "key"), "key", "split"]
+    laid_out = with_prefix_sum(targeted, ["source"], order, expected, "before").drop("split")
     start = F.col("before") + draw(settings.seed, "source").cast(_EXACT)
     return laid_out.withColumn("copies", (F.floor(start + expected) - F.floor(start)).cast("long")).drop("before")
 
@@ -85,12 +90,21 @@ def plan_mix(docs: DataFrame, weighting: Weighting, settings: MixSettings = MixS
 def mix(
     docs: DataFrame, weighting: Weighting, settings: MixSettings = MixSettings(), output: str = "copy"
 ) -> DataFrame:
-    """The mixed corpus: each document as often as ``plan_mix`` says, its copies numbered from 0 in ``output``."""
-    plan = plan_mix(docs, weighting, settings)
-    taken = materialize(plan.where("copies > 0").select("key", "repeats", F.col("copies").alias("fact")))
-    copies = spare_name(docs, "planned_copies")
-    numbers = F.explode(F.sequence(F.lit(0), F.col(copies) - 1))
-    return pick(docs, digest(*_IDENTITY), taken, copies).withColumn(output, numbers).drop(copies)
+    """The mixed corpus: each document as often as ``plan_mix`` says, its copies numbered from 0 in ``output``.
+
+    Of rows equal in id, source and text, one stands for all: it gets all their copies, numbered through.
+    """
+    plan = plan_mix(docs, weighting, settings).groupBy("key")
+    taken = materialize(plan.agg(F.count("*").alias("repeats"), F.sum("copies").alias("fact")).where("fact > 0"))
+    copies, first = spare_name(docs, "planned_copies"), spare_name(docs, "first_copy")
+    is_many = F.col("fact") > _COPIES_AT_ONCE
+    runs = pick(docs, digest(*_IDENTITY), taken.where(~is_many), copies).withColumn(first, F.lit(0))
+    if not taken.where(is_many).isEmpty():
+        firsts = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_AT_ONCE)))
+        many = pick(docs, digest(*_IDENTITY), taken.where(is_many), copies).withColumn(first, firsts)
+        runs = runs.union(many.repartition(task_count(docs.sparkSession), first, "doc_id"))
+    numbers = F.explode(F.sequence(first, F.least(F.col(first) + _COPIES_AT_ONCE, copies) - 1))
+    return runs.withColumn(output, numbers).drop(copies, first)
 
 
 def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:

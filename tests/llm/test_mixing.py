@@ -67,11 +67,25 @@ def test_the_mix_follows_the_plan_however_the_table_is_cut(spark):
 def test_odd_rows(spark):
     twice = {"doc_id": 1, "text": "said twice", "source": "s"}
     taken = [twice, twice | {"text": "same id"}, {"doc_id": None, "text": "word " * 200_000, "source": None}]
-    left_out = [twice, {"doc_id": 2, "text": None, "source": "s"}, {"doc_id": 3, "text": "no weight", "source": "t"}]
-    mixed = mix(documents(spark, taken + left_out), named_weights({"s": 1, None: 1}), MixSettings(total_share=9))
-    expected = [row | {"copy": copy} for row in taken for copy in (0, 1)]
+    left_out = [{"doc_id": 2, "text": None, "source": "s"}, {"doc_id": 3, "text": "no weight", "source": "t"}]
+    docs = documents(spark, [twice, *taken, *left_out])
+    mixed = mix(docs, named_weights({"s": 1, None: 1}), MixSettings(total_share=9))
+    expected = [row | {"copy": copy} for row in taken for copy in range(4 if row is twice else 2)]
     assert_same_rows(rows_of(mixed.select("doc_id", "text", "source", "copy")), expected)
 
 
+def test_every_repeat_of_a_row_counts_towards_its_source_and_many_copies_are_spread(spark):
+    rows = [{"doc_id": 1, "text": "again", "source": "s"}] * 9000 + [{"doc_id": 2, "text": "once", "source": "s"}]
+    docs, weighting = documents(spark, rows), repeating_weights([1])
+    plan = rows_of(plan_mix(docs, weighting))
+    assert len(plan) == 9001 and {(row["source_size"], row["target"]) for row in plan} == {(9001, 13501.5)}
+    assert {row["copies"] for row in plan} == {1, 2}
+
+    mixed = mix(docs, weighting).where("doc_id = 1").selectExpr("copy", "spark_partition_id()").collect()
+    numbers, tasks = zip(*mixed)
+    assert sorted(numbers) == list(range(sum(row["copies"] for row in plan if row["doc_id"] == 1)))
+    assert len(set(tasks)) > 1
+
+
 def test_an_empty_table(spark):
     assert mix(documents(spark, []), repeating_weights([1])).count() == 0

@@ -43,7 +43,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert all(row["decodes_to_text"] and row["n_tokens"] == len(row["token_ids"]) > 300 for row in outputs[4])
 
 
-@pytest.mark.parametrize(("number", "rows_left"), list(enumerate([4, 7, 4, 6, 7])))
+@pytest.mark.parametrize(("number", "rows_left"), list(enumerate([4, 7, 4, 8, 7])))
 def test_every_stage_takes_odd_rows(spark, number, rows_left):
     dice = random.Random(2)
     twice = document(1, prose(dice, 3))
