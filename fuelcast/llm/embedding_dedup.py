@@ -5,6 +5,9 @@ goes down both sides. Vectors that share a leaf are compared exactly. The planes
 so no tree is stored or broadcast. By default one split parts a pair at the threshold 3 times in 100; all eight
 trees then miss it 3 times in 100,000 at depth 10, and 3 times in 1,000 at depth 20.
 
+A vector lies in about ten leaves, so it first travels to them as a code of four bits per component. It is sent
+whole only to those in which the codes cannot rule out a partner, which loses no link.
+
 No pair ever leaves a task. Exact copies are one weighted point. In a crowd that planes cannot part, the vectors
 within half the linking angle of one member are a core: they all link to each other, so they are counted and never
 compared. The rest of the crowd is compared in tiles over many tasks. A pair is counted only in the first leaf that
@@ -22,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.errors import ConfigurationError
+from fuelcast.llm.direction_codes import encode_directions, may_have_partner
 from fuelcast.llm.groups import local_roots, with_component_id
 from fuelcast.llm.rows import digest
-from fuelcast.llm.vectors import as_matrix, by_length, is_usable
-from fuelcast.operators.joins import lookup
+from fuelcast.llm.vectors import as_matrix, by_length, is_usable, unit
+from fuelcast.operators.joins import broadcast_if_small, lookup
 from fuelcast.operators.skew import task_count
 from fuelcast.workspace import materialize
 
@@ -56,6 +60,11 @@ class ForestSettings:
         if not 0 < self.min_cosine <= 1 or min(self.trees, self.leaf_size, self.tile_size) < 1 or self.spill < 0:
             raise ConfigurationError("min_cosine must lie in (0, 1], sizes must be positive and spill not negative.")
 
+    @property
+    def max_distance(self) -> float:
+        """How far apart two vectors of length 1 are at the threshold."""
+        return math.sqrt(2 - 2 * self.min_cosine)
+
 
 def group_similar_vectors(vectors: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """For every row its ``vec_id``, ``n_links`` to other rows, ``component_id`` and whether it is ``kept``.
@@ -72,8 +81,9 @@ def group_similar_vectors(vectors: DataFrame, settings: ForestSettings = ForestS
         F.xxhash64("label", F.size("embedding")).alias("branch"),
         "embedding",
     )
-    points = materialize(usable.groupBy("node", "branch", "embedding").agg(F.count("*").alias("copies")))
-    seated = _with_cores(_with_homes(points, _grow_forest(points, settings)), settings)
+    points = materialize(_with_codes(usable.groupBy("node", "branch", "embedding").agg(F.count("*").alias("copies"))))
+    leaves = _screen(_grow_forest(points, settings), settings)
+    seated = _with_cores(_with_homes(points, leaves), settings)
     found = materialize(_compare_leaves(seated, settings).union(_count_cores(seated)))
     among_copies = points.where("copies > 1").selectExpr("node", "copies - 1 AS links")
     links = found.select("node", "links").union(among_copies).groupBy("node").agg(F.sum("links").alias("links"))
@@ -87,32 +97,45 @@ def group_similar_vectors(vectors: DataFrame, settings: ForestSettings = ForestS
     )
 
 
+def _with_codes(points: DataFrame) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, matrix in by_length(batches):
+            yield batch.append_column("code", encode_directions(matrix))
+
+    return points.mapInArrow(encode, f"{points.schema.toDDL()}, code binary")
+
+
 def _grow_forest(points: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Which ``node`` lies in which ``leaf`` of what ``size``. Each pass takes the large branches some levels down."""
-    members = points.select("node", "branch", F.lit(None).cast("long").alias("parent_size"))
+    """Which ``node`` and ``code`` lie in which ``leaf``. Each pass takes the large branches some levels down.
+
+    Only a large leaf needs its ``size``. The others are given 1, so that few sizes have to be looked up.
+    """
+    members = points.select("node", "code", "branch", "embedding", F.lit(None).cast("long").alias("parent_size"))
     # A branch that kept most of its parent is a crowd of near copies, which more planes would not part.
     splits = (F.col("size") > settings.leaf_size) & F.expr("parent_size IS NULL OR 2 * size <= parent_size")
     leaves: list[DataFrame] = []
     while True:
-        sizes = materialize(members.groupBy("branch", "parent_size").agg(F.count("*").alias("size")))
-        sized = lookup(members, sizes.drop("parent_size"), ["branch"], "inner")
-        crowded = sized.where(splits).select("node", "branch", "size")
-        if not leaves:
-            roots = [F.xxhash64("branch", F.lit(tree)) for tree in range(settings.trees)]
-            crowded = crowded.withColumn("branch", F.explode(F.array(*roots)))
-        leaves.append(sized.where(~splits & (F.col("size") > 1)).selectExpr("node", "branch AS leaf", "size"))
-        if sizes.where(splits).isEmpty():
+        sizes = members.groupBy("branch", "parent_size").agg(F.count("*").alias("size"))
+        large = materialize(sizes.where(F.col("size") > min(settings.leaf_size, settings.tile_size)))
+        sized = lookup(members, large.drop("parent_size"), ["branch"]).na.fill({"size": 1})
+        leaves.append(sized.where(~splits).selectExpr("node", "code", "branch AS leaf", "size"))
+        if large.where(splits).isEmpty():
             return reduce(DataFrame.union, leaves)
-        descending = crowded.join(points.select("node", "embedding"), "node")
-        schema = "node binary, branch long, parent_size long"
+        if len(leaves) == 1:
+            roots = [F.xxhash64("branch", F.lit(tree)) for tree in range(settings.trees)]
+            descending = sized.where(splits).withColumn("branch", F.explode(F.array(*roots)))
+        else:
+            crowded = materialize(sized.where(splits).select("node", "branch", "size"))
+            descending = points.select("node", "code", "embedding").join(broadcast_if_small(crowded), "node")
+        schema = "node binary, code binary, branch long, parent_size long"
         members = materialize(descending.mapInArrow(lambda batches: _descend(batches, settings), schema))
 
 
 def _descend(batches: Iterator[pa.RecordBatch], settings: ForestSettings) -> Iterator[pa.RecordBatch]:
-    overlap = settings.spill * math.sqrt(2 - 2 * settings.min_cosine)
+    overlap = settings.spill * settings.max_distance
     for batch, matrix in by_length(batches):
         planes = np.random.default_rng(settings.seed).standard_normal((_PLANES, matrix.shape[1]))
-        directions, sizes = _unit(matrix), batch["size"].to_numpy()
+        directions, sizes = unit(matrix), batch["size"].to_numpy()
         levels = np.ceil(np.log2(sizes / settings.leaf_size)).astype(int) + 1
         rows, branches = np.arange(len(batch)), batch["branch"].to_numpy().view(np.uint64)
         for level in range(1, levels.max() + 1):
@@ -121,11 +144,23 @@ def _descend(batches: Iterator[pa.RecordBatch], settings: ForestSettings) -> Ite
             rows = np.concatenate([rows[low], rows[high]])
             branches = _mix(np.concatenate([branches[low] - _STEP, branches[high] + _STEP]))
             done = levels[rows] == level
-            arrived = {"node": batch["node"].take(rows[done]), "branch": branches[done].view(np.int64)}
-            yield pa.record_batch(arrived | {"parent_size": sizes[rows[done]]})
+            arrived = {name: batch[name].take(rows[done]) for name in ("node", "code")}
+            yield pa.record_batch(arrived | {"branch": branches[done].view(np.int64), "parent_size": sizes[rows[done]]})
             rows, branches = rows[~done], branches[~done]
 
 
+def _screen(leaves: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Thin each leaf that fits one tile to the members that may have a partner there. Larger leaves stay whole."""
+    columns, fits = ["node", "leaf", "size"], F.col("size") <= settings.tile_size
+
+    def thin(leaf: pa.Table) -> pa.Table:
+        return leaf.select(columns).filter(may_have_partner(leaf["code"], settings.max_distance))
+
+    small = leaves.where(fits).repartition(task_count(leaves.sparkSession), "leaf")
+    thinned = small.groupBy("leaf").applyInArrow(thin, "node binary, leaf long, size long")
+    return thinned.union(leaves.where(~fits).select(*columns))
+
+
 def _with_homes(points: DataFrame, leaves: DataFrame) -> DataFrame:
     """The points that lie in any of ``leaves``, each with those ``homes`` in one common order."""
     homes = leaves.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("leaf", "size"))).alias("homes"))
@@ -143,7 +178,7 @@ def _with_cores(seated: DataFrame, settings: ForestSettings) -> DataFrame:
 
     def near_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, matrix in by_length(batches):
-            cosines = np.einsum("ij,ij->i", _unit(matrix), _unit(as_matrix(batch["pivot"])))
+            cosines = np.einsum("ij,ij->i", unit(matrix), unit(as_matrix(batch["pivot"])))
             yield batch.select(["node", "core"]).filter(cosines >= half_angle_cosine)
 
     near = lookup(crowded, pivots, ["leaf"], "inner").mapInArrow(near_pivot, "node binary, core binary")
@@ -190,7 +225,7 @@ def _compare_leaves(seated: DataFrame, settings: ForestSettings) -> DataFrame:
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("node")
-    directions, blocks = _unit(as_matrix(tile["embedding"])), tile["block"].to_numpy()
+    directions, blocks = unit(as_matrix(tile["embedding"])), tile["block"].to_numpy()
     row_block, column_block = tile["row_block"][0].as_py(), tile["column_block"][0].as_py()
     rows, columns = np.flatnonzero(blocks == row_block), np.flatnonzero(blocks == column_block)
     near = directions[rows] @ directions[columns].T >= min_cosine
@@ -218,12 +253,6 @@ def _met_earlier(earlier_leaves: pa.ListArray, rows: np.ndarray, columns: np.nda
     return lies_in[: len(rows)] @ lies_in[len(rows) :].T > 0
 
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    # Scaling first keeps the squares of very large and very small components representable.
-    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(30)) * _MIX
     return values ^ values >> np.uint64(31)

@@ -21,6 +21,13 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def unit(matrix: np.ndarray) -> np.ndarray:
+    """Each row, none of them zero, scaled to length 1."""
+    # Scaling first keeps the squares of very large and very small components representable.
+    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup rows so that each batch has one ``embedding`` length, and pair it with its matrix."""
     for batch in batches:

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from fuelcast.llm import queries
+from fuelcast.llm.direction_codes import encode_directions, may_have_partner
 from fuelcast.llm.embedding_dedup import ForestSettings, group_similar_vectors
 from fuelcast.llm.groups import local_roots
-from tests.helpers import assert_same_rows, counted_rows, frame, rows_of
+from fuelcast.llm.vectors import unit
+from tests.helpers import AS_IF_HUGE, assert_same_rows, counted_rows, frame, rows_of, session_settings
 from tests.llm.corpus import EMBEDDINGS, least_reachable, stored_rows, with_clashing_columns
 
 
@@ -24,7 +26,8 @@ def brute_force(rows):
     return list(map(result_row, ids, (linked.sum(axis=1) - 1).tolist(), least_reachable(ids, linked)))
 
 
-def test_pairs_a_chain_copies_and_a_crowd_among_strangers(spark):
+@pytest.mark.parametrize("plans", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_pairs_a_chain_copies_and_a_crowd_among_strangers(spark, plans):
     dice = np.random.default_rng(1)
     strangers = dice.normal(size=(900, 24))
     pairs = strangers[:200] * 3 + dice.normal(0, 0.55, (200, 24))
@@ -34,7 +37,8 @@ def test_pairs_a_chain_copies_and_a_crowd_among_strangers(spark):
     ids = dice.permutation(len(vectors)).tolist()
     rows = [{"vec_id": ids[n], "embedding": vector, "label": n % 2} for n, vector in enumerate(vectors.tolist())]
     settings = ForestSettings(trees=12, leaf_size=40, tile_size=90)
-    assert_same_rows(rows_of(group_similar_vectors(frame(spark, rows, EMBEDDINGS), settings)), brute_force(rows))
+    with session_settings(spark, plans):
+        assert_same_rows(rows_of(group_similar_vectors(frame(spark, rows, EMBEDDINGS), settings)), brute_force(rows))
 
 
 def test_a_tight_crowd_is_counted_exactly_without_shuffling_it_once_per_tile(spark):
@@ -71,6 +75,19 @@ def test_an_empty_table(spark):
     assert group_similar_vectors(frame(spark, [], EMBEDDINGS)).count() == 0
 
 
+@pytest.mark.parametrize("length", [1, 2, 33, 64, 768])
+def test_codes_never_rule_out_a_pair_at_the_limit(length):
+    dice = np.random.default_rng(length)
+    for vector in dice.standard_cauchy((300, length)):
+        pair = unit(unit(vector[None]) + dice.normal(0, 0.2 * dice.random() / math.sqrt(length), (2, length)))
+        assert may_have_partner(encode_directions(pair), math.dist(*pair)).all()
+
+
+def test_codes_rule_out_strangers():
+    codes = encode_directions(np.random.default_rng(3).normal(size=(500, 64)))
+    assert len(codes[0].as_py()) == 33 and not may_have_partner(codes, 0.2).any()
+
+
 @pytest.mark.parametrize("links", [0, 60, 150, 900])
 def test_roots_inside_a_task(links):
     left, right = np.random.default_rng(links).integers(200, size=(2, links))
