@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.operators.joins import join_on
 from fuelcast.operators.skew import hot_keys, task_count
-from fuelcast.workspace import materialize
+from fuelcast.workspace import cached, materialize
 
 Aggregate = Callable[[Column], Column]
 
@@ -96,14 +96,15 @@ class OrderedGroups:
         hot = hot_keys(rows if sized_by is None else sized_by, keys)
         if hot is None:
             return cls(keys, order, rows)
-        sliced = (
-            rows.where(hot)
-            .repartitionByRange(task_count(rows.sparkSession), *keys, *order)
-            .sortWithinPartitions(*keys, *order)
-            .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-        )
-        # Range borders come from a sample, so they must be fixed before two branches depend on them.
-        return cls(keys, order, rows.where(~hot), materialize(sliced))
+        # Cutting ranges takes two passes, and only the first should go back to the input.
+        with cached(rows.where(hot)) as hot_rows:
+            sliced = (
+                hot_rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+                .sortWithinPartitions(*keys, *order)
+                .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+            )
+            # Range borders come from a sample, so they must be fixed before two branches depend on them.
+            return cls(keys, order, rows.where(~hot), materialize(sliced))
 
     def add(self, **functions: GroupFunction) -> "OrderedGroups":
         """Add columns in one pass. A column that depends on another needs a call of its own."""

@@ -27,10 +27,10 @@ from fuelcast.operators.ordering import (
 from fuelcast.operators.proximity import neighbourhoods
 from fuelcast.operators.quantiles import median, quantile, ranked_values
 from fuelcast.operators.ridge import fit_ridge
-from fuelcast.operators.skew import hot_keys
+from fuelcast.operators.skew import HOT_ROWS_SETTING, hot_keys
 from fuelcast.operators.smoothing import with_smoothed
 from fuelcast.workspace import new_folder, shared_folder
-from tests.helpers import AS_IF_HUGE, assert_same_rows, frame, rows_of, session_settings
+from tests.helpers import AS_IF_HUGE, assert_same_rows, counted_rows, frame, rows_of, session_settings
 
 KEYED = "key string, place long, value long"
 
@@ -86,6 +86,16 @@ def test_a_group_with_a_third_of_the_rows_is_found_and_spread(spark):
     assert max(size for _, size in slices.collect()) < 300_000 / 4
 
 
+def test_after_the_sample_hot_and_ordinary_rows_take_one_scan_each(spark, tmp_path):
+    path, count = str(tmp_path / "rows"), 90_000
+    spark.range(count).selectExpr("if(id % 10 = 0, -1, id div 50) AS key", "id AS place").write.parquet(path)
+    with session_settings(spark, {HOT_ROWS_SETTING: "2000"}), counted_rows(spark) as counts:
+        groups = OrderedGroups.of(spark.read.parquet(path), ["key"], ["place"])
+        assert groups.add(rank=position()).rows().agg(F.max("rank")).first()[0] == count // 10
+    # The stored slices, a tenth of the table, are read twice as well.
+    assert groups.sliced is not None and counts["read"] < 3.5 * count
+
+
 def test_every_group_that_outweighs_a_task_is_hot_however_many_there_are(spark, monkeypatch):
     monkeypatch.setattr("fuelcast.operators.skew._LARGEST_GROUPS", 2)
     rows = spark.range(1_500_000).selectExpr("id % 6 AS key")
