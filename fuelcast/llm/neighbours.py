@@ -7,7 +7,7 @@ almost surely have turned up already.
 
 The top of the tree is fitted on a sample and cuts space into cells; a task builds the rest for one part of a cell.
 A query first searches a part of its own cell, and then goes only to the parts that the stopping test leaves in
-reach. Queries are shuffled and streamed, never broadcast, so there may be any number of them.
+reach. Queries are shuffled and streamed in blocks, never broadcast, so there may be any number of them.
 """
 
 import math
@@ -31,6 +31,10 @@ from fuelcast.workspace import materialize
 
 # Equal vectors may be projected a rounding error apart; relative to their squared length it stays below this.
 _ROUNDING = 1e-24
+# Likewise for the error of a squared distance that is worked out from a dot product.
+_CANCELLATION = 1e-10
+_QUERIES_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -155,47 +159,85 @@ class ProjectionIndex:
         )
 
 
+class _Shortlists:
+    """The nearest found so far for each of a block of queries. A place that is still free has score NaN."""
+
+    def __init__(self, bounds: np.ndarray, count: int) -> None:
+        self.bounds = bounds.copy()
+        self.ids, self.scores = np.zeros((len(bounds), count), np.int64), np.full((len(bounds), count), np.nan)
+
+    def offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Admit the measured candidates that rank high enough, and tighten the bounds of full lists."""
+        within = scores <= self.bounds[askers]
+        changed, count = np.unique(askers[within]), self.ids.shape[1]
+        askers = np.append(np.repeat(changed, count), askers[within])
+        ids, scores = np.append(self.ids[changed], ids[within]), np.append(self.scores[changed], scores[within])
+        order = np.lexsort((ids, scores, askers))
+        best = order[np.searchsorted(askers[order], changed)[:, None] + np.arange(count)]
+        self.ids[changed], self.scores[changed] = ids[best], scores[best]
+        self.bounds[changed] = np.fmin(self.bounds[changed], self.scores[changed, -1])
+
+
 class _Part:
     """The vectors of one part, stored leaf by leaf under their own kd-tree."""
 
     def __init__(self, points: pa.Table, settings: IndexSettings) -> None:
-        projections = as_matrix(points["projection"])
+        ids, projections, size = points["vec_id"].to_numpy(), as_matrix(points["projection"]), settings.leaf_size
         self._stretch = chi_square_quantile(settings.projections, settings.confidence)
-        self._tree = KdTree(projections, -(-len(points) // settings.leaf_size))
-        leaves = self._tree.locate(projections)
-        order = np.argsort(leaves, kind="stable")
-        self._starts = offsets_of(np.bincount(leaves, minlength=self._tree.leaves)).tolist()
-        self._ids, self._projections = points["vec_id"].to_numpy()[order], projections[order]
+        leaves = KdTree(projections, -(-len(points) // size)).locate(projections)
+        order = np.lexsort((ids, leaves))
+        self._ids, self._projections = ids[order], projections[order]
         self._vectors = as_matrix(points["embedding"].take(order))
+        # Copies all land in one leaf, which is then cut into several.
+        starts = [start for first, end in equal_runs(leaves[order]) for start in range(first, end, size)]
+        self._leaves = list(map(slice, starts, [*starts[1:], None]))
+        self._lows, self._highs = (edge.reduceat(self._projections, starts) for edge in (np.minimum, np.maximum))
 
     def answer(self, queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
-        """Each query's nearest vectors here that are not beyond its ``bound``."""
+        """Each query's nearest vectors here that are not beyond its ``bound``.
+
+        Every query takes its nearest leaf, then the next two, the next four and so on, until none is left in
+        reach. All queries that want the same leaf in such a wave are served together.
+        """
         vectors, points = as_matrix(queries["embedding"]), as_matrix(queries["projection"])
-        asked = zip(queries["vec_id"].to_pylist(), vectors, points, queries["bound"].to_pylist())
-        ids, scores = zip(*(self._nearest(*query, count) for query in asked))
-        askers = queries.select(["query", "vec_id"]).take(np.repeat(np.arange(len(ids)), [len(row) for row in ids]))
-        columns = [*askers.columns, np.concatenate(ids), np.concatenate(scores)]
+        own_ids, found = queries["vec_id"].to_numpy(), _Shortlists(queries["bound"].to_numpy(), count)
+        to_boxes = np.square(np.clip(points[:, None], self._lows, self._highs) - points[:, None]).sum(axis=2)
+        waves = np.log2(to_boxes.argsort(kind="stable").argsort() + 1).astype(int)
+        for wave in range(waves.max() + 1):
+            for number, leaf in enumerate(self._leaves):
+                askers = np.flatnonzero(waves[:, number] == wave)
+                askers = askers[to_boxes[askers, number] <= _reach(points[askers], found.bounds[askers], self._stretch)]
+                if len(askers):
+                    self._verify(leaf, askers, own_ids[askers], vectors[askers], points[askers], found)
+        filled = ~np.isnan(found.scores)
+        owners = queries.select(["query", "vec_id"]).take(filled.nonzero()[0])
+        columns = [*owners.columns, found.ids[filled], found.scores[filled]]
         return pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
 
-    def _nearest(
-        self, own_id: int, vector: np.ndarray, point: np.ndarray, bound: float, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        reach = _reach(point, bound, self._stretch)
-        for distance, leaf in self._tree.nearest_leaves(point):
-            if distance > reach:
-                break
-            held = slice(self._starts[leaf], self._starts[leaf + 1])
-            near = (np.square(self._projections[held] - point).sum(axis=1) <= reach) & (self._ids[held] != own_id)
-            measured = np.sqrt(np.square(self._vectors[held][near] - vector).sum(axis=1))
-            if (better := measured <= bound).any():
-                ids, scores = np.append(ids, self._ids[held][near][better]), np.append(scores, measured[better])
-                best = np.lexsort((ids, scores))[:count]
-                ids, scores = ids[best], scores[best]
-                if len(best) == count:
-                    bound = scores[-1]
-                    reach = _reach(point, bound, self._stretch)
-        return ids, scores
+    def _verify(
+        self,
+        leaf: slice,
+        askers: np.ndarray,
+        own_ids: np.ndarray,
+        vectors: np.ndarray,
+        points: np.ndarray,
+        found: _Shortlists,
+    ) -> None:
+        ids, held, bounds = self._ids[leaf], self._vectors[leaf], found.bounds[askers]
+        hopeless = _surely_beyond(points, self._projections[leaf], _reach(points, bounds, self._stretch))
+        hopeless |= _surely_beyond(vectors, held, np.square(bounds)) | (ids == own_ids[:, None])
+        # Only a smaller id can still enter a list that is full of the query's own copies.
+        hopeless |= (found.scores[askers, -1:] == 0) & (ids > found.ids[askers, -1:])
+        pairs = np.argwhere(~hopeless)
+        for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+            rows, columns = pairs[start : start + _PAIRS_AT_ONCE].T
+            found.offer(askers[rows], ids[columns], np.sqrt(np.square(held[columns] - vectors[rows]).sum(axis=1)))
+
+
+def _surely_beyond(left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Which squared distances from ``left`` to ``right`` exceed the left row's limit, whatever the rounding."""
+    lefts, rights = (np.einsum("ij,ij->i", side, side) * (1 - _CANCELLATION) for side in (left, right))
+    return rights - 2 * left @ right.T > (limits - lefts)[:, None]
 
 
 def _search_parts(batches: Iterator[pa.RecordBatch], count: int, settings: IndexSettings) -> Iterator[pa.RecordBatch]:
@@ -209,12 +251,13 @@ def _search_parts(batches: Iterator[pa.RecordBatch], count: int, settings: Index
                 points.append(run[:first_query])
             if points and first_query < len(run):
                 part = part or _Part(pa.Table.from_batches(points), settings)
-                yield part.answer(run[first_query:], count)
+                for start in range(first_query, len(run), _QUERIES_AT_ONCE):
+                    yield part.answer(run[start : start + _QUERIES_AT_ONCE], count)
 
 
-def _reach(point: np.ndarray, bound: float, stretch: float) -> float:
-    """The squared projected distance beyond which a vector within ``bound`` is unlikely to lie."""
-    return stretch * bound * bound + _ROUNDING * (point @ point)
+def _reach(points: np.ndarray, bounds: np.ndarray | float, stretch: float) -> np.ndarray:
+    """The squared projected distance from each point beyond which a vector within its bound is unlikely to lie."""
+    return stretch * bounds * bounds + _ROUNDING * np.square(points).sum(axis=-1)
 
 
 def _part(number: Column) -> Column:

@@ -41,6 +41,16 @@ def test_recall_among_clusters_when_a_third_of_the_rows_are_copies(spark):
     assert [row.vec_id for row in result.where("query_id = 300").orderBy("rank").collect()] == list(range(0, 30, 3))
 
 
+def test_many_queries_far_from_the_origin_lose_nothing_to_rounding(spark):
+    offsets = np.random.default_rng(3).integers(12, size=(1500, 4))
+    rows = [{"vec_id": number, "embedding": vector} for number, vector in enumerate((offsets + 1e9).tolist())]
+    table = frame(spark, rows, EMBEDDINGS)
+    index = ProjectionIndex(table, IndexSettings(confidence=1 - 1e-12, leaf_size=32))
+    found = [row.vec_id for row in sorted(index.search(table, 3).collect())]
+    distances = np.square(offsets[:, None] - offsets).sum(axis=2) + np.diag([math.inf] * len(offsets))
+    assert found == distances.argsort(kind="stable")[:, :3].ravel().tolist()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     cases = [(100 * number, vector) for number, vector in enumerate(unusable, 2)] + [(None, [1.0, 1.0])]
