@@ -3,10 +3,13 @@
 Each language has a Bloom filter of its typical n-grams. The filters are stored side by side, one bit per
 language in every slot, so probing an n-gram returns a bitmask of all the languages that contain it. A text's
 masks are counted per language, the hits that a filter gives by chance are taken off, and the best share wins.
+
+What a good share is depends on the language. With thousands of letters, most of the longer n-grams of a clean text
+are too rare for any filter, so a text is kept or dropped by what held-out texts of its language reach.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.errors import ConfigurationError
-from fuelcast.llm.rows import draw, spare_name, whole_text
+from fuelcast.llm.rows import draw, whole_text
 from fuelcast.workspace import materialize
 
 UNDETERMINED = "und"
@@ -25,6 +28,9 @@ MAX_LANGUAGES = 512
 _SLOT_BITS = 20
 _LONGEST_GRAM = 5
 _GRAMS_AT_ONCE = 2**21
+_HELD_OUT = 0.25
+# The usual score from which a filter covers its language well, as with a small alphabet.
+_WELL_COVERED = 0.8
 # Odd multipliers: one that folds a character into a hash, and one for each probe of a filter.
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 _PROBES = np.array([[0xBF58476D1CE4E5B9], [0x94D049BB133111EB]], np.uint64)
@@ -48,18 +54,23 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slices[i]`` holds one byte per slot: the bits of languages ``8 * i`` to ``8 * i + 7``."""
+    """``slices[i]`` holds one byte per slot: the bits of languages ``8 * i`` to ``8 * i + 7``.
+
+    ``usual_scores`` has each language's median score on texts of its own that were not learned from.
+    """
 
     languages: tuple[str, ...]
     slices: np.ndarray
     false_positive_rates: np.ndarray
+    usual_scores: np.ndarray | float = 1.0
 
 
 def learn_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageFilters:
     """Build the filters from ``text`` and ``lang``.
 
     Rows with a null ``lang`` are ignored, and a repeated text counts once. Without labelled rows the
-    filters know no language.
+    filters know no language. The usual scores come from trial filters that lack a quarter of the sample;
+    a language's only text is both learned from and scored.
     """
     labelled = labelled.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
     documents = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
@@ -68,15 +79,13 @@ def learn_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSe
     rates = [(lang, number, settings.sample_documents / count) for number, (lang, count) in enumerate(documents)]
     sampling = labelled.sparkSession.createDataFrame(rates, "lang string, language int, rate double")
     sample = labelled.join(F.broadcast(sampling), "lang").where(draw(settings.seed, "text") < F.col("rate"))
-    typical = _typical_grams(sample.select("language", "text").distinct(), settings)
+    sample = _split(materialize(sample.select("language", "text").distinct()), settings.seed)
 
-    slices = np.zeros((-(-len(rates) // 8), 2**_SLOT_BITS), np.uint8)
-    filled = np.zeros(len(rates))
-    for language, bitmap in typical.groupBy("language").applyInArrow(_fill, "language int, bitmap binary").collect():
-        bits = np.unpackbits(np.frombuffer(bitmap, np.uint8))
-        slices[language // 8] |= bits << (7 - language % 8)
-        filled[language] = bits.mean()
-    return LanguageFilters(tuple(lang for lang, _ in documents), slices, filled ** len(_PROBES))
+    languages = tuple(lang for lang, _ in documents)
+    counts = materialize(_gram_counts(sample))
+    trial_counts = counts.where("trial_count > 0").withColumn("count", F.col("trial_count"))
+    usual_scores = _median_scores(sample.where("held_out"), _build_filters(trial_counts, languages, settings))
+    return replace(_build_filters(counts, languages, settings), usual_scores=usual_scores)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, output: str = "language") -> DataFrame:
@@ -90,10 +99,9 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, output: str =
     slices = docs.sparkSession.sparkContext.broadcast(filters.slices)
 
     def decide(text: str) -> tuple[str, float]:
-        grams, hits = _count_hits(text, slices.value)
-        if not grams or not languages:
+        shares = _shares(text, slices.value, chance)
+        if shares is None:
             return UNDETERMINED, 0.0
-        shares = np.clip((hits[: len(languages)] / grams - chance) / (1 - chance), 0, 1)
         return languages[shares.argmax()], float(shares.max())
 
     @F.arrow_udf("lang_pred string, score double")
@@ -107,15 +115,82 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, output: str =
 def keep_languages(
     docs: DataFrame, filters: LanguageFilters, wanted: Iterable[str] | None = None, min_score: float = 0.4
 ) -> DataFrame:
-    """The unchanged rows whose text scores ``min_score`` in a ``wanted`` language, by default any learned one."""
-    name = spare_name(docs, "language")
-    known = F.col(name)["lang_pred"].isin(*(filters.languages if wanted is None else wanted))
-    return identify_languages(docs, filters, name).where(known & (F.col(name)["score"] >= min_score)).drop(name)
+    """The unchanged rows whose text is in a ``wanted`` language, by default any learned one.
+
+    A text is in its best language if it reaches that language's bar: ``min_score``, lowered in proportion where
+    the usual score is under 0.8. Failing that, it is judged again on the n-grams that its best language lacks,
+    since a few English terms can outscore the Chinese text around them.
+    """
+    wanted = set(filters.languages if wanted is None else wanted)
+    is_wanted = [lang in wanted for lang in filters.languages]
+    chance, bars = filters.false_positive_rates, min_score * np.minimum(filters.usual_scores / _WELL_COVERED, 1)
+    slices = docs.sparkSession.sparkContext.broadcast(filters.slices)
+
+    def decide(text: str) -> bool:
+        shares = _shares(text, slices.value, chance)
+        if shares is not None and not (shares >= bars)[shares.argmax()]:
+            shares = _shares(text, slices.value, chance, without=int(shares.argmax()))
+        if shares is None or not (shares >= bars).any():
+            return False
+        return is_wanted[np.where(shares >= bars, shares, -1).argmax()]
+
+    @F.arrow_udf("boolean")
+    def keep(texts: pa.Array) -> pa.Array:
+        return pa.array([decide(text.as_py()) for text in texts], pa.bool_())
+
+    return docs.where(keep(whole_text()))
+
+
+def _split(sample: DataFrame, seed: int) -> DataFrame:
+    """Mark the texts that are ``held_out`` and those ``in_trial``, so that even a rare language has both."""
+    drawn = sample.withColumn("draw", F.when(F.col("text").rlike(r"\p{L}"), draw(seed, "language", "text")))
+    cuts = drawn.groupBy("language").agg(F.percentile("draw", _HELD_OUT).alias("cut"), F.count("draw").alias("texts"))
+    return (
+        drawn.join(F.broadcast(cuts), "language")
+        .withColumn("held_out", F.expr("(draw <= cut) IS TRUE"))
+        .selectExpr("language", "text", "held_out", "NOT held_out OR texts = 1 AS in_trial")
+    )
 
 
-def _typical_grams(sample: DataFrame, settings: LanguageSettings) -> DataFrame:
-    partial = sample.mapInArrow(_count_grams, "language int, gram long, count long")
-    counts = materialize(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))
+def _gram_counts(sample: DataFrame) -> DataFrame:
+    def partial(in_trial: bool) -> DataFrame:
+        texts = sample.where(F.col("in_trial") == in_trial).select("language", "text")
+        counts = texts.mapInArrow(_count_grams, "language int, gram long, count long")
+        return counts.withColumn("trial_count", F.col("count") * int(in_trial))
+
+    sums = (F.sum(name).alias(name) for name in ("count", "trial_count"))
+    return partial(True).union(partial(False)).groupBy("language", "gram").agg(*sums)
+
+
+def _build_filters(counts: DataFrame, languages: tuple[str, ...], settings: LanguageSettings) -> LanguageFilters:
+    typical = _typical_grams(counts, settings)
+    slices = np.zeros((-(-len(languages) // 8), 2**_SLOT_BITS), np.uint8)
+    filled = np.zeros(len(languages))
+    for language, bitmap in typical.groupBy("language").applyInArrow(_fill, "language int, bitmap binary").collect():
+        bits = np.unpackbits(np.frombuffer(bitmap, np.uint8))
+        slices[language // 8] |= bits << (7 - language % 8)
+        filled[language] = bits.mean()
+    return LanguageFilters(languages, slices, filled ** len(_PROBES))
+
+
+def _median_scores(sample: DataFrame, filters: LanguageFilters) -> np.ndarray:
+    """Each language's median score on its own texts. Those that score nothing are left out; without any it is 1."""
+    chance = filters.false_positive_rates
+    slices = sample.sparkSession.sparkContext.broadcast(filters.slices)
+
+    @F.arrow_udf("double")
+    def score(languages: pa.Array, texts: pa.Array) -> pa.Array:
+        rows = zip(languages.to_pylist(), (_shares(text.as_py(), slices.value, chance) for text in texts))
+        return pa.array([0.0 if shares is None else shares[language] for language, shares in rows], pa.float64())
+
+    scores = sample.select("language", score("language", "text").alias("score"))
+    medians = np.ones(len(filters.languages))
+    for language, median in scores.groupBy("language").agg(F.expr("median(score) FILTER (WHERE score > 0)")).collect():
+        medians[language] = median or 1
+    return medians
+
+
+def _typical_grams(counts: DataFrame, settings: LanguageSettings) -> DataFrame:
     # One row for each of at most MAX_LANGUAGES languages.
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     share = F.col("count") / F.col("total")
@@ -144,12 +219,25 @@ def _fill(grams: pa.Table) -> pa.Table:
     return pa.table({"language": grams["language"][:1], "bitmap": [np.packbits(bits).tobytes()]})
 
 
-def _count_hits(text: str, slices: np.ndarray) -> tuple[int, np.ndarray]:
-    """How many n-grams a text has, and in how many of their masks each language's bit is set."""
+def _shares(text: str, slices: np.ndarray, chance: np.ndarray, without: int | None = None) -> np.ndarray | None:
+    """Each language's share of a text's n-grams, less its chance hits. None without n-grams or languages."""
+    grams, hits = _count_hits(text, slices, without)
+    if not grams or not len(chance):
+        return None
+    return np.clip((hits[: len(chance)] / grams - chance) / (1 - chance), 0, 1)
+
+
+def _count_hits(text: str, slices: np.ndarray, without: int | None) -> tuple[int, np.ndarray]:
+    """How many n-grams a text has, and in how many of their masks each language's bit is set.
+
+    The n-grams of language ``without`` are left out of both counts.
+    """
     grams, hits = 0, np.zeros((len(slices), 8))
     for hashes in _gram_hashes(text):
-        grams += len(hashes)
         slots = _slots(hashes)
+        if without is not None:
+            slots = slots[:, ~(slices[without // 8].take(slots) & (128 >> without % 8)).all(axis=0)]
+        grams += slots.shape[1]
         for eight_hits, eight_filters in zip(hits, slices):
             masks = np.bitwise_and.reduce(eight_filters.take(slots))
             eight_hits += np.bincount(masks, minlength=256) @ _BITS_OF_BYTE

@@ -3,8 +3,10 @@
 import random
 import string
 import zlib
+from itertools import accumulate
 
 import numpy as np
+import pytest
 
 from fuelcast.llm import queries
 from fuelcast.llm.language import LanguageFilters, LanguageSettings, identify_languages, keep_languages, learn_languages
@@ -34,6 +36,15 @@ def predictions(spark, texts, filters):
     return [(row["language"]["lang_pred"], row["language"]["score"]) for row in rows]
 
 
+def large_alphabet_texts(count, words):
+    """Made-up texts in an invented language of 3,000 letters, whose words follow Zipf's law."""
+    dice = random.Random(7)
+    letters = [chr(0x4E00 + n) for n in range(3000)]
+    vocabulary = ["".join(dice.choices(letters, k=dice.randint(1, 3))) for _ in range(20_000)]
+    weights = list(accumulate(1 / rank for rank in range(1, len(vocabulary) + 1)))
+    return ["".join(dice.choices(vocabulary, cum_weights=weights, k=words)) for _ in range(count)]
+
+
 def test_held_out_accuracy(spark, data_dir):
     truth = {row["doc_id"]: row["lang"] for row in stored_rows(data_dir, "documents")}
     rows = rows_of(queries.language_predictions(spark, data_dir))
@@ -65,6 +76,25 @@ def test_odd_texts_and_wrong_labels(spark):
     assert keep_languages(docs, filters, wanted=["cc"]).count() == 0
 
 
+@pytest.mark.parametrize(("count", "words"), [(50, 150), (1500, 150), (1, 200_000)])
+def test_a_language_with_thousands_of_letters_keeps_its_clean_texts(spark, count, words):
+    dice = random.Random(8)
+    *known, unseen = large_alphabet_texts(count + 1, words)
+    with_terms = f"{unseen[:250]} {prose(dice, 20)}"
+    # Made-up junk: random letters of both scripts, and a script that no language has.
+    alphabets = [[chr(0x4E00 + n) for n in range(20_000)], string.ascii_lowercase + " ", "αβγδε "]
+    junk = ["".join(dice.choices(letters, k=400)) for letters in alphabets]
+    clean = labelled() + [{"text": text, "lang": "dd"} for text in known] + [{"text": unseen}, {"text": with_terms}]
+    docs = documents(spark, clean + junk)
+    filters = learn_languages(docs)
+
+    def kept(wanted=None):
+        return {row["text"] for row in rows_of(keep_languages(docs, filters, wanted))}
+
+    assert len(kept() ^ {row["text"] for row in clean}) == 0
+    assert len(kept(["dd"]) ^ {*known, unseen, with_terms}) == 0
+
+
 def test_more_languages_than_one_byte_has_bits(spark):
     dice = random.Random(4)
     alphabets = {f"l{n:02}": string.ascii_lowercase[2 * n : 2 * n + 3] + " " for n in range(11)}
