@@ -118,3 +118,15 @@ def test_candidates_are_long_or_hold_a_digit(spark):
     listed = list_candidates(documents(spark, [None, f"nevertheless v1.2 build-4711. token={KEY}=="]))
     found = listed.select("start", "candidate", "by_rule").collect()
     assert found == [(18, "build-4711", False), (36, f"{KEY}==", True)]
+
+
+def test_announced_values_are_candidates_whatever_their_spelling(spark):
+    cases = {
+        'password = "P@ssw0rd!2024"': ["P@ssw0rd!2024"],
+        "postgres://admin:CorrectHorseBat@db redis://:p@ss@db ftp://me:a/b@db": ["CorrectHorseBat", "p@ss", "a/b"],
+        "secret: pwd: hunter2": ["pwd:", "hunter2"],
+        "{'Token': 'two words'} and the password is sésame!": ["two words", "sésame!"],
+        'password = "" http://db:80/a pwd: ': [],
+    }
+    rows = rows_of(list_candidates(documents(spark, cases)).where("announced"))
+    assert [[row["candidate"] for row in rows if row["doc_id"] == n] for n in range(len(cases))] == [*cases.values()]
