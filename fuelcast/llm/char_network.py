@@ -4,6 +4,7 @@ Characters are embedded, one layer of rectified filters slides over them, and a
 filter's peak over the whole window and its mean over the string itself.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -67,22 +68,6 @@ class CharNetwork:
         )
         return cls(*(values.astype(np.float32) for values in weights))
 
-    @classmethod
-    def fit(cls, windows: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> "CharNetwork":
-        """Minimise the log loss with Adam, on batches that hold as many true ``labels`` as false ones."""
-        generator = np.random.default_rng(seed)
-        network = cls.random(generator)
-        classes = [np.flatnonzero(labels), np.flatnonzero(~labels)]
-        state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in vars(network).values()]
-        for step in range(1, steps + 1):
-            batch = np.concatenate([generator.choice(members, _BATCH // 2) for members in classes])
-            rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            for (values, mean, square), slope in zip(state, network.gradients(windows[batch], labels[batch])):
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope * slope - square)
-                values -= rate * mean / (np.sqrt(square) + 1e-8)
-        return network
-
     def logits(self, windows: np.ndarray) -> np.ndarray:
         """The uncalibrated log-odds of each window."""
         parts = np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1)
@@ -116,16 +101,47 @@ class CharNetwork:
         return patches, active, shares, pooled
 
 
-def platt_scaling(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn held-out ``logits`` into calibrated log-odds (Platt, 1999).
+def untrained(seed: int) -> list[np.ndarray]:
+    """Where training starts: each array of weights, stacked on Adam's running mean and square of its slopes."""
+    weights = vars(CharNetwork.random(np.random.default_rng(seed))).values()
+    return [np.stack([values, np.zeros_like(values), np.zeros_like(values)]) for values in weights]
+
+
+def train_phase(
+    state: list[np.ndarray], windows: np.ndarray, labels: np.ndarray, steps: int, seed: int, phase: int, phases: int
+) -> list[np.ndarray]:
+    """Minimise the log loss with Adam, on batches that hold as many true ``labels`` as false ones.
+
+    Together the ``phases`` take ``steps`` batches, or as many more as it takes to read every window.
+    """
+    generator, half = np.random.default_rng(seed), _BATCH // 2
+    classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+    steps = max(steps, math.ceil(max(map(len, classes)) / half))
+    laps = (np.tile(members, (math.ceil(steps * half / len(members)), 1)) for members in classes)
+    orders = [generator.permuted(lap, axis=1).ravel() for lap in laps]
+    state = [stacked.copy() for stacked in state]
+    network = CharNetwork(*(stacked[0] for stacked in state))
+    for step in range(phase * steps // phases + 1, (phase + 1) * steps // phases + 1):
+        batch = np.concatenate([order[(step - 1) * half : step * half] for order in orders])
+        rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for (values, mean, square), slope in zip(state, network.gradients(windows[batch], labels[batch])):
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope * slope - square)
+            values -= rate * mean / (np.sqrt(square) + 1e-8)
+    return state
+
+
+def platt_scaling(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1) -> tuple[float, float]:
+    """The slope and intercept that turn held-out ``logits``, seen ``counts`` times, into log-odds (Platt, 1999).
 
     The targets stay short of 0 and 1, so the fit is finite even where the classes do not overlap.
     """
-    positives, negatives = labels.sum(), (~labels).sum()
+    positives, negatives = (counts * labels).sum(), (counts * ~labels).sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs = np.column_stack([logits, np.ones(len(logits))])
+    weighted = inputs.T * counts
     # A quarter of this product bounds the loss' curvature, so every step lowers the loss.
-    step = 4 * np.linalg.pinv(inputs.T @ inputs) @ inputs.T
+    step = 4 * np.linalg.pinv(weighted @ inputs) @ weighted
     weights = np.zeros(2)
     for _ in range(2000):
         weights -= step @ (sigmoid(inputs @ weights) - targets)
