@@ -125,7 +125,7 @@ def keep_allowed_prices(reports: DataFrame, rules: DataFrame) -> DataFrame:
     return checked.where("price IS NOT NULL AND price_problem IS NULL").drop("price_problem")
 
 
-def stamp(reports: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
+def stamp(reports: DataFrame, ingested_at: datetime | Column | None = None) -> DataFrame:
     """Project onto the silver columns, with the load time, which is now by default."""
     load_time = F.current_timestamp() if ingested_at is None else F.lit(ingested_at)
     return reports.select(*REPORT_COLUMNS, load_time.alias("ingested_at"))

@@ -14,24 +14,26 @@ from pyspark.sql.types import StructType
 from fuelcast.functions.columns import named
 from fuelcast.operators.cleaning import stamp, trim_event_id, winning_versions, with_price_problem
 from fuelcast.operators.features import along_series, daily_prices, features_of_days, gold_features, with_geohash
-from fuelcast.operators.joins import broadcast_if_small, join_on, lookup, maybe_among
+from fuelcast.operators.joins import broadcast_if_small, fits_broadcast, join_on, lookup, maybe_among
 from fuelcast.plans.jobs import rules_or_default
 from fuelcast.schemas import GOLD, MARKET, POSITION, REPORT_COLUMNS, SERIES, SERIES_DAY, SILVER, TEXT, schema_of
 from fuelcast.sources.files import Folder
-from fuelcast.sources.tables import store
-from fuelcast.sources.updates import PartitionedTable, Rewrite, commit_once
+from fuelcast.sources.updates import COMPRESSION, PartitionedTable, Rewrite, commit_once
 from fuelcast.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 # What decides the series and day that an event counts towards.
 _PLACEMENT = ("effective_date", *MARKET, "brand", *POSITION)
+# Up to this many new rows are shuffled into few files. More are written by the tasks that hold them.
+_GATHERED_ROWS = 500_000
 
 CHANGE_LOG = schema_of(
     event_id=TEXT,
     change_type=TEXT,
     before=StructType([SILVER[name] for name in _PLACEMENT]),
     after=StructType([SILVER[name] for name in REPORT_COLUMNS]),
+    ingested_at=SILVER["ingested_at"].dataType,
 )
 
 
@@ -74,7 +76,7 @@ def plan_changes(stored: DataFrame, delivery: DataFrame, rules: DataFrame) -> Da
     return (
         delivered.join(current, "event_id", "left")
         .where("if(before IS NULL, after IS NOT NULL, delivered_at > stored_at)")
-        .select("event_id", *named(change_type=change_type), "before", "after")
+        .select("event_id", *named(change_type=change_type), "before", "after", *named(ingested_at=F.now()))
     )
 
 
@@ -92,16 +94,21 @@ def merge_delivery(
     # The changes are fixed before the table is touched; they cannot be worked out again afterwards.
     if journal.read_record("counts.json") is None:
         planned = plan_changes(silver.read(), delivery, rules_or_default(spark, rules))
-        by_type = store(planned, journal / "changes").groupBy("change_type").count()
+        planned.write.parquet(journal / "changes", "overwrite", compression=COMPRESSION)
+        by_type = read_changes(spark, journal_path).groupBy("change_type").count()
         journal.write_record("counts.json", asdict(MergeCounts(**dict(by_type.collect()))))
+    counts = MergeCounts(**journal.read_record("counts.json"))
 
     def rewrites() -> list[Rewrite]:
         changes = read_changes(spark, journal_path)
-        rows = stamp(changes.where("after IS NOT NULL").select("after.*"))
-        return [silver.upsert(rows, ["event_id"], replaced=_placements(changes))]
+        # The change logs of earlier releases have no load time.
+        load_time = F.coalesce("ingested_at", F.now())
+        rows = stamp(changes.where("after IS NOT NULL").select("after.*", "ingested_at"), load_time)
+        outdated = _placements(changes.where("change_type != 'inserted'"))
+        few = counts.inserted + counts.updated <= _GATHERED_ROWS
+        return [silver.upsert(rows, ["event_id"], _placements(changes), outdated, gather=few)]
 
     commit_once(spark, journal / "silver", rewrites)
-    counts = MergeCounts(**journal.read_record("counts.json"))
     log.info("Merged a delivery into %s: %s", silver_path, counts)
     return counts
 
@@ -139,8 +146,18 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_
 
 
 def with_change_type(silver: DataFrame, changes: DataFrame) -> DataFrame:
-    """Mark each row of a merged silver table as 'inserted', 'updated' or 'kept'."""
-    marked = silver.join(broadcast_if_small(changes.select("event_id", "change_type")), "event_id", "left")
+    """Mark each row of a merged silver table as 'inserted', 'updated' or 'kept'.
+
+    Rows that were loaded before the merge were kept by it, and are not shuffled to meet a large change log.
+    """
+    types = changes.select("event_id", "change_type")
+    if fits_broadcast(types):
+        marked = silver.join(F.broadcast(types), "event_id", "left")
+    else:
+        (merged_at,) = changes.selectExpr("min(unix_micros(ingested_at))").first()
+        earlier = F.coalesce(F.unix_micros("ingested_at") < F.lit(merged_at), F.lit(False))
+        marked = silver.where(~earlier).join(types, "event_id", "left")
+        marked = marked.unionByName(silver.where(earlier), allowMissingColumns=True)
     return marked.na.fill("kept", ["change_type"])
 
 

@@ -117,7 +117,7 @@ def _lakehouse_with_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 
 def _merge_into_copy(spark: SparkSession, data_dir: str, lake: Lakehouse) -> DataFrame:
-    incremental.silver_table(spark, lake.silver).create(load(spark, data_dir, "observations"))
+    incremental.silver_table(spark, lake.silver).create(load(spark, data_dir, "observations"), gather=False)
     delivery, rules = load(spark, data_dir, "price_reports"), load(spark, data_dir, "price_rules")
     incremental.merge_delivery(delivery, lake.silver, lake.runs, rules)
     return incremental.read_changes(spark, lake.runs)

@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.broadcast.blockSize": "256k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Rows are counted from the records of stages, and a full store drops even the newest skipped stages.
+        "spark.ui.retainedStages": "1000000",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

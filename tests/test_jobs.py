@@ -13,7 +13,7 @@ from fuelcast.errors import ConfigurationError, DataQualityError, InsufficientDa
 from fuelcast.forecasting.model import ForecasterSettings
 from fuelcast.operators.counters import QualitySummary
 from fuelcast.operators.features import gold_features
-from fuelcast.plans import queries
+from fuelcast.plans import incremental, queries
 from fuelcast.plans.daily import Lakehouse, run_daily
 from fuelcast.plans.incremental import MergeCounts, gold_table, merge_delivery, refresh_gold, silver_table
 from fuelcast.plans.jobs import build_silver, score_latest
@@ -23,6 +23,7 @@ from fuelcast.sources.bronze import replace_bronze_days, restore_landing_folders
 from fuelcast.sources.datasets import load
 from fuelcast.sources.tables import read_table, replace_table
 from tests.helpers import (
+    AS_IF_HUGE,
     Interrupted,
     assert_same_rows,
     counted_rows,
@@ -174,6 +175,23 @@ def test_a_small_delivery_shuffles_little_of_silver_and_writes_its_days_once(spa
     assert rows["written"] == touched_rows + len(delivery)
 
 
+def test_a_delivery_too_large_to_broadcast_shuffles_no_kept_row(spark, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "_GATHERED_ROWS", 0)
+    stored = [observation(f"e{number}", number % 2) for number in range(2000)]
+    stored += [observation("ahead", ingested_at=instant(40_000)), observation("unstamped", ingested_at=None)]
+    delivery = frame(spark, [report("e0", price=7.0), report("e2", price=99.0), report("new")], BRONZE)
+    silver = silver_table(spark, lake.silver)
+    with session_settings(spark, AS_IF_HUGE), counted_rows(spark) as rows:
+        silver.create(frame(spark, stored, SILVER), gather=False)
+        assert merge_delivery(delivery, lake.silver, lake.runs) == MergeCounts(inserted=1, updated=1, removed=1)
+        merged = rows_of(incremental.with_change_type(silver.read(), incremental.read_changes(spark, lake.runs)))
+    kept = [row | {"change_type": "kept"} for row in stored if row["event_id"] not in ("e0", "e2")]
+    assert_same_rows([row for row in merged if row["change_type"] == "kept"], kept)
+    changed = [(row["event_id"], row["price"], row["change_type"]) for row in merged if row["change_type"] != "kept"]
+    assert sorted(changed) == [("e0", 7.0, "updated"), ("new", 6.0, "inserted")]
+    assert rows["shuffled"] < len(stored) / 10
+
+
 def test_an_interrupted_register_refresh_is_finished_and_a_second_one_changes_nothing(spark, odd_dir, tmp_path):
     path, observations = str(tmp_path / "register"), load(spark, odd_dir, "observations")
     store_register(load(spark, odd_dir, "station_profiles"), path)
