@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from fuelcast.functions.columns import named
 from fuelcast.operators.cleaning import stamp, trim_event_id, winning_versions, with_price_problem
 from fuelcast.operators.features import along_series, daily_prices, features_of_days, gold_features, with_geohash
-from fuelcast.operators.joins import broadcast_if_small, fits_broadcast, join_on, lookup, maybe_among
+from fuelcast.operators.joins import broadcast_if_small, fits_broadcast, join_on, lookup, maybe_among, without_keys
 from fuelcast.plans.jobs import rules_or_default
 from fuelcast.schemas import GOLD, MARKET, POSITION, REPORT_COLUMNS, SERIES, SERIES_DAY, SILVER, TEXT, schema_of
 from fuelcast.sources.files import Folder
@@ -131,16 +131,17 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_
         if not gold.stored_partitions():
             return [Rewrite(gold, gold_features(silver.read()))]
         days = materialize(touched_days(read_changes(spark, journal_path)))
-        series = days.groupBy(*SERIES).agg(*named(first_touched="min(effective_date)"))
-        series = broadcast_if_small(materialize(series))
+        series = materialize(days.groupBy(*SERIES).agg(*named(first_touched="min(effective_date)")))
         observations, wanted = with_geohash(silver.read(silver.partitions_of(days))), broadcast_if_small(days)
         fresh = join_on(daily_prices(maybe_among(observations, days, SERIES_DAY)), wanted, SERIES_DAY, "left_semi")
-        history = join_on(gold.read().select(*fresh.columns), series, SERIES, "left_semi")
-        rebuilt = features_of_days(join_on(history, wanted, SERIES_DAY, "left_anti").unionByName(fresh))
+        # The few other series that pass the filter are dropped by the join with the touched ones below.
+        history = maybe_among(gold.read().select(*fresh.columns), series, SERIES)
+        rebuilt = features_of_days(without_keys(history, days, SERIES_DAY).unionByName(fresh))
         rebuilt = rebuilt.withColumn("next_date", F.lead("effective_date").over(along_series()))
-        affected = join_on(rebuilt, series, SERIES).where("next_date IS NULL OR next_date >= first_touched")
-        rows = materialize(affected.select(*GOLD.names))
-        return [gold.upsert(rows, SERIES_DAY, replaced=rows.select(*SERIES_DAY).unionByName(days))]
+        affected = join_on(rebuilt, broadcast_if_small(series), SERIES)
+        rows = materialize(affected.where("next_date IS NULL OR next_date >= first_touched").select(*GOLD.names))
+        replaced = rows.select(*SERIES_DAY).unionByName(days)
+        return [gold.upsert(rows, SERIES_DAY, replaced, gather=rows.count() <= _GATHERED_ROWS)]
 
     commit_once(spark, f"{journal_path}/gold", rewrites)
 

@@ -93,7 +93,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold, merge the raw delivery into silver and refresh gold; return it with touched series marked."""
     lake = _new_lakehouse(spark)
     gold = incremental.gold_table(spark, lake.gold)
-    gold.create(gold_features(load(spark, data_dir, "observations")))
+    gold.create(gold_features(load(spark, data_dir, "observations")), gather=False)
     changes = _merge_into_copy(spark, data_dir, lake)
     incremental.refresh_gold(spark, lake.silver, lake.gold, lake.runs)
     return incremental.with_series_touched(gold.read(), changes)

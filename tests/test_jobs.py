@@ -192,6 +192,20 @@ def test_a_delivery_too_large_to_broadcast_shuffles_no_kept_row(spark, lake, mon
     assert rows["shuffled"] < len(stored) / 10
 
 
+def test_a_refresh_too_large_to_broadcast_shuffles_no_untouched_series(spark, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "_GATHERED_ROWS", 0)
+    stored = [observation(f"e{number}", number % 4, brand=f"B{number // 4}") for number in range(2000)]
+    silver, gold = silver_table(spark, lake.silver), gold_table(spark, lake.gold)
+    silver.create(frame(spark, stored, SILVER))
+    gold.create(gold_features(silver.read()), gather=False)
+    removal = report("e6", price=99.0, collected_at=instant(9).isoformat())
+    merge_delivery(frame(spark, [report("e0", brand=None), removal], BRONZE), lake.silver, lake.runs)
+    with session_settings(spark, AS_IF_HUGE), counted_rows(spark) as rows:
+        refresh_gold(spark, lake.silver, lake.gold, lake.runs)
+    assert_same_rows(rows_of(gold.read()), rows_of(gold_features(silver.read())))
+    assert rows["shuffled"] < len(stored) / 10
+
+
 def test_an_interrupted_register_refresh_is_finished_and_a_second_one_changes_nothing(spark, odd_dir, tmp_path):
     path, observations = str(tmp_path / "register"), load(spark, odd_dir, "observations")
     store_register(load(spark, odd_dir, "station_profiles"), path)
