@@ -1,5 +1,6 @@
 """The sparse fit gives the trees of Spark ML's dense one, at a cost that does not follow the categories."""
 
+import gc
 import random
 from dataclasses import replace
 
@@ -62,3 +63,22 @@ def test_tasks_blocks_and_checkpoints_do_not_change_the_trees(spark, train, monk
         spread = fit_forecaster(train, ROWS, settings, plain.encoding)
     one, other = predictions(train, plain, spread)
     assert one == other
+
+
+def test_a_pass_ships_no_query_plan_and_its_worker_does_not_sweep_its_imports(train, monkeypatch):
+    summed, task_sums, lineages = boosting._summed, boosting.task_sums, []
+
+    def watched(blocks, level):
+        lineages.append(blocks.toDebugString())
+        return summed(blocks, level)
+
+    def in_worker(blocks, level):
+        sums = task_sums(blocks, level)
+        if gc.get_freeze_count() < 10_000:
+            raise RuntimeError("The worker's imports are not frozen.")
+        return sums
+
+    monkeypatch.setattr(boosting, "_summed", watched)
+    monkeypatch.setattr(boosting, "task_sums", in_worker)
+    fit_forecaster(train, ROWS, ForecasterSettings(trees=2, max_depth=2))
+    assert len(lineages) == 4 and not any(b"ShuffledRowRDD" in lineage for lineage in lineages[1:])
