@@ -82,3 +82,16 @@ def test_a_pass_ships_no_query_plan_and_its_worker_does_not_sweep_its_imports(tr
     monkeypatch.setattr(boosting, "task_sums", in_worker)
     fit_forecaster(train, ROWS, ForecasterSettings(trees=2, max_depth=2))
     assert len(lineages) == 4 and not any(b"ShuffledRowRDD" in lineage for lineage in lineages[1:])
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_binned(train, monkeypatch):
+    summed, binned_rows = boosting._summed, []
+
+    def watched(blocks, level):
+        sums = summed(blocks, level)
+        binned_rows.append(sums.by_bin[0, :, 0].sum())
+        return sums
+
+    monkeypatch.setattr(boosting, "_summed", watched)
+    fit_forecaster(train, ROWS, replace(NOTHING_DRAWN, trees=1))
+    assert len(binned_rows) == 4 and binned_rows[0] == ROWS and max(binned_rows[1:]) <= ROWS / 2
