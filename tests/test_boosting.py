@@ -3,6 +3,7 @@
 import gc
 import random
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from fuelcast.forecasting import boosting
 from fuelcast.forecasting.encoding import INPUT_VECTOR
 from fuelcast.forecasting.model import PREDICTION, Forecaster, ForecasterSettings, fit_forecaster, predict
+from fuelcast.forecasting.registry import ModelRegistry
+from fuelcast.forecasting.split import split_by_time
+from fuelcast.forecasting.training import evaluate, tune
 from fuelcast.schemas import GOLD, LABEL, NUMBER_FEATURES
 from tests.helpers import day, frame, rows_of, session_settings
 
@@ -95,3 +99,13 @@ def test_below_the_root_at_most_half_of_the_rows_are_binned(train, monkeypatch):
     monkeypatch.setattr(boosting, "_summed", watched)
     fit_forecaster(train, ROWS, replace(NOTHING_DRAWN, trees=1))
     assert len(binned_rows) == 4 and binned_rows[0] == ROWS and max(binned_rows[1:]) <= ROWS / 2
+
+
+def test_tuning_bins_the_rows_once_and_gives_the_errors_of_separate_fits(spark, train, tmp_path):
+    settings, split = ForecasterSettings(trees=3, max_depth=2), split_by_time(train)
+    with mock.patch.object(boosting, "_blocks", wraps=boosting._blocks) as blocks:
+        tried = tune(train, ModelRegistry(spark, str(tmp_path)), settings, depths=[2]).collect()
+    assert blocks.call_count == 1 and len(tried) == 2
+    for candidate in tried:
+        alone = fit_forecaster(split.train, split.train_rows, replace(settings, learning_rate=candidate.learning_rate))
+        assert candidate.rmse == pytest.approx(evaluate(alone, split.validation)["rmse"], abs=1e-12)
