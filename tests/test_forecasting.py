@@ -122,6 +122,19 @@ def test_fills_and_indicators(spark):
     assert [[*vector[2:4], vector[8]] for vector in vectors] == [[1, 0, 2.5], [0, 1, 1], [0, 0, 1]]
 
 
+@pytest.mark.parametrize("size", [200_000, 200_001])
+def test_exact_medians_are_found_without_shuffling_the_values(spark, size):
+    formulas = ["5 + sin(id)", "-3 + cos(id)", "1 + id % 1000 * 1e-12", "id % 2 * 9", "0", "id % 7 - 3"]
+    formulas += ["if(id % 3 = 0, NULL, 2 + sin(id))", "if(id % 5 = 0, double('inf'), 7 + cos(id))"]
+    numbers = [f"double({formula}) AS {name}" for formula, name in zip(formulas, NUMBER_FEATURES, strict=True)]
+    train = spark.range(0, size, 1, 2).selectExpr(*(f"'x' AS {name}" for name in SERIES), *numbers)
+    with counted_rows(spark) as rows:
+        fills = Encoding.learn(train).fills
+    values = train.toArrow().to_pandas()
+    assert [fills[name] for name in NUMBER_FEATURES] == [values[name].median() for name in NUMBER_FEATURES]
+    assert rows["shuffled"] < size / 5
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
 def test_the_full_input_vector_is_the_encoded_row(spark, odd_dir, settings):
     expected = []
