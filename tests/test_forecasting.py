@@ -1,6 +1,7 @@
 """Models are judged on held-out rows, by saving and loading, and by what must not influence them."""
 
 import math
+import threading
 from datetime import timedelta
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from fuelcast.errors import ConfigurationError, InsufficientDataError
-from fuelcast.forecasting import outlook, queries, steps
+from fuelcast.forecasting import outlook, queries, steps, training
 from fuelcast.forecasting.encoding import INPUT_VECTOR, SLOT_COLUMNS, Encoding
 from fuelcast.forecasting.explanation import explain_forecasts, permutation_importance
 from fuelcast.forecasting.inputs import gold_of
@@ -311,6 +312,18 @@ def test_only_a_better_version_replaces_the_one_in_production(spark, tiny_dir):
     assert [row.final_stage for row in decisions] == ["Production" if n == reigning else "Archived" for n in (1, 2, 3)]
 
 
+def test_replayed_retrainings_are_fitted_side_by_side_and_numbered_by_date(spark, tiny_dir, monkeypatch):
+    all_three = threading.Barrier(3, timeout=120)
+
+    def fit_together(*args):
+        all_three.wait()
+        return fit_forecaster(*args)
+
+    monkeypatch.setattr(training, "fit_forecaster", fit_together)
+    decisions = queries.retrain_and_promote(spark, tiny_dir, ForecasterSettings(trees=1, max_depth=1))
+    assert [row.version for row in decisions.orderBy("as_of_date").collect()] == [1, 2, 3]
+
+
 def test_the_forecaster_relies_most_on_recent_prices(spark, data_dir, run):
     ranked = table(queries.feature_importance(spark, data_dir, FEW_TREES)).sort_values("importance_rank")
     assert sorted(ranked.feature) == sorted(FEATURES) and list(ranked.importance_rank) == list(range(1, 13))
