@@ -10,13 +10,14 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from fuelcast.forecasting import boosting
-from fuelcast.forecasting.encoding import INPUT_VECTOR
+from fuelcast.forecasting.encoding import INPUT_VECTOR, Encoding
 from fuelcast.forecasting.model import PREDICTION, Forecaster, ForecasterSettings, fit_forecaster, predict
 from fuelcast.forecasting.registry import ModelRegistry
 from fuelcast.forecasting.split import split_by_time
 from fuelcast.forecasting.training import evaluate, tune
 from fuelcast.schemas import GOLD, LABEL, NUMBER_FEATURES
-from tests.helpers import day, frame, rows_of, session_settings
+from fuelcast.sources.tables import store
+from tests.helpers import counted_rows, day, frame, rows_of, session_settings
 
 NOTHING_DRAWN = ForecasterSettings(trees=4, max_depth=4, row_share=1.0, feature_share=1.0)
 ROWS = 1500
@@ -109,3 +110,11 @@ def test_tuning_bins_the_rows_once_and_gives_the_errors_of_separate_fits(spark,
     for candidate in tried:
         alone = fit_forecaster(split.train, split.train_rows, replace(settings, learning_rate=candidate.learning_rate))
         assert candidate.rmse == pytest.approx(evaluate(alone, split.validation)["rmse"], abs=1e-12)
+
+
+def test_a_fit_measures_its_numbers_and_labels_in_one_scan_and_bins_them_in_another(spark, train, tmp_path):
+    stored = store(train, str(tmp_path))
+    encoding = Encoding.learn(stored)
+    with counted_rows(spark) as rows:
+        fit_forecaster(stored, ROWS, ForecasterSettings(trees=1, max_depth=1), encoding)
+    assert rows["read"] // ROWS == 2
