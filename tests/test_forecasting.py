@@ -36,6 +36,7 @@ from tests.helpers import (
     defined_rows,
     frame,
     observation,
+    physical_plan,
     project,
     rows_of,
     session_settings,
@@ -341,6 +342,11 @@ def test_shuffling_mixes_all_rows_and_leaves_other_features_alone(run, exact_gol
     assert set(errors.values()) == {0.0}
 
 
+def test_shuffled_copies_are_scored_without_building_arrays_row_by_row(run):
+    plan = physical_plan(permutation_importance(run.pipeline, run.split.validation, run.split.validation_rows))
+    assert "ArrowEvalPython" in plan and "lambdafunction" not in plan and "array_repeat" not in plan
+
+
 def test_contributions_add_up_to_the_forecast(spark, data_dir, exact_gold):
     parts = table(queries.forecast_explanations(spark, data_dir, FEW_TREES))
     totals = parts.groupby([*KEY, "base_value", "predicted_price_next_day"], dropna=False, as_index=False)
