@@ -39,16 +39,16 @@ class Ledger:
         """The state of the keys that occur in ``wanted``, and perhaps of a few others."""
         return self._settled(self._table.find(wanted)) if self._loads() else self.read()
 
-    def add(self, rows: DataFrame) -> Rewrite:
-        """Plan to add partial results."""
+    def add(self, rows: DataFrame, combined: bool = False) -> Rewrite:
+        """Plan to add partial results, which may already be ``combined`` among themselves."""
         loads = self._loads()
         folder = Folder(self._table.spark, self._table.path)
         sizes = [folder.size(f"load={load}") for load in loads]
         first = next((at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), len(loads))
         number = F.lit(int(loads[-1]) + 1 if loads else 0)
         parts = rows.select(*self._columns).withColumn("load", number).union(self._table.read(loads[first:]))
-        combined = self._combine(parts).select(*self._columns).withColumn("load", number)
-        return Rewrite(self._table, combined, supersedes=loads[first:])
+        load = parts if combined and not loads[first:] else self._combine(parts)
+        return Rewrite(self._table, load.select(*self._columns).withColumn("load", number), supersedes=loads[first:])
 
     def _loads(self) -> list[str]:
         return sorted(self._table.stored_partitions(), key=int)

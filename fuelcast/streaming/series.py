@@ -111,7 +111,8 @@ class LiveForecasts:
 
     Features reach back a fixed number of reported days, so only those are kept in ``recent_days``, with one
     total per station. A day that has dropped out can never return, as days are only ever added. A micro-batch
-    looks up and scores only its own series, and adds only its own totals and forecasts.
+    looks up and scores only its own series, and adds only its own totals and forecasts. Days that it pushes out
+    itself, as a backlog does, are left behind before its reports are shuffled.
     """
 
     def __init__(self, spark: SparkSession, job: StreamJob, model_uri: str) -> None:
@@ -130,22 +131,38 @@ class LiveForecasts:
         return self.forecasts.read()
 
     def _plan(self, arrived: DataFrame) -> list[Rewrite]:
-        added = materialize(self._totals(arrived))
+        added = materialize(self._recent_totals(arrived))
         known = self.recent_days.find(added).union(added).groupBy(*SERIES_DAY)
         # The spread within a day is no input of the model.
         day = {"avg_price": "sum(price_sum) / sum(reports)", "station_price_stddev": "0D"}
         gold = features_of_days(known.agg(*named(**day, stations_count="count(DISTINCT station_id)")))
         latest = with_forecast(gold.where("target_next_day_price IS NULL"), self.model)
-        return [self.recent_days.add(added), self.forecasts.add(latest)]
-
-    @staticmethod
-    def _totals(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*SERIES_DAY, "station_id").agg(*named(reports="sum(reports)", price_sum="sum(price_sum)"))
+        return [self.recent_days.add(added, combined=True), self.forecasts.add(latest)]
 
     def _recent_totals(self, parts: DataFrame) -> DataFrame:
-        age = F.row_number().over(per_series().orderBy(F.desc("effective_date")))
-        days = parts.select(*SERIES_DAY).distinct().withColumn("age", age).where(F.col("age") <= LONGEST_FRAME)
-        return join_on(self._totals(parts), days, SERIES_DAY, "left_semi")
+        starts = materialize(self._frame_starts(parts))
+        recent = lookup(parts, starts, SERIES).where("frame_start IS NULL OR effective_date >= frame_start")
+        return recent.groupBy(*SERIES_DAY, "station_id").agg(*named(reports="sum(reports)", price_sum="sum(price_sum)"))
+
+    @staticmethod
+    def _frame_starts(parts: DataFrame) -> DataFrame:
+        """The first day that the features of a series' latest day reach, if it has enough days to fill their frame.
+
+        Reported days are gathered as bits, 64 to a word, so that only a few rows per series are shuffled.
+        """
+        day = "unix_date(effective_date)"
+        words = (
+            parts.where("effective_date IS NOT NULL")
+            .groupBy(*SERIES, *named(first_day=f"{day} & -64"))
+            .agg(*named(reported=f"bit_or(shiftleft(1L, {day} & 63))"))
+        )
+        days_since = F.sum(F.bit_count("reported")).over(per_series().orderBy(F.desc("first_day")))
+        bits = "filter(sequence(0, 63), bit -> bit_get(reported, bit) = 1)"
+        return (
+            words.withColumn("surplus", days_since - LONGEST_FRAME)
+            .where("surplus >= 0 AND surplus < bit_count(reported)")
+            .select(*SERIES, *named(frame_start=f"date_from_unix_date(first_day + get({bits}, int(surplus)))"))
+        )
 
     @staticmethod
     def _newest(forecasts: DataFrame) -> DataFrame:
