@@ -13,7 +13,7 @@ from fuelcast.forecasting.split import TRAINING_COLUMNS, TimeSplit
 from fuelcast.functions.columns import named
 from fuelcast.operators.calendar import latest_snapshot
 from fuelcast.operators.joins import lookup
-from fuelcast.operators.quantiles import quantile, ranked_values
+from fuelcast.operators.quantiles import group_quantiles
 from fuelcast.schemas import LABEL, MARKET, PREDICTIONS, SERIES_DAY
 from fuelcast.sources.tables import store
 from fuelcast.workspace import materialize
@@ -64,15 +64,11 @@ def forecasts_with_ranges(split: TimeSplit, pipeline: Transformer, coverage: flo
     scored = materialize(scored.select(*SERIES_DAY, "row_role", LABEL, PREDICTION))
 
     errors = scored.where("row_role = 'calibration'").selectExpr(*MARKET, f"abs({PREDICTION} - {LABEL}) AS error")
-    margins = (
-        ranked_values(errors, MARKET, "error")
-        .groupBy(*MARKET)
-        .agg(*named(errors="sum(copies)", margin=quantile("error", coverage)))
-    )
+    margins = group_quantiles(errors, MARKET, "error", coverage).withColumnRenamed("quantile", "margin")
     return lookup(scored, materialize(margins), MARKET).select(
         *SERIES_DAY,
         "row_role",
-        *named(calibration_rows="coalesce(errors, 0)"),
+        *named(calibration_rows="coalesce(group_rows, 0)"),
         LABEL,
         PREDICTION,
         *named(lower_price=f"{PREDICTION} - margin", upper_price=f"{PREDICTION} + margin"),
