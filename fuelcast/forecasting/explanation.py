@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.forecasting.model import PREDICTION, predict
 from fuelcast.functions.columns import named
+from fuelcast.functions.literals import sql_literal
 from fuelcast.functions.metrics import rmse
 from fuelcast.operators.skew import task_count
 from fuelcast.schemas import FEATURES, LABEL, SERIES_DAY
@@ -59,37 +60,39 @@ def explain_forecasts(pipeline: Transformer, rows: DataFrame, orders: int = 4, s
     Kononenko, 2014). The contributions add up exactly. One row per forecast and feature.
     """
     credits = _shapley_credits(orders, seed)
-    everything = 2 ** len(FEATURES) - 1
-    masked = {name: f"if(bit_get(revealed, {i}) = 1, {name}, NULL)" for i, name in enumerate(FEATURES)}
+    own = {f"own_{name}": name for name in ("effective_date", *FEATURES)}
+    masked = {name: f"if(bit_get(revealed, {i}) = 1, own_{name}, NULL)" for i, name in enumerate(FEATURES)}
     masks = sorted({mask for by_mask in credits for mask in by_mask})
+    # There are dozens of copies per row, so each carries only plain columns and finds its weights by position.
     copies = (
-        rows.repartition(task_count(rows.sparkSession), *SERIES_DAY)
-        .withColumn("revealed", F.explode(F.lit(masks)))
-        .select(F.struct("effective_date", *FEATURES).alias("subject"), "revealed", *named(**masked))
+        rows.select(*named(**own))
+        .repartition(task_count(rows.sparkSession), *(f"own_{key}" for key in SERIES_DAY))
+        .select(*own, F.posexplode(F.lit(masks)).alias("copy", "revealed"))
+        .select(*own, "copy", *named(**masked))
     )
 
     parts = []
     for name, by_mask in zip(FEATURES, credits):
-        credit = " ".join(f"WHEN {mask} THEN {weight!r}D" for mask, weight in by_mask.items())
+        credit = ", ".join(sql_literal(by_mask.get(mask)) for mask in masks)
         parts.append(
             f"""named_struct(
                 'feature', '{name}',
-                'feature_value', string(subject.{name}),
-                'contribution', sum({PREDICTION} * CASE revealed {credit} END))"""
+                'feature_value', string(own_{name}),
+                'contribution', sum({PREDICTION} * array({credit})[copy]))"""
         )
     return (
         predict(pipeline, copies)
-        .groupBy("subject")
+        .groupBy(*own)
         .agg(
             *named(
-                predicted_price_next_day=f"max({PREDICTION}) FILTER (WHERE revealed = {everything})",
-                base_value=f"max({PREDICTION}) FILTER (WHERE revealed = 0)",
+                predicted_price_next_day=f"max({PREDICTION}) FILTER (WHERE copy = {len(masks) - 1})",
+                base_value=f"max({PREDICTION}) FILTER (WHERE copy = 0)",
                 parts=f"array({', '.join(parts)})",
             )
         )
         .selectExpr(
-            *(f"subject.{key}" for key in SERIES_DAY),
-            "date_add(subject.effective_date, 1) AS prediction_for_date",
+            *(f"own_{key} AS {key}" for key in SERIES_DAY),
+            "date_add(own_effective_date, 1) AS prediction_for_date",
             "predicted_price_next_day",
             "base_value",
             "inline(parts)",
