@@ -118,17 +118,22 @@ def touched_days(changes: DataFrame) -> DataFrame:
     return with_geohash(_placements(changes)).select(*SERIES_DAY).distinct()
 
 
-def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_path: str) -> None:
+def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_path: str) -> DataFrame | None:
     """Bring gold up to date with the merge recorded in ``journal_path``.
 
     Only the touched days are aggregated from silver again. The other days of a touched series come from
     gold itself, and its rows are replaced from the one before the first touched day onwards.
     A gold table that does not exist yet is built whole.
+
+    Returns the touched series if this call had to work them out, for ``with_series_touched`` to use.
     """
     silver, gold = silver_table(spark, silver_path), gold_table(spark, gold_path)
+    series = None
 
     def rewrites() -> list[Rewrite]:
-        if not gold.stored_partitions():
+        nonlocal series
+        stored_dates = gold.stored_partitions()
+        if not stored_dates:
             return [Rewrite(gold, gold_features(silver.read()))]
         days = materialize(touched_days(read_changes(spark, journal_path)))
         series = materialize(days.groupBy(*SERIES).agg(*named(first_touched="min(effective_date)")))
@@ -136,14 +141,19 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_
         fresh = join_on(daily_prices(maybe_among(observations, days, SERIES_DAY)), wanted, SERIES_DAY, "left_semi")
         # The few other series that pass the filter are dropped by the join with the touched ones below.
         history = maybe_among(gold.read().select(*fresh.columns), series, SERIES)
-        rebuilt = features_of_days(without_keys(history, days, SERIES_DAY).unionByName(fresh))
+        restated = days.where(F.col("effective_date").cast("string").isin(sorted(stored_dates)))
+        rebuilt = features_of_days(_replace_days(history, restated, fresh))
         rebuilt = rebuilt.withColumn("next_date", F.lead("effective_date").over(along_series()))
         affected = join_on(rebuilt, broadcast_if_small(series), SERIES)
         rows = materialize(affected.where("next_date IS NULL OR next_date >= first_touched").select(*GOLD.names))
         replaced = rows.select(*SERIES_DAY).unionByName(days)
-        return [gold.upsert(rows, SERIES_DAY, replaced, gather=rows.count() <= _GATHERED_ROWS)]
+        # What is replaced has no gaps, so one row per series says which stored rows go.
+        dates = rows.select(*SERIES_DAY).unionByName(series.withColumnRenamed("first_touched", "effective_date"))
+        starts = materialize(dates.groupBy(*SERIES).agg(*named(effective_date="min(effective_date)")))
+        return [gold.upsert(rows, SERIES, replaced, starts, gather=rows.count() <= _GATHERED_ROWS, onwards=True)]
 
     commit_once(spark, f"{journal_path}/gold", rewrites)
+    return None if series is None else series.select(*SERIES)
 
 
 def with_change_type(silver: DataFrame, changes: DataFrame) -> DataFrame:
@@ -162,13 +172,25 @@ def with_change_type(silver: DataFrame, changes: DataFrame) -> DataFrame:
     return marked.na.fill("kept", ["change_type"])
 
 
-def with_series_touched(gold: DataFrame, changes: DataFrame) -> DataFrame:
-    """Mark the rows of a refreshed gold table whose series the merge touched."""
-    series = with_geohash(_placements(changes)).select(*SERIES).distinct()
-    marked = lookup(gold, materialize(series.withColumn("series_touched", F.lit(True))), SERIES)
+def with_series_touched(gold: DataFrame, changes: DataFrame, series: DataFrame | None = None) -> DataFrame:
+    """Mark the rows of a refreshed gold table whose series the merge touched.
+
+    Given the ``series`` that ``refresh_gold`` returned, it does not read the change log again.
+    """
+    if series is None:
+        series = materialize(with_geohash(_placements(changes)).select(*SERIES).distinct())
+    marked = lookup(gold, series.withColumn("series_touched", F.lit(True)), SERIES)
     return marked.na.fill(False, ["series_touched"])
 
 
+def _replace_days(history: DataFrame, days: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The daily prices of ``history`` without the given ``days``, and the ``fresh`` ones."""
+    prices = history.withColumn("stored", F.lit(True)).unionByName(fresh.withColumn("stored", F.lit(False)))
+    outdated = days.withColumn("stored", F.lit(True))
+    # Grouped in the order of the series' windows, which then need no shuffle or sort of their own.
+    return without_keys(prices, outdated, [*SERIES_DAY, "stored"], grouped_by=SERIES[::-1]).drop("stored")
+
+
 def _placements(changes: DataFrame) -> DataFrame:
     """Where each changed event was and where it is now: one row or two."""
     now = ", ".join(f"after.{name}" for name in _PLACEMENT)

@@ -95,8 +95,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = incremental.gold_table(spark, lake.gold)
     gold.create(gold_features(load(spark, data_dir, "observations")), gather=False)
     changes = _merge_into_copy(spark, data_dir, lake)
-    incremental.refresh_gold(spark, lake.silver, lake.gold, lake.runs)
-    return incremental.with_series_touched(gold.read(), changes)
+    series = incremental.refresh_gold(spark, lake.silver, lake.gold, lake.runs)
+    return incremental.with_series_touched(gold.read(), changes, series)
 
 
 def refresh_station_register(spark: SparkSession, data_dir: str) -> DataFrame:
