@@ -5,13 +5,14 @@ has a journal folder of its own; running a step again with that folder finishes
 """
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fuelcast.functions.columns import named
+from fuelcast.functions.literals import literal_table
 from fuelcast.operators.cleaning import stamp, trim_event_id, winning_versions, with_price_problem
 from fuelcast.operators.features import along_series, daily_prices, features_of_days, gold_features, with_geohash
 from fuelcast.operators.joins import broadcast_if_small, fits_broadcast, join_on, lookup, maybe_among, without_keys
@@ -91,12 +92,12 @@ def merge_delivery(
     """Merge raw reports into the stored silver table, so that corrections and late reports take effect."""
     spark = delivery.sparkSession
     silver, journal = silver_table(spark, silver_path), Folder(spark, journal_path)
+    changed_days = None
     # The changes are fixed before the table is touched; they cannot be worked out again afterwards.
     if journal.read_record("counts.json") is None:
         planned = plan_changes(silver.read(), delivery, rules_or_default(spark, rules))
-        planned.write.parquet(journal / "changes", "overwrite", compression=COMPRESSION)
-        by_type = read_changes(spark, journal_path).groupBy("change_type").count()
-        journal.write_record("counts.json", asdict(MergeCounts(**dict(by_type.collect()))))
+        tally, changed_days = _write_changes(planned, journal / "changes")
+        journal.write_record("counts.json", asdict(tally))
     counts = MergeCounts(**journal.read_record("counts.json"))
 
     def rewrites() -> list[Rewrite]:
@@ -104,9 +105,11 @@ def merge_delivery(
         # The change logs of earlier releases have no load time.
         load_time = F.coalesce("ingested_at", F.now())
         rows = stamp(changes.where("after IS NOT NULL").select("after.*", "ingested_at"), load_time)
-        outdated = _placements(changes.where("change_type != 'inserted'"))
+        outdated = _placements(changes.where("change_type != 'inserted'")).select("event_id", "effective_date")
+        # Only a resumed merge has to read the days back from the log.
+        replaced = _placements(changes) if changed_days is None else changed_days
         few = counts.inserted + counts.updated <= _GATHERED_ROWS
-        return [silver.upsert(rows, ["event_id"], _placements(changes), outdated, gather=few)]
+        return [silver.upsert(rows, ["event_id"], replaced, materialize(outdated), gather=few)]
 
     commit_once(spark, journal / "silver", rewrites)
     log.info("Merged a delivery into %s: %s", silver_path, counts)
@@ -159,17 +162,21 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, journal_
 def with_change_type(silver: DataFrame, changes: DataFrame) -> DataFrame:
     """Mark each row of a merged silver table as 'inserted', 'updated' or 'kept'.
 
-    Rows that were loaded before the merge were kept by it, and are not shuffled to meet a large change log.
+    A merge stamps all rows that it writes with one load time, so its inserts need not be looked up. If even the
+    other changes are too many to broadcast, rows that were loaded before the merge are not shuffled to meet them.
     """
-    types = changes.select("event_id", "change_type")
+    loaded_at = F.unix_micros("ingested_at")
+    (merged_at,) = changes.select(loaded_at).first() or (None,)
+    revisions = changes if merged_at is None else changes.where("change_type != 'inserted'")
+    types = materialize(revisions.select("event_id", "change_type"))
     if fits_broadcast(types):
         marked = silver.join(F.broadcast(types), "event_id", "left")
     else:
-        (merged_at,) = changes.selectExpr("min(unix_micros(ingested_at))").first()
-        earlier = F.coalesce(F.unix_micros("ingested_at") < F.lit(merged_at), F.lit(False))
+        earlier = F.coalesce(loaded_at < F.lit(merged_at), F.lit(False))
         marked = silver.where(~earlier).join(types, "event_id", "left")
         marked = marked.unionByName(silver.where(earlier), allowMissingColumns=True)
-    return marked.na.fill("kept", ["change_type"])
+    unrevised = F.when(loaded_at == F.lit(merged_at), "inserted").otherwise("kept")
+    return marked.withColumn("change_type", F.coalesce("change_type", unrevised))
 
 
 def with_series_touched(gold: DataFrame, changes: DataFrame, series: DataFrame | None = None) -> DataFrame:
@@ -183,6 +190,17 @@ def with_series_touched(gold: DataFrame, changes: DataFrame, series: DataFrame |
     return marked.na.fill(False, ["series_touched"])
 
 
+def _write_changes(changes: DataFrame, path: str) -> tuple[MergeCounts, DataFrame]:
+    """Store a change log. Its counts and the days that it changes are taken down while it is written."""
+    summary, kinds = Observation(), [field.name for field in fields(MergeCounts)]
+    counts = {kind: f"count_if(change_type = '{kind}')" for kind in kinds}
+    days = "array_union(collect_set(string(before.effective_date)), collect_set(string(after.effective_date)))"
+    changes.observe(summary, *named(**counts, days=days)).write.parquet(path, "overwrite", compression=COMPRESSION)
+    seen = summary.get
+    dates = literal_table(changes.sparkSession, [[day] for day in seen["days"]], StructType([SILVER["effective_date"]]))
+    return MergeCounts(**{kind: seen[kind] for kind in kinds}), dates
+
+
 def _replace_days(history: DataFrame, days: DataFrame, fresh: DataFrame) -> DataFrame:
     """The daily prices of ``history`` without the given ``days``, and the ``fresh`` ones."""
     prices = history.withColumn("stored", F.lit(True)).unionByName(fresh.withColumn("stored", F.lit(False)))
