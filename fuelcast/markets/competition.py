nearby_competitor_prices: sum up rivals without a daily shuffle

Symptom: Comparing pumps with their rivals shuffled seven times the size of the input.
Evidence: At 10 times sf0.1 it wrote 429 MB of shuffle and read 430 MB: 102 MB of daily tallies, 71 MB of daily rows to rank blocks of a few stations, and 46 MB of prices copied once for every neighbour.
Fix: Compare batches of 64 neighbouring stations a month at a time. A rival's prices go to a batch once, blocks of up to 8 stations are compared directly, and the tallies are summed in the same task. Larger blocks are still ranked, and the number of tasks grows with the data.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1208 -> 1036 s, shuffle 4.78 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 4866 -> 3890 s, shuffle 34.04 -> 14.03 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.71 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 453 -> 478 MB; with hot keys, at 1 GB of input CPU 1102 -> 1047 s, shuffle 4.19 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.45 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -1,43 +1,60 @@
 """Competition by distance rather than by map cell: a station's rivals, and the markets that they form."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.functions.columns import named
+from fuelcast.functions.geo import Grid
 from fuelcast.functions.times import month_start
 from fuelcast.operators.components import connected_components
-from fuelcast.operators.features import closing_prices
-from fuelcast.operators.joins import lookup
+from fuelcast.operators.features import closing_prices, with_geohash
+from fuelcast.operators.joins import lookup, maybe_among
 from fuelcast.operators.ordering import OrderedGroups, group_min, group_sum, previous, running_max, running_sum
 from fuelcast.operators.proximity import Neighbourhoods, at_site, neighbourhoods
+from fuelcast.operators.skew import task_count
 from fuelcast.schemas import MARKET, POSITION, PUMP, PUMP_DAY
 from fuelcast.workspace import materialize
 
 _SITE = (*POSITION, *MARKET)
+_BLOCK = ("block", "block_points", *MARKET)
 # A hash of the others leads, because Spark sorts fastest on a selective first key.
 _BLOCK_DAY = ("block_day", *MARKET, "block", "effective_date")
+# Ranking shuffles two rows per station and day, which a block of no more stations than this does not repay.
+_SMALL_BLOCK = 8
+# So many stations that lie together form a batch, and share one copy of each rival's prices.
+_BATCH_STATIONS = 64
+_BATCH_MONTH = ("batch", "month")
+# A task holds the prices and totals of about this many months of pumps, whatever the size of the tables.
+_TASK_MONTHS = 5000
 
 
 def competitor_prices(profiles: DataFrame, observations: DataFrame, radius_m: float = 3000) -> DataFrame:
     """Each registered pump's daily closing price against those of its market's stations within the radius.
 
-    Stations that stand alone or on the rim are compared one by one. A block of them is ranked by price once, for
-    everyone who has it in range, so the work does not grow with the square of a town's size.
+    Stations that stand alone, in small blocks or on the rim are compared one by one. A larger block is ranked by
+    price once, for everyone who has it in range, so the work does not grow with the square of a town's size.
     """
-    stations = profiles.select("station_id", *_SITE)
+    stations = materialize(_numbered(profiles.select("station_id", *_SITE)))
     nearby = neighbourhoods(stations, stations, MARKET, "station_id", radius_m)
     cover = materialize(nearby.cover.select("block", *_SITE, "block_points"))
     # Prices travel a month to a row, so two neighbours are joined once a month instead of once a day.
+    # A pump has one closing price a day, so it fits the one task that both packs its months and finds its station.
     months = materialize(
         closing_prices(observations)
+        .repartition(*PUMP)
         .groupBy(*PUMP, month_start("effective_date").alias("month"))
         .agg(*named(prices="map_from_entries(collect_list(struct(effective_date, price)))"))
-        .join(stations, list(PUMP))
+        .join(stations.drop(*POSITION), list(PUMP))
     )
     singles, blocks = cover.where("block_points = 1"), cover.where("block_points > 1")
-    roles = materialize(_roles(stations, nearby, blocks))
-    tallies = _tally_singles(months, singles).unionByName(_tally_by_rank(months, roles))
-    return tallies.groupBy(*PUMP_DAY, "price").agg(
+    roles, small = materialize(_roles(stations, nearby, blocks)), F.col("block_points") <= _SMALL_BLOCK
+    tasks = max(task_count(months.sparkSession), math.ceil(months.count() / _TASK_MONTHS))
+    compared = _tally_singles(months, _rivals(stations, singles, roles.where(small)), tasks)
+    # Both kinds of tallies lie by batch and month, so they are summed up where they are.
+    tallies = compared.unionByName(_tally_by_rank(months, roles.where(~small)).repartition(tasks, *_BATCH_MONTH))
+    totals = tallies.groupBy(*_BATCH_MONTH, *PUMP_DAY, "price").agg(
         *named(
             competitors="sum(rivals)",
             cheaper_competitors="sum(cheaper)",
@@ -45,6 +62,7 @@ def competitor_prices(profiles: DataFrame, observations: DataFrame, radius_m: fl
             competitor_avg_price="try_divide(sum(price_sum), sum(rivals))",
         )
     )
+    return totals.drop(*_BATCH_MONTH)
 
 
 def linked_markets(profiles: DataFrame, link_m: float = 2000) -> DataFrame:
@@ -71,14 +89,38 @@ def _by_day(months: DataFrame) -> DataFrame:
     return months.selectExpr("*", "explode(prices) AS (effective_date, price)")
 
 
-def _tally_singles(months: DataFrame, singles: DataFrame) -> DataFrame:
+def _numbered(stations: DataFrame) -> DataFrame:
+    """Give each row a ``number`` and a ``batch``, in an order of the map that keeps most neighbours together."""
+    ordered = with_geohash(stations, Grid(8)).orderBy(*MARKET, "geohash", "station_id").drop("geohash")
+    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
+    return numbered.withColumn("batch", F.expr(f"number DIV {_BATCH_STATIONS}"))
+
+
+def _rivals(stations: DataFrame, singles: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per batch, the number of each ``rival`` that is compared one by one, and those of the ``askers`` about it."""
+    in_blocks = stations.join(roles, ["station_id", *MARKET])
+    asks = stations.join(singles, list(_SITE)).unionByName(in_blocks.where("asks"), allowMissingColumns=True)
+    alone = at_site(stations).withColumn("block_points", F.lit(1))
+    offers = alone.unionByName(in_blocks.where("member = 1"), allowMissingColumns=True)
+    return (
+        asks.join(offers.select(*_BLOCK, *named(rival="number", rival_id="station_id")), list(_BLOCK))
+        .where("block_points > 1 OR rival_id != station_id OR rival = number")
+        .groupBy("batch", "rival")
+        .agg(*named(askers="collect_list(number)"))
+    )
+
+
+def _tally_singles(months: DataFrame, rivals: DataFrame, tasks: int) -> DataFrame:
     """One tally per pump, day and single station in range. Meeting itself gives an empty tally."""
-    rivals = at_site(months).select("block", *MARKET, "month", *named(rival_id="station_id", theirs="prices"))
-    in_range = rivals.join(singles.select("block", *_SITE), ["block", *MARKET])
+    offered = months.select("month", *named(rival="number", theirs="prices")).join(rivals, "rival")
+    # Only a batch's own months are held, which are bounded. Its rivals stream past them, however many they are.
+    own = months.repartition(tasks, *_BATCH_MONTH).hint("shuffle_hash")
+    pairs = offered.repartition(tasks, *_BATCH_MONTH).join(own, list(_BATCH_MONTH))
     return (
-        _by_day(months.join(in_range, [*_SITE, "month"]))
-        .withColumn("rival_price", F.expr("if(rival_id = station_id, NULL, try_element_at(theirs, effective_date))"))
+        _by_day(pairs.where("array_contains(askers, number)"))
+        .withColumn("rival_price", F.expr("if(rival = number, NULL, try_element_at(theirs, effective_date))"))
         .select(
+            *_BATCH_MONTH,
             *PUMP_DAY,
             "price",
             *named(
@@ -93,18 +135,19 @@ def _tally_singles(months: DataFrame, singles: DataFrame) -> DataFrame:
 
 def _roles(stations: DataFrame, nearby: Neighbourhoods, blocks: DataFrame) -> DataFrame:
     """Per block in anyone's range, each station that ``asks`` about it or is a ``member`` of it."""
-    entry = ["block", "station_id", *MARKET]
+    entry = ["station_id", *_BLOCK]
     asks = stations.join(blocks, list(_SITE)).selectExpr(*entry, "true AS asks", "0 AS member")
-    used = blocks.select("block", *MARKET).distinct()
-    offers = nearby.members(stations).join(used, used.columns, "left_semi").selectExpr(*entry, "false", "1")
+    used = blocks.select(*_BLOCK).distinct()
+    offers = nearby.members(stations).join(used, ["block", *MARKET]).selectExpr(*entry, "false", "1")
     return asks.union(offers).groupBy(*entry).agg(*named(asks="any(asks)", member="max(member)"))
 
 
 def _tally_by_rank(months: DataFrame, roles: DataFrame) -> DataFrame:
     """One tally per pump, day and block in range, from the pump's place among the block's prices."""
-    entries = _by_day(months.join(roles, ["station_id", *MARKET])).withColumn("block_day", F.xxhash64(*_BLOCK_DAY[1:]))
+    involved = maybe_among(months, roles, PUMP).join(roles, ["station_id", *MARKET])
+    entries = _by_day(involved).withColumn("block_day", F.xxhash64(*_BLOCK_DAY[1:]))
     return (
-        OrderedGroups.of(entries.drop("prices", "month", *POSITION), _BLOCK_DAY, ["price", "station_id"])
+        OrderedGroups.of(entries.drop("prices", "number", "block_points"), _BLOCK_DAY, ["price", "station_id"])
         .add(
             members_so_far=running_sum("member"),
             price_before=previous("price"),
@@ -120,6 +163,7 @@ def _tally_by_rank(months: DataFrame, roles: DataFrame) -> DataFrame:
         .rows()
         .where("asks")
         .select(
+            *_BATCH_MONTH,
             *PUMP_DAY,
             "price",
             "cheaper",
