@@ -19,7 +19,7 @@ from fuelcast.operators.joins import broadcast_if_small, fits_broadcast, join_on
 from fuelcast.plans.jobs import rules_or_default
 from fuelcast.schemas import GOLD, MARKET, POSITION, REPORT_COLUMNS, SERIES, SERIES_DAY, SILVER, TEXT, schema_of
 from fuelcast.sources.files import Folder
-from fuelcast.sources.updates import COMPRESSION, PartitionedTable, Rewrite, commit_once
+from fuelcast.sources.updates import PartitionedTable, Rewrite, commit_once, write_by_kind
 from fuelcast.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -82,8 +82,8 @@ def plan_changes(stored: DataFrame, delivery: DataFrame, rules: DataFrame) -> Da
 
 
 def read_changes(spark: SparkSession, journal_path: str) -> DataFrame:
-    """The change log that ``merge_delivery`` left in a journal folder."""
-    return spark.read.schema(CHANGE_LOG).parquet(f"{journal_path}/changes")
+    """The change log that ``merge_delivery`` left in a journal folder. A filter on ``change_type`` skips files."""
+    return spark.read.schema(CHANGE_LOG).parquet(f"{journal_path}/changes").select(*CHANGE_LOG.names)
 
 
 def merge_delivery(
@@ -195,7 +195,7 @@ def _write_changes(changes: DataFrame, path: str) -> tuple[MergeCounts, DataFram
     summary, kinds = Observation(), [field.name for field in fields(MergeCounts)]
     counts = {kind: f"count_if(change_type = '{kind}')" for kind in kinds}
     days = "array_union(collect_set(string(before.effective_date)), collect_set(string(after.effective_date)))"
-    changes.observe(summary, *named(**counts, days=days)).write.parquet(path, "overwrite", compression=COMPRESSION)
+    write_by_kind(changes.observe(summary, *named(**counts, days=days)), path, "change_type", len(kinds))
     seen = summary.get
     dates = literal_table(changes.sparkSession, [[day] for day in seen["days"]], StructType([SILVER["effective_date"]]))
     return MergeCounts(**{kind: seen[kind] for kind in kinds}), dates

@@ -45,6 +45,30 @@ def test_a_delivery_of_mostly_new_events_is_merged_and_marked_in_few_scans(spark
     assert marking["shuffled"] < new / 100
 
 
+def test_updates_and_removals_are_found_without_reading_the_inserts(spark, lake):
+    stored, new = 10, 20_000
+    silver = silver_table(spark, lake.silver)
+    silver.create(frame(spark, [observation(f"e{number}") for number in range(stored)], SILVER))
+    reports = [report("e0"), report("e1", price=99.0), *(report(f"new{number}") for number in range(new))]
+    open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    with counted_rows(spark) as merging:
+        assert merge_delivery(frame(spark, reports, BRONZE), lake.silver, lake.runs) == MergeCounts(new, 1, 1)
+    assert merging["read"] < new + 3 * stored
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
+    with counted_rows(spark) as marking:
+        types = [kind for _, kind in marks(silver.read(), read_changes(spark, lake.runs))]
+    assert [types.count(kind) for kind in ("inserted", "updated", "kept")] == [new, 1, stored - 2]
+    assert marking["read"] < 1.5 * new
+
+
+def test_a_change_log_without_folders_by_type_is_still_read(spark, lake, tmp_path):
+    silver_table(spark, lake.silver).create(frame(spark, [observation("old")], SILVER))
+    merge_delivery(frame(spark, [report("old"), report("new")], BRONZE), lake.silver, lake.runs)
+    changes = read_changes(spark, lake.runs)
+    changes.write.parquet(str(tmp_path / "flat" / "changes"))
+    assert sorted(read_changes(spark, str(tmp_path / "flat")).collect()) == sorted(changes.collect())
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
 def test_null_and_repeated_ids_and_odd_load_times_are_marked(spark, lake, settings):
     stored = [observation(None), observation("twin"), observation("twin"), observation("moved", 1), observation("")]
